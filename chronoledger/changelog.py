@@ -63,6 +63,11 @@ class ChangeLog:
         """The rows that cannot be replayed."""
         return self.rows.where(f"NOT ({REPLAYABLE})")
 
+    @cached_property
+    def ids(self) -> DataFrame:
+        """The ``id`` of each record that has events."""
+        return self.events.selectExpr("id").distinct()
+
     @cached_property
     def slices(self) -> Slices:
         """How the log's busy records are split for ordered work. Measured on first use."""

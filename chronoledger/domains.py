@@ -44,7 +44,7 @@ class Domain:
 
     def payload_type(self, names: Iterable[str]) -> StructType:
         """The struct that holds the named fields."""
-        return StructType([StructField(name, self.fields[name]) for name in names])
+        return struct_type(**{name: self.fields[name] for name in names})
 
     @property
     def log_schema(self) -> StructType:
@@ -52,18 +52,21 @@ class Domain:
         return envelope_schema(self.payload_type(self.created), self.payload_type(self.updated))
 
 
+def struct_type(**fields: DataType) -> StructType:
+    """A struct of nullable fields."""
+    return StructType([StructField(name, kind) for name, kind in fields.items()])
+
+
 def envelope_schema(data: StructType, changes: StructType) -> StructType:
     """The schema of a change log whose creates carry ``data`` and whose updates ``changes``."""
-    return StructType(
-        [
-            StructField("seq", LongType()),
-            StructField("id", StringType()),
-            StructField("op", StringType()),
-            StructField("ts", LongType()),
-            StructField("data", data),
-            StructField("set", changes),
-            StructField("landed_at", TimestampType()),
-        ]
+    return struct_type(
+        seq=LongType(),
+        id=TEXT,
+        op=TEXT,
+        ts=LongType(),
+        data=data,
+        set=changes,
+        landed_at=TimestampType(),
     )
 
 

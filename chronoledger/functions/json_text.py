@@ -1,109 +1,25 @@
-"""JSON text in and out, in the JVM.
-
-Spark's parsers blur what schemaless work depends on: ``from_json`` reads ``"7"`` and ``7`` alike,
-and variants respell numbers and reorder keys. So before parsing, one regular expression turns each
-scalar into a string that records what it was. A string ``"a"`` becomes ``":a"`` and a number
-``1.50`` becomes ``"1.50:"``. Parsing that marked text into maps of strings loses nothing.
-"""
+"""Compact JSON text with sorted keys."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from chronoledger.functions.expressions import literal, only_if, struct_of
-
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-
-# An unclosed string is consumed too, which keeps the search linear. A number in a key's place is
-# left alone, so that the text stays invalid.
-_SCALAR = rf'"({_STRING_BODY})"?|({_NUMBER})(?!\s*+:)'
-_MARKED_SCALAR = rf'"([^:"]++):"|("):({_STRING_BODY}")'
-
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from chronoledger.functions.expressions import struct_of
 
 
 def compact_json(fields: Mapping[str, str]) -> str:
-    """A JSON object of the given expressions, with sorted keys and without the null ones."""
+    """A JSON object of the given expressions, without the null ones."""
     return f"to_json({struct_of(dict(sorted(fields.items())))}, map('ignoreNullFields', 'true'))"
 
 
-def marked_document(text: str) -> str:
-    """Parse text for ``document_members``. Name the result, since that reads it several times.
-
-    Spark ignores whatever follows the first JSON value. To notice it, the text is parsed as the
-    first of two array elements; the second has an unmarked key, which no input can imitate.
-    """
-    marked = f"""regexp_replace({text}, {literal(_SCALAR)}, '"$2:$1"')"""
-    wrapped = f"""concat('[', {marked}, ',{{"end":null}}]')"""
-    return f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT})"
-
-
-def document_members(document: str) -> str:
-    """The marked members of a parsed document; null unless it is exactly one JSON object."""
-    complete = f"size({document}) = 2 AND map_contains_key(get({document}, 1), 'end')"
-    return only_if(complete, f"get({document}, 0)")
-
-
-def member(members: str, name: str) -> str:
-    """The marked value of one member."""
-    return _last_value(members, literal(f":{name}"))
-
-
-def _last_value(members: str, key: str) -> str:
-    """If a key is repeated its last value counts, as in Spark's JSON reader."""
-    from_end = f"array_position(reverse(map_keys({members})), {key})"
-    return f"get(map_values({members}), CAST(size({members}) - {from_end} AS INT))"
-
-
-def as_string(value: str) -> str:
-    """A marked value as text if it is a JSON string, else null."""
-    return only_if(f"startswith({value}, ':')", f"substr({value}, 2)")
-
-
-def as_integer(value: str) -> str:
-    """A marked value as a bigint if it has no fraction or exponent and fits, else null."""
-    whole = literal(r"\A-?\d+:\z")
-    return only_if(f"{value} RLIKE {whole}", f"try_cast(btrim({value}, ':') AS BIGINT)")
-
-
-def as_members(value: str) -> str:
-    """The marked members of a marked value if it is an object, else null."""
-    return only_if(f"startswith({value}, '{{')", f"from_json({value}, 'map<string,string>')")
-
-
-def described(members: str) -> str:
-    """Marked members as a map from each name to ``struct<type, text>``.
-
-    ``type`` is null, string, integer, number, boolean, array or object. ``text`` is the content of
-    a string, and for other values their compact JSON with numbers and key order as written.
-    """
-    json_type = f"""CASE
-        WHEN value IS NULL THEN 'null'
-        WHEN startswith(value, ':') THEN 'string'
-        WHEN startswith(value, '{{') THEN 'object'
-        WHEN startswith(value, '[') THEN 'array'
-        WHEN NOT endswith(value, ':') THEN 'boolean'
-        WHEN {as_integer("value")} IS NULL THEN 'number'
-        ELSE 'integer' END"""
-    unmarked = f"regexp_replace(value, {literal(_MARKED_SCALAR)}, '$1$2$3')"
-    text = f"coalesce({as_string('value')}, IF(endswith(value, ':'), btrim(value, ':'), {unmarked}))"
-    keys = f"array_distinct(map_keys({members}))"
-    values = f"""IF(size({keys}) = size({members}), map_values({members}),
-        transform({keys}, key -> {_last_value(members, "key")}))"""
-    return f"""map_from_arrays(
-        transform({keys}, key -> substr(key, 2)),
-        transform({values}, value -> {struct_of({"type": json_type, "text": text})}))"""
-
-
 def json_member(name: str, field: str) -> str:
-    """The text ``"name":value`` of one described member."""
+    """The text ``"name":value`` of one parsed field, a ``struct<type, text>``."""
     value = f"IF({field}.type = 'string', {_json_string(f'{field}.text')}, {field}.text)"
     return f"concat({_json_string(name)}, ':', coalesce({value}, 'null'))"
 
 
 def json_object(fields: str) -> str:
-    """Described members as a compact JSON object with sorted keys."""
+    """A JSON object of a map from names to parsed fields."""
     entries = f"sort_array(map_entries({fields}))"
     members = f"transform({entries}, entry -> {json_member('entry.key', 'entry.value')})"
     return f"concat('{{', array_join({members}, ','), '}}')"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import POSITION, ChangeLog
 from chronoledger.domains import CARDS
-from chronoledger.functions.expressions import exprs, only_if, quoted, struct_of
+from chronoledger.functions.expressions import exprs, quoted, struct_of
 from chronoledger.incremental.landing import LandingWindow, catch_up, with_change_type
 from chronoledger.operators.frames import stack
 from chronoledger.sources.scratch import settle
@@ -30,13 +30,14 @@ BOOKKEEPING = ("first_at", "set_at")
 
 def as_partial_states(log: ChangeLog, keep: Sequence[str] = ()) -> DataFrame:
     """Each event as the stored row that it would give if it were its record's only one."""
-    set_at = {name: only_if(f"{log.given('set', name)} IS NOT NULL", POSITION) for name in log.fields}
+    changes = {name: log.given("set", name) for name in log.fields}
+    set_at = {name: f"IF({change} IS NULL, NULL, {POSITION})" for name, change in changes.items()}
     return log.events.selectExpr(
         "id",
         "ts",
         *(
-            f"coalesce({log.given('set', name)}, {log.given('data', name)}) AS {quoted(name)}"
-            for name in log.fields
+            f"coalesce({change}, {log.given('data', name)}) AS {quoted(name)}"
+            for name, change in changes.items()
         ),
         f"{POSITION} AS first_at",
         f"{struct_of(set_at)} AS set_at",
@@ -45,17 +46,13 @@ def as_partial_states(log: ChangeLog, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _merged(states: DataFrame, fields: Sequence[str]) -> DataFrame:
-    columns = {name: quoted(name) for name in fields}
+    values = (
+        f"coalesce(max_by({name}, set_at.{name}), min_by({name}, first_at)) AS {name}"
+        for name in map(quoted, fields)
+    )
+    set_at = struct_of({name: f"max(set_at.{quoted(name)})" for name in fields})
     return states.groupBy("id").agg(
-        *exprs(
-            "max(ts) AS ts",
-            *(
-                f"coalesce(max_by({column}, set_at.{column}), min_by({column}, first_at)) AS {column}"
-                for column in columns.values()
-            ),
-            "min(first_at) AS first_at",
-            f"{struct_of({name: f'max(set_at.{columns[name]})' for name in fields})} AS set_at",
-        )
+        *exprs("max(ts) AS ts", *values, "min(first_at) AS first_at", f"{set_at} AS set_at")
     )
 
 
@@ -70,7 +67,8 @@ def upsert_current(update: Update, new: ChangeLog) -> None:
     buckets = partitions_of(new.events, BY_RECORD)
     stored = update.store.read(name, buckets)
     touched = _merged(stack([stored.join(changes, "id", "left_semi"), changes]), new.fields)
-    update.replace(name, stack([stored.join(changes, "id", "left_anti"), touched]), BY_RECORD, buckets)
+    untouched = stored.join(changes, "id", "left_anti")
+    update.replace(name, stack([untouched, touched]), BY_RECORD, buckets)
 
 
 def stored_current(tables: TableStore | Update, name: str) -> DataFrame:

@@ -50,7 +50,8 @@ def backfill_totals(logs: BankLogs, update: Update, window: LandingWindow) -> No
     update.replace("corrections", _added_up(stack([*map(_totals, touched), *before])))
     corrections = update.read("corrections")
     days = partitions_of(corrections, _LAYOUT)
-    update.replace("totals", _added_up(stack([store.read("totals", days), corrections])), _LAYOUT, days)
+    corrected = _added_up(stack([store.read("totals", days), corrections]))
+    update.replace("totals", corrected, _LAYOUT, days)
 
 
 def daily_transactions_backfill(
@@ -59,7 +60,7 @@ def daily_transactions_backfill(
     output_dir: str | None = None,
     cutoff: date = date(2024, 12, 1),
 ) -> DataFrame:
-    """Store the totals of what landed before a cutoff, backfill them, and say how each day fared."""
+    """Store the totals of what landed before a cutoff, backfill them and mark each day's fate."""
     logs, store = read_logs(spark, data_dir), TableStore(spark, output_dir)
     for landed_before in (cutoff, None):
         catch_up(store, logs.products, partial(backfill_totals, logs), landed_before)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chronoledger.changelog import EVENT_KEY
 from chronoledger.functions.expressions import quoted
 from chronoledger.functions.times import OPEN_END, instant
 from chronoledger.operators.running import following
@@ -18,7 +17,9 @@ from chronoledger.sources.store import TableStore
 
 def _reclosed(history: DataFrame) -> DataFrame:
     """The history with the right ends and flags, and the stored ones as ``stored_*``."""
-    stored = history.withColumnsRenamed({"eff_to": "stored_eff_to", "is_current": "stored_is_current"})
+    stored = history.withColumnsRenamed(
+        {"eff_to": "stored_eff_to", "is_current": "stored_is_current"}
+    )
     slices = Slices.measure(history, ["id"], ["ts", "seq"])
     return slices.scan(stored, {"_next_start": following("eff_from")}).selectExpr(
         *map(quoted, stored.columns),
@@ -28,7 +29,8 @@ def _reclosed(history: DataFrame) -> DataFrame:
 
 
 def _wrong(reclosed: DataFrame) -> DataFrame:
-    return reclosed.where("NOT (stored_eff_to <=> eff_to AND stored_is_current <=> is_current)").selectExpr(
+    wrong = reclosed.where("NOT (stored_eff_to <=> eff_to AND stored_is_current <=> is_current)")
+    return wrong.selectExpr(
         "id", "seq", "eff_from", "stored_eff_to", "stored_is_current", "eff_to", "is_current"
     )
 

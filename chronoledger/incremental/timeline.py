@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import BankLogs, ChangeLog
-from chronoledger.domains import PRODUCTS
-from chronoledger.functions.expressions import exprs, struct_of
+from chronoledger.domains import PRODUCTS, Domain
+from chronoledger.functions.expressions import struct_of
 from chronoledger.functions.times import SECOND
 from chronoledger.incremental.landing import LandingWindow, catch_up
 from chronoledger.incremental.tails import by_end_month
@@ -30,24 +30,21 @@ def _spans(logs: BankLogs) -> DataFrame:
 
 
 def _key_mentions(logs: BankLogs, is_new: str) -> DataFrame:
-    """Which record ever named which product key, and whether the record has a new event.
+    """Which record ever named which product key, and which records have a new event.
 
-    A record without any key has one row too. A key that a product only claims in a later create
-    counts, because a late event may just have made that create its first or stopped it being so.
+    A key that a product only claims in a later create counts too, because a late event may just
+    have made that create its first or stopped it being so.
     """
 
-    def mentions(log: ChangeLog) -> DataFrame:
-        payload, products = ("set", PRODUCTS) if log is logs.accounts else ("data", [log.domain])
-        keys = ", ".join(f"'{p.name}:' || nullif({log.given(payload, p.key)}, '')" for p in products)
+    def mentions(log: ChangeLog, payload: str, product: Domain) -> DataFrame:
+        key = f"'{product.name}:' || nullif({log.given(payload, product.key)}, '')"
         return log.events.selectExpr(
-            f"'{log.domain.name}' AS domain", "id", f"explode(array({keys})) AS key", "landed_at"
+            f"'{log.domain.name}' AS domain", "id", f"{key} AS key", f"{is_new} AS is_new"
         )
 
-    return (
-        stack(map(mentions, logs))
-        .groupBy("domain", "id", "key")
-        .agg(*exprs(f"bool_or({is_new}) AS is_new"))
-    )
+    links = [mentions(logs.accounts, "set", product) for product in PRODUCTS]
+    holdings = [mentions(log, "data", log.domain) for log in logs.products]
+    return stack(links + holdings).where("key IS NOT NULL OR is_new").distinct()
 
 
 def _reached_by(logs: BankLogs, is_new: str) -> BankLogs:

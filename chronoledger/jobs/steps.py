@@ -50,7 +50,7 @@ def write_type1(update: Update, logs: BankLogs) -> None:
 
 
 def write_type2(update: Update, logs: BankLogs) -> None:
-    """``DOMAIN``: the three histories; ``account_cards``, ``account_savings``: same-second pairs."""
+    """``DOMAIN``: the three histories; ``PAIR_TABLES``: versions that start in the same second."""
     for log in logs:
         update.replace(log.domain.name, history(log))
     accounts = update.read(logs.accounts.domain.name)

@@ -63,14 +63,14 @@ def monthly_cases(log: ChangeLog, month: date) -> DataFrame:
             f"greatest(avg(abs(change)) {last_year}, 1) AS scale",
         )
         .selectExpr(
-            *("id", "balance", "scale", f"array({', '.join(FEATURES)}) AS inputs"),
+            "id", "balance", "scale", f"array({', '.join(FEATURES)}) AS inputs",
             f"IF(next_change IS NULL, NULL, {_scaled('next_change')}) AS label",
         )
     )
 
 
 def train(cases: DataFrame) -> LinearRegressionModel:
-    """Fit a ridge regression to labelled cases. A blank case is added so that a fit always exists."""
+    """Fit a ridge regression to labelled cases. A blank one ensures that a fit exists."""
     blank = cases.sparkSession.range(1, numPartitions=1).selectExpr(
         "0D AS label", f"array_repeat(0D, {len(FEATURES)}) AS inputs"
     )
@@ -102,7 +102,7 @@ def savings_balance_forecast(
         model.transform(latest)
         .join(outcomes, "id")
         .selectExpr(
-            *("id", "balance AS last_balance", "actual_balance"),
+            "id", "balance AS last_balance", "actual_balance",
             f"balance + {DAMPING}D * prediction * scale AS forecast",
         )
     )

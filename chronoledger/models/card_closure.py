@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import ChangeLog
 from chronoledger.domains import CARDS
-from chronoledger.functions.expressions import exprs, only_if
+from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import DAY, epoch_ms
 from chronoledger.models.saving import saved_copy
 from chronoledger.operators.frames import stack
@@ -36,7 +36,7 @@ FEATURES = (
 
 
 def cases_at(log: ChangeLog, cutoff_ms: int) -> DataFrame:
-    """The cards active just before a cutoff: ``id``, ``inputs`` known by then, and ``closed`` after."""
+    """The cards active at a cutoff, with ``inputs`` known by then and the outcome ``closed``."""
     past = f"ts < {cutoff_ms}"
     cards = (
         log.events.where(f"ts < {cutoff_ms + HORIZON_MS}")
@@ -44,9 +44,9 @@ def cases_at(log: ChangeLog, cutoff_ms: int) -> DataFrame:
         .agg(
             *exprs(
                 *(f"{final_value(log, name, past)} AS {name}" for name in CARDS.updated),
-                f"max({only_if(past, '`set`.credit_used')}) AS peak_used",
+                f"max(`set`.credit_used) FILTER (WHERE {past}) AS peak_used",
                 f"({cutoff_ms} - min(ts)) / {DAY} AS age_days",
-                f"({cutoff_ms} - max({only_if(past, 'ts')})) / {DAY} AS idle_days",
+                f"({cutoff_ms} - max(ts) FILTER (WHERE {past})) / {DAY} AS idle_days",
                 f"bool_or({past} AND `set`.status <=> 'BLOCKED') AS was_blocked",
                 f"int(bool_or(NOT {past} AND `set`.status <=> 'CLOSED')) AS closed",
             )
@@ -84,4 +84,5 @@ def card_closure_model(
     log = read_log(spark, data_dir, CARDS)
     model = saved_copy(spark, train(cases_at(log, epoch_ms(train_at))), output_dir)
     cases = cases_at(log, epoch_ms(score_at)).withColumn("features", array_to_vector("inputs"))
-    return model.transform(cases).select("id", "closed", vector_to_array("probability")[1].alias("score"))
+    score = vector_to_array("probability")[1].alias("score")
+    return model.transform(cases).select("id", "closed", score)

@@ -48,7 +48,7 @@ def product_usage(logs: BankLogs) -> DataFrame:
 
 
 def fit_segments(points: DataFrame, segments: int) -> PipelineModel:
-    """Standardise the vector column ``point`` and cluster it, using every segment if that can be."""
+    """Standardise the vector column ``point`` and cluster it, filling all segments if possible."""
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
     for seed in range(ATTEMPTS):
         clustering = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.01)

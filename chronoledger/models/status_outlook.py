@@ -42,7 +42,7 @@ def projection(moves: DataFrame, months: int) -> DataFrame:
     result at zero, and lets a status that was never left stay as it is.
     """
     shares = moves.where("next_status IS NOT NULL").selectExpr(
-        *("status", "next_status"),
+        "status", "next_status",
         "coalesce(try_divide(cards, sum(cards) OVER (PARTITION BY status)), 1) AS share",
     )
     today = moves.selectExpr(

@@ -43,7 +43,8 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """What each node merges into."""
     lesser = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser} AS offer")
-    return offers.groupBy("node").agg(*exprs(f"min_by(offer, xxhash64({seed}, offer)) AS component"))
+    least = f"min_by(offer, xxhash64({seed}, offer)) AS component"
+    return offers.groupBy("node").agg(*exprs(least))
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
@@ -51,5 +52,5 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         targets = merges.selectExpr(f"node AS {end}", f"component AS new_{end}")
         edges = spread_join(edges, targets, [end])
-    remaining = edges.where("new_a <> new_b")
-    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    moved = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return moved.where("a <> b").distinct()

@@ -10,14 +10,17 @@ from chronoledger.functions.expressions import exprs, floor_div, only_if, quoted
 from chronoledger.operators.frames import stack
 from chronoledger.operators.running import Running
 from chronoledger.operators.slices import Slices
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize, settle
 
 # A key with more intervals than this is joined through a grid instead of pair by pair.
 CROWDED_KEY_INTERVALS = 64
 
 # The grids' cell widths, as powers of two. The coarsest has one cell for all positive times.
 _GRID_SHIFTS = (6, 12, 18, 24, 30, 36, 63)
-_FOREVER = 1 << 62
+_FOREVER = 2**62
+
+# Where all intervals of an uncrowded key meet. No grid has a cell of this number.
+_ONLY_CELL = 15
 
 
 def spread_join(
@@ -44,16 +47,19 @@ def as_of_join(
 
     Both sides have the keys, a time ``ts`` and a tie-breaker ``seq``. A probe comes after the
     facts that share its time, and before all of them if its time is null. Null keys match each
-    other. The sides are sorted together rather than paired, so the work is linear in their rows.
+    other, and facts equal in keys, time and tie-breaker must be copies.
+
+    The sides are sorted together rather than paired, so the work is linear in their rows.
     Large inputs are read more than once: ``settle`` those that are costly to compute.
     """
     packed = probes.selectExpr(
         *keys, "ts", "seq", "1 AS _is_probe", f"{struct_of(probes.columns)} AS _probe"
     )
-    rows = stack([facts.selectExpr("*", "0 AS _is_probe"), packed])
+    facts = facts.selectExpr("*", "0 AS _is_probe")
+    rows = stack([facts, packed])
     slices = Slices.measure(rows, keys, ["ts", "_is_probe", "seq"])
     if slices.has_heavy_copies:
-        rows = stack([facts.dropDuplicates([*keys, "ts", "seq"]).selectExpr("*", "0 AS _is_probe"), packed])
+        rows = stack([facts.dropDuplicates([*keys, "ts", "seq"]), packed])
     return slices.scan(rows, columns).where("_is_probe = 1").selectExpr("_probe.*", *columns)
 
 
@@ -84,26 +90,22 @@ def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     are just longer than it. Of two overlapping intervals one starts inside the other, so looking
     up every start in the other side's grids finds each pair exactly once.
     """
-    left, right = settle(_bounded(left, "left")), _bounded(right, "right")
-    crowded = settle(
+    left, right = materialize(_bounded(left, "left")), _bounded(right, "right")
+    crowded = (
         left.groupBy(key)
-        .agg(*exprs("count(*) AS _intervals", f"collect_set({_grid('left')}) AS _left_grids"))
+        .agg(*exprs("count(*) AS _intervals", f"bit_or(shiftleft(1, {_grid('left')})) AS _grids"))
         .where(f"_intervals > {CROWDED_KEY_INTERVALS}")
         .drop("_intervals")
     )
-    all_grids = f"array({', '.join(map(str, _GRID_SHIFTS))})"
-    pairs = spread_join(
-        _filed(spread_join(left, crowded, [key], "left"), "left", all_grids),
-        _filed(spread_join(right, crowded, [key], "left"), "right", "_left_grids"),
-        [key, "_inside", "_grid", "_cell"],
-    )
+    if crowded.isEmpty():
+        pairs = spread_join(left, right, [key])
+    else:
+        pairs = _grid_join(left, right, key, settle(crowded))
     since, until = "greatest(_left_since, _right_since)", "least(_left_until, _right_until)"
-    starts_first = "IF(_left_since <= _right_since, 'left', 'right')"
-    return (
-        pairs.where(f"{since} < {until} AND _inside IN ('', {starts_first})")
-        .selectExpr("*", f"{since} AS since", f"nullif({until}, {_FOREVER}) AS until")
-        .drop("_inside", "_grid", "_cell")
-        .drop("_left_since", "_left_until", "_right_since", "_right_until")
+    return pairs.where(f"{since} < {until}").selectExpr(
+        "* EXCEPT (_left_since, _left_until, _right_since, _right_until)",
+        f"{since} AS since",
+        f"nullif({until}, {_FOREVER}) AS until",
     )
 
 
@@ -117,28 +119,46 @@ def _bounded(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _grid(side: str) -> str:
-    """The finest grid in which an interval touches at most two cells."""
+    """The number of the finest grid in which an interval touches at most two cells."""
     length = f"_{side}_until - _{side}_since"
-    fits = " ".join(f"WHEN {length} <= {1 << shift} THEN {shift}" for shift in _GRID_SHIFTS[:-1])
-    return f"CASE {fits} ELSE {_GRID_SHIFTS[-1]} END"
+    fits = (f"WHEN {length} <= {2**shift} THEN {n}" for n, shift in enumerate(_GRID_SHIFTS[:-1]))
+    return f"CASE {' '.join(fits)} ELSE {len(_GRID_SHIFTS) - 1} END"
 
 
-def _filed(rows: DataFrame, side: str, other_grids: str) -> DataFrame:
-    """One row for each cell that an interval covers or in which its start is looked up.
+def _grid_join(left: DataFrame, right: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    """Candidate pairs that include each overlapping one once.
 
-    ``_inside`` names the side whose intervals the cell holds. Uncrowded keys have a single cell.
+    Left intervals are filed in even cells and right ones in odd cells. A pair counts only in the
+    cell of the interval that starts first. Right starts skip the grids that hold no left interval.
     """
-    other = "right" if side == "left" else "left"
-    since, last, grid = f"_{side}_since", f"_{side}_until - 1", _grid(side)
-
-    def cell(inside: str, shift: str, index: str) -> str:
-        return struct_of({"_inside": f"'{inside}'", "_grid": shift, "_cell": index})
-
-    covered = f"sequence(shiftright({since}, {grid}), shiftright({last}, {grid}))"
-    cells = f"""concat(
-        transform({covered}, index -> {cell(side, grid, "index")}),
-        transform({other_grids}, shift -> {cell(other, "shift", f"shiftright({since}, shift)")}))"""
-    return rows.selectExpr(
-        "* EXCEPT (_left_grids)",
-        f"inline(coalesce({only_if('_left_grids IS NOT NULL', cells)}, array({cell('', '0', '0L')})))",
+    left, right = (spread_join(rows, crowded, [key], "left") for rows in (left, right))
+    pairs = spread_join(
+        _in_cells(left, "left", parity=0, searched_grids="-1"),
+        _in_cells(right, "right", parity=1, searched_grids="_grids"),
+        [key, "_cell"],
+    )
+    first_to_start = "IF(_left_since <= _right_since, 0, 1)"
+    return pairs.where(f"_cell = {_ONLY_CELL} OR _cell & 1 = {first_to_start}").drop("_cell")
+
+
+def _in_cells(rows: DataFrame, side: str, parity: int, searched_grids: str) -> DataFrame:
+    """One row for each cell that an interval touches or in which its start is looked up."""
+
+    def cell(time: str, grid: int | str, parity: int) -> str:
+        return f"shiftright({time}, get(array{_GRID_SHIFTS}, {grid})) * 16 + {grid} * 2 + {parity}"
+
+    first = cell(f"_{side}_since", "_grid", parity)
+    last = cell(f"_{side}_until - 1", "_grid", parity)
+    lookups = (
+        only_if(f"getbit({searched_grids}, {grid}) = 1", cell(f"_{side}_since", grid, 1 - parity))
+        for grid in range(len(_GRID_SHIFTS))
+    )
+    cells = f"array({first}, nullif({last}, {first}), {', '.join(lookups)})"
+    return (
+        rows.selectExpr("*", f"{_grid(side)} AS _grid")
+        .selectExpr(
+            "* EXCEPT (_grid, _grids)",
+            f"explode(IF(_grids IS NULL, array({_ONLY_CELL}L), {cells})) AS _cell",
+        )
+        .where("_cell IS NOT NULL")
     )

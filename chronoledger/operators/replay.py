@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from chronoledger.changelog import POSITION, ChangeLog
-from chronoledger.functions.expressions import exprs, only_if, quoted, struct_of
+from chronoledger.changelog import EVENT_KEY, POSITION, ChangeLog
+from chronoledger.functions.expressions import exprs, quoted, struct_of
 from chronoledger.functions.times import OPEN_END, floored, instant, month_of
 from chronoledger.operators.joins import as_of_join
-from chronoledger.operators.running import Running, earliest, following, latest, previous
+from chronoledger.operators.running import earliest, following, latest, previous
+
+# The aggregate for when a run of a record's replayed states ends: null if it has not yet.
+RUN_END = "IF(bool_and(next_ts IS NOT NULL), max(next_ts), NULL)"
 
 
 def final_value(log: ChangeLog, field: str, among: str = "true") -> str:
@@ -25,12 +29,13 @@ def final_value(log: ChangeLog, field: str, among: str = "true") -> str:
 
     It merges in any order and ignores copies, so Spark computes most of it before the shuffle.
     """
+    change, initial = log.given("set", field), log.given("data", field)
     values = []
     if field in log.payloads["set"]:
-        change = log.given("set", field)
-        values.append(f"max_by({change}, {only_if(f'{change} IS NOT NULL AND {among}', POSITION)})")
+        is_set = f"{among} AND {change} IS NOT NULL"
+        values.append(f"max_by({change}, {POSITION}) FILTER (WHERE {is_set})")
     if field in log.payloads["data"]:
-        values.append(f"min_by({log.given('data', field)}, {only_if(among, POSITION)})")
+        values.append(f"min_by({initial}, {POSITION}) FILTER (WHERE {among})")
     return f"coalesce({', '.join(values)})"
 
 
@@ -41,29 +46,38 @@ def current_state(log: ChangeLog) -> DataFrame:
 
 
 class _StateScan:
-    """The narrow rows and running values from which some fields' states follow."""
-
-    def __init__(self, log: ChangeLog, fields: Sequence[str]):
-        created = {name: log.given("data", name) for name in fields if name in log.payloads["data"]}
-        updated = [name for name in fields if name in log.payloads["set"]]
-        self._created = set(created)
-        self._changes = {name: f"_set_{index}" for index, name in enumerate(updated)}
-        self.inputs = [
-            f"{struct_of({'_ts': 'ts', **created})} AS _data",
-            *(f"{log.given('set', name)} AS {column}" for name, column in self._changes.items()),
-        ]
-        self.running: dict[str, Running] = {"_first": earliest("_data")}
-        self.running.update({f"_now{column}": latest(column) for column in self._changes.values()})
-
-    def remember(self, fields: Sequence[str]) -> None:
-        """Also keep track of what these fields were before each row."""
-        columns = [self._changes[name] for name in fields if name in self._changes]
-        self.running.update({f"_was{column}": previous(column) for column in columns})
-
-    def value(self, field: str, when: str = "_now") -> str:
-        """A field's state after the row or, with ``_was``, the changes before it applied."""
-        sources = [when + self._changes[field]] if field in self._changes else []
-        sources += [f"_first.{quoted(field)}"] if field in self._created else []
+    """What a scan over events has to carry so that some fields' states can be read off each row.
+
+    Attributes:
+        inputs: The columns to derive from each event: its data, and its change of each field.
+        running: The first event's data, and each field's last change with and before this row.
+    """
+
+    def __init__(self, log: ChangeLog, fields: Sequence[str], compare: Sequence[str] = ()):
+        self._created = [name for name in fields if name in log.payloads["data"]]
+        self._updated = [name for name in fields if name in log.payloads["set"]]
+        # The time keeps the struct from being empty, and marks it as an event's.
+        data = {"_ts": "ts", **{name: log.given("data", name) for name in self._created}}
+        self.inputs = {"_data": struct_of(data)}
+        self.running = {"_first_data": earliest("_data")}
+        for index, name in enumerate(self._updated):
+            self.inputs[f"_change_{index}"] = log.given("set", name)
+            self.running[f"_after_{index}"] = latest(f"_change_{index}")
+            if name in compare:
+                self.running[f"_before_{index}"] = previous(f"_change_{index}")
+
+    def events(self, log: ChangeLog, keep: Sequence[str] = ()) -> DataFrame:
+        """The log's events, narrowed to what the scan needs."""
+        inputs = (f"{value} AS {name}" for name, value in self.inputs.items())
+        return log.events.selectExpr(*EVENT_KEY, *map(quoted, keep), *inputs)
+
+    def value(self, field: str, moment: Literal["before", "after"] = "after") -> str:
+        """A field's state. That before a record's first event is meaningless."""
+        sources = []
+        if field in self._updated:
+            sources.append(f"_{moment}_{self._updated.index(field)}")
+        if field in self._created:
+            sources.append(f"_first_data.{quoted(field)}")
         return f"coalesce({', '.join(sources)})"
 
 
@@ -86,17 +100,15 @@ def replay(
         The rows can be scanned again with ``log.slices`` without another shuffle.
     """
     fields = list(dict.fromkeys([*(log.fields if fields is None else fields), *compare]))
-    state = _StateScan(log, fields)
-    state.remember(compare)
-    events = log.events.selectExpr("id", "ts", "seq", *map(quoted, keep), *state.inputs)
-    neighbours = {"_previous_ts": previous("ts"), "next_ts": following("ts")}
-    scanned = log.slices.scan(events, {**state.running, **neighbours}, drop_copies=True)
+    state = _StateScan(log, fields, compare)
+    running = {**state.running, "_previous_ts": previous("ts"), "next_ts": following("ts")}
+    scanned = log.slices.scan(state.events(log, keep), running, drop_copies=True)
     outputs = [f"{state.value(name)} AS {quoted(name)}" for name in fields]
     if compare:
-        before = struct_of({name: state.value(name, "_was") for name in compare})
-        outputs.append(f"{only_if('_previous_ts IS NOT NULL', before)} AS old")
-    working = [*events.columns[3 + len(keep) :], *state.running, "_previous_ts"]
-    return scanned.selectExpr(f"* EXCEPT ({', '.join(working)})", *outputs)
+        before = struct_of({name: state.value(name, "before") for name in compare})
+        outputs.append(f"IF(_previous_ts IS NULL, NULL, {before}) AS old")
+    working = ", ".join([*state.inputs, *state.running, "_previous_ts"])
+    return scanned.selectExpr(f"* EXCEPT ({working})", *outputs)
 
 
 def validity(start_ms: str = "ts", end_ms: str = "next_ts", open_end: date = OPEN_END) -> list[str]:
@@ -124,8 +136,8 @@ def snapshot(log: ChangeLog, before_ms: int) -> DataFrame:
     past = f"ts < {before_ms}"
     states = log.events.groupBy("id").agg(
         *exprs(
-            f"max({only_if(past, POSITION)}) AS _last",
-            f"min({only_if(f'NOT {past}', 'ts')}) AS next_ts",
+            f"max({POSITION}) FILTER (WHERE {past}) AS _last",
+            f"min(ts) FILTER (WHERE NOT {past}) AS next_ts",
             *(f"{final_value(log, field, past)} AS {quoted(field)}" for field in log.fields),
         )
     )
@@ -142,13 +154,13 @@ def month_end_values(log: ChangeLog, field: str) -> DataFrame:
     change = log.given("set", field)
     months = log.events.groupBy(*exprs("id", f"{month_of('ts')} AS month")).agg(
         *exprs(
-            f"max_by({change}, {only_if(f'{change} IS NOT NULL', POSITION)}) AS last_set",
+            f"max_by({change}, {POSITION}) FILTER (WHERE {change} IS NOT NULL) AS last_set",
             f"min_by({log.given('data', field)}, {POSITION}) AS first_data",
         )
     )
     so_far = "OVER (PARTITION BY id ORDER BY month)"
     return months.selectExpr(
-        *("id", "month", f"lead(month) {so_far} AS next_month"),
+        "id", "month", f"lead(month) {so_far} AS next_month",
         f"coalesce(last(last_set, true) {so_far}, first(first_data) {so_far}) AS {quoted(field)}",
     )
 
@@ -159,8 +171,7 @@ def states_at(log: ChangeLog, probes: DataFrame, fields: Sequence[str]) -> DataF
     Probes also need a tie-breaker ``seq``. The state is null if the record has no event by then.
     """
     state = _StateScan(log, fields)
-    events = log.events.selectExpr("id", "ts", "seq", *state.inputs)
     found = struct_of({name: state.value(name) for name in fields})
-    return as_of_join(probes, events, ["id"], state.running).selectExpr(
-        *probes.columns, f"{only_if('_first IS NOT NULL', found)} AS state"
+    return as_of_join(probes, state.events(log), ["id"], state.running).selectExpr(
+        *probes.columns, f"IF(_first_data IS NULL, NULL, {found}) AS state"
     )

@@ -12,7 +12,14 @@ from typing import NamedTuple
 
 
 class Fold(NamedTuple):
-    """Expression templates for one associative way of combining values."""
+    """Expression templates for one associative way of combining values.
+
+    Attributes:
+        window: The window function, applied both to a slice's rows and to the slices' summaries.
+        summary: The aggregate that stands for a whole slice.
+        merge: How a row's ``own`` result combines with that of the ``rest`` of the slices.
+        counts_rows: Whether a repeated row changes the summary.
+    """
 
     window: str
     summary: str
@@ -28,17 +35,17 @@ class Frame(NamedTuple):
     backwards: bool = False
 
 
-_KNOWN_POSITION = "IF(({value}) IS NULL, NULL, {position})"
-_LAST = Fold(
-    "last({value}, true)", f"max_by({{value}}, {_KNOWN_POSITION})", "coalesce({own}, {rest})"
-)
-_FIRST = Fold(
-    "first({value}, true)", f"min_by({{value}}, {_KNOWN_POSITION})", "coalesce({rest}, {own})"
-)
-_NEXT = Fold("lead({value})", "min_by({value}, {position})", "coalesce({own}, {rest})")
+_LAST_KNOWN = "max_by({value}, {position}) FILTER (WHERE ({value}) IS NOT NULL)"
+_FIRST_KNOWN = "min_by({value}, {position}) FILTER (WHERE ({value}) IS NOT NULL)"
+
+_LAST = Fold("last({value}, true)", _LAST_KNOWN, "coalesce({own}, {rest})")
+_LAST_BACKWARDS = _LAST._replace(summary=_FIRST_KNOWN)
+_FIRST = Fold("first({value}, true)", _FIRST_KNOWN, "coalesce({rest}, {own})")
+_NEXT = Fold("lead({value})", _FIRST_KNOWN, "coalesce({own}, {rest})")
 _SUM = Fold(
     "sum({value})", "sum({value})", "coalesce({own} + {rest}, {own}, {rest})", counts_rows=True
 )
+_TOTAL = _SUM._replace(merge="coalesce({rest}, {own})")
 _MAX = Fold("max({value})", "max({value})", "greatest({own}, {rest})")
 _MIN = Fold("min({value})", "min({value})", "least({own}, {rest})")
 
@@ -82,7 +89,7 @@ def following(value: str) -> Running:
 
 def upcoming(value: str) -> Running:
     """The first non-null value after this row. It costs a second sort, unlike ``following``."""
-    return Running(value, _LAST, _AFTER)
+    return Running(value, _LAST_BACKWARDS, _AFTER)
 
 
 def running_sum(value: str) -> Running:
@@ -112,4 +119,4 @@ def min_before(value: str) -> Running:
 
 def total(value: str) -> Running:
     """The sum over all rows of the key."""
-    return Running(value, _SUM, _WHOLE_KEY)
+    return Running(value, _TOTAL, _WHOLE_KEY)

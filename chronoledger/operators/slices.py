@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoledger.functions.expressions import exprs, literal, struct_of
+from chronoledger.functions.expressions import exprs, literal, only_if, struct_of
 from chronoledger.operators.running import Running
 from chronoledger.sources.scratch import is_small, settle
 
@@ -33,8 +33,6 @@ SLICES_PER_PARTITION = 4
 MAX_CUTS = 20_000
 SAMPLED_ROWS_PER_SLICE = 32
 
-_WHOLE_KEY = -1
-
 
 @dataclass(frozen=True)
 class Slices:
@@ -43,7 +41,7 @@ class Slices:
     Attributes:
         keys: The columns that group the rows.
         order: The whole-number columns that order a group. Only copies may tie in all of them.
-        cuts: For each cut, the hash of its key followed by its values of ``order``.
+        cuts: For each cut, in ascending order, its key's hash and its values of ``order``.
 
     Cuts affect balance only, never results. They can therefore be measured once on a log and used
     for anything derived from it.
@@ -72,7 +70,7 @@ class Slices:
             "*", f"row_number() OVER (PARTITION BY _key ORDER BY {', '.join(order)}) AS _rank"
         )
         cuts = ranked.where(f"pmod(_rank, {stride}) = 0").drop("_rank").collect()
-        return replace(uncut, cuts=tuple(tuple(cut) for cut in cuts))
+        return replace(uncut, cuts=tuple(sorted(map(tuple, cuts), key=_nulls_first)))
 
     @property
     def has_heavy_copies(self) -> bool:
@@ -143,21 +141,30 @@ class Slices:
     def _groups(self) -> tuple[str, ...]:
         return (*self.keys, self._label) if self.cuts else self.keys
 
+    @property
+    def _is_busy(self) -> str:
+        busy_keys = ", ".join(f"{key}L" for key in dict.fromkeys(cut[0] for cut in self.cuts))
+        return f"{self._point['_key']} IN ({busy_keys})"
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        """Number each row of a busy key by the cuts at or before it, found by binary search."""
+        """Number each row of a busy key by how many cuts lie at or before it.
+
+        This is a binary search with a projection for each step, so it stays in generated code.
+        A step appends one bit to the number, and holds only the cuts that it can be asked about.
+        """
         if not self.cuts or self._label in rows.columns:
             return rows
-        point = self._point
-        cut_list = json.dumps([dict(zip(point, cut)) for cut in self.cuts], separators=(",", ":"))
-        cut_type = ", ".join(f"{name}: bigint" for name in point)
-        cuts = f"sort_array(from_json({literal(cut_list)}, 'array<struct<{cut_type}>>'))"
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        search = f"""aggregate(array({steps}), 0, (passed, step) ->
-            IF(get({cuts}, passed + step - 1) <= {struct_of(point)}, passed + step, passed))"""
-        busy_keys = ", ".join(f"{key}L" for key in sorted({cut[0] for cut in self.cuts}))
-        return rows.selectExpr(
-            "*", f"IF({point['_key']} IN ({busy_keys}), {search}, {_WHOLE_KEY}) AS {self._label}"
+        cut_type = ", ".join(f"{name}: bigint" for name in self._point)
+        rows = rows.selectExpr(
+            "*", f"{only_if(self._is_busy, struct_of(self._point))} AS _point", "0 AS _passed"
         )
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            as_json = json.dumps([dict(zip(self._point, cut)) for cut in pivots])
+            table = f"from_json({literal(as_json)}, 'array<struct<{cut_type}>>')"
+            step = f"2 * _passed + IF(_point >= get({table}, _passed), 1, 0)"
+            rows = rows.selectExpr("* EXCEPT (_passed)", f"{step} AS _passed")
+        return rows.selectExpr("* EXCEPT (_point, _passed)", f"_passed AS {self._label}")
 
     def _without_copies(self, rows: DataFrame) -> DataFrame:
         """Copies are neighbours in the window's own order, so dropping them needs no shuffle."""
@@ -169,19 +176,11 @@ class Slices:
     def _carried(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """What each slice of a busy key takes from the others: at most two rows for each cut."""
         position = struct_of(self.order)
-        summaries = (
-            rows.where(f"{self._label} <> {_WHOLE_KEY}")
-            .groupBy(*self._groups)
-            .agg(
-                *exprs(
-                    *(
-                        f"{running.fold.summary.format(value=running.value, position=position)}"
-                        f" AS {name}"
-                        for name, running in columns.items()
-                    )
-                )
-            )
+        aggregates = (
+            f"{running.fold.summary.format(value=running.value, position=position)} AS {name}"
+            for name, running in columns.items()
         )
+        summaries = rows.where(self._is_busy).groupBy(*self._groups).agg(*exprs(*aggregates))
         return summaries.selectExpr(
             *(f"{name} AS _of_{name}" for name in self._groups),
             *(
@@ -192,6 +191,10 @@ class Slices:
         )
 
 
+def _nulls_first(cut: tuple[int | None, ...]) -> list[tuple[bool, int | None]]:
+    return [(value is not None, value) for value in cut]
+
+
 def _over(
     running: Running, value: str, groups: Sequence[str], order: Sequence[str], frame: str
 ) -> str:

@@ -9,7 +9,7 @@ from chronoledger.domains import CARDS
 from chronoledger.functions.expressions import exprs, only_if
 from chronoledger.functions.times import DAY, month_of
 from chronoledger.operators.medians import with_median
-from chronoledger.operators.replay import replay
+from chronoledger.operators.replay import RUN_END, replay
 from chronoledger.operators.running import latest, previous
 from chronoledger.sources.tables import read_log
 
@@ -43,7 +43,7 @@ def cohorts(log: ChangeLog) -> DataFrame:
     opening_status = f"min_by(coalesce(`set`.status, data.status), {POSITION})"
 
     def time_until(status: str) -> str:
-        first_set = f"min(IF(`set`.status = '{status}', ts, NULL))"
+        first_set = f"min(ts) FILTER (WHERE `set`.status = '{status}')"
         return f"IF({opening_status} = '{status}', 0, {first_set} - min(ts))"
 
     cards = log.events.groupBy("id").agg(
@@ -64,7 +64,7 @@ def cohorts(log: ChangeLog) -> DataFrame:
                 "count_if(activated) AS activated",
                 "count(closing_ms) AS closed",
                 f"count_if(closing_ms <= {90 * DAY}) AS closed_in_90_days",
-                f"max({only_if('activated', 'median_x2')}) / 2 AS median_activation_ms",
+                "max(median_x2) FILTER (WHERE activated) / 2 AS median_activation_ms",
             )
         )
     )
@@ -79,12 +79,7 @@ def over_limit_runs(log: ChangeLog) -> DataFrame:
     return (
         log.slices.scan(over, {"run": latest(opening)})
         .groupBy(*exprs("id", "run.seq AS seq", "run.ts AS from_ts"))
-        .agg(
-            *exprs(
-                f"{only_if('bool_and(next_ts IS NOT NULL)', 'max(next_ts)')} AS to_ts",
-                "max(credit_used - monthly_limit) AS peak_excess",
-            )
-        )
+        .agg(*exprs(f"{RUN_END} AS to_ts", "max(credit_used - monthly_limit) AS peak_excess"))
     )
 
 

@@ -33,25 +33,25 @@ def customer_events(logs: BankLogs) -> DataFrame:
     return settle(
         stack(
             events[domain.name].selectExpr(
-                "owner", "ts", f"{source} AS source", "seq", f"{_TELLING_EVENTS[domain][1]} AS telling"
+                "owner", "ts", f"{DOMAINS.index(domain)} AS source", "seq", f"{telling} AS telling"
             )
-            for source, domain in enumerate(DOMAINS)
+            for domain, (_, telling) in _TELLING_EVENTS.items()
         )
     )
 
 
 def activities(events: DataFrame, gap_ms: int) -> DataFrame:
     """Group ``customer_events`` that follow each other within a gap, and name each group's kind."""
-    grouped = (
-        label_sessions(events, "owner", ["ts", "source", "seq"], gap_ms)
-        .groupBy(*exprs("owner", "session_start AS start_ts"))
-        .agg(
-            *exprs(
-                "max(ts) AS end_ts",
-                "count(*) AS records",
-                "bit_or(shiftleft(1, source)) AS sources",
-                "bit_or(IF(telling, shiftleft(1, source), 0)) AS telling_sources",
-            )
+    if gap_ms:
+        labelled = label_sessions(events, "owner", ["ts", "source", "seq"], gap_ms)
+    else:
+        labelled = events.distinct().selectExpr("*", "ts AS session_start")
+    grouped = labelled.groupBy(*exprs("owner", "session_start AS start_ts")).agg(
+        *exprs(
+            "max(ts) AS end_ts",
+            "count(*) AS records",
+            "bit_or(shiftleft(1, source)) AS sources",
+            "bit_or(IF(telling, shiftleft(1, source), 0)) AS telling_sources",
         )
     )
     domains = names_that_apply(
@@ -62,9 +62,11 @@ def activities(events: DataFrame, gap_ms: int) -> DataFrame:
         for domain, (kind, _) in _TELLING_EVENTS.items()
     )
     return grouped.selectExpr(
-        *("owner", "start_ts", "end_ts", "records"),
+        "owner", "start_ts", "end_ts", "records",
         f"concat_ws(',', {domains}) AS domains",
-        f"CASE {told} WHEN bit_count(sources) > 1 THEN 'multi_table' ELSE 'independent' END AS kind",
+        f"""CASE {told}
+                 WHEN bit_count(sources) > 1 THEN 'multi_table'
+                 ELSE 'independent' END AS kind""",
     )
 
 
@@ -76,7 +78,9 @@ def counts_by_kind(activities_by_gap: Mapping[int, DataFrame]) -> DataFrame:
         .groupBy("gap_ms", "kind")
         .agg(
             *exprs(
-                "count(*) AS activities", "sum(records) AS records", "count(DISTINCT owner) AS owners"
+                "count(*) AS activities",
+                "sum(records) AS records",
+                "count(DISTINCT owner) AS owners",
             )
         )
     )

@@ -22,7 +22,7 @@ def link_offsets(accounts: ChangeLog, products: ChangeLog) -> DataFrame:
         link_spans(accounts, products.domain), key_holders(products), ["link_key"], "left"
     )
     return links.selectExpr(
-        *("seq", "id", "link_key", "from_ts AS ts", "first_ts AS child_ts"),
+        "seq", "id", "link_key", "from_ts AS ts", "first_ts AS child_ts",
         "from_ts - first_ts AS offset_ms",
         """CASE WHEN from_ts = first_ts THEN 'same_instant'
                 WHEN from_ts > first_ts THEN 'late'
@@ -40,12 +40,12 @@ def unlinking_delays(accounts: ChangeLog, products: ChangeLog) -> DataFrame:
         .selectExpr("seq", "id", f"{key} AS link_key", "ts")
     )
     links = link_spans(accounts, products.domain).selectExpr(
-        "link_key", "from_ts AS ts", "seq", "struct(id, to_ts) AS new_link"
+        "link_key", "from_ts AS ts", "seq", "struct(id, to_ts) AS made"
     )
-    matched = as_of_join(settle(closings), settle(links), ["link_key"], {"link": latest("new_link")})
+    matched = as_of_join(settle(closings), settle(links), ["link_key"], {"link": latest("made")})
     return matched.selectExpr(
-        *("seq", "id", f"link_key AS {key}", "ts AS closed_ts"),
-        *("link.id AS account_record_id", "link.to_ts AS unlinked_ts", "link.to_ts - ts AS delay_ms"),
+        "seq", "id", f"link_key AS {key}", "ts AS closed_ts",
+        "link.id AS account_record_id", "link.to_ts AS unlinked_ts", "link.to_ts - ts AS delay_ms",
         """CASE WHEN link IS NULL THEN 'never_linked'
                 WHEN link.to_ts IS NULL THEN 'still_linked'
                 ELSE 'detached' END AS verdict""",
@@ -60,7 +60,7 @@ def simultaneously_active(accounts: ChangeLog, products: ChangeLog) -> DataFrame
     switches = (
         replay(products, [products.domain.key], compare=["status"])
         .selectExpr(
-            *("id", "ts", f"{products.domain.key} AS link_key"),
+            "id", "ts", f"{products.domain.key} AS link_key",
             "int(status <=> 'ACTIVE') - int(old.status <=> 'ACTIVE') AS step",
         )
         .where("step <> 0")
@@ -80,7 +80,7 @@ def simultaneously_active(accounts: ChangeLog, products: ChangeLog) -> DataFrame
 
 
 def key_problems(accounts: ChangeLog, products: ChangeLog) -> DataFrame:
-    """Each business key that is not linked by exactly one account and held by exactly one record."""
+    """Each business key that lacks exactly one linking account or exactly one holding record."""
     keys = (
         key_linkers(accounts, products.domain)
         .join(key_holders(products), "link_key", "full")
@@ -113,8 +113,8 @@ def detach_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrent_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find times when a customer had more than one active card or active savings account."""
     logs = read_logs(spark, data_dir)
-    stretches = {log.domain.name: simultaneously_active(logs.accounts, log) for log in logs.products}
-    return by_domain(stretches).selectExpr("owner", "domain", "from_ts", "to_ts", "active_count")
+    found = {log.domain.name: simultaneously_active(logs.accounts, log) for log in logs.products}
+    return by_domain(found).selectExpr("owner", "domain", "from_ts", "to_ts", "active_count")
 
 
 def link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

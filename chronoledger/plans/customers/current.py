@@ -61,8 +61,8 @@ def current_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
     for log in logs.products:
         view = with_product(view, _one_per_key(current_state(log), log.domain), log.domain, "left")
     return view.selectExpr(
-        *("id", "account_id", "name", "card_id", "savings_account_id"),
-        *("card_record_id", "credit_used", "monthly_limit", "card_status"),
-        *("savings_record_id", "balance", "savings_status"),
+        "id", "account_id", "name", "card_id", "savings_account_id",
+        "card_record_id", "credit_used", "monthly_limit", "card_status",
+        "savings_record_id", "balance", "savings_status",
         "coalesce(balance, 0) - coalesce(credit_used, 0) AS net_position",
     )

@@ -51,8 +51,7 @@ def households(accounts: ChangeLog) -> DataFrame:
         *exprs("min(id) AS cluster_id", "count(*) AS cluster_size")
     )
     related = spread_join(members, groups, ["component"])
-    everyone = accounts.events.selectExpr("id").distinct()
-    return everyone.join(related, "id", "left").selectExpr(
+    return accounts.ids.join(related, "id", "left").selectExpr(
         "id", "coalesce(cluster_id, id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
 

@@ -70,7 +70,7 @@ def key_holders(log: ChangeLog) -> DataFrame:
 
 
 def key_linkers(accounts: ChangeLog, product: Domain) -> DataFrame:
-    """Each ``link_key`` ever set, with its number of ``linkers`` and the first of them, ``owner``."""
+    """Each ``link_key`` ever set, with its number of ``linkers`` and the first, ``owner``."""
     return (
         _link_settings(accounts, product)
         .where("link_key <> ''")

@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import BankLogs, ChangeLog
+from chronoledger.concurrency import in_parallel
 from chronoledger.functions.expressions import only_if, quoted, struct_of
 from chronoledger.functions.times import SECOND, second_of
 from chronoledger.operators.frames import stack, with_text_bounds
@@ -22,7 +23,8 @@ from chronoledger.sources.tables import read_logs, read_table
 
 def _linked_states(accounts: ChangeLog, log: ChangeLog, fields: Sequence[str]) -> DataFrame:
     """For each account, every second in which it starts to see another state of its product."""
-    links = spread_join(link_spans(accounts, log.domain), key_holders(log), ["link_key"]).selectExpr(
+    resolved = spread_join(link_spans(accounts, log.domain), key_holders(log), ["link_key"])
+    links = resolved.selectExpr(
         "id", "record_id", f"{second_of('from_ts')} AS since", f"{second_of('to_ts')} AS until"
     )
     versions = replay(log, fields).selectExpr(
@@ -59,7 +61,11 @@ def timeline_spans(logs: BankLogs, fields: Collection[str] | None = None) -> Dat
             f"{second_of('ts')} AS from_second",
             f"{struct_of(wanted[logs.accounts])} AS new_account",
         ),
-        *(_linked_states(logs.accounts, log, wanted[log]) for log in logs.products),
+        *in_parallel(
+            own.sparkSession,
+            lambda log: _linked_states(logs.accounts, log, wanted[log]),
+            logs.products,
+        ),
     ]
     states = {log.domain.prefix: latest(f"new_{log.domain.prefix}") for log in logs}
     spans = scan(
@@ -79,7 +85,7 @@ def timeline_spans(logs: BankLogs, fields: Collection[str] | None = None) -> Dat
         ]
 
     return spans.selectExpr(
-        *("id", "from_second", "to_second", "account.*"),
+        "id", "from_second", "to_second", "account.*",
         *(column for log in logs.products for column in product_columns(log)),
     )
 
@@ -96,7 +102,8 @@ def timeline(logs: BankLogs) -> DataFrame:
 def _look_up(requests: DataFrame, log: ChangeLog, key: str, fields: Sequence[str]) -> DataFrame:
     """Add the state, at each request's time, of the record that its business key means."""
     holders = key_holders(log).selectExpr("link_key", "record_id AS id")
-    probes = spread_join(requests.selectExpr("*", f"{key} AS link_key"), holders, ["link_key"], "left")
+    keyed = requests.selectExpr("*", f"{key} AS link_key")
+    probes = spread_join(keyed, holders, ["link_key"], "left")
     found = struct_of({"id": "id", **{name: f"state.{name}" for name in fields}})
     return states_at(log, settle(probes.drop("link_key")), fields).selectExpr(
         *requests.columns, f"{only_if('state IS NOT NULL', found)} AS {log.domain.prefix}"
@@ -121,9 +128,9 @@ def answer_requests(requests: DataFrame, logs: BankLogs) -> DataFrame:
         answers, logs.savings, "account.savings_account_id", ["balance", "interest_rate_percent"]
     )
     return answers.selectExpr(
-        *("seq AS request_id", "account.*"),
-        *("card.credit_used", "card.monthly_limit", "card.status AS card_status"),
-        *("savings.balance", "savings.interest_rate_percent"),
+        "seq AS request_id", "account.*",
+        "card.credit_used", "card.monthly_limit", "card.status AS card_status",
+        "savings.balance", "savings.interest_rate_percent",
     )
 
 
@@ -134,4 +141,5 @@ def account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a table of requests to see a customer as of a past instant."""
-    return answer_requests(read_table(spark, data_dir, "state_requests"), read_logs(spark, data_dir))
+    requests = read_table(spark, data_dir, "state_requests")
+    return answer_requests(requests, read_logs(spark, data_dir))

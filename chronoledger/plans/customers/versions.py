@@ -30,14 +30,17 @@ def same_instant_join(accounts: DataFrame, products: DataFrame, product: Domain)
 def pairs_report(pairs: Mapping[Domain, DataFrame]) -> DataFrame:
     """The same-instant pairs of both products as one table."""
     stacked = by_domain(
-        {product.name: pairs[product].withColumnRenamed(product.key, "link_key") for product in pairs}
+        {
+            product.name: rows.withColumnRenamed(product.key, "link_key")
+            for product, rows in pairs.items()
+        }
     )
     return with_text_bounds(
         stacked.selectExpr(
-            *("domain", "link_key", "eff_from", "id", "seq", "eff_to", "is_current"),
-            *("account_id", "name", "address", "email", "phone_number"),
-            *("child_id", "child_seq", "child_eff_to", "child_is_current", "status"),
-            *("card_number", "credit_used", "monthly_limit", "balance", "interest_rate_percent"),
+            "domain", "link_key", "eff_from", "id", "seq", "eff_to", "is_current",
+            "account_id", "name", "address", "email", "phone_number",
+            "child_id", "child_seq", "child_eff_to", "child_is_current", "status",
+            "card_number", "credit_used", "monthly_limit", "balance", "interest_rate_percent",
         )
     )
 
@@ -69,8 +72,8 @@ def overlapping_versions(
         versions(accounts, account_fields, ""), versions(products, product_fields, "child_"), key
     )
     return pairs.selectExpr(
-        *("id", "seq", *map(quoted, account_fields), key),
-        *("child_id", "child_seq", *map(quoted, product_fields)),
+        "id", "seq", *map(quoted, account_fields), key,
+        "child_id", "child_seq", *map(quoted, product_fields),
         *validity(f"since * {SECOND}", f"until * {SECOND}"),
     ).drop("is_current")
 

@@ -11,7 +11,7 @@ from chronoledger.changelog import POSITION, ChangeLog
 from chronoledger.domains import ACCOUNTS
 from chronoledger.functions.expressions import exprs, literal, only_if, quoted, struct_of
 from chronoledger.operators.frames import by_domain, with_text_bounds
-from chronoledger.operators.replay import replay, validity
+from chronoledger.operators.replay import RUN_END, replay, validity
 from chronoledger.operators.running import latest
 from chronoledger.sources.tables import read_log, read_logs
 
@@ -48,12 +48,7 @@ def compacted_history(log: ChangeLog, tracked: Sequence[str]) -> DataFrame:
     runs = (
         log.slices.scan(states, {"run": latest(opening)})
         .groupBy(*exprs("id", "run.ts AS ts", "run.seq AS seq", *map(quoted, tracked)))
-        .agg(
-            *exprs(
-                "count(*) AS events",
-                f"{only_if('bool_and(next_ts IS NOT NULL)', 'max(next_ts)')} AS next_ts",
-            )
-        )
+        .agg(*exprs("count(*) AS events", f"{RUN_END} AS next_ts"))
     )
     return runs.selectExpr("id", "seq", *validity(), *map(quoted, tracked), "events")
 

@@ -45,6 +45,12 @@ def scd1_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_state(read_log(spark, data_dir, SAVINGS))
 
 
+def current_state_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current records of all domains in one layout, with their state as JSON text."""
+    logs = read_logs(spark, data_dir)
+    return by_domain({log.domain.name: with_json_state(current_state(log), log) for log in logs})
+
+
 def scd2_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every account with its validity interval."""
     return with_text_bounds(history(read_log(spark, data_dir, ACCOUNTS)))

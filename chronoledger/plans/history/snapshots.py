@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import ChangeLog
 from chronoledger.domains import ALL_FIELDS
-from chronoledger.functions.expressions import exprs, names_that_apply, only_if, quoted, struct_of
+from chronoledger.functions.expressions import exprs, names_that_apply, quoted, struct_of
 from chronoledger.functions.times import SECOND, epoch_ms
 from chronoledger.operators.frames import by_domain, with_text_bounds
 from chronoledger.operators.replay import final_value, snapshot
@@ -30,14 +30,16 @@ def differences(log: ChangeLog, old_ms: int, new_ms: int) -> DataFrame:
                 f"bool_or({earlier}) AS existed",
                 f"{struct_of({f: final_value(log, f, earlier) for f in log.fields})} AS old",
                 f"{struct_of({f: final_value(log, f) for f in log.fields})} AS new",
-                f"count(DISTINCT {only_if(f'NOT {earlier}', 'seq')}) AS events",
             )
         )
     )
+    between = log.events.where(f"ts >= {old_ms} AND ts < {new_ms}")
+    counts = between.groupBy("id").agg(*exprs("count(DISTINCT seq) AS events"))
     differing = names_that_apply(
         {f: f"old.{quoted(f)} IS DISTINCT FROM new.{quoted(f)}" for f in sorted(log.fields)}
     )
-    return states.where("NOT existed OR old <> new").selectExpr(
+    changed = states.where("NOT existed OR old <> new").join(counts, "id")
+    return changed.selectExpr(
         "id",
         "IF(existed, 'changed', 'added') AS change_type",
         f"concat_ws(',', {differing}) AS changed_fields",

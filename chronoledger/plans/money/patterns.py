@@ -40,7 +40,7 @@ def trailing_day(log: ChangeLog) -> DataFrame:
     weight zero, reads the sums after everything else at that time.
     """
     entries = transactions(log).selectExpr(
-        *("seq", "id", "ts", "amount"),
+        "seq", "id", "ts", "amount",
         f"stack(3, ts, 0, 1, ts + {DAY}, 0, -1, ts, 1, 0) AS (moment, reads, weight)",
     )
     sums = {
@@ -53,7 +53,7 @@ def trailing_day(log: ChangeLog) -> DataFrame:
 
 
 def outliers(log: ChangeLog, spreads: int, fewest_transactions: int) -> DataFrame:
-    """Transactions whose size is more than ``spreads`` median deviations above their record's median.
+    """Transactions more than ``spreads`` median deviations above their record's median size.
 
     Records with too few transactions, or without any spread, are not judged.
     """
@@ -97,8 +97,8 @@ def repayments(logs: BankLogs, reach_ms: int) -> DataFrame:
         .selectExpr("*", f"least({', '.join(candidates)}) AS nearest")
         .where("nearest IS NOT NULL")
         .selectExpr(
-            *("seq AS card_seq", "owner", "ts AS card_ts"),
-            *("nearest.seq AS savings_seq", "nearest.ts AS savings_ts", "-amount AS repaid"),
+            "seq AS card_seq", "owner", "ts AS card_ts",
+            "nearest.seq AS savings_seq", "nearest.ts AS savings_ts", "-amount AS repaid",
         )
     )
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import POSITION, BankLogs, ChangeLog, latest_event_time
 from chronoledger.domains import SAVINGS
-from chronoledger.functions.expressions import exprs, only_if
+from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import DAY, day_of, midnight_ms, month_of, months_through
 from chronoledger.operators.frames import by_domain, stack
-from chronoledger.operators.replay import replay
+from chronoledger.operators.replay import RUN_END, replay
 from chronoledger.plans.money.transactions import MOVEMENTS
 from chronoledger.sources.tables import read_log, read_logs
 
@@ -20,23 +20,24 @@ INTEREST_YEAR_MS = 365 * DAY
 def statements(log: ChangeLog) -> DataFrame:
     """Each record's opening value, movements and closing value for every month since its first."""
     measure = log.domain.measure
-    states = replay(log, [], compare=[measure]).selectExpr("*", f"{measure} - old.{measure} AS amount")
     busy_months = (
-        states.groupBy(*exprs("id", f"{month_of('ts')} AS busy_month"))
+        replay(log, [], compare=[measure])
+        .selectExpr("*", f"{measure} - old.{measure} AS amount")
+        .groupBy(*exprs("id", f"{month_of('ts')} AS busy_month"))
         .agg(
             *exprs(
                 *MOVEMENTS,
                 f"min_by(old.{measure}, {POSITION}) AS opening",
                 f"max_by({measure}, {POSITION}) AS closing",
-                f"max_by(next_ts, {POSITION}) AS next_ts",
+                f"{RUN_END} AS next_ts",
             )
         )
         .withColumn("latest_ts", latest_event_time(log))
     )
     # A month with events also stands for the quiet months up to the record's next event.
     last_quiet = f"coalesce(add_months({month_of('next_ts')}, -1), {month_of('latest_ts')})"
-    months = busy_months.selectExpr("*", f"explode({months_through('busy_month', last_quiet)}) AS month")
-    return months.selectExpr(
+    months = months_through("busy_month", last_quiet)
+    return busy_months.selectExpr("*", f"explode({months}) AS month").selectExpr(
         "id",
         "month",
         "IF(month = busy_month, opening, closing) AS opening",
@@ -120,25 +121,27 @@ def restatements(log: ChangeLog) -> DataFrame:
         f"{month_of('ts')} AS happened",
         f"greatest({month_of('ts')}, {month_of('unix_millis(landed_at)')}) AS known",
         f"struct(ts, seq, {log.given('data', measure)} AS value) AS opening",
-        f"{only_if(f'{change} IS NOT NULL', f'struct(ts, seq, {change} AS value)')} AS change",
+        f"IF({change} IS NULL, NULL, struct(ts, seq, {change} AS value)) AS change",
     )
     summaries = dated.groupBy("id", "happened", "known").agg(
         *exprs(
             "min(opening) AS opening",
             "max(change) AS change",
-            f"count(DISTINCT {only_if('known > happened', 'seq')}) AS late",
+            "count(DISTINCT IF(known > happened, seq, NULL)) AS late",
         )
     )
     so_far = "OVER (PARTITION BY id ORDER BY month)"
 
     def value(view: str) -> str:
-        changed = f"(max({only_if(view, 'change')}) {so_far}).value"
-        return f"coalesce({changed}, (min({only_if(view, 'opening')}) {so_far}).value)"
+        last_change = f"max(IF({view}, change, NULL)) {so_far}"
+        first_event = f"min(IF({view}, opening, NULL)) {so_far}"
+        return f"coalesce(({last_change}).value, ({first_event}).value)"
 
+    # A summary enters the restated view in the month it happened, the reported one once known.
     month_ends = (
         summaries.selectExpr("*", "stack(2, happened, false, known, true) AS (month, reported)")
         .selectExpr(
-            *("id", "month", f"lead(month) {so_far} AS next_month"),
+            "id", "month", f"lead(month) {so_far} AS next_month",
             f"{value('reported')} AS reported_balance",
             f"{value('NOT reported')} AS restated_balance",
             f"sum(IF(reported, -late, late)) {so_far} AS late_events",
@@ -151,14 +154,14 @@ def restatements(log: ChangeLog) -> DataFrame:
     return month_ends.selectExpr(
         "id",
         f"explode({months_through('month', last_unchanged)}) AS month",
-        *("reported_balance", "restated_balance", "late_events"),
+        "reported_balance", "restated_balance", "late_events",
     )
 
 
 def last_movements(log: ChangeLog) -> DataFrame:
     """Each record's current status and value, and the time of its last transaction or creation."""
     measure = log.domain.measure
-    last_transaction = f"max({only_if(f'{measure} <> old.{measure}', 'ts')})"
+    last_transaction = f"max(ts) FILTER (WHERE {measure} <> old.{measure})"
     return (
         replay(log, ["status"], compare=[measure])
         .groupBy("id")
@@ -166,7 +169,7 @@ def last_movements(log: ChangeLog) -> DataFrame:
             *exprs(
                 f"coalesce({last_transaction}, min(ts)) AS idle_since_ts",
                 "bool_or(next_ts IS NULL AND status = 'ACTIVE') AS active",
-                f"max({only_if('next_ts IS NULL', measure)}) AS current_value",
+                f"max({measure}) FILTER (WHERE next_ts IS NULL) AS current_value",
             )
         )
     )
@@ -201,8 +204,8 @@ def dormant_products(spark: SparkSession, data_dir: str, idle_days: int = 90) ->
         .where("active")
         .withColumn("now", latest_event_time(*products))
         .selectExpr(
-            *("domain", "id", "idle_since_ts"),
-            *(f"(now - idle_since_ts) DIV {DAY} AS idle_days", "current_value"),
+            "domain", "id", "idle_since_ts",
+            f"(now - idle_since_ts) DIV {DAY} AS idle_days", "current_value",
         )
         .where(f"idle_days >= {idle_days}")
     )

@@ -34,8 +34,8 @@ def transactions(log: ChangeLog) -> DataFrame:
         replay(log, [key], compare=[measure])
         .where(f"{measure} <> old.{measure}")
         .selectExpr(
-            *("seq", "id", "ts", f"old.{measure} AS old_value", f"{measure} AS new_value"),
-            *(f"{measure} - old.{measure} AS amount", f"{key} AS link_key"),
+            "seq", "id", "ts", f"old.{measure} AS old_value", f"{measure} AS new_value",
+            f"{measure} - old.{measure} AS amount", f"{key} AS link_key",
         )
     )
 
@@ -64,7 +64,7 @@ def account_transactions(accounts: ChangeLog, movements: DataFrame) -> DataFrame
     domains = ", ".join(literal(name) for name in sorted(p.name for p in PRODUCTS))
     numbered = scan(
         linked.selectExpr(
-            *("id", "account_id", "product.*", "child_id", "seq", "ts", "amount"),
+            "id", "account_id", "product.*", "child_id", "seq", "ts", "amount",
             f"array_position(array({domains}), product.domain) AS source",
         ),
         ["id"],
@@ -72,8 +72,8 @@ def account_transactions(accounts: ChangeLog, movements: DataFrame) -> DataFrame
         {"transaction_no": running_sum("1"), "transaction_count": total("1")},
     )
     return numbered.selectExpr(
-        *("id", "account_id", "transaction_no", "transaction_count"),
-        *("domain", "link_key", "child_id", "seq", "ts", "amount"),
+        "id", "account_id", "transaction_no", "transaction_count",
+        "domain", "link_key", "child_id", "seq", "ts", "amount",
     )
 
 

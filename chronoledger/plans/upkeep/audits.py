@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoledger.changelog import REPLAYABLE, ChangeLog
-from chronoledger.functions.expressions import exprs, names_that_apply, only_if
+from chronoledger.changelog import EVENT_KEY, REPLAYABLE, ChangeLog
+from chronoledger.functions.expressions import exprs, names_that_apply
 from chronoledger.functions.times import DAY, HOUR, day_of
 from chronoledger.operators.frames import by_domain
 from chronoledger.operators.running import max_before, previous
@@ -16,7 +16,7 @@ _FIGURES = ("records", "events", "creates", "updates", "entities")
 
 def log_size(log: ChangeLog) -> DataFrame:
     """One row with a log's numbers of rows, distinct events, creates, updates and records."""
-    events = log.rows.groupBy(*exprs(f"{only_if(REPLAYABLE, 'id')} AS id", "seq", "op")).count()
+    events = log.rows.groupBy(*exprs(f"IF({REPLAYABLE}, id, NULL) AS id", "seq", "op")).count()
     records = events.groupBy("id").agg(
         *exprs(
             "sum(count) AS records",
@@ -33,7 +33,7 @@ def envelope_issues(log: ChangeLog) -> DataFrame:
     """One row for each rule of the log that an event breaks."""
     mismatched = """CASE op WHEN 'c' THEN data IS NULL OR `set` IS NOT NULL
                             WHEN 'u' THEN `set` IS NULL OR data IS NOT NULL END"""
-    events = log.rows.groupBy(*exprs("id", "ts", "seq", "op", f"{mismatched} AS mismatched")).count()
+    events = log.rows.groupBy(*exprs(*EVENT_KEY, "op", f"{mismatched} AS mismatched")).count()
     issues = names_that_apply(
         {
             "repeated_row": "count > 1",

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoledger.changelog import EVENT_KEY, ChangeLog
+from chronoledger.changelog import EVENT_KEY, REPLAYABLE, ChangeLog
 from chronoledger.domains import ACCOUNTS, ALL_FIELDS, PAYLOADS
 from chronoledger.functions.expressions import quoted
 from chronoledger.functions.times import floored
@@ -17,18 +17,18 @@ from chronoledger.sources.tables import read_logs
 _SHARED_VIEW = {
     "data": (
         *ACCOUNTS.created,
-        *("card_id", "card_number", "credit_used", "monthly_limit"),
-        *("savings_account_id", "balance", "interest_rate_percent", "status"),
+        "card_id", "card_number", "credit_used", "monthly_limit",
+        "savings_account_id", "balance", "interest_rate_percent", "status",
     ),
     "set": (
         *ACCOUNTS.updated,
-        *("credit_used", "monthly_limit", "balance", "interest_rate_percent", "status"),
+        "credit_used", "monthly_limit", "balance", "interest_rate_percent", "status",
     ),
 }
 
 
 def flat_view(log: ChangeLog) -> DataFrame:
-    """Every row of a log in id and time order, with ``data_<field>`` and ``set_<field>`` columns."""
+    """Every row of a log in id and time order, with ``data_FIELD`` and ``set_FIELD`` columns."""
     fields = (
         f"{log.given(payload, name)} AS {quoted(f'{payload}_{name}')}"
         for payload in PAYLOADS
@@ -51,11 +51,15 @@ def shared_view(views: Mapping[str, DataFrame], *leading: str) -> DataFrame:
 def preview(log: ChangeLog, size: int) -> DataFrame:
     """The first events of the flat view, numbered from 1.
 
-    Only keys are ranked, as a distributed top-k. Payloads are then fetched for those few.
+    This is a distributed top-k with room for copies, so it needs no shuffle. Only if copies crowd
+    out too many events, or the log is that short, are they removed from the whole log first.
     """
-    first = log.events.selectExpr(*EVENT_KEY).distinct().orderBy(*EVENT_KEY).limit(size)
-    numbered = first.selectExpr("*", "row_number() OVER (ORDER BY id, ts, seq) AS row_no")
-    return flat_view(log).join(numbered, EVENT_KEY).distinct()
+    view = flat_view(log.where(REPLAYABLE))
+    candidates = view.limit(4 * size)
+    if candidates.selectExpr(*EVENT_KEY).distinct().count() < size:
+        candidates = view
+    first = candidates.distinct().orderBy(*EVENT_KEY).limit(size)
+    return first.selectExpr("*", "row_number() OVER (ORDER BY id, ts, seq) AS row_no")
 
 
 def discovery_preview(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:

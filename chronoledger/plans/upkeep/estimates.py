@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoledger.changelog import ChangeLog
-from chronoledger.functions.expressions import exprs, only_if
+from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import day_of
 from chronoledger.operators.frames import by_domain
 from chronoledger.sources.store import TableStore
@@ -33,7 +33,7 @@ def trailing_estimates(sketches: DataFrame) -> DataFrame:
         .groupBy(*exprs("domain", "date_add(day, age) AS day"))
         .agg(
             *exprs(
-                f"max({only_if('age = 0', 'hll_sketch_estimate(sketch)')}) AS ids_day",
+                "max(hll_sketch_estimate(sketch)) FILTER (WHERE age = 0) AS ids_day",
                 "hll_sketch_estimate(hll_union_agg(sketch)) AS ids_30_days",
             )
         )
@@ -53,7 +53,8 @@ def busiest_records(log: ChangeLog, share: float) -> DataFrame:
     return (
         matched.groupBy("candidate")
         .count()
-        .selectExpr("candidate AS id", "count AS estimated_rows", "sum(count) OVER () AS domain_rows")
+        .toDF("id", "estimated_rows")
+        .selectExpr("*", "sum(estimated_rows) OVER () AS domain_rows")
         .where(f"id IS NOT NULL AND estimated_rows >= {share} * domain_rows")
     )
 

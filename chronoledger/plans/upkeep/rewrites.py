@@ -74,7 +74,7 @@ def _numbered(sorted_files: DataFrame) -> DataFrame:
         "seq", "id", "op", "ts", "_metadata.file_name AS file", "_metadata.row_index AS place"
     )
     files = placed.groupBy("file").agg(
-        *exprs("count(*) AS rows", f"min({only_if('place = 0', 'struct(id, ts, seq)')}) AS head")
+        *exprs("count(*) AS rows", "min(struct(id, ts, seq)) FILTER (WHERE place = 0) AS head")
     )
     offsets = files.selectExpr("file", "sum(rows) OVER (ORDER BY head) - rows AS rows_before")
     return spread_join(placed, offsets, ["file"]).selectExpr(
@@ -126,7 +126,8 @@ def log_retention_compaction(
     """
     log = read_log(spark, data_dir, SAVINGS)
     old = f"ts < {epoch_ms(cutoff)}"
-    shortened = stack([log.events.where(f"NOT {old}").distinct(), folded_into_creates(log.where(old))])
+    recent = log.events.where(f"NOT {old}").distinct()
+    shortened = stack([recent, folded_into_creates(log.where(old))])
     store = TableStore(spark, output_dir)
     store.publish({"log": shortened, "archive": log.events.where(old).distinct()})
     folded = (

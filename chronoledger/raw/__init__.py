@@ -1 +1 @@
-"""Raw event files: a table of ``seq, folder, file_name, landed_at, body`` that may hold anything."""
+"""Raw event files: rows of ``seq, folder, file_name, landed_at, body`` that may hold anything."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -83,15 +84,15 @@ def load_by_month(files: DataFrame, store: TableStore) -> None:
         update.replace("events", events, _STAGING_LAYOUT)
     fields = payload_fields(staging.read("events")).selectExpr(
         *(f"{value} AS {label}" for label, value in _STAGING_LAYOUT.items()),
-        *("folder", f"{column_name('payload', 'field_name')} AS name", "payload", "field_name"),
-        *("field.type", f"string({month_of(_LANDED_MS)}) AS month"),
+        "folder", f"{column_name('payload', 'field_name')} AS name", "payload", "field_name",
+        "field.type", f"string({month_of(_LANDED_MS)}) AS month",
     )
-    seen = sorted(listed(fields.distinct()), key=lambda field: (field.batch, field.folder, field.name))
-    for batch, in_month in groupby(seen, lambda field: field.batch):
+    seen = sorted(listed(fields.distinct()), key=attrgetter("batch", "folder", "name"))
+    for batch, in_month in groupby(seen, attrgetter("batch")):
         if store.has_applied(batch):
             continue
         with store.update(batch) as update:
-            for (folder, source), in_folder in groupby(in_month, lambda f: (f.folder, f.source)):
+            for (folder, source), in_folder in groupby(in_month, attrgetter("folder", "source")):
                 events = staging.read("events", [f"batch={batch}/source={source}"])
                 _append(update, folder, events.where(f"folder = {literal(folder)}"), in_folder)
 

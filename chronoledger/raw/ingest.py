@@ -39,7 +39,7 @@ def _typed_log(accepted: DataFrame, domain: Domain) -> DataFrame:
     extras = f"map_filter(payload, (name, _) -> name NOT IN ({declared}))"
     is_create = "op = 'c'"
     return accepted.where(f"folder = {literal(domain.name)}").selectExpr(
-        *("seq", "id", "op", "ts"),
+        "seq", "id", "op", "ts",
         f"{only_if(is_create, values)} AS data",
         f"{only_if(f'NOT {is_create}', values)} AS `set`",
         "landed_at",
@@ -78,13 +78,13 @@ def raw_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     events = by_domain(
         {
             domain.name: store.read(domain.name).selectExpr(
-                *("seq", "id", "op", "ts", "extras"),
+                "seq", "id", "op", "ts", "extras",
                 *(f"coalesce(data.{name}, `set`.{name}) AS {name}" for name in domain.fields),
             )
             for domain in DOMAINS
         }
     )
     return events.selectExpr(
-        *("seq", "domain", "id", "op", "ts", *ALL_FIELDS),
+        "seq", "domain", "id", "op", "ts", *ALL_FIELDS,
         "size(json_object_keys(extras)) AS extra_fields",
     )

@@ -2,21 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from chronoledger.domains import PAYLOADS
-from chronoledger.functions.expressions import struct_of
-from chronoledger.functions.json_text import (
-    as_integer,
-    as_members,
-    as_string,
-    described,
-    document_members,
-    marked_document,
-    member,
-)
+from chronoledger.raw.bodies import ENVELOPE, read_bodies
 
 FILE_COLUMNS = ("seq", "folder", "file_name", "landed_at", "body")
 
@@ -26,36 +16,23 @@ ENVELOPE_FAULT = """CASE WHEN NOT is_object THEN 'malformed'
                          WHEN ts IS NULL THEN 'bad_ts' END"""
 
 
-def _computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add columns through a generator, so the optimizer cannot copy their work into every use."""
-    return rows.selectExpr("*", f"inline(array({struct_of(columns)}))")
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """Add to each file what its body says. Whatever is missing or of another JSON type is null.
 
     ``is_object`` tells whether the body is exactly one JSON object. ``id`` and ``op`` are strings
-    and ``ts`` an integer. ``data`` and ``set`` map each top-level key to ``struct<type, text>``.
+    and ``ts`` an integer. ``data`` and ``set`` map each top-level key to ``struct<type, text>``:
+    its JSON type, with integers told from other numbers, and a string's content or else its JSON.
     """
-    parsed = _computed_once(files, {"_document": marked_document("body")})
-    members = parsed.selectExpr(*FILE_COLUMNS, f"{document_members('_document')} AS _members")
-    envelopes = _computed_once(
-        members,
-        {
-            "is_object": "_members IS NOT NULL",
-            "id": as_string(member("_members", "id")),
-            "op": as_string(member("_members", "op")),
-            "ts": as_integer(member("_members", "ts")),
-            **{f"_{name}": as_members(member("_members", name)) for name in PAYLOADS},
-        },
-    )
-    events = _computed_once(envelopes, {name: described(f"_{name}") for name in PAYLOADS})
-    return events.drop("_members", "_data", "_set")
+    envelope = F.arrow_udf(read_bodies, from_arrow_type(ENVELOPE))("body")
+    # Behind a generator, later filters cannot be pushed down with a parse of their own.
+    parsed = files.select("*", F.explode(F.array(envelope)).alias("_envelope"))
+    return parsed.selectExpr(*FILE_COLUMNS, "_envelope IS NOT NULL AS is_object", "_envelope.*")
 
 
 def rejected_envelopes(parsed: DataFrame) -> DataFrame:
     """The parsed files that are no events, untouched and with a ``reason``."""
-    return parsed.selectExpr(*FILE_COLUMNS, f"{ENVELOPE_FAULT} AS reason").where("reason IS NOT NULL")
+    judged = parsed.selectExpr(*FILE_COLUMNS, f"{ENVELOPE_FAULT} AS reason")
+    return judged.where("reason IS NOT NULL")
 
 
 def payload_fields(parsed: DataFrame) -> DataFrame:
@@ -63,5 +40,6 @@ def payload_fields(parsed: DataFrame) -> DataFrame:
 
     A payload that is missing or empty gives one row without a name.
     """
-    payloads = parsed.selectExpr("*", "explode(map('data', data, 'set', `set`)) AS (payload, _fields)")
-    return payloads.selectExpr("* EXCEPT (_fields)", "explode_outer(_fields) AS (field_name, field)")
+    payloads = "explode(map('data', data, 'set', `set`)) AS (payload, _fields)"
+    fields = "explode_outer(_fields) AS (field_name, field)"
+    return parsed.selectExpr("*", payloads).selectExpr("* EXCEPT (_fields)", fields)

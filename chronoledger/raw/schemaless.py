@@ -68,7 +68,7 @@ def current_documents(events: DataFrame) -> DataFrame:
             )
         )
     )
-    changes = f"map_from_entries(collect_list({only_if('name IS NOT NULL', 'struct(name, field)')}))"
+    changes = "map_from_entries(collect_list(struct(name, field)) FILTER (WHERE name IS NOT NULL))"
     records = fields.groupBy(*_RECORD).agg(
         *exprs("max(ts) AS ts", "min_by(data, first_at) AS data", f"{changes} AS changes")
     )
@@ -78,41 +78,53 @@ def current_documents(events: DataFrame) -> DataFrame:
     ).selectExpr(*_RECORD, "ts", _state_text("fields"), *_link_columns("fields"))
 
 
-def document_history(events: DataFrame) -> DataFrame:
-    """The state of each folder's records after every event, with validity bounds.
+def _value_ranges(events: DataFrame) -> DataFrame:
+    """Each value that an event writes, with the record's version numbers for which it holds.
 
-    A record's events are numbered. Each value that one writes then holds for the range of numbers
-    up to the field's next value, and a version is made of the values whose ranges include it. The
-    work is proportional to the output, and only the written values are shuffled.
+    Every event also writes to a field without a name, which carries the version's own bounds.
     """
     slices = Slices.measure(events, _RECORD, ["ts", "seq"])
     numbered = slices.scan(
         events, {"first_no": running_sum("1"), "versions": total("1"), "next_ts": following("ts")}
     )
-    written = _overwritten(_given(only_if("first_no = 1", "data")), _given("`set`"))
+    written = _overwritten(_given("IF(first_no = 1, data, NULL)"), _given("`set`"))
     values = f"transform(map_entries({written}), e -> {_rendered('e.key', 'e.value')})"
-    # Every event also writes to a field without a name, which carries the version's own bounds.
     writes = numbered.selectExpr(
-        *(*_RECORD, "first_no", "versions", "struct(seq, ts, next_ts) AS event"),
+        *_RECORD,
+        "first_no",
+        "versions",
+        "struct(seq, ts, next_ts) AS event",
         f"explode(array_append({values}, NULL)) AS field",
     ).selectExpr("*", "field.name")
-    ranges = slices.scan_by(
-        writes, ["first_no"], {"next_no": following("first_no")}, subkeys=["name"]
-    ).selectExpr("*", "coalesce(next_no - 1, versions) AS last_no")
+    successors = {"next_no": following("first_no")}
+    ranges = slices.scan_by(writes, ["first_no"], successors, subkeys=["name"])
+    return ranges.selectExpr("*", "coalesce(next_no - 1, versions) AS last_no")
+
+
+def document_history(events: DataFrame) -> DataFrame:
+    """The state of each folder's records after every event, with validity bounds.
+
+    A version is made of the values whose ranges include its number. Ranges are expanded only after
+    the last shuffle, so the work is proportional to the output and just the written values move.
+    """
     size = VERSIONS_PER_BLOCK
-    blocks = ranges.selectExpr("*", f"explode(sequence(first_no DIV {size}, last_no DIV {size})) AS block")
-    in_block = f"sequence(greatest(first_no, block * {size}), least(last_no, (block + 1) * {size} - 1))"
+    blocks = f"sequence(first_no DIV {size}, last_no DIV {size})"
+    first, last = f"greatest(first_no, block * {size})", f"least(last_no, (block + 1) * {size} - 1)"
+    own_event = "max(event) FILTER (WHERE name IS NULL)"
     versions = (
-        blocks.repartition(*_RECORD, "block")
-        .selectExpr("*", f"explode({in_block}) AS version_no")
+        _value_ranges(events)
+        .selectExpr("*", f"explode({blocks}) AS block")
+        .repartition(*_RECORD, "block")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS version_no")
         .groupBy(*_RECORD, "block", "version_no")
-        .agg(
-            *exprs("collect_list(field) AS fields", f"max({only_if('name IS NULL', 'event')}) AS event")
-        )
+        .agg(*exprs("collect_list(field) AS fields", f"{own_event} AS event"))
     )
     return versions.selectExpr(
-        *(*_RECORD, "event.seq", _state_text("fields")),
-        *(*validity("event.ts", "event.next_ts"), *_link_columns("fields")),
+        *_RECORD,
+        "event.seq",
+        _state_text("fields"),
+        *validity("event.ts", "event.next_ts"),
+        *_link_columns("fields"),
     )
 
 

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from chronoledger.domains import PAYLOADS, envelope_schema
-from chronoledger.functions.expressions import exprs, literal, quoted
-from chronoledger.functions.json_text import json_member
+from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import floored
 from chronoledger.raw.parsing import parse_files, payload_fields
-from chronoledger.sources.scratch import scratch_folder
+from chronoledger.sources.scratch import settle
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_table
 
@@ -22,6 +31,10 @@ MAX_LISTED_FIELDS = 100_000
 # Any other JSON type, and any mixture, is kept as text.
 COLUMN_TYPES = {"integer": LongType(), "number": DoubleType(), "boolean": BooleanType()}
 
+_MERGED_TYPE = """CASE WHEN json_types = 'integer,number' THEN 'number'
+                       WHEN json_types = '' OR contains(json_types, ',') THEN 'string'
+                       ELSE json_types END AS merged_type"""
+
 
 def listed(fields: DataFrame) -> list[Row]:
     """The rows of a table that describes fields; an error if they are too many to be columns."""
@@ -40,29 +53,32 @@ def column_name(payload: str, field_name: str) -> str:
     return f"concat_ws('_', {payload}, {field_name}, {checksum})"
 
 
+def _type_list(json_type: str) -> str:
+    """The aggregate that lists the JSON types of a field's non-null values."""
+    return f"array_join(sort_array(collect_set(nullif({json_type}, 'null'))), ',') AS json_types"
+
+
 def field_types(parsed: DataFrame) -> DataFrame:
-    """For each folder, payload and field: the files that have it and the JSON types they use."""
-    whole = literal(r"^-?\d+$")
-    written_as = f"IF(field.type = 'number' AND field.text RLIKE {whole}, 'integer', field.type)"
-    fields = (
+    """For each folder, payload and field: the files that have it and the JSON types they use.
+
+    Here an integer is any number written without fraction or exponent, however long.
+    """
+    long_integer = "field.type = 'number' AND field.text RLIKE '^-?[0-9]+$'"
+    return (
         payload_fields(parsed)
         .where("field_name IS NOT NULL")
-        .groupBy(*exprs("folder", "payload", "field_name", f"{written_as} AS type"))
+        .selectExpr("*", f"IF({long_integer}, 'integer', field.type) AS type")
+        .groupBy("folder", "payload", "field_name", "type")
         .count()
         .groupBy("folder", "payload", "field_name")
         .agg(
             *exprs(
                 "sum(count) AS files",
                 "sum(IF(type = 'null', count, 0)) AS null_files",
-                "array_join(sort_array(collect_list(nullif(type, 'null'))), ',') AS json_types",
+                _type_list("type"),
             )
         )
-    )
-    return fields.selectExpr(
-        "*",
-        """CASE WHEN json_types = 'integer,number' THEN 'number'
-                WHEN json_types = '' OR contains(json_types, ',') THEN 'string'
-                ELSE json_types END AS merged_type""",
+        .selectExpr("*", _MERGED_TYPE)
     )
 
 
@@ -83,34 +99,50 @@ def saved_schema(store: TableStore, folder: str) -> StructType:
     )
 
 
+def _readable(kind: DataType) -> DataType:
+    """A merged variant type as one that ``from_json`` reads. What has no one type becomes text."""
+    if isinstance(kind, StructType) and kind.fields:
+        return StructType([StructField(field.name, _readable(field.dataType)) for field in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_readable(kind.elementType))
+    if isinstance(kind, DecimalType):
+        return DoubleType()
+    return kind if kind in COLUMN_TYPES.values() else StringType()
+
+
+def _typed_column(field: Row) -> Column:
+    text = F.col(field.payload)[field.field_name]["text"]
+    if field.merged_type in ("array", "object") and field.shape != "VOID":
+        kind = _readable(DataType.fromDDL(field.shape.replace("OBJECT<", "STRUCT<")))
+        return text if kind == StringType() else F.from_json(text, kind)
+    return text.cast(COLUMN_TYPES.get(field.merged_type, StringType()))
+
+
 def inferred_view(files: DataFrame) -> DataFrame:
     """One row per file that is a JSON object, with a typed column for each payload field.
 
-    The files are rewritten as flat JSON lines, from all of which Spark infers one schema. Arrays
-    and objects become arrays and structs, and a field whose types conflict becomes text.
+    Types are merged over all files. Arrays and objects become arrays and structs, and a field
+    whose types conflict becomes text.
     """
-    spark = files.sparkSession
-    envelope = "substr(to_json(struct(folder, id, op, ts, seq)), 2)"
-    members = (
-        f"transform(map_entries(`{payload}`),"
-        f" e -> {json_member(column_name(literal(payload), 'e.key'), 'e.value')})"
-        for payload in PAYLOADS
+    objects = settle(parse_files(files).where("is_object").drop("body"))
+    nested = "IF(field.type IN ('array', 'object'), try_parse_json(field.text), NULL)"
+    fields = (
+        payload_fields(objects)
+        .where("field_name IS NOT NULL")
+        .groupBy("payload", "field_name")
+        .agg(*exprs(_type_list("field.type"), f"schema_of_variant_agg({nested}) AS shape"))
+        .selectExpr(f"{column_name('payload', 'field_name')} AS name", "*", _MERGED_TYPE)
     )
-    path = f"{scratch_folder(spark)}/lines"
-    objects = parse_files(files).where("is_object")
-    objects.selectExpr(f"'{{' || concat_ws(',', {', '.join(members)}, {envelope})").write.text(path)
-    fields = [field for field in spark.read.json(path).schema if field.name.startswith(("data_", "set_"))]
-    known = StructType.fromDDL("folder string, seq bigint, id string, op string, ts bigint")
-    flat = spark.read.schema(StructType([*known, *fields])).json(path)
-    return flat.selectExpr(
-        *known.fieldNames(), f"{floored('ts')} AS dt", *(quoted(field.name) for field in fields)
+    return objects.select(
+        *exprs("folder", "seq", "id", "op", "ts", f"{floored('ts')} AS dt"),
+        *(_typed_column(field).alias(field.name) for field in sorted(listed(fields))),
     )
 
 
 def json_schema_inference(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Infer each folder's merged payload schema from all its files, and publish it as ``schemas``."""
+    """Infer each folder's payload schema from all its files, and publish it as ``schemas``."""
     schemas = field_types(parse_files(read_table(spark, data_dir, "log_files")))
     return TableStore(spark, output_dir).publish({"schemas": schemas}).read("schemas")
 

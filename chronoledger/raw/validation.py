@@ -49,13 +49,13 @@ def with_verdicts(parsed: DataFrame, declared: DataFrame) -> DataFrame:
 
 def drift(parsed: DataFrame, declared: DataFrame) -> DataFrame:
     """Each way in which a payload field departs from its declaration: how often, and when."""
-    required = (
-        declared.where("in_data").groupBy("folder").agg(*exprs("collect_set(field_name) AS required"))
+    required = declared.groupBy("folder").agg(
+        *exprs("collect_set(field_name) FILTER (WHERE in_data) AS required")
     )
     # A required field that a create lacks is entered without a value, so that it is counted too.
     placeholders = "map_from_arrays(required, required)"
     completed = spread_join(parsed, required, ["folder"], "left").selectExpr(
-        *("folder", "landed_at", "`set`"),
+        "folder", "landed_at", "`set`",
         f"coalesce(map_zip_with(data, {placeholders}, (name, given, _) -> given), data) AS data",
     )
     period = ("min(first_landed_at) AS first_landed_at", "max(last_landed_at) AS last_landed_at")

@@ -26,7 +26,8 @@ class Folder:
         """The entries of this folder or of one below it; none if it is missing."""
         if not self.has(below):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(below)))
+        entries = self._fs.listStatus(self._child(below))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -79,6 +79,8 @@ def read_json_log(
 ) -> ChangeLog:
     """Read one domain's folder. A file that cannot be parsed fails the job.
 
+    Events need no ``seq`` or ``landed_at``: those are then derived from the event and its file.
+
     Args:
         spark: The session.
         root: The folder that holds a folder per domain.
@@ -95,10 +97,11 @@ def read_json_log(
     payloads = {
         name: F.col(name).cast(_without_reserved_names(schema[name].dataType)) for name in PAYLOADS
     }
-    rows = reader.schema(schema).json(folder)
-    return ChangeLog(
-        domain, rows.withColumns({"seq": F.expr(f"coalesce(seq, {_DERIVED_SEQ})"), **payloads})
-    )
+    defaults = {
+        "seq": F.expr(f"coalesce(seq, {_DERIVED_SEQ})"),
+        "landed_at": F.expr("coalesce(landed_at, _metadata.file_modification_time)"),
+    }
+    return ChangeLog(domain, reader.schema(schema).json(folder).withColumns(defaults | payloads))
 
 
 def load_json_logs(
@@ -113,6 +116,18 @@ def load_json_logs(
     return BankLogs(*in_parallel(spark, load, DOMAINS))
 
 
+def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of every folder under a root, unparsed and numbered by a hash of its name."""
+    files = spark.read.format("binaryFile").load(f"{root}/*")
+    return files.selectExpr(
+        "xxhash64(substring_index(path, '/', -2)) AS seq",
+        "split_part(path, '/', -2) AS folder",
+        "split_part(path, '/', -1) AS file_name",
+        "modificationTime AS landed_at",
+        "make_valid_utf8(CAST(content AS STRING)) AS body",
+    )
+
+
 def write_json_log(log: ChangeLog, root: str) -> None:
     """Write a log into a new folder ``ROOT/DOMAIN`` as multi-line JSON files.
 

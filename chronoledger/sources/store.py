@@ -23,6 +23,7 @@ from chronoledger.sources.files import Folder
 from chronoledger.sources.scratch import scratch_folder
 
 _COMMITS = "_commits"
+_VERSION_FOLDER = re.compile(r"\d{6,}-[0-9a-f]{12}")
 
 # How a table is split into folders: a name for each level, with the expression that gives its
 # value. The names must differ from the table's columns, all of which stay in the files.
@@ -85,8 +86,28 @@ class TableStore:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A published table, or some of its partitions. Later commits don't affect the result."""
+        if name not in self._tables:
+            raise LookupError(f"No table {name!r} is published in {self.root}")
         return self._read(self._tables[name], partitions)
 
+    def unused_folders(self) -> list[str]:
+        """The version folders that this commit does not use: superseded, or of a stopped run.
+
+        They are for a retention job to remove, once no reader or running update needs them.
+        """
+        used = {
+            "/".join(folder.split("/")[:2])
+            for table in self._tables.values()
+            for folders in table.folders.values()
+            for folder in folders
+        }
+        return [
+            f"{self.root}/{table}/{version}"
+            for table in self._folder.names()
+            for version in self._folder.names(table)
+            if _VERSION_FOLDER.fullmatch(version) and f"{table}/{version}" not in used
+        ]
+
     def has_applied(self, batch: int) -> bool:
         """Whether a batch is already in the tables. Batches are applied in ascending order."""
         return self.last_batch is not None and batch <= self.last_batch

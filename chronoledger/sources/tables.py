@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, TimestampType
 
 from chronoledger.changelog import BankLogs, ChangeLog
-from chronoledger.domains import DOMAINS, Domain
+from chronoledger.domains import DOMAINS, TEXT, Domain, struct_type
 
-SCHEMAS: dict[str, StructType | str] = {
+SCHEMAS = {
     **{domain.table: domain.log_schema for domain in DOMAINS},
-    "log_files": "seq bigint, folder string, file_name string, landed_at timestamp, body string",
-    "declared_fields": (
-        "folder string, field_name string, json_type string, in_data boolean, in_set boolean"
+    "log_files": struct_type(
+        seq=LongType(), folder=TEXT, file_name=TEXT, landed_at=TimestampType(), body=TEXT
+    ),
+    "declared_fields": struct_type(
+        folder=TEXT, field_name=TEXT, json_type=TEXT, in_data=BooleanType(), in_set=BooleanType()
+    ),
+    "state_requests": struct_type(
+        request_id=LongType(), account_id=TEXT, as_of=TimestampType(), reason=TEXT
     ),
-    "state_requests": "request_id bigint, account_id string, as_of timestamp, reason string",
 }
 
 
@@ -23,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Make one input table. It must not exist yet."""
+    rows.write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_log(spark: SparkSession, data_dir: str, domain: Domain) -> ChangeLog:
     """The typed change log of one domain."""
     return ChangeLog(domain, read_table(spark, data_dir, domain.table))

@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from chronoledger.changelog import BankLogs, ChangeLog
-from chronoledger.domains import Domain
-from chronoledger.functions.expressions import exprs, literal
+from chronoledger.changelog import EVENT_KEY, BankLogs, ChangeLog
+from chronoledger.domains import PRODUCTS
+from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import MINUTE
 from chronoledger.incremental.current import BY_RECORD, stored_current, upsert_current
 from chronoledger.incremental.tails import Tail
@@ -16,16 +16,18 @@ from chronoledger.operators.frames import by_domain, stack
 from chronoledger.operators.joins import band_join, spread_join
 from chronoledger.operators.sessions import label_sessions
 from chronoledger.plans.customers.current import join_current
-from chronoledger.plans.customers.links import owned_events
+from chronoledger.plans.customers.links import owned_events, record_owners
 from chronoledger.sources.scratch import settle
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.streaming.deliveries import RECEIVED, first_deliveries
 
+_OWNER_TABLES = {product: f"{product.prefix}_owners" for product in PRODUCTS}
+
 
 def _touched_keys(store: TableStore, new: ChangeLog) -> DataFrame:
     """The business keys that the records with new events held before them or may hold now."""
     key = new.domain.key
-    before = store.read(new.domain.name).join(new.events.selectExpr("id").distinct(), "id", "left_semi")
+    before = store.read(new.domain.name).join(new.ids, "id", "left_semi")
     return stack([before.selectExpr(key), new.events.selectExpr(f"data.{key}")])
 
 
@@ -39,7 +41,7 @@ def _flagged(rows: DataFrame, touched: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def merge_joined_view(update: Update, *batch: ChangeLog) -> None:
-    """Upsert the three current tables, and redo the rows of their join, ``joined``, that changed."""
+    """Upsert the three current tables, and redo the affected rows of their join, ``joined``."""
     new, store = BankLogs(*batch), update.store
     for log in new:
         upsert_current(update, log)
@@ -55,18 +57,24 @@ def merge_joined_view(update: Update, *batch: ChangeLog) -> None:
     update.replace("joined", stack([join_current(affected, cards, savings), kept]), BY_RECORD)
 
 
-def merge_activities(
-    update: Update, *batch: ChangeLog, owners: Mapping[Domain, DataFrame], gap_ms: int = MINUTE
-) -> None:
+def publish_owners(store: TableStore, logs: BankLogs) -> None:
+    """Fix who owns each product, for ``merge_activities``. A store keeps its first such lookup."""
+    if not any(name in store.tables for name in _OWNER_TABLES.values()):
+        store.publish({_OWNER_TABLES[product]: ids for product, ids in record_owners(logs).items()})
+
+
+def merge_activities(update: Update, *batch: ChangeLog, gap_ms: int = MINUTE) -> None:
     """Add new events to ``activities``, joining up the activities that a late one bridges.
 
     A new event is an activity of its own, which merges with its owner's stored ones by the same
     rule as events do. The events inside those are never read again.
     """
-    owned = owned_events(BankLogs(*batch), owners)
-    events = first_deliveries(
-        update, by_domain({name: rows.selectExpr("seq", "ts", "owner") for name, rows in owned.items()})
-    )
+    owners = {product: update.store.read(name) for product, name in _OWNER_TABLES.items()}
+    owned = {
+        name: rows.selectExpr("seq", "ts", "owner")
+        for name, rows in owned_events(BankLogs(*batch), owners).items()
+    }
+    events = first_deliveries(update, by_domain(owned))
     pieces = events.groupBy(*exprs("owner", "ts AS start_ts", "ts AS end_ts", "1 AS is_new")).agg(
         *exprs("count(*) AS records")
     )
@@ -89,20 +97,19 @@ def merge_link_matches(
     A creation without any has one row with no account, which is withdrawn if a match comes later.
     """
     named = {
-        accounts.domain.name: accounts.events.selectExpr("seq", "id", "ts", "`set`.card_id"),
-        cards.domain.name: cards.events.where("op = 'c'").selectExpr("seq", "id", "ts", "data.card_id"),
+        "accounts": accounts.events.selectExpr(*EVENT_KEY, "`set`.card_id"),
+        "cards": cards.events.where("op = 'c'").selectExpr(*EVENT_KEY, "data.card_id"),
     }
     fresh = first_deliveries(update, by_domain(named).where("card_id <> ''"))
-    is_creation = f"domain = {literal(cards.domain.name)}"
 
-    def since(tail: Tail) -> DataFrame:
+    def received(tail: Tail, domain: str) -> DataFrame:
         stored = tail.read(RECEIVED, "ts")
-        return fresh if stored is None else stack([fresh, stored])
+        return (fresh if stored is None else stack([fresh, stored])).where(f"domain = '{domain}'")
 
     # A new event affects the creations within reach of it, whose links lie within twice that.
     tail = Tail(update, fresh, "card_id", reach_ms)
-    creations = since(tail).where(is_creation).selectExpr("seq AS card_seq", "card_id", "ts AS created_ts")
-    links = since(Tail(update, fresh, "card_id", 2 * reach_ms)).where(f"NOT {is_creation}")
+    creations = received(tail, "cards").selectExpr("seq AS card_seq", "card_id", "ts AS created_ts")
+    links = received(Tail(update, fresh, "card_id", 2 * reach_ms), "accounts")
     pairs = band_join(creations, links, "card_id", "created_ts", "ts", reach_ms).selectExpr(
         "card_seq", "seq AS account_seq", "id AS account_record_id", "ts - created_ts AS offset_ms"
     )

@@ -17,7 +17,7 @@ def route_files(update: Update, files: DataFrame) -> None:
     """Append each file to ``events``, payloads as JSON text, or untouched to ``dead_letter``."""
     parsed = settle(parse_files(files))
     events = parsed.where(REPLAYABLE).selectExpr(
-        *("seq", "folder", "file_name", "landed_at", "id", "op", "ts"),
+        "seq", "folder", "file_name", "landed_at", "id", "op", "ts",
         *(f"{json_object(quoted(name))} AS {name}_json" for name in PAYLOADS),
     )
     update.append("events", events)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
 from chronoledger.changelog import ChangeLog
-from chronoledger.functions.expressions import exprs, only_if
+from chronoledger.functions.expressions import exprs, only_if, struct_of
 from chronoledger.functions.times import DAY, HOUR, floored
 from chronoledger.incremental.current import as_partial_states, upsert_current
 from chronoledger.incremental.tails import by_end_month
@@ -24,7 +28,7 @@ _COUNTED = {
 def merge_hourly_counts(update: Update, *batch: ChangeLog, allowed_lag_ms: int = DAY) -> None:
     """Add new events to ``hourly_counts``, by domain and hour of event time.
 
-    Those that landed more than a day after they happened are counted apart and kept in ``too_late``.
+    Those that landed over a day after they happened are counted apart and kept in ``too_late``.
     """
     late = only_if(f"unix_millis(landed_at) - ts > {allowed_lag_ms}", "to_json(struct(*))")
     events = first_deliveries(
@@ -53,33 +57,39 @@ def merge_hourly_counts(update: Update, *batch: ChangeLog, allowed_lag_ms: int =
     update.replace("hourly_counts", totals, layout, months)
 
 
+def _known_values(arrivals: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add to partial states what had landed of each field before (``was``) and with them (``now``).
+
+    That is the value which was set latest in event time or, failing that, the first event's.
+    """
+    first = f"struct(first_at, {', '.join(fields)})"
+    running = {"was_first": min_before(first), "now_first": running_min(first)}
+    for name in fields:
+        setting = only_if(f"set_at.{name} IS NOT NULL", f"struct(set_at.{name} AS at, {name})")
+        running |= {f"was_{name}": max_before(setting), f"now_{name}": running_max(setting)}
+
+    def known(moment: str) -> str:
+        values = {f: f"coalesce({moment}_{f}.{f}, {moment}_first.{f})" for f in fields}
+        return f"{struct_of(values)} AS {moment}"
+
+    scanned = scan(arrivals, ["id"], ["landed", "seq"], running, drop_copies=True)
+    return scanned.selectExpr("seq", "id", "landed_at", known("was"), known("now"))
+
+
 def raise_limit_alerts(update: Update, cards: ChangeLog) -> None:
     """Append to ``alerts`` each arrival that, by what is known so far, puts a card over its limit.
 
-    Batches must come in landing order. Within one, a card's stored state is followed by its
-    arrivals, and at each the first event and the newest value of either field are looked up.
+    Batches must come in landing order. A card's stored state has no landing time, so it sorts
+    before the batch's arrivals and stands for all earlier ones.
     """
     arrivals = as_partial_states(cards, ["seq", "landed_at", "unix_micros(landed_at) AS landed"])
     if cards.domain.name in update.store.tables:
-        ids = cards.events.selectExpr("id").distinct()
-        arrivals = stack([arrivals, update.store.read(cards.domain.name).join(ids, "id", "left_semi")])
-    fields = ("credit_used", "monthly_limit")
-    knowledge, values = {}, []
-    for moment, least, greatest in (("was", min_before, max_before), ("is", running_min, running_max)):
-        knowledge[f"{moment}_first"] = least(f"struct(first_at, {', '.join(fields)})")
-        for name in fields:
-            setting = only_if(f"set_at.{name} IS NOT NULL", f"struct(set_at.{name} AS at, {name})")
-            knowledge[f"{moment}_set_{name}"] = greatest(setting)
-            values.append(
-                f"coalesce({moment}_set_{name}.{name}, {moment}_first.{name}) AS {moment}_{name}"
-            )
+        stored = update.store.read(cards.domain.name).join(cards.ids, "id", "left_semi")
+        arrivals = stack([arrivals, stored])
     alerts = (
-        scan(arrivals, ["id"], ["landed", "seq"], knowledge, drop_copies=True)
-        .where("landed IS NOT NULL")
-        .selectExpr("seq", "id", "landed_at", *values)
-        .where("is_credit_used > is_monthly_limit")
-        .where("(was_credit_used > was_monthly_limit) IS NOT TRUE")
-        .selectExpr("seq", "id", "landed_at", *(f"is_{name} AS {name}" for name in fields))
+        _known_values(arrivals, ["credit_used", "monthly_limit"])
+        .where("landed_at IS NOT NULL AND now.credit_used > now.monthly_limit")
+        .where("(was.credit_used > was.monthly_limit) IS NOT TRUE")
     )
-    update.append("alerts", alerts)
+    update.append("alerts", alerts.selectExpr("seq", "id", "landed_at", "now.*"))
     upsert_current(update, cards)

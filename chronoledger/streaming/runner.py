@@ -34,6 +34,8 @@ def follow(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
+        if store.has_applied(number + 1):
+            raise RuntimeError(f"The stream's saved progress is behind the tables in {store.root}")
         if store.has_applied(number):
             return
         batch.persist()
@@ -51,7 +53,7 @@ def follow_logs(
     streams: Mapping[Domain, DataFrame], store: TableStore, merge: Callable[..., None]
 ) -> DataStreamWriter:
     """Like ``follow`` for change streams: ``merge`` gets the update and a ``ChangeLog`` of each."""
-    packed = stack(rows.selectExpr(f"struct(*) AS {domain.name}") for domain, rows in streams.items())
+    packed = stack(streams[domain].selectExpr(f"struct(*) AS {domain.name}") for domain in streams)
 
     def unpacked(batch: DataFrame, domain: Domain) -> ChangeLog:
         rows = batch.where(f"{domain.name} IS NOT NULL").selectExpr(f"{domain.name}.*")
