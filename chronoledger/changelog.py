@@ -47,7 +47,8 @@ class ChangeLog:
     def fields(self) -> list[str]:
         """The fields of a record's state: the declared ones, then any others by name."""
         found = {name for names in self.payloads.values() for name in names}
-        return [*self.domain.fields, *sorted(found - set(self.domain.fields))]
+        declared = [name for name in self.domain.fields if name in found]
+        return [*declared, *sorted(found - set(declared))]
 
     def given(self, payload: str, field: str) -> str:
         """The expression for a field of a payload; null if that payload never carries it."""

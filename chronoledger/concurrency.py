@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,14 +17,15 @@ Result = TypeVar("Result")
 
 
 class ActionPool(ThreadPoolExecutor):
-    """A thread pool whose Spark jobs keep the submitter's job group, tags and scheduler pool."""
+    """A thread pool whose actions keep the submitter's job group, tags and scratch scope."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(MAX_CONCURRENT_ACTIONS)
         self._spark = spark
 
     def submit(self, action: Callable[..., Result], /, *args, **kwargs) -> Future[Result]:
-        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+        inheriting = inheritable_thread_target(self._spark)(action)
+        return super().submit(copy_context().run, inheriting, *args, **kwargs)
 
 
 def in_parallel(

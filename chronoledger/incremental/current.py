@@ -59,15 +59,14 @@ def _merged(states: DataFrame, fields: Sequence[str]) -> DataFrame:
 def upsert_current(update: Update, new: ChangeLog) -> None:
     """Merge new events into the domain's current table. Merging an event again changes nothing."""
     name = new.domain.name
-    changes = _merged(as_partial_states(new), new.fields)
+    changes = as_partial_states(new)
     if name not in update.store.tables:
-        update.replace(name, changes, BY_RECORD)
+        update.replace(name, _merged(changes, new.fields), BY_RECORD)
         return
-    changes = settle(changes)
-    buckets = partitions_of(new.events, BY_RECORD)
+    ids, buckets = settle(new.ids), partitions_of(new.events, BY_RECORD)
     stored = update.store.read(name, buckets)
-    touched = _merged(stack([stored.join(changes, "id", "left_semi"), changes]), new.fields)
-    untouched = stored.join(changes, "id", "left_anti")
+    touched = _merged(stack([stored.join(ids, "id", "left_semi"), changes]), new.fields)
+    untouched = stored.join(ids, "id", "left_anti")
     update.replace(name, stack([untouched, touched]), BY_RECORD, buckets)
 
 

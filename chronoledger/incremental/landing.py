@@ -12,6 +12,7 @@ from chronoledger.changelog import ChangeLog
 from chronoledger.functions.expressions import struct_of
 from chronoledger.functions.times import epoch_ms
 from chronoledger.operators.frames import stack
+from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore, Update
 
 
@@ -47,7 +48,8 @@ def catch_up(
     """Merge what landed after the store's last batch and before a time; by default, all of it.
 
     The window's end is committed with the tables as their batch number. Repeating a call therefore
-    does nothing, and a call after a failure picks up where the last complete one ended.
+    does nothing, and a call after a failure picks up where the last complete one ended. Rows must
+    not appear later with a landing time inside a window that was already applied.
     """
     if landed_before is None:
         landings = stack(log.rows.selectExpr("landed_at") for log in logs)
@@ -55,7 +57,7 @@ def catch_up(
     else:
         end = epoch_ms(landed_before) * 1000
     if not store.has_applied(end):
-        with store.update(end) as update:
+        with scratch_scope(), store.update(end) as update:
             merge(update, LandingWindow(store.last_batch, end))
 
 

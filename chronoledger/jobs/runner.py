@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from chronoledger.changelog import BankLogs
 from chronoledger.jobs import steps
 from chronoledger.sources.json_logs import load_json_logs
+from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore, Update
 
 Step = Callable[[Update, BankLogs], None]
@@ -28,6 +29,7 @@ JOBS: dict[str, tuple[Step, ...]] = {
 WAREHOUSE_MODES = ("type1", "type2")
 
 
+@scratch_scope()
 def _run(
     spark: SparkSession, job: Sequence[Step], root: str, output: str, **read_options: bool
 ) -> TableStore:

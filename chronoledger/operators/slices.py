@@ -23,7 +23,7 @@ from chronoledger.operators.running import Running
 from chronoledger.sources.scratch import is_small, settle
 
 MIN_SLICE_ROWS_SETTING = "spark.chronoledger.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 200_000
 
 # Slices are hashed to shuffle partitions, so they must be smaller than one to spread evenly.
 SLICES_PER_PARTITION = 4

@@ -21,6 +21,7 @@ from chronoledger.operators.frames import stack
 from chronoledger.raw.parsing import parse_files, payload_fields
 from chronoledger.raw.schemas import COLUMN_TYPES, column_name, listed
 from chronoledger.sources.json_logs import wider_type
+from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_table
 
@@ -73,6 +74,7 @@ def _append(update: Update, folder: str, events: DataFrame, seen: Iterable[Row])
         update.replace(folder, stack([older, events]).select("*", *typed))
 
 
+@scratch_scope()
 def load_by_month(files: DataFrame, store: TableStore) -> None:
     """Append the events among the files to their folders' tables, one commit per landing month.
 

@@ -10,7 +10,7 @@ from chronoledger.functions.json_text import json_object
 from chronoledger.operators.frames import by_domain, stack
 from chronoledger.raw.parsing import FILE_COLUMNS, parse_files
 from chronoledger.raw.validation import with_verdicts
-from chronoledger.sources.scratch import materialize
+from chronoledger.sources.scratch import materialize, scratch_scope
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_table
 
@@ -47,6 +47,7 @@ def _typed_log(accepted: DataFrame, domain: Domain) -> DataFrame:
     )
 
 
+@scratch_scope()
 def ingest_files(files: DataFrame, store: TableStore) -> None:
     """Append each file that is not loaded yet to its domain's log table or to ``quarantine``.
 

@@ -19,7 +19,7 @@ from chronoledger.operators.replay import validity
 from chronoledger.operators.running import following, running_sum, total
 from chronoledger.operators.slices import Slices
 from chronoledger.raw.parsing import parse_files, rejected_envelopes
-from chronoledger.sources.scratch import materialize
+from chronoledger.sources.scratch import materialize, scratch_scope
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_table
 
@@ -128,6 +128,7 @@ def document_history(events: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def _rebuild(
     files: DataFrame, store: TableStore, table: str, build: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -48,9 +48,16 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new folder below this one that lasts until the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A newly made folder that lasts until the application ends. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/chronoledger-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._child(""))
+        self._fs.deleteOnExit(self._child(""))
+
+    def remove(self) -> None:
+        """Remove the folder early."""
+        self._fs.delete(self._child(""), True)
+        self._fs.cancelDeleteOnExit(self._child(""))

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoledger.sources.files import Folder
+from chronoledger.sources.files import TemporaryFolder
 
 SMALL_INPUT_SETTING = "spark.chronoledger.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,8 +29,22 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in shared storage that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).make_temporary("chronoledger")
+    """A new folder in shared storage. It lasts until its scope, or else the application, ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block, or in a decorated function, when it ends.
+
+    This is for work that publishes its results: no DataFrame from inside may be used afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chronoledger.changelog import ChangeLog
 from chronoledger.domains import Domain
 from chronoledger.operators.frames import stack
+from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import SCHEMAS
 
@@ -40,7 +41,7 @@ def follow(
             return
         batch.persist()
         try:
-            with store.update(number) as update:
+            with scratch_scope(), store.update(number) as update:
                 merge(update, batch)
         finally:
             batch.unpersist()

@@ -1,11 +1,19 @@
 """Scratch tables live in the shared checkpoint folder."""
 
+from os.path import exists
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from chronoledger.sources.scratch import is_small, materialize, scratch_folder, settle
+from chronoledger.concurrency import in_parallel
+from chronoledger.sources.scratch import (
+    is_small,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    settle,
+)
 
 
 def test_materialized_rows_are_read_from_the_checkpoint_folder(spark):
@@ -15,6 +23,14 @@ def test_materialized_rows_are_read_from_the_checkpoint_folder(spark):
     assert all(urlparse(file).path.startswith(urlparse(root).path) for file in rows.inputFiles())
 
 
+def test_a_scope_removes_just_the_folders_made_in_it_by_any_thread(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *in_parallel(spark, scratch_folder, [spark])]
+    folders = [before, *inside, scratch_folder(spark)]
+    assert [exists(urlparse(folder).path) for folder in folders] == [True, False, False, True]
+
+
 def test_only_large_rows_are_written_to_be_read_again(spark):
     small = spark.range(3)
     assert settle(small) is small
