@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronoledger.sources.files import TemporaryFolder
 
 SMALL_INPUT_SETTING = "spark.chronoledger.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+DEFAULT_SMALL_INPUT_BYTES = 10 * 1024 * 1024
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind the rows is smaller than what one task normally reads.
+    """Whether every table behind the rows is so small that one task could take all of it.
 
     This uses the file sizes that Spark has already listed, so it starts no job. A source of
     unknown size is not small.
