@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from chronoledger.domains import PAYLOADS, Domain
 from chronoledger.functions.expressions import quoted
 from chronoledger.operators.frames import stack
-from chronoledger.operators.joins import spread_join
+from chronoledger.operators.joins import among
 from chronoledger.operators.slices import Slices
 from chronoledger.sources.scratch import settle
 
@@ -80,8 +80,7 @@ class ChangeLog:
 
     def only(self, ids: DataFrame) -> ChangeLog:
         """The part of the log that concerns the records in the ``id`` column of ``ids``."""
-        rows = spread_join(self.events, ids.selectExpr("id").distinct(), ["id"], "left_semi")
-        return ChangeLog(self.domain, settle(rows))
+        return ChangeLog(self.domain, settle(among(self.events, ids, ["id"])))
 
 
 class BankLogs(NamedTuple):

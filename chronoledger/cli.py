@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from chronoledger.catalog import QUERIES, publishes
 from chronoledger.domains import DOMAINS
+from chronoledger.incremental.merging import merged_tables, read_merged
 from chronoledger.incremental.repair import repair_history
 from chronoledger.jobs.runner import JOBS, WAREHOUSE_MODES, run_job, run_warehouse
 from chronoledger.sources.json_logs import read_json_log, read_raw_files
@@ -25,7 +26,8 @@ def _session() -> SparkSession:
 def _preview(store: TableStore, tables: Sequence[str], rows: int = 20) -> None:
     for name in tables:
         print(name)
-        store.read(name).show(rows, truncate=False)
+        table = read_merged(store, name) if name in merged_tables(store) else store.read(name)
+        table.show(rows, truncate=False)
 
 
 def _run_job(args: argparse.Namespace) -> None:

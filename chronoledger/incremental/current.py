@@ -16,17 +16,13 @@ from chronoledger.changelog import POSITION, ChangeLog
 from chronoledger.domains import CARDS
 from chronoledger.functions.expressions import exprs, quoted, struct_of
 from chronoledger.incremental.landing import LandingWindow, catch_up, with_change_type
+from chronoledger.incremental.merging import merge_rows, merged_tables, read_merged
 from chronoledger.operators.frames import stack
+from chronoledger.operators.joins import among
 from chronoledger.sources.scratch import settle
-from chronoledger.sources.store import TableStore, Update, partitions_of
+from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_log
 
-# Tables with a row per record are split by id, and a batch rewrites only the buckets it touches.
-# A bucket has as many files as its size calls for. The number is fixed for a table's life.
-BY_RECORD = {"bucket": "pmod(xxhash64(id), 8)"}
-
-BOOKKEEPING = ("first_at", "set_at")
-
 
 def as_partial_states(log: ChangeLog, keep: Sequence[str] = ()) -> DataFrame:
     """Each event as the stored row that it would give if it were its record's only one."""
@@ -45,7 +41,7 @@ def as_partial_states(log: ChangeLog, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _merged(states: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _combined(states: DataFrame, fields: Sequence[str]) -> DataFrame:
     values = (
         f"coalesce(max_by({name}, set_at.{name}), min_by({name}, first_at)) AS {name}"
         for name in map(quoted, fields)
@@ -56,23 +52,23 @@ def _merged(states: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def stored_states(store: TableStore, new: ChangeLog) -> DataFrame | None:
+    """The stored rows of the records that have new events; none before the first load."""
+    if new.domain.name not in merged_tables(store):
+        return None
+    return settle(among(read_merged(store, new.domain.name), new.events, ["id"]))
+
+
 def upsert_current(update: Update, new: ChangeLog) -> None:
     """Merge new events into the domain's current table. Merging an event again changes nothing."""
-    name = new.domain.name
-    changes = as_partial_states(new)
-    if name not in update.store.tables:
-        update.replace(name, _merged(changes, new.fields), BY_RECORD)
-        return
-    ids, buckets = settle(new.ids), partitions_of(new.events, BY_RECORD)
-    stored = update.store.read(name, buckets)
-    touched = _merged(stack([stored.join(ids, "id", "left_semi"), changes]), new.fields)
-    untouched = stored.join(ids, "id", "left_anti")
-    update.replace(name, stack([untouched, touched]), BY_RECORD, buckets)
+    outdated = stored_states(update.store, new)
+    fresh = _combined(stack([as_partial_states(new), outdated]), new.fields)
+    merge_rows(update, new.domain.name, fresh, outdated, ["id"])
 
 
 def stored_current(tables: TableStore | Update, name: str) -> DataFrame:
     """A maintained current table without its bookkeeping, as ``current_state`` would give it."""
-    return tables.read(name).drop(*BOOKKEEPING)
+    return read_merged(tables, name).drop("first_at", "set_at")
 
 
 def scd1_incremental_upsert(

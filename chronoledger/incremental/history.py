@@ -17,32 +17,33 @@ from chronoledger.changelog import EVENT_KEY, ChangeLog
 from chronoledger.domains import SAVINGS
 from chronoledger.functions.expressions import quoted, struct_of
 from chronoledger.incremental.landing import LandingWindow, catch_up, with_change_type
-from chronoledger.incremental.tails import Tail
+from chronoledger.incremental.merging import merge_rows, read_merged
+from chronoledger.incremental.tails import Tail, by_end_month
 from chronoledger.operators.frames import stack, with_text_bounds
 from chronoledger.operators.replay import replay, validity
 from chronoledger.plans.money.transactions import transactions
-from chronoledger.sources.scratch import settle
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_log
 
 
-def _splice(tail: Tail, new: ChangeLog) -> ChangeLog:
-    """Rewrite the tail of the domain's history, and return the log that it was replayed from."""
+def _splice(update: Update, tail: Tail, new: ChangeLog) -> ChangeLog:
+    """Redo the tail of the domain's history, and return the log that it was replayed from."""
     name, log = new.domain.name, new
-    if (versions := tail.read(name, "next_ts")) is not None:
-        stored = versions.selectExpr(*EVENT_KEY, f"{struct_of(new.fields)} AS data", "`set`")
-        events = stack([stored, new.events.selectExpr(*EVENT_KEY, "data", "`set`")])
-        log = ChangeLog(new.domain, settle(events))
-    replayed = replay(log, keep=["set"]).selectExpr(
+    outdated = tail.of(name, "next_ts")
+    if outdated is not None:
+        stored = outdated.selectExpr(*EVENT_KEY, f"{struct_of(new.fields)} AS data", "`set`")
+        events = new.events.selectExpr(*EVENT_KEY, "data", "`set`")
+        log = ChangeLog(new.domain, stack([stored, events]))
+    versions = replay(log, keep=["set"]).selectExpr(
         "id", "seq", "ts", *validity(), *map(quoted, log.fields), "next_ts", "`set`"
     )
-    tail.replace(name, "next_ts", replayed)
+    merge_rows(update, name, versions, outdated, [*EVENT_KEY, "next_ts"], by_end_month("next_ts"))
     return log
 
 
 def merge_history(update: Update, new: ChangeLog) -> None:
     """Merge new events into the domain's history. Merging an event again changes nothing."""
-    _splice(Tail(update, new.events, "id"), new)
+    _splice(update, Tail(update.store, new.events, "id"), new)
 
 
 def merge_ledger(update: Update, new: ChangeLog) -> None:
@@ -50,16 +51,16 @@ def merge_ledger(update: Update, new: ChangeLog) -> None:
 
     A late event can add a transaction, alter the next one's amount or make it vanish.
     """
-    tail = Tail(update, new.events, "id")
-    entries = transactions(_splice(tail, new)).selectExpr(
+    tail = Tail(update.store, new.events, "id")
+    entries = transactions(_splice(update, tail, new)).selectExpr(
         "seq", "id", "ts", "amount", f"new_value AS {new.domain.measure}"
     )
-    tail.replace("ledger", "ts", entries)
+    merge_rows(update, "ledger", entries, tail.of("ledger", "ts"), EVENT_KEY, by_end_month("ts"))
 
 
 def stored_history(store: TableStore, name: str) -> DataFrame:
     """A maintained history without its bookkeeping, as ``history`` would give it."""
-    return store.read(name).drop("next_ts", "set")
+    return read_merged(store, name).drop("next_ts", "set")
 
 
 def scd2_incremental_merge(

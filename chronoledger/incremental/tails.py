@@ -1,8 +1,7 @@
-"""Rewrite only the recent end of a table.
+"""Find the recent end of a table.
 
 New events cannot alter anything that ended before them. A table split by the month in which its
-rows end is therefore read and rewritten from the month of the oldest new event on, and within
-those months only the rows of the touched keys are recomputed.
+rows end is therefore searched only from the month of the oldest new event on.
 """
 
 from __future__ import annotations
@@ -13,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import month_number
-from chronoledger.operators.frames import stack
+from chronoledger.incremental.merging import merged_partitions, merged_tables, read_merged
 from chronoledger.operators.joins import spread_join
 from chronoledger.sources.scratch import settle
-from chronoledger.sources.store import Layout, Update
+from chronoledger.sources.store import Layout, TableStore
 
 _STILL_OPEN = "open"
 
@@ -32,41 +31,30 @@ class Tail:
     With ``reach_ms``, rows that end up to that long before it belong to the tail too.
     """
 
-    def __init__(self, update: Update, events: DataFrame, key: str, reach_ms: int = 0):
-        self._update = update
+    def __init__(self, store: TableStore, events: DataFrame, key: str, reach_ms: int = 0):
+        self._store = store
         self._key = key
-        self._starts = settle(events.groupBy(key).agg(*exprs(f"min(ts) - {reach_ms} AS _from_ts")))
-        self._events = events
-        self._reach_ms = reach_ms
+        self._times = events.selectExpr(key, f"ts - {reach_ms} AS _from_ts")
 
-    def read(self, table: str, end_ms: str) -> DataFrame | None:
-        """The tail of a table whose rows end at ``end_ms``; none if there is no such table yet."""
-        return self._rows(table, end_ms, in_tail=True)
+    def of(self, table: str, end_ms: str) -> DataFrame | None:
+        """The tail of a merged table laid out ``by_end_month``; none if it does not exist yet."""
+        if table not in merged_tables(self._store):
+            return None
+        recent = list(filter(self._is_recent, merged_partitions(self._store, table)))
+        rows = read_merged(self._store, table, recent)
+        tail = spread_join(rows, self._starts, [self._key])
+        return settle(tail.where(f"{end_ms} IS NULL OR {end_ms} >= _from_ts").drop("_from_ts"))
 
-    def replace(self, table: str, end_ms: str, rows: DataFrame) -> None:
-        """Put rows in place of a table's tail."""
-        kept = self._rows(table, end_ms, in_tail=False)
-        rows = rows if kept is None else stack([rows, kept])
-        self._update.replace(table, rows, by_end_month(end_ms), self._partitions(table))
+    @cached_property
+    def _starts(self) -> DataFrame:
+        return settle(self._times.groupBy(self._key).agg(*exprs("min(_from_ts) AS _from_ts")))
 
     @cached_property
     def _first_month(self) -> int | None:
-        return self._events.selectExpr(month_number(f"(min(ts) - {self._reach_ms})")).first()[0]
-
-    def _partitions(self, table: str) -> list[str]:
-        months = {name: name.partition("=")[2] for name in self._update.store.folders(table)}
-        return [
-            name
-            for name, month in months.items()
-            if self._first_month is not None
-            and (month == _STILL_OPEN or int(month) >= self._first_month)
-        ]
-
-    def _rows(self, table: str, end_ms: str, in_tail: bool) -> DataFrame | None:
-        store = self._update.store
-        if table not in store.tables:
-            return None
-        recent = store.read(table, self._partitions(table))
-        marked = spread_join(recent, self._starts, [self._key], "left")
-        reached = f"(coalesce({end_ms}, _from_ts) >= _from_ts)"
-        return marked.where(f"{reached} IS {'' if in_tail else 'NOT '}TRUE").drop("_from_ts")
+        return self._times.selectExpr(month_number("min(_from_ts)")).first()[0]
+
+    def _is_recent(self, partition: str) -> bool:
+        if self._first_month is None:
+            return False
+        month = partition.partition("=")[2]
+        return month == _STILL_OPEN or int(month) >= self._first_month

@@ -12,12 +12,13 @@ from chronoledger.domains import PRODUCTS, Domain
 from chronoledger.functions.expressions import struct_of
 from chronoledger.functions.times import SECOND
 from chronoledger.incremental.landing import LandingWindow, catch_up
+from chronoledger.incremental.merging import merge_rows, merged_tables, read_merged
 from chronoledger.incremental.tails import by_end_month
 from chronoledger.operators.frames import stack
-from chronoledger.operators.joins import spread_join
+from chronoledger.operators.joins import among
 from chronoledger.plans.customers.timeline import timeline_spans
 from chronoledger.sources.scratch import materialize
-from chronoledger.sources.store import TableStore, Update, partitions_of
+from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_logs
 
 _KEY = ["id", "from_second"]
@@ -52,17 +53,13 @@ def _reached_by(logs: BankLogs, is_new: str) -> BankLogs:
     mentions = materialize(_key_mentions(logs, is_new))
     is_account = f"domain = '{logs.accounts.domain.name}'"
     links, holdings = mentions.where(is_account), mentions.where(f"NOT {is_account}")
-    changed_keys = _sharing(holdings, holdings.where("is_new"), "domain", "id")
-    accounts = stack([links.where("is_new"), _sharing(links, changed_keys, "key")])
-    products = _sharing(holdings, _sharing(links, accounts, "id"), "key")
-    records = materialize(stack([accounts, products]).selectExpr("domain", "id").distinct())
+    changed_keys = among(holdings, holdings.where("is_new"), ["domain", "id"])
+    accounts = stack([links.where("is_new"), among(links, changed_keys, ["key"])])
+    products = among(holdings, among(links, accounts, ["id"]), ["key"])
+    records = materialize(stack([accounts, products]).selectExpr("domain", "id"))
     return BankLogs(*(log.only(records.where(f"domain = '{log.domain.name}'")) for log in logs))
 
 
-def _sharing(rows: DataFrame, others: DataFrame, *columns: str) -> DataFrame:
-    return spread_join(rows, others.selectExpr(*columns).distinct(), columns, "left_semi")
-
-
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The spans that differ, with their values before (``old``) and after (``new``)."""
     values = struct_of(_VALUES)
@@ -73,25 +70,21 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def refresh_timeline(logs: BankLogs, update: Update, window: LandingWindow) -> None:
-    """Bring ``timeline`` up to a batch, and record the spans that this changed in ``changes``.
-
-    Only the months that hold a changed span are rewritten.
-    """
+    """Bring the merged table ``timeline`` up to a batch, and list what differs in ``changes``."""
     logs, store = logs.where(window.so_far), update.store
-    if "timeline" not in store.tables:
-        update.replace("timeline", _spans(logs), _LAYOUT)
-        nothing = update.read("timeline").limit(0)
+    if "timeline" not in merged_tables(store):
+        merge_rows(update, "timeline", _spans(logs), layout=_LAYOUT)
+        nothing = read_merged(update, "timeline", partitions=())
         update.replace("changes", _changes(nothing, nothing))
         return
     reached = _reached_by(logs, window.new)
-    stored = _sharing(store.read("timeline"), reached.accounts.events, "id")
+    stored = among(read_merged(store, "timeline"), reached.accounts.events, ["id"])
     update.replace("changes", _changes(stored, _spans(reached)))
-    changes = update.read("changes")
-    outdated = changes.where("old IS NOT NULL").selectExpr(*_KEY, "old.*")
-    current = changes.where("new IS NOT NULL").selectExpr(*_KEY, "new.*")
-    months = partitions_of(outdated, _LAYOUT)
-    kept = store.read("timeline", months).join(outdated, _KEY, "left_anti")
-    update.replace("timeline", stack([kept, current]), _LAYOUT, months)
+    fresh, outdated = (
+        update.read("changes").where(f"{side} IS NOT NULL").selectExpr(*_KEY, f"{side}.*")
+        for side in ("new", "old")
+    )
+    merge_rows(update, "timeline", fresh, outdated, [*_KEY, "to_second"], _LAYOUT)
 
 
 def timeline_incremental_refresh(

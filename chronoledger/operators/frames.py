@@ -11,9 +11,10 @@ from chronoledger.functions.expressions import literal, quoted
 from chronoledger.functions.times import utc_text
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames, matched by column name. A column a frame lacks is null there."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
+    """All rows of the frames that exist, matched by name. A column a frame lacks is null there."""
+    present = (rows for rows in frames if rows is not None)
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), present)
 
 
 def by_domain(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -40,6 +40,25 @@ def spread_join(
     return joined.drop("_spread")
 
 
+def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``.
+
+    Its distinct keys are settled first. Spark then knows their true size, and if they are few it
+    only scans the rows instead of shuffling them.
+    """
+    found = spread_join(rows, settle(wanted.selectExpr(*keys).distinct()), keys, "left_semi")
+    return found.selectExpr(*map(quoted, rows.columns))
+
+
+def not_among(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose unique keys do not occur in a much larger table.
+
+    A plain anti-join would shuffle all of that table. This first picks out the keys they share.
+    """
+    shared = settle(among(known.selectExpr(*keys), rows, keys))
+    return rows.join(shared, list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
+
+
 def as_of_join(
     probes: DataFrame, facts: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import month_of
+from chronoledger.operators.joins import not_among
 from chronoledger.raw.parsing import FILE_COLUMNS
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_table
@@ -27,7 +28,7 @@ def archive_files(files: DataFrame, store: TableStore) -> None:
     """
     files = files.selectExpr(*FILE_COLUMNS)
     if "archive" in store.tables:
-        files = files.join(store.read("archive"), "seq", "left_anti")
+        files = not_among(files, store.read("archive"), ["seq"])
     with store.update() as update:
         update.append("archive", files, _LAYOUT)
         if _fingerprint(files) != _fingerprint(update.written("archive")):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from chronoledger.changelog import REPLAYABLE
-from chronoledger.functions.expressions import exprs, literal, quoted
+from chronoledger.functions.expressions import exprs, literal
 from chronoledger.functions.times import month_number, month_of
 from chronoledger.operators.frames import stack
 from chronoledger.raw.parsing import parse_files, payload_fields
@@ -109,7 +109,7 @@ def column_catalogue(store: TableStore) -> DataFrame:
                 {literal(column.metadata["field_name"])} AS field_name,
                 {literal(column.dataType.simpleString())} AS column_type,
                 DATE {literal(column.metadata["added"])} AS added_month,
-                count({quoted(name)}) AS filled_rows)"""
+                count({name}) AS filled_rows)"""
             for name, column in _field_columns(store, folder).items()
         ]
         if entries:

@@ -8,6 +8,7 @@ from chronoledger.domains import ALL_FIELDS, DOMAINS, MONEY, RATE, TEXT, Domain
 from chronoledger.functions.expressions import literal, only_if, struct_of
 from chronoledger.functions.json_text import json_object
 from chronoledger.operators.frames import by_domain, stack
+from chronoledger.operators.joins import not_among
 from chronoledger.raw.parsing import FILE_COLUMNS, parse_files
 from chronoledger.raw.validation import with_verdicts
 from chronoledger.sources.scratch import materialize, scratch_scope
@@ -55,7 +56,7 @@ def ingest_files(files: DataFrame, store: TableStore) -> None:
     """
     if "quarantine" in store.tables:
         loaded = stack(store.read(name).selectExpr("seq") for name in _TABLES)
-        files = files.join(loaded, "seq", "left_anti")
+        files = not_among(files, loaded, ["seq"])
     judged = materialize(
         with_verdicts(parse_files(files), _declarations(store.spark)).selectExpr(
             "* EXCEPT (data, `set`, body)", f"{only_if('reason IS NOT NULL', 'body')} AS body"

@@ -47,10 +47,12 @@ def listed(fields: DataFrame) -> list[Row]:
 def column_name(payload: str, field_name: str) -> str:
     """The expression for a field's column name, such as ``set_balance``.
 
-    JSON keys are case-sensitive and columns are not, so a key with capitals also gets a checksum.
+    JSON keys are case-sensitive and may hold anything, while column names are not and should not.
+    A key such as ``Terminal.code`` is therefore simplified, and kept unique by a checksum.
     """
-    checksum = f"IF({field_name} = lower({field_name}), NULL, lower(hex(crc32({field_name}))))"
-    return f"concat_ws('_', {payload}, {field_name}, {checksum})"
+    plain = f"regexp_replace(lower({field_name}), '[^a-z0-9_]', '_')"
+    checksum = f"IF({field_name} = {plain}, NULL, lower(hex(crc32({field_name}))))"
+    return f"concat_ws('_', {payload}, {plain}, {checksum})"
 
 
 def _type_list(json_type: str) -> str:

@@ -175,10 +175,16 @@ class Update:
 
     def __init__(self, store: TableStore, pool: ActionPool):
         self.store = store
+        self.version = store.version + 1
         self._pool = pool
         self._writes: dict[str, Future[_Table]] = {}
         self._replaced: dict[str, Collection[str]] = {}
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables that will be published."""
+        return sorted({*self.store.tables, *self._writes})
+
     def replace(
         self,
         name: str,
@@ -204,7 +210,9 @@ class Update:
         return self.store._read(self._writes[name].result())
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table that this update wrote to, as it will be published."""
+        """A table as it will be published. This waits for its write."""
+        if name not in self._writes:
+            return self.store.read(name, partitions)
         return self.store._read(self._outcome(name), partitions)
 
     def finish(self) -> dict[str, _Table]:

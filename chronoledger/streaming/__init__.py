@@ -1,5 +1,5 @@
 """Tables kept live from change streams.
 
 Events may come months late and must still count, which rules out watermarks. So state lives in the
-published tables, split by time or id, rather than in ever-growing state stores.
+published tables rather than in ever-growing state stores.
 """

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from chronoledger.changelog import EVENT_KEY, BankLogs, ChangeLog
 from chronoledger.domains import PRODUCTS
-from chronoledger.functions.expressions import exprs
+from chronoledger.functions.expressions import exprs, quoted
 from chronoledger.functions.times import MINUTE
-from chronoledger.incremental.current import BY_RECORD, stored_current, upsert_current
-from chronoledger.incremental.tails import Tail
+from chronoledger.incremental.current import stored_current, stored_states, upsert_current
+from chronoledger.incremental.merging import merge_rows, merged_tables, read_merged
+from chronoledger.incremental.tails import Tail, by_end_month
 from chronoledger.operators.frames import by_domain, stack
 from chronoledger.operators.joins import band_join, spread_join
 from chronoledger.operators.sessions import label_sessions
@@ -27,34 +28,33 @@ _OWNER_TABLES = {product: f"{product.prefix}_owners" for product in PRODUCTS}
 def _touched_keys(store: TableStore, new: ChangeLog) -> DataFrame:
     """The business keys that the records with new events held before them or may hold now."""
     key = new.domain.key
-    before = store.read(new.domain.name).join(new.ids, "id", "left_semi")
-    return stack([before.selectExpr(key), new.events.selectExpr(f"data.{key}")])
+    before, now = stored_states(store, new).selectExpr(key), new.events.selectExpr(f"data.{key}")
+    return stack([before, now]).distinct()
 
 
-def _flagged(rows: DataFrame, touched: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``_touched``: whether any of the named columns has one of the listed values."""
-    rows = rows.selectExpr("*", "false AS _touched")
-    for column, values in touched.items():
-        rows = spread_join(rows, values.selectExpr(column, "true AS _hit"), [column], "left")
-        rows = rows.selectExpr("* EXCEPT (_touched, _hit)", "_touched OR _hit IS TRUE AS _touched")
-    return rows
+def _having_any(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows in which any of the named columns has one of the distinct values listed for it."""
+    marked = rows
+    for column, values in wanted.items():
+        marks = values.selectExpr(column, f"true AS _has_{column}")
+        marked = spread_join(marked, marks, [column], "left")
+    any_mark = " OR ".join(f"_has_{column}" for column in wanted)
+    return marked.where(any_mark).selectExpr(*map(quoted, rows.columns))
 
 
 def merge_joined_view(update: Update, *batch: ChangeLog) -> None:
     """Upsert the three current tables, and redo the affected rows of their join, ``joined``."""
-    new, store = BankLogs(*batch), update.store
+    new, store, outdated = BankLogs(*batch), update.store, None
     for log in new:
         upsert_current(update, log)
     accounts, cards, savings = (stored_current(update, log.domain.name) for log in new)
-    if "joined" not in store.tables:
-        update.replace("joined", join_current(accounts, cards, savings), BY_RECORD)
-        return
-    touched = {"id": new.accounts.events.selectExpr("id")}
-    touched.update({log.domain.key: _touched_keys(store, log) for log in new.products})
-    touched = {column: settle(values.distinct()) for column, values in touched.items()}
-    affected = _flagged(accounts, touched).where("_touched").selectExpr(*accounts.columns)
-    kept = _flagged(store.read("joined"), touched).where("NOT _touched").drop("_touched")
-    update.replace("joined", stack([join_current(affected, cards, savings), kept]), BY_RECORD)
+    if "joined" in merged_tables(store):
+        touched = {log.domain.key: settle(_touched_keys(store, log)) for log in new.products}
+        touched["id"] = settle(new.accounts.ids)
+        accounts = settle(_having_any(accounts, touched))
+        outdated = _having_any(read_merged(store, "joined"), touched)
+    key = ["id", "card_record_id", "savings_record_id"]
+    merge_rows(update, "joined", join_current(accounts, cards, savings), outdated, key)
 
 
 def publish_owners(store: TableStore, logs: BankLogs) -> None:
@@ -75,18 +75,17 @@ def merge_activities(update: Update, *batch: ChangeLog, gap_ms: int = MINUTE) ->
         for name, rows in owned_events(BankLogs(*batch), owners).items()
     }
     events = first_deliveries(update, by_domain(owned))
-    pieces = events.groupBy(*exprs("owner", "ts AS start_ts", "ts AS end_ts", "1 AS is_new")).agg(
-        *exprs("count(*) AS records")
+    moments = events.groupBy(*exprs("owner", "ts AS start_ts", "ts AS end_ts")).agg(
+        *exprs("count(*) AS records", "1 AS is_new")
     )
-    tail = Tail(update, events, "owner", gap_ms)
-    if (stored := tail.read("activities", "end_ts")) is not None:
-        pieces = stack([pieces, stored.selectExpr("*", "0 AS is_new")])
+    outdated = Tail(update.store, events, "owner", gap_ms).of("activities", "end_ts")
+    pieces = stack([settle(moments), outdated]).fillna(0, ["is_new"])
     merged = (
-        label_sessions(settle(pieces), "owner", ["start_ts", "is_new"], gap_ms, end="end_ts")
+        label_sessions(pieces, "owner", ["start_ts", "is_new"], gap_ms, end="end_ts")
         .groupBy(*exprs("owner", "session_start AS start_ts"))
         .agg(*exprs("max(end_ts) AS end_ts", "sum(records) AS records"))
     )
-    tail.replace("activities", "end_ts", merged)
+    merge_rows(update, "activities", merged, outdated, ["owner", "end_ts"], by_end_month("end_ts"))
 
 
 def merge_link_matches(
@@ -103,14 +102,20 @@ def merge_link_matches(
     fresh = first_deliveries(update, by_domain(named).where("card_id <> ''"))
 
     def received(tail: Tail, domain: str) -> DataFrame:
-        stored = tail.read(RECEIVED, "ts")
-        return (fresh if stored is None else stack([fresh, stored])).where(f"domain = '{domain}'")
+        return stack([fresh, tail.of(RECEIVED, "ts")]).where(f"domain = '{domain}'")
 
     # A new event affects the creations within reach of it, whose links lie within twice that.
-    tail = Tail(update, fresh, "card_id", reach_ms)
+    tail = Tail(update.store, fresh, "card_id", reach_ms)
     creations = received(tail, "cards").selectExpr("seq AS card_seq", "card_id", "ts AS created_ts")
-    links = received(Tail(update, fresh, "card_id", 2 * reach_ms), "accounts")
+    links = received(Tail(update.store, fresh, "card_id", 2 * reach_ms), "accounts")
     pairs = band_join(creations, links, "card_id", "created_ts", "ts", reach_ms).selectExpr(
         "card_seq", "seq AS account_seq", "id AS account_record_id", "ts - created_ts AS offset_ms"
     )
-    tail.replace("matches", "created_ts", creations.join(pairs, "card_seq", "left"))
+    merge_rows(
+        update,
+        "matches",
+        fresh=creations.join(pairs, "card_seq", "left"),
+        outdated=tail.of("matches", "created_ts"),
+        key=["card_seq", "account_seq", "created_ts"],
+        layout=by_end_month("created_ts"),
+    )

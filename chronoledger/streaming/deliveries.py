@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from chronoledger.incremental.merging import just_merged, merge_rows, merged_tables, read_merged
 from chronoledger.incremental.tails import by_end_month
+from chronoledger.operators.joins import not_among
 from chronoledger.sources.store import Update, partitions_of
 
 RECEIVED = "received"
 
 
 def first_deliveries(update: Update, events: DataFrame) -> DataFrame:
-    """Add the events not seen before to the table ``received``, and return just those.
+    """Add the events not seen before to the merged table ``received``, and return just those.
 
     They need ``domain, seq, ts``. A repeat has the time of its original, so only the months that
     the batch touches are searched.
     """
     layout = by_end_month("ts")
     fresh = events.distinct()
-    if RECEIVED in update.store.tables:
-        received = update.store.read(RECEIVED, partitions_of(events, layout))
-        fresh = fresh.join(received, ["domain", "seq"], "left_anti")
-    update.append(RECEIVED, fresh, layout)
-    return update.written(RECEIVED)
+    if RECEIVED in merged_tables(update.store):
+        received = read_merged(update.store, RECEIVED, partitions_of(events, layout))
+        fresh = not_among(fresh, received, ["domain", "seq", "ts"])
+    merge_rows(update, RECEIVED, fresh, layout=layout)
+    return just_merged(update, RECEIVED)

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from chronoledger.changelog import ChangeLog
 from chronoledger.functions.expressions import exprs, only_if, struct_of
 from chronoledger.functions.times import DAY, HOUR, floored
-from chronoledger.incremental.current import as_partial_states, upsert_current
-from chronoledger.incremental.tails import by_end_month
+from chronoledger.incremental.current import as_partial_states, stored_states, upsert_current
 from chronoledger.operators.frames import by_domain, stack
 from chronoledger.operators.running import max_before, min_before, running_max, running_min
 from chronoledger.operators.slices import scan
-from chronoledger.sources.store import Update, partitions_of
+from chronoledger.sources.store import Update
 from chronoledger.streaming.deliveries import first_deliveries
 
 _COUNTED = {
@@ -46,15 +45,11 @@ def merge_hourly_counts(update: Update, *batch: ChangeLog, allowed_lag_ms: int =
         f"{floored('ts', HOUR)} AS hour_start",
         *(f"IF({condition}, 1L, 0L) AS {name}" for name, condition in _COUNTED.items()),
     )
-    layout = by_end_month("unix_millis(hour_start)")
-    months = None
+    # The table has a row per domain and hour however large the logs are, so it is simply replaced.
     if "hourly_counts" in update.store.tables:
-        months = partitions_of(counts, layout)
-        counts = stack([counts, update.store.read("hourly_counts", months)])
-    totals = counts.groupBy("domain", "hour_start").agg(
-        *exprs(*(f"sum({name}) AS {name}" for name in _COUNTED))
-    )
-    update.replace("hourly_counts", totals, layout, months)
+        counts = stack([counts, update.store.read("hourly_counts")])
+    sums = (f"sum({name}) AS {name}" for name in _COUNTED)
+    update.replace("hourly_counts", counts.groupBy("domain", "hour_start").agg(*exprs(*sums)))
 
 
 def _known_values(arrivals: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -83,9 +78,7 @@ def raise_limit_alerts(update: Update, cards: ChangeLog) -> None:
     before the batch's arrivals and stands for all earlier ones.
     """
     arrivals = as_partial_states(cards, ["seq", "landed_at", "unix_micros(landed_at) AS landed"])
-    if cards.domain.name in update.store.tables:
-        stored = update.store.read(cards.domain.name).join(cards.ids, "id", "left_semi")
-        arrivals = stack([arrivals, stored])
+    arrivals = stack([arrivals, stored_states(update.store, cards)])
     alerts = (
         _known_values(arrivals, ["credit_used", "monthly_limit"])
         .where("landed_at IS NOT NULL AND now.credit_used > now.monthly_limit")

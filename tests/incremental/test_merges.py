@@ -6,10 +6,12 @@ from functools import partial
 import pytest
 
 from chronoledger.domains import CARDS, SAVINGS
+from chronoledger.incremental import merging
 from chronoledger.incremental.current import stored_current, upsert_current
 from chronoledger.incremental.daily_totals import backfill_totals
 from chronoledger.incremental.history import merge_history, merge_ledger, stored_history
 from chronoledger.incremental.landing import catch_up
+from chronoledger.incremental.merging import read_merged
 from chronoledger.incremental.repair import interval_faults, repair_history
 from chronoledger.incremental.timeline import timeline_incremental_refresh
 from chronoledger.operators.replay import history
@@ -40,17 +42,29 @@ def test_a_late_first_event_replaces_only_the_starting_data(spark):
     assert stored_current(store, "cards").collect() == [("c", 30, "first", None, 3, 2, None)]
 
 
-def test_a_late_event_leaves_earlier_months_of_the_history_alone(spark):
+def test_a_late_event_rewrites_only_the_versions_from_its_time_on(spark):
     events = [update("s", ts, balance=number) for number, ts in enumerate((JAN, FEB, MAR, APR))]
-    log = log_of(spark, SAVINGS, *events, update("s", MAR + 1, status="late"))
+    log = log_of(spark, SAVINGS, update("other", APR), *events, update("s", MAR + 1, status="late"))
     store = TableStore(spark)
-    merge(store, merge_history, log.where("seq <= 4"))
-    february = store.folders(SAVINGS.name)["ends_in=202402"]
-    merge(store, merge_history, log.where("seq >= 4"))
-    assert store.folders(SAVINGS.name)["ends_in=202402"] == february
+    merge(store, merge_history, log.where("seq <= 5"))
+    merge(store, merge_history, log.where("seq >= 5"))
+    rewritten = store.read("savings_accounts_added").where("added_in = 2")
+    assert values(rewritten, "ts") == [MAR, MAR + 1, APR]
     assert_same_rows(stored_history(store, SAVINGS.name), history(log))
 
 
+def test_compaction_bounds_the_folders_and_changes_no_row(spark, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_FOLDERS_PER_PARTITION", 3)
+    store, outdated = TableStore(spark), None
+    for step in range(6):
+        fresh = spark.range(step, 6, numPartitions=1).selectExpr("id", f"{step} AS step")
+        with store.update() as change:
+            merging.merge_rows(change, "t", fresh, outdated, ["id"], {"half": "id DIV 3"})
+        assert values(read_merged(store, "t"), "step") == [min(n, step) for n in range(6)]
+        outdated = read_merged(store, "t").where(f"id > {step}")
+    assert max(map(len, store.folders("t_added").values())) <= 2
+
+
 def test_a_late_event_adds_alters_and_withdraws_ledger_rows(spark):
     log = log_of(
         spark,
@@ -63,9 +77,9 @@ def test_a_late_event_adds_alters_and_withdraws_ledger_rows(spark):
     )
     store = TableStore(spark)
     merge(store, merge_ledger, log.where("seq <= 3"))
-    assert values(store.read("ledger"), "ts", "amount") == [(20, 10), (40, 20)]
+    assert values(read_merged(store, "ledger"), "ts", "amount") == [(20, 10), (40, 20)]
     merge(store, merge_ledger, log.where("seq > 3"))
-    assert values(store.read("ledger"), "ts", "amount") == [(10, 10), (30, 15), (40, 5)]
+    assert values(read_merged(store, "ledger"), "ts", "amount") == [(10, 10), (30, 15), (40, 5)]
 
 
 def test_each_landing_window_is_applied_once_despite_repeats_and_failures(spark, tmp_path):

@@ -13,6 +13,9 @@ from chronoledger.sources.tables import read_table
 from tests.support.building import frame, ms, raw_file, write_tables
 from tests.support.comparing import values
 
+# The columns of the update fields "x.y" and "N".
+DOTTED, CAPITAL = "set_x_y_877d204e", "set_n_4366831a"
+
 
 def change(ts, landed="2024-01-01", **fields):
     return raw_file({"id": "c", "op": "u", "ts": ts, "set": fields}, landed=ms(landed))
@@ -25,8 +28,7 @@ def test_the_inferred_view_types_nested_and_conflicting_fields(spark):
         raw_file("not an event"),
     ]
     view = schemas.inferred_view(frame(spark, "log_files", files))
-    (capital,) = (name for name in view.columns if name.startswith("set_N"))
-    assert values(view, "ts", "set_n", "set_mixed", "set_goal", "`set_x.y`", capital) == [
+    assert values(view, "ts", "set_n", "set_mixed", "set_goal", DOTTED, CAPITAL) == [
         (1, 1.0, "1", Row(a=[1], b=None), True, None),
         (2, 2.5, "one", Row(a=None, b="z"), None, "capital"),
     ]
@@ -70,7 +72,7 @@ def test_columns_are_added_without_a_rewrite_and_widen_without_loss(spark):
     ]
     store = TableStore(spark)
     load_by_month(frame(spark, "log_files", files[:2]), store)
-    assert values(store.read("cards"), "set_n", "`set_x.y`") == [(None, True), (too_precise, None)]
+    assert values(store.read("cards"), "set_n", DOTTED) == [(None, True), (too_precise, None)]
     assert len(store.folders("cards")[""]) == 2
     load_by_month(frame(spark, "log_files", files), store)
     assert values(store.read("cards"), "set_n") == [None, "0.5", str(too_precise), "many"]

@@ -1,6 +1,7 @@
 """What a late batch does to matches, activities, counts and alerts."""
 
 from chronoledger.functions.times import DAY, MINUTE
+from chronoledger.incremental.merging import read_merged
 from chronoledger.sources.store import TableStore
 from chronoledger.streaming.customers import merge_activities, merge_link_matches, publish_owners
 from chronoledger.streaming.monitors import merge_hourly_counts, raise_limit_alerts
@@ -15,15 +16,19 @@ def merge(store, function, *logs):
         function(change, *logs)
 
 
+def offsets(store):
+    return values(read_merged(store, "matches"), "card_id", "offset_ms")
+
+
 def test_a_late_link_withdraws_the_unmatched_row_across_a_month_end(spark):
     created = NEW_MONTH - 1
     links = [update("a", created + offset, card_id="k") for offset in (MINUTE, MINUTE + 1)]
     cards = [create("c", created, card_id="k"), create("d", created, card_id="other")]
     store = TableStore(spark)
     merge(store, merge_link_matches, *bank(spark, cards=cards)[:2])
-    assert values(store.read("matches"), "card_id", "offset_ms") == [("k", None), ("other", None)]
+    assert offsets(store) == [("k", None), ("other", None)]
     merge(store, merge_link_matches, *bank(spark, accounts=links)[:2])
-    assert values(store.read("matches"), "card_id", "offset_ms") == [("k", MINUTE), ("other", None)]
+    assert offsets(store) == [("k", MINUTE), ("other", None)]
 
 
 def test_a_late_record_bridges_two_activities(spark):
@@ -31,9 +36,9 @@ def test_a_late_record_bridges_two_activities(spark):
     logs, store = bank(spark, accounts=[update("a", ts) for ts in times]), TableStore(spark)
     publish_owners(store, logs)
     merge(store, merge_activities, *logs.where("seq <= 2"))
-    assert store.read("activities").count() == 2
+    assert read_merged(store, "activities").count() == 2
     merge(store, merge_activities, *logs.where("seq >= 2"))
-    assert store.read("activities").collect() == [("a", times[0], times[1], 3)]
+    assert read_merged(store, "activities").collect() == [("a", times[0], times[1], 3)]
 
 
 def test_hourly_counts_ignore_repeats_from_earlier_batches(spark):

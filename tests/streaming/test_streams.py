@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chronoledger.definitions import self_contained
+from chronoledger.incremental.merging import merged_tables, read_merged
 from chronoledger.operators.frames import with_text_bounds
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_logs
@@ -68,4 +69,5 @@ def test_stream_matches_the_batch_result(request, stores, odd_dir, stream):
     store, (table, sql) = stores[request.node.nodeid].result(), EXPECTED[stream]
     expected = run_sql(self_contained(sql), odd_dir)
     assert store.last_batch == BATCHES - 1
-    assert_same_rows(with_text_bounds(store.read(table)).select(expected.column_names), expected)
+    rows = read_merged(store, table) if table in merged_tables(store) else store.read(table)
+    assert_same_rows(with_text_bounds(rows).select(expected.column_names), expected)

@@ -7,7 +7,7 @@ from chronoledger.catalog import QUERIES
 from chronoledger.cli import main
 from chronoledger.sources.store import TableStore
 from tests.support.building import arrow_table, create
-from tests.support.comparing import assert_same_rows, values
+from tests.support.comparing import assert_same_rows
 from tests.support.example import write_example
 
 
@@ -34,12 +34,13 @@ def test_query_publishes_its_tables_and_its_result(spark, odd_dir, tmp_path):
     assert TableStore(spark, str(tmp_path / "results")).tables == ["unified_event_log"]
 
 
-def test_stream_catches_up_and_stops(spark, tmp_path):
+def test_stream_catches_up_and_stops(spark, tmp_path, capsys):
     inbox = tmp_path / "in" / "account_log.parquet"
     inbox.mkdir(parents=True)
-    pq.write_table(arrow_table("account_log", [create("a", 1, name="x")]), inbox / "1.parquet")
+    pq.write_table(arrow_table("account_log", [create("a", 1, name="Ona")]), inbox / "1.parquet")
     main(["stream", "current_accounts", str(inbox.parent), str(tmp_path / "out")])
-    assert values(TableStore(spark, str(tmp_path / "out")).read("accounts"), "name") == ["x"]
+    main(["show", str(tmp_path / "out"), "accounts"])
+    assert "|Ona " in capsys.readouterr().out
 
 
 def test_list_describes_the_queries(capsys):
