@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -22,12 +23,13 @@ from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_logs
 
 _KEY = ["id", "from_second"]
-_VALUES = ["to_second", *(product.measure for product in PRODUCTS)]
 _LAYOUT = by_end_month(f"to_second * {SECOND}")
+_MONEY_FIELDS = [product.measure for product in PRODUCTS]
 
 
-def _spans(logs: BankLogs) -> DataFrame:
-    return timeline_spans(logs, _VALUES).selectExpr(*_KEY, *_VALUES)
+def money_spans(logs: BankLogs) -> DataFrame:
+    """A narrow timeline that has only each account's used credit and balance."""
+    return timeline_spans(logs, _MONEY_FIELDS).selectExpr(*_KEY, "to_second", *_MONEY_FIELDS)
 
 
 def _key_mentions(logs: BankLogs, is_new: str) -> DataFrame:
@@ -62,24 +64,32 @@ def _reached_by(logs: BankLogs, is_new: str) -> BankLogs:
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The spans that differ, with their values before (``old``) and after (``new``)."""
-    values = struct_of(_VALUES)
+    values = struct_of(name for name in new.columns if name not in _KEY)
     compared = old.selectExpr(*_KEY, f"{values} AS old").join(
         new.selectExpr(*_KEY, f"{values} AS new"), _KEY, "full"
     )
     return compared.where("old IS DISTINCT FROM new")
 
 
-def refresh_timeline(logs: BankLogs, update: Update, window: LandingWindow) -> None:
-    """Bring the merged table ``timeline`` up to a batch, and list what differs in ``changes``."""
+def refresh_timeline(
+    logs: BankLogs,
+    update: Update,
+    window: LandingWindow,
+    build: Callable[[BankLogs], DataFrame] = timeline_spans,
+) -> None:
+    """Bring the merged table ``timeline`` up to a batch, and list what differs in ``changes``.
+
+    ``build`` makes the spans, by default with all fields.
+    """
     logs, store = logs.where(window.so_far), update.store
     if "timeline" not in merged_tables(store):
-        merge_rows(update, "timeline", _spans(logs), layout=_LAYOUT)
+        merge_rows(update, "timeline", build(logs), layout=_LAYOUT)
         nothing = read_merged(update, "timeline", partitions=())
         update.replace("changes", _changes(nothing, nothing))
         return
     reached = _reached_by(logs, window.new)
     stored = among(read_merged(store, "timeline"), reached.accounts.events, ["id"])
-    update.replace("changes", _changes(stored, _spans(reached)))
+    update.replace("changes", _changes(stored, build(reached)))
     fresh, outdated = (
         update.read("changes").where(f"{side} IS NOT NULL").selectExpr(*_KEY, f"{side}.*")
         for side in ("new", "old")
@@ -99,10 +109,10 @@ def timeline_incremental_refresh(
     """
     logs, store = read_logs(spark, data_dir), TableStore(spark, output_dir)
     for landed_before in (cutoff, None):
-        catch_up(store, logs, partial(refresh_timeline, logs), landed_before)
+        catch_up(store, logs, partial(refresh_timeline, logs, build=money_spans), landed_before)
     return store.read("changes").selectExpr(
         *_KEY,
-        *(f"coalesce(new, old).{name} AS {name}" for name in _VALUES),
+        *(f"coalesce(new, old).{name} AS {name}" for name in ("to_second", *_MONEY_FIELDS)),
         """CASE WHEN old IS NULL THEN 'inserted'
                 WHEN new IS NULL THEN 'deleted'
                 ELSE 'updated' END AS change_type""",

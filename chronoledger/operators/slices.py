@@ -23,7 +23,7 @@ from chronoledger.operators.running import Running
 from chronoledger.sources.scratch import is_small, settle
 
 MIN_SLICE_ROWS_SETTING = "spark.chronoledger.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 200_000
+DEFAULT_MIN_SLICE_ROWS = 50_000
 
 # Slices are hashed to shuffle partitions, so they must be smaller than one to spread evenly.
 SLICES_PER_PARTITION = 4
@@ -53,23 +53,30 @@ class Slices:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Find the cuts from a count and a bounded sample. Small inputs are not even read."""
+        """Find the cuts from a count and a bounded sample. Small inputs are not even read.
+
+        A key is busy if it has more rows than an average shuffle partition.
+        """
         uncut = cls(tuple(keys), tuple(order))
         if is_small(rows):
             return uncut
         settings = rows.sparkSession.conf
         fewest_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        wanted = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
         count = rows.count()
-        slice_rows = max(fewest_rows, count // min(wanted, MAX_CUTS))
-        if count <= slice_rows:
+        if count <= fewest_rows:
             return uncut
+        partition_rows = count // int(settings.get("spark.sql.shuffle.partitions"))
+        slice_rows = max(fewest_rows, partition_rows // SLICES_PER_PARTITION, count // MAX_CUTS)
         stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
+        fraction = stride / slice_rows
         points = rows.selectExpr(*(f"{value} AS {name}" for name, value in uncut._point.items()))
-        ranked = points.sample(stride / slice_rows, seed=0).selectExpr(
-            "*", f"row_number() OVER (PARTITION BY _key ORDER BY {', '.join(order)}) AS _rank"
+        sample = points.sample(fraction, seed=0).selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY _key ORDER BY {', '.join(order)}) AS _rank",
+            "count(*) OVER (PARTITION BY _key) AS _sampled",
         )
-        cuts = ranked.where(f"pmod(_rank, {stride}) = 0").drop("_rank").collect()
+        busy = sample.where(f"_sampled > {int(partition_rows * fraction)}")
+        cuts = busy.where(f"pmod(_rank, {stride}) = 0").selectExpr(*points.columns).collect()
         return replace(uncut, cuts=tuple(sorted(map(tuple, cuts), key=_nulls_first)))
 
     @property

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import BankLogs, ChangeLog
 from chronoledger.concurrency import in_parallel
-from chronoledger.functions.expressions import only_if, quoted, struct_of
+from chronoledger.domains import Domain
+from chronoledger.functions.expressions import quoted, struct_of
 from chronoledger.functions.times import SECOND, second_of
 from chronoledger.operators.frames import stack, with_text_bounds
 from chronoledger.operators.joins import overlap_join, spread_join
@@ -21,22 +22,39 @@ from chronoledger.sources.scratch import settle
 from chronoledger.sources.tables import read_logs, read_table
 
 
-def _linked_states(accounts: ChangeLog, log: ChangeLog, fields: Sequence[str]) -> DataFrame:
+def _own_changes(accounts: ChangeLog, fields: Sequence[str]) -> DataFrame:
+    """For each account, every second in which it has an event, with its state at the end of it."""
+    states = replay(accounts, fields).selectExpr("*", f"{second_of('ts')} AS from_second")
+    last_in_second = states.where(f"{second_of('next_ts')} IS DISTINCT FROM from_second")
+    return last_in_second.selectExpr("id", "from_second", f"{struct_of(fields)} AS new_account")
+
+
+def _linked_changes(accounts: ChangeLog, log: ChangeLog, fields: Sequence[str]) -> DataFrame:
     """For each account, every second in which it starts to see another state of its product."""
     resolved = spread_join(link_spans(accounts, log.domain), key_holders(log), ["link_key"])
     links = resolved.selectExpr(
         "id", "record_id", f"{second_of('from_ts')} AS since", f"{second_of('to_ts')} AS until"
     )
+    state = f"new_{log.domain.prefix}"
     versions = replay(log, fields).selectExpr(
         "id AS record_id",
-        *map(quoted, fields),
+        f"{struct_of(['id', *fields])} AS {state}",
         f"{second_of('ts')} AS since",
         f"{second_of('next_ts')} AS until",
     )
-    state = struct_of({"id": "record_id", **{name: quoted(name) for name in fields}})
-    return overlap_join(links, versions, "record_id").selectExpr(
-        "id", "since AS from_second", f"{state} AS new_{log.domain.prefix}"
-    )
+    seen = overlap_join(links, versions, "record_id")
+    return seen.selectExpr("id", "since AS from_second", state)
+
+
+def _while_linked(product: Domain, fields: Sequence[str]) -> list[str]:
+    """A product's columns. The last state seen of it counts only while the account has its key."""
+    state = product.prefix
+    linked = f"{state}.{product.key} = account.{product.key}"
+    return [
+        f"IF({linked}, {state}.{quoted(name)}, NULL) AS {quoted(product_column(product, name))}"
+        for name in ("id", *fields)
+        if name != product.key
+    ]
 
 
 def timeline_spans(logs: BankLogs, fields: Collection[str] | None = None) -> DataFrame:
@@ -49,44 +67,25 @@ def timeline_spans(logs: BankLogs, fields: Collection[str] | None = None) -> Dat
     Product versions are first routed to the accounts that link them at the time. One ordered pass
     over each account's changes then carries the three states forward.
     """
-    links = [log.domain.key for log in logs.products]
-    wanted = {
-        log: [name for name in log.fields if fields is None or name in fields or name in links]
-        for log in logs
-    }
-    own = replay(logs.accounts, wanted[logs.accounts])
-    changes = [
-        own.where(f"NOT {second_of('next_ts')} <=> {second_of('ts')}").selectExpr(
-            "id",
-            f"{second_of('ts')} AS from_second",
-            f"{struct_of(wanted[logs.accounts])} AS new_account",
-        ),
-        *in_parallel(
-            own.sparkSession,
-            lambda log: _linked_states(logs.accounts, log, wanted[log]),
-            logs.products,
-        ),
-    ]
-    states = {log.domain.prefix: latest(f"new_{log.domain.prefix}") for log in logs}
-    spans = scan(
-        stack(rows.selectExpr("*", f"{index} AS source") for index, rows in enumerate(changes)),
-        ["id"],
-        ["from_second", "source"],
-        {**states, "to_second": following("from_second")},
-    ).where("to_second IS DISTINCT FROM from_second")
-
-    def product_columns(log: ChangeLog) -> list[str]:
-        state, key = log.domain.prefix, log.domain.key
-        return [
-            f"{only_if(f'{state}.{key} = account.{key}', f'{state}.{quoted(name)}')}"
-            f" AS {quoted(product_column(log.domain, name))}"
-            for name in ("id", *wanted[log])
-            if name != key
-        ]
-
-    return spans.selectExpr(
+
+    def carried(log: ChangeLog) -> list[str]:
+        keys = [product.domain.key for product in logs.products]
+        return [name for name in log.fields if fields is None or name in fields or name in keys]
+
+    def linked_changes(log: ChangeLog) -> DataFrame:
+        return _linked_changes(logs.accounts, log, carried(log))
+
+    own = _own_changes(logs.accounts, carried(logs.accounts))
+    sources = [own, *in_parallel(own.sparkSession, linked_changes, logs.products)]
+    changes = stack(rows.selectExpr("*", f"{n} AS source") for n, rows in enumerate(sources))
+    running = {log.domain.prefix: latest(f"new_{log.domain.prefix}") for log in logs}
+    running["to_second"] = following("from_second")
+    scanned = scan(changes, ["id"], ["from_second", "source"], running)
+    # Of the changes in one second, only the last has seen them all.
+    return scanned.where("to_second IS DISTINCT FROM from_second").selectExpr(
         "id", "from_second", "to_second", "account.*",
-        *(column for log in logs.products for column in product_columns(log)),
+        *_while_linked(logs.cards.domain, carried(logs.cards)),
+        *_while_linked(logs.savings.domain, carried(logs.savings)),
     )
 
 
@@ -106,7 +105,7 @@ def _look_up(requests: DataFrame, log: ChangeLog, key: str, fields: Sequence[str
     probes = spread_join(keyed, holders, ["link_key"], "left")
     found = struct_of({"id": "id", **{name: f"state.{name}" for name in fields}})
     return states_at(log, settle(probes.drop("link_key")), fields).selectExpr(
-        *requests.columns, f"{only_if('state IS NOT NULL', found)} AS {log.domain.prefix}"
+        *requests.columns, f"IF(state IS NULL, NULL, {found}) AS {log.domain.prefix}"
     )
 
 

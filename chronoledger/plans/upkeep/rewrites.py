@@ -50,19 +50,21 @@ def without_resends(log: ChangeLog) -> DataFrame:
 def folded_into_creates(log: ChangeLog) -> DataFrame:
     """One create per record that stands for all its events, at the position of the last."""
     state = struct_of({name: final_value(log, name) for name in log.payloads["data"]})
-    lost = set(log.payloads["set"]) - set(log.payloads["data"])
-    changes = struct_of({name: final_value(log, name) for name in log.payloads["set"]})
-    return log.events.groupBy("id").agg(
+    changes = "NULL"
+    if set(log.payloads["set"]) - set(log.payloads["data"]):
+        # Fields that a create cannot carry, such as an account's links, survive as changes.
+        changes = struct_of({name: final_value(log, name) for name in log.payloads["set"]})
+    creates = log.events.groupBy("id").agg(
         *exprs(
             f"max({POSITION}).seq AS seq",
             "'c' AS op",
             "max(ts) AS ts",
             f"{state} AS data",
-            # Fields that a create cannot carry, such as an account's links, survive as changes.
-            f"{only_if(str(bool(lost)), changes)} AS `set`",
+            f"{changes} AS `set`",
             "max(landed_at) AS landed_at",
         )
     )
+    return creates.to(log.rows.schema)
 
 
 def _numbered(sorted_files: DataFrame) -> DataFrame:

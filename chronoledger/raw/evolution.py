@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField
 
 from chronoledger.changelog import REPLAYABLE
 from chronoledger.functions.expressions import exprs, literal
-from chronoledger.functions.times import month_number, month_of
+from chronoledger.functions.times import month_of
 from chronoledger.operators.frames import stack
 from chronoledger.raw.parsing import parse_files, payload_fields
 from chronoledger.raw.schemas import COLUMN_TYPES, column_name, listed
@@ -26,8 +26,7 @@ from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_table
 
 _EVENT_COLUMNS = ("seq", "id", "op", "ts", "landed_at", "data", "`set`")
-_LANDED_MS = "unix_millis(landed_at)"
-_STAGING_LAYOUT = {"batch": month_number(_LANDED_MS), "source": "xxhash64(folder)"}
+_STAGING_LAYOUT = {"month": month_of("unix_millis(landed_at)"), "source": "xxhash64(folder)"}
 _CATALOGUE_SCHEMA = (
     "folder string, payload string, field_name string, column_type string,"
     " added_month date, filled_rows bigint"
@@ -74,28 +73,35 @@ def _append(update: Update, folder: str, events: DataFrame, seen: Iterable[Row])
         update.replace(folder, stack([older, events]).select("*", *typed))
 
 
+def _fields_by_month(events: DataFrame) -> list[Row]:
+    """The JSON types of the fields, ordered by month and folder, and when each last landed."""
+    fields = payload_fields(events).selectExpr(
+        *(f"string({value}) AS {label}" for label, value in _STAGING_LAYOUT.items()),
+        "folder", "payload", "field_name", "field.type",
+        f"{column_name('payload', 'field_name')} AS name",
+        "unix_micros(landed_at) AS landed",
+    )
+    summary = fields.groupBy(fields.columns[:-1]).agg(*exprs("max(landed) AS landed"))
+    return sorted(listed(summary), key=attrgetter("month", "folder", "name"))
+
+
 @scratch_scope()
 def load_by_month(files: DataFrame, store: TableStore) -> None:
     """Append the events among the files to their folders' tables, one commit per landing month.
 
-    Months that are already loaded are skipped, so pass a month only when it is complete.
+    A commit notes its last landing time, and a later call loads only what landed after that.
     """
+    if store.last_batch is not None:
+        files = files.where(f"landed_at > timestamp_micros({store.last_batch})")
     staging = TableStore(store.spark)
     with staging.update() as update:
         events = parse_files(files).where(REPLAYABLE).selectExpr("folder", *_EVENT_COLUMNS)
         update.replace("events", events, _STAGING_LAYOUT)
-    fields = payload_fields(staging.read("events")).selectExpr(
-        *(f"{value} AS {label}" for label, value in _STAGING_LAYOUT.items()),
-        "folder", f"{column_name('payload', 'field_name')} AS name", "payload", "field_name",
-        "field.type", f"string({month_of(_LANDED_MS)}) AS month",
-    )
-    seen = sorted(listed(fields.distinct()), key=attrgetter("batch", "folder", "name"))
-    for batch, in_month in groupby(seen, attrgetter("batch")):
-        if store.has_applied(batch):
-            continue
-        with store.update(batch) as update:
+    for month, grouped in groupby(_fields_by_month(staging.read("events")), attrgetter("month")):
+        in_month = list(grouped)
+        with store.update(max(field.landed for field in in_month)) as update:
             for (folder, source), in_folder in groupby(in_month, attrgetter("folder", "source")):
-                events = staging.read("events", [f"batch={batch}/source={source}"])
+                events = staging.read("events", [f"month={month}/source={source}"])
                 _append(update, folder, events.where(f"folder = {literal(folder)}"), in_folder)
 
 

@@ -23,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.shuffle.sort.bypassMergeThreshold", "1")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
@@ -41,6 +42,7 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_SETTING, "0")
     session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -13,9 +13,11 @@ from chronoledger.incremental.history import merge_history, merge_ledger, stored
 from chronoledger.incremental.landing import catch_up
 from chronoledger.incremental.merging import read_merged
 from chronoledger.incremental.repair import interval_faults, repair_history
-from chronoledger.incremental.timeline import timeline_incremental_refresh
+from chronoledger.incremental.timeline import refresh_timeline, timeline_incremental_refresh
 from chronoledger.operators.replay import history
+from chronoledger.plans.customers.timeline import timeline_spans
 from chronoledger.sources.store import TableStore
+from chronoledger.sources.tables import read_logs
 from tests.support.building import bank, create, log_of, ms, update, write_tables
 from tests.support.comparing import assert_same_rows, values
 
@@ -134,6 +136,13 @@ def test_a_refresh_reaches_an_account_whose_card_loses_its_key(spark, tmp_path):
     ]
 
 
+def test_a_refreshed_timeline_equals_a_rebuilt_one_in_all_fields(spark, odd_dir):
+    logs, store = read_logs(spark, odd_dir), TableStore(spark)
+    for cutoff in (date(2024, 9, 1), date(2025, 4, 1), None):
+        catch_up(store, logs, partial(refresh_timeline, logs), cutoff)
+    assert_same_rows(read_merged(store, "timeline"), timeline_spans(logs))
+
+
 def test_repair_corrects_ends_and_flags_and_keeps_the_state(spark):
     right = history(log_of(spark, CARDS, *(update("c", ts, status="x") for ts in (JAN, FEB, MAR))))
     broken = right.selectExpr(

@@ -67,7 +67,7 @@ def test_columns_are_added_without_a_rewrite_and_widen_without_loss(spark):
     files = [
         change(1, "2024-01-31", n=too_precise),
         change(2, "2024-02-01", **{"x.y": True}),
-        change(3, "2024-03-01", n=0.5),
+        change(3, "2024-02-02", n=0.5),
         change(4, "2024-04-01", n="many"),
     ]
     store = TableStore(spark)
