@@ -56,10 +56,12 @@ class _StateScan:
     def __init__(self, log: ChangeLog, fields: Sequence[str], compare: Sequence[str] = ()):
         self._created = [name for name in fields if name in log.payloads["data"]]
         self._updated = [name for name in fields if name in log.payloads["set"]]
-        # The time keeps the struct from being empty, and marks it as an event's.
-        data = {"_ts": "ts", **{name: log.given("data", name) for name in self._created}}
-        self.inputs = {"_data": struct_of(data)}
+        data = struct_of({name: log.given("data", name) for name in self._created})
+        # The outer struct is never null, so a first event counts even if it has no data.
+        self.inputs = {"_data": f"struct(IF(data IS NULL, NULL, {data}) AS fields)"}
         self.running = {"_first_data": earliest("_data")}
+        if compare:
+            self.running["_previous_ts"] = previous("ts")
         for index, name in enumerate(self._updated):
             self.inputs[f"_change_{index}"] = log.given("set", name)
             self.running[f"_after_{index}"] = latest(f"_change_{index}")
@@ -77,7 +79,7 @@ class _StateScan:
         if field in self._updated:
             sources.append(f"_{moment}_{self._updated.index(field)}")
         if field in self._created:
-            sources.append(f"_first_data.{quoted(field)}")
+            sources.append(f"_first_data.fields.{quoted(field)}")
         return f"coalesce({', '.join(sources)})"
 
 
@@ -86,6 +88,7 @@ def replay(
     fields: Sequence[str] | None = None,
     compare: Sequence[str] = (),
     keep: Sequence[str] = (),
+    ends: bool = True,
 ) -> DataFrame:
     """One row per event with the state after it.
 
@@ -94,20 +97,21 @@ def replay(
         fields: The fields to replay; by default all.
         compare: Fields whose state before the event is wanted too, in the struct ``old``.
         keep: Columns of the log to pass through.
+        ends: Whether to add ``next_ts``, the time of the record's next event or null. Together
+            with ``compare`` it costs a second pass over the sorted rows.
 
     Returns:
-        ``id, ts, seq``, the fields, and ``next_ts``, which is null on a record's last event.
-        The rows can be scanned again with ``log.slices`` without another shuffle.
+        ``id, ts, seq`` and the fields. Scanning them again with ``log.slices`` needs no shuffle.
     """
     fields = list(dict.fromkeys([*(log.fields if fields is None else fields), *compare]))
     state = _StateScan(log, fields, compare)
-    running = {**state.running, "_previous_ts": previous("ts"), "next_ts": following("ts")}
+    running = state.running | ({"next_ts": following("ts")} if ends else {})
     scanned = log.slices.scan(state.events(log, keep), running, drop_copies=True)
     outputs = [f"{state.value(name)} AS {quoted(name)}" for name in fields]
     if compare:
         before = struct_of({name: state.value(name, "before") for name in compare})
         outputs.append(f"IF(_previous_ts IS NULL, NULL, {before}) AS old")
-    working = ", ".join([*state.inputs, *state.running, "_previous_ts"])
+    working = ", ".join([*state.inputs, *state.running])
     return scanned.selectExpr(f"* EXCEPT ({working})", *outputs)
 
 

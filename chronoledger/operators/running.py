@@ -8,7 +8,7 @@ value, and how to combine a row's own result with what the other slices contribu
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 
 class Fold(NamedTuple):
@@ -28,10 +28,14 @@ class Fold(NamedTuple):
 
 
 class Frame(NamedTuple):
-    """Which rows of its own slice, and which other slices, a row sees."""
+    """Which rows of its own slice, and which other slices, a row sees.
+
+    ``side`` is set where the row sees only those before it or only those after it.
+    """
 
     rows: str
     slices: str
+    side: Literal["before", "after"] | None = None
     backwards: bool = False
 
 
@@ -52,10 +56,10 @@ _MIN = Fold("min({value})", "min({value})", "least({own}, {rest})")
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _EVERY = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _SO_FAR = Frame("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW", _EARLIER)
-_BEFORE = Frame(_EARLIER, _EARLIER)
-_AFTER = Frame(_EARLIER, _EARLIER, backwards=True)
+_BEFORE = Frame(_EARLIER, _EARLIER, "before")
+_AFTER = Frame(_EARLIER, _EARLIER, "after", backwards=True)
 _WHOLE_KEY = Frame(_EVERY, _EVERY)
-_NEIGHBOUR = Frame("", "")
+_NEIGHBOUR = Frame("", "", "after")
 
 
 @dataclass(frozen=True)

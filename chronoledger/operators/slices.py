@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,26 +96,16 @@ class Slices:
         if drop_copies and self.has_heavy_copies:
             rows, drop_copies = rows.dropDuplicates([*self.keys, *self.order]), False
         rows = self._labelled(rows)
-        distinct = self._without_copies(rows) if drop_copies else rows
-        scanned = distinct.selectExpr(
-            "*",
-            *(
-                f"{_over(running, running.value, self._groups, self.order, running.frame.rows)}"
-                f" AS {name}"
-                for name, running in columns.items()
-            ),
-        )
-        if not self.cuts:
-            return scanned
-        copies_matter = any(running.fold.counts_rows for running in columns.values())
-        carried = self._carried(distinct if copies_matter else rows, columns)
-        same_slice = " AND ".join(f"{name} <=> _of_{name}" for name in self._groups)
-        merged = {
-            name: F.expr(running.fold.merge.format(own=name, rest=f"_carried_{name}"))
-            for name, running in columns.items()
-        }
-        joined = scanned.join(F.broadcast(carried), F.expr(same_slice), "left")
-        return joined.withColumns(merged).drop(*carried.columns)
+        if not drop_copies:
+            scanned = self._within_slices(rows, columns)
+        elif keep_copy := _copy_with_right_values(columns.values()):
+            scanned = self._within_slices(rows, columns, keep_copy)
+        else:
+            distinct = self._within_slices(rows, {}, keep_copy="first")
+            scanned = self._within_slices(distinct, columns)
+            if any(running.fold.counts_rows for running in columns.values()):
+                rows = distinct
+        return self._across_slices(scanned, rows, columns) if self.cuts else scanned
 
     def scan_by(
         self,
@@ -173,13 +164,39 @@ class Slices:
             rows = rows.selectExpr("* EXCEPT (_passed)", f"{step} AS _passed")
         return rows.selectExpr("* EXCEPT (_point, _passed)", f"_passed AS {self._label}")
 
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
-        """Copies are neighbours in the window's own order, so dropping them needs no shuffle."""
+    def _within_slices(
+        self,
+        rows: DataFrame,
+        columns: Mapping[str, Running],
+        keep_copy: Literal["all", "first", "last"] = "all",
+    ) -> DataFrame:
+        """One window over each slice. Copies are neighbours in it, so it can drop them as well."""
+        values = [
+            f"{_over(running, running.value, self._groups, self.order, running.frame.rows)}"
+            f" AS {name}"
+            for name, running in columns.items()
+        ]
+        if keep_copy == "all":
+            return rows.selectExpr("*", *values)
+        neighbour = "lag" if keep_copy == "first" else "lead"
         window = f"PARTITION BY {', '.join(self._groups)} ORDER BY {', '.join(self.order)}"
-        repeats = " AND ".join(f"lag({name}) OVER ({window}) = {name}" for name in self.order)
-        marked = rows.selectExpr("*", f"{repeats} AS _is_copy")
+        same = " AND ".join(f"{neighbour}({name}) OVER ({window}) = {name}" for name in self.order)
+        marked = rows.selectExpr("*", *values, f"{same} AS _is_copy")
         return marked.where("_is_copy IS NOT TRUE").drop("_is_copy")
 
+    def _across_slices(
+        self, scanned: DataFrame, rows: DataFrame, columns: Mapping[str, Running]
+    ) -> DataFrame:
+        """Complete each slice's running values with what the key's other slices contribute."""
+        carried = self._carried(rows, columns)
+        same_slice = " AND ".join(f"{name} <=> _of_{name}" for name in self._groups)
+        merged = {
+            name: F.expr(running.fold.merge.format(own=name, rest=f"_carried_{name}"))
+            for name, running in columns.items()
+        }
+        joined = scanned.join(F.broadcast(carried), F.expr(same_slice), "left")
+        return joined.withColumns(merged).drop(*carried.columns)
+
     def _carried(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """What each slice of a busy key takes from the others: at most two rows for each cut."""
         position = struct_of(self.order)
@@ -198,6 +215,18 @@ class Slices:
         )
 
 
+def _copy_with_right_values(values: Collection[Running]) -> Literal["first", "last"] | None:
+    """Which copy of a row, if any, gets the same running values as if it had no copies.
+
+    That is the outermost one on the side that is looked at. There is none if both sides are, if
+    rows are counted, or if a second sort may put the copies in another order.
+    """
+    sides = {running.frame.side for running in values} - {None}
+    if len(sides) > 1 or any(r.fold.counts_rows or r.frame.backwards for r in values):
+        return None
+    return "last" if "after" in sides else "first"
+
+
 def _nulls_first(cut: tuple[int | None, ...]) -> list[tuple[bool, int | None]]:
     return [(value is not None, value) for value in cut]
 

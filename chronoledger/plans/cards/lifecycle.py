@@ -19,7 +19,8 @@ EXPECTED_MOVES = (("PENDING", "ACTIVE"), ("ACTIVE", "CLOSED"))
 
 def status_moves(log: ChangeLog) -> DataFrame:
     """How often records went from one status to another, and how long they waited first."""
-    changes = replay(log, [], compare=["status"]).where("status IS DISTINCT FROM old.status")
+    states = replay(log, [], compare=["status"], ends=False)
+    changes = states.where("status IS DISTINCT FROM old.status")
     moves = log.slices.scan(changes, {"entered_ts": previous("ts")}).where("old.status IS NOT NULL")
     expected = " OR ".join(
         f"from_status = '{before}' AND to_status = '{after}'" for before, after in EXPECTED_MOVES

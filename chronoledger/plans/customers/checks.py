@@ -35,7 +35,7 @@ def unlinking_delays(accounts: ChangeLog, products: ChangeLog) -> DataFrame:
     """Each closing of a product, and when the last link made to it by then ended."""
     key = products.domain.key
     closings = (
-        replay(products, [key], compare=["status"])
+        replay(products, [key], compare=["status"], ends=False)
         .where("status = 'CLOSED' AND NOT old.status <=> 'CLOSED'")
         .selectExpr("seq", "id", f"{key} AS link_key", "ts")
     )
@@ -58,7 +58,7 @@ def simultaneously_active(accounts: ChangeLog, products: ChangeLog) -> DataFrame
     Each activation counts plus one and each deactivation minus one, so no intervals are paired.
     """
     switches = (
-        replay(products, [products.domain.key], compare=["status"])
+        replay(products, [products.domain.key], compare=["status"], ends=False)
         .selectExpr(
             "id", "ts", f"{products.domain.key} AS link_key",
             "int(status <=> 'ACTIVE') - int(old.status <=> 'ACTIVE') AS step",

@@ -23,7 +23,7 @@ def field_changes(log: ChangeLog) -> DataFrame:
 
     Numbers fill ``old_number`` and ``new_number``, everything else ``old_text`` and ``new_text``.
     """
-    states = replay(log, compare=log.fields)
+    states = replay(log, compare=log.fields, ends=False)
 
     def change(field: str) -> str:
         numeric = isinstance(states.schema[field].dataType, NumericType)

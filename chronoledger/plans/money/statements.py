@@ -62,7 +62,7 @@ def book_totals(logs: BankLogs) -> DataFrame:
 
     def differences(log: ChangeLog, money: str, active: str) -> DataFrame:
         measure = log.domain.measure
-        return replay(log, [], compare=[measure, "status"]).selectExpr(
+        return replay(log, [], compare=[measure, "status"], ends=False).selectExpr(
             f"unix_date({day_of('ts')}) AS day",
             f"coalesce({measure}, 0) - coalesce(old.{measure}, 0) AS {money}",
             f"int(status <=> 'ACTIVE') - int(old.status <=> 'ACTIVE') AS {active}",

@@ -31,7 +31,7 @@ def transactions(log: ChangeLog) -> DataFrame:
     """
     key, measure = log.domain.key, log.domain.measure
     return (
-        replay(log, [key], compare=[measure])
+        replay(log, [key], compare=[measure], ends=False)
         .where(f"{measure} <> old.{measure}")
         .selectExpr(
             "seq", "id", "ts", f"old.{measure} AS old_value", f"{measure} AS new_value",

@@ -4,6 +4,7 @@ from itertools import groupby
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 from chronoledger.operators import running
 from chronoledger.operators.slices import Slices
@@ -36,7 +37,17 @@ RUNNING_VALUES = {
 }
 
 
-def test_every_running_value_matches_a_sequential_pass(spark_at_scale):
+@pytest.mark.parametrize(
+    "names",
+    [
+        [*RUNNING_VALUES, "following"],
+        ["latest", "earliest", "following", "upcoming"],
+        ["latest", "previous", "max_before"],
+        ["previous", "following"],
+    ],
+    ids=["all", "looking ahead", "looking back", "both ways"],
+)
+def test_running_values_match_a_sequential_pass_without_copies(spark_at_scale, names):
     random = Random(1)
     rows = [
         {
@@ -50,18 +61,19 @@ def test_every_running_value_matches_a_sequential_pass(spark_at_scale):
     frame = spark_at_scale.createDataFrame(pa.Table.from_pylist(rows + random.sample(rows, 80)))
     slices = Slices.measure(frame, ["key"], ["ts", "seq"])
     assert len(slices.cuts) > 15
-    columns = {name: getattr(running, name)("value") for name in RUNNING_VALUES}
-    scanned = slices.scan(frame, {**columns, "next": running.following("seq")}, drop_copies=True)
+    columns = {n: getattr(running, n)("seq" if n == "following" else "value") for n in names}
+    scanned = slices.scan(frame, columns, drop_copies=True)
     found = sorted(scanned.collect(), key=lambda row: row.seq)
 
     assert len(found) == len(rows)
     rows.sort(key=lambda row: (str(row["key"]), row["ts"], row["seq"]))
     for _, group in groupby(rows, lambda row: row["key"]):
         seqs, values = zip(*((row["seq"], row["value"]) for row in group))
-        assert [found[seq].next for seq in seqs] == [*seqs[1:], None]
+        wanted = {"following": [*seqs[1:], None]}
         for name, expected in RUNNING_VALUES.items():
-            wanted = [expected(values, place) for place in range(len(values))]
-            assert [found[seq][name] for seq in seqs] == wanted, name
+            wanted[name] = [expected(values, place) for place in range(len(values))]
+        for name in names:
+            assert [found[seq][name] for seq in seqs] == wanted[name], name
 
 
 def largest_task_share(rows):
