@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from chronoledger.catalog import QUERIES, publishes
 from chronoledger.domains import DOMAINS
-from chronoledger.incremental.merging import merged_tables, read_merged
+from chronoledger.incremental.merging import merged_tables, plain_tables, read_merged
 from chronoledger.incremental.repair import repair_history
 from chronoledger.jobs.runner import JOBS, WAREHOUSE_MODES, run_job, run_warehouse
 from chronoledger.sources.json_logs import read_json_log, read_raw_files
@@ -73,7 +73,7 @@ def _repair(args: argparse.Namespace) -> None:
 
 def _show(args: argparse.Namespace) -> None:
     store = TableStore(_session(), args.store)
-    _preview(store, args.tables or store.tables, args.rows)
+    _preview(store, args.tables or plain_tables(store) + merged_tables(store), args.rows)
 
 
 def _list(_: argparse.Namespace) -> None:

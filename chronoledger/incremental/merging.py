@@ -26,6 +26,11 @@ def merged_tables(store: TableStore) -> list[str]:
     return [name.removesuffix(_ADDED) for name in store.tables if name.endswith(_ADDED)]
 
 
+def plain_tables(store: TableStore) -> list[str]:
+    """The names of a store's tables that are not part of a merged one."""
+    return [name for name in store.tables if not name.endswith((_ADDED, _REMOVED))]
+
+
 def merged_partitions(store: TableStore, name: str) -> list[str]:
     """The partitions of a merged table."""
     return list(store.folders(name + _ADDED))

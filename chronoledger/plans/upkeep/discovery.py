@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import EVENT_KEY, REPLAYABLE, ChangeLog
+from chronoledger.concurrency import in_parallel
 from chronoledger.domains import ACCOUNTS, ALL_FIELDS, PAYLOADS
 from chronoledger.functions.expressions import quoted
 from chronoledger.functions.times import floored
@@ -64,5 +65,6 @@ def preview(log: ChangeLog, size: int) -> DataFrame:
 
 def discovery_preview(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """A quick look at large logs: the first events of each domain in id and time order."""
-    previews = {log.domain.name: preview(log, size) for log in read_logs(spark, data_dir)}
-    return shared_view(previews, "row_no")
+    logs = read_logs(spark, data_dir)
+    previews = in_parallel(spark, lambda log: (log.domain.name, preview(log, size)), logs)
+    return shared_view(dict(previews), "row_no")

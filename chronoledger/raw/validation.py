@@ -20,7 +20,7 @@ def _fits(actual: str, declared: str) -> str:
 
 
 def with_verdicts(parsed: DataFrame, declared: DataFrame) -> DataFrame:
-    """Judge parsed files by the ``folder, field_name, json_type`` rows of ``declared``.
+    """Check parsed files against the ``folder, field_name, json_type`` rows of ``declared``.
 
     This adds ``payload``, the one that the file's op calls for; ``reason``, the first thing wrong
     with the file or null; and ``field_name``, the first mistyped field if that is the reason.

@@ -117,7 +117,10 @@ def load_json_logs(
 
 
 def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of every folder under a root, unparsed and numbered by a hash of its name."""
+    """The files of every folder under a root, unparsed and numbered by a hash of their names.
+
+    Spark passes over files of no bytes, and those whose names start with a dot or an underscore.
+    """
     files = spark.read.format("binaryFile").load(f"{root}/*")
     return files.selectExpr(
         "xxhash64(substring_index(path, '/', -2)) AS seq",

@@ -55,7 +55,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Sample tables with enough rows to judge estimates and models."""
+    """Sample tables with enough rows to assess estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -39,8 +39,9 @@ def test_stream_catches_up_and_stops(spark, tmp_path, capsys):
     inbox.mkdir(parents=True)
     pq.write_table(arrow_table("account_log", [create("a", 1, name="Ona")]), inbox / "1.parquet")
     main(["stream", "current_accounts", str(inbox.parent), str(tmp_path / "out")])
-    main(["show", str(tmp_path / "out"), "accounts"])
-    assert "|Ona " in capsys.readouterr().out
+    main(["show", str(tmp_path / "out")])
+    shown = capsys.readouterr().out
+    assert shown.startswith("accounts\n") and "|Ona " in shown
 
 
 def test_list_describes_the_queries(capsys):
