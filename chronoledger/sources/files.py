@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's absolute address, with its scheme."""
+        return self._fs.makeQualified(self._child("")).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether a file or folder exists below this one."""
         return self._fs.exists(self._child(name))
@@ -37,12 +41,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a small file that appears whole or not at all. An existing one is an error."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -17,20 +16,18 @@ DEFAULT_SMALL_INPUT_BYTES = 10 * 1024 * 1024
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chronoledger-"))
-    return context.getCheckpointDir()
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder or, where none is set, a folder in its warehouse."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/chronoledger-scratch"
+    )
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in shared storage. It lasts until its scope, or else the application, ends."""
-    folder = TemporaryFolder(spark, _shared_root(spark))
+    folder = TemporaryFolder(spark, shared_root(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)
     return folder.path

@@ -131,7 +131,7 @@ class TableStore:
             tables = {**self._tables, **update.finish()}
         batch = self.last_batch if batch is None else batch
         state = {"batch": batch, "tables": {name: asdict(table) for name, table in tables.items()}}
-        self._folder.create_text(_commit_file(self.version + 1), json.dumps(state))
+        self._folder.create(_commit_file(self.version + 1), json.dumps(state).encode())
         self.version, self.last_batch, self._tables = self.version + 1, batch, tables
 
     def publish(self, tables: Mapping[str, DataFrame]) -> TableStore:

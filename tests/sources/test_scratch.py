@@ -4,8 +4,6 @@ from os.path import exists
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
-import pytest
-
 from chronoledger.concurrency import in_parallel
 from chronoledger.sources.scratch import (
     is_small,
@@ -13,12 +11,13 @@ from chronoledger.sources.scratch import (
     scratch_folder,
     scratch_scope,
     settle,
+    shared_root,
 )
 
 
 def test_materialized_rows_are_read_from_the_checkpoint_folder(spark):
     rows = materialize(spark.range(3))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = shared_root(spark)
     assert rows.count() == 3
     assert all(urlparse(file).path.startswith(urlparse(root).path) for file in rows.inputFiles())
 
@@ -38,9 +37,11 @@ def test_only_large_rows_are_written_to_be_read_again(spark):
     assert not is_small(spark.createDataFrame([(1,)], "size_unknown int"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_the_warehouse_serves_only_where_no_checkpoint_folder_is_set():
     cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
     )
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster)
+    assert shared_root(cluster) == "hdfs:///warehouse/chronoledger-scratch"
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///checkpoints"
+    assert shared_root(cluster) == "hdfs:///checkpoints"

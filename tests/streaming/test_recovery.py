@@ -30,7 +30,7 @@ def run(spark, inbox, output):
 
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_crash_on_either_side_of_a_commit(spark, inbox, tmp_path, monkeypatch, after_commit):
-    commit = Folder.create_text
+    commit = Folder.create
 
     def crash(*arguments):
         if after_commit:
@@ -38,7 +38,7 @@ def test_a_crash_on_either_side_of_a_commit(spark, inbox, tmp_path, monkeypatch,
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Folder, "create_text", crash)
+        patch.setattr(Folder, "create", crash)
         run(spark, inbox, tmp_path / "out")
     events = run(spark, inbox, tmp_path / "out").read("events")
     assert values(events, "seq", "set_json") == [(1, '{"n":1}'), (2, '{"n":2}')]
