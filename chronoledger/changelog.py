@@ -12,7 +12,7 @@ from chronoledger.functions.expressions import quoted
 from chronoledger.operators.frames import stack
 from chronoledger.operators.joins import among
 from chronoledger.operators.slices import Slices
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 
 # A row can be replayed only if it says which record changed and when.
 REPLAYABLE = "id IS NOT NULL AND ts IS NOT NULL"
@@ -69,10 +69,19 @@ class ChangeLog:
         """The ``id`` of each record that has events."""
         return self.events.selectExpr("id").distinct()
 
+    @cached_property
+    def size(self) -> int:
+        """The number of rows. Counted on first use."""
+        return self.rows.count()
+
+    def sample(self, fraction: float) -> DataFrame:
+        """A fraction of the events, the same at every call."""
+        return self.events.sample(fraction, seed=0)
+
     @cached_property
     def slices(self) -> Slices:
         """How the log's busy records are split for ordered work. Measured on first use."""
-        return Slices.measure(self.rows, ["id"], ["ts", "seq"])
+        return Slices.estimate(self.rows.sparkSession, self.size, self.sample, ["id"], ["ts", "seq"])
 
     def where(self, condition: str) -> ChangeLog:
         """The part of the log that meets a condition."""
@@ -80,7 +89,7 @@ class ChangeLog:
 
     def only(self, ids: DataFrame) -> ChangeLog:
         """The part of the log that concerns the records in the ``id`` column of ``ids``."""
-        return ChangeLog(self.domain, settle(among(self.events, ids, ["id"])))
+        return ChangeLog(self.domain, materialize(among(self.events, ids, ["id"])))
 
 
 class BankLogs(NamedTuple):

@@ -13,6 +13,7 @@ from chronoledger.incremental.merging import merged_tables, plain_tables, read_m
 from chronoledger.incremental.repair import repair_history
 from chronoledger.jobs.runner import JOBS, WAREHOUSE_MODES, run_job, run_warehouse
 from chronoledger.sources.json_logs import read_json_log, read_raw_files
+from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_logs, write_table
 from chronoledger.streaming.customers import publish_owners
@@ -47,6 +48,7 @@ def _convert(args: argparse.Namespace) -> None:
         write_table(log.rows, args.data_dir, domain.table)
 
 
+@scratch_scope()
 def _run_query(args: argparse.Namespace) -> None:
     spark, query = _session(), QUERIES[args.name]
     options = {"output_dir": args.output} if publishes(query) else {}

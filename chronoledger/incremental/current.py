@@ -19,7 +19,7 @@ from chronoledger.incremental.landing import LandingWindow, catch_up, with_chang
 from chronoledger.incremental.merging import merge_rows, merged_tables, read_merged
 from chronoledger.operators.frames import stack
 from chronoledger.operators.joins import among
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_log
 
@@ -56,7 +56,7 @@ def stored_states(store: TableStore, new: ChangeLog) -> DataFrame | None:
     """The stored rows of the records that have new events; none before the first load."""
     if new.domain.name not in merged_tables(store):
         return None
-    return settle(among(read_merged(store, new.domain.name), new.events, ["id"]))
+    return materialize(among(read_merged(store, new.domain.name), new.events, ["id"]))
 
 
 def upsert_current(update: Update, new: ChangeLog) -> None:

@@ -14,7 +14,7 @@ from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import month_number
 from chronoledger.incremental.merging import merged_partitions, merged_tables, read_merged
 from chronoledger.operators.joins import spread_join
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import Layout, TableStore
 
 _STILL_OPEN = "open"
@@ -43,11 +43,11 @@ class Tail:
         recent = list(filter(self._is_recent, merged_partitions(self._store, table)))
         rows = read_merged(self._store, table, recent)
         tail = spread_join(rows, self._starts, [self._key])
-        return settle(tail.where(f"{end_ms} IS NULL OR {end_ms} >= _from_ts").drop("_from_ts"))
+        return materialize(tail.where(f"{end_ms} IS NULL OR {end_ms} >= _from_ts").drop("_from_ts"))
 
     @cached_property
     def _starts(self) -> DataFrame:
-        return settle(self._times.groupBy(self._key).agg(*exprs("min(_from_ts) AS _from_ts")))
+        return materialize(self._times.groupBy(self._key).agg(*exprs("min(_from_ts) AS _from_ts")))
 
     @cached_property
     def _first_month(self) -> int | None:

@@ -15,7 +15,7 @@ from chronoledger.functions.times import DAY, epoch_ms
 from chronoledger.models.saving import saved_copy
 from chronoledger.operators.frames import stack
 from chronoledger.operators.replay import final_value
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.tables import read_log
 
 HORIZON_MS = 90 * DAY
@@ -64,7 +64,7 @@ def train(cases: DataFrame) -> LogisticRegressionModel:
     prior = cases.sparkSession.range(2, numPartitions=1).selectExpr(
         "int(id) AS closed", f"array_repeat(0D, {len(FEATURES)}) AS inputs"
     )
-    training = stack([settle(cases), prior]).withColumn("features", array_to_vector("inputs"))
+    training = stack([materialize(cases), prior]).withColumn("features", array_to_vector("inputs"))
     return LogisticRegression(labelCol="closed", regParam=0.01, maxIter=25, tol=1e-4).fit(training)
 
 

@@ -10,7 +10,7 @@ from chronoledger.functions.expressions import exprs, floor_div, only_if, quoted
 from chronoledger.operators.frames import stack
 from chronoledger.operators.running import Running
 from chronoledger.operators.slices import Slices
-from chronoledger.sources.scratch import materialize, settle
+from chronoledger.sources.scratch import materialize
 
 # A key with more intervals than this is joined through a grid instead of pair by pair.
 CROWDED_KEY_INTERVALS = 64
@@ -43,10 +43,10 @@ def spread_join(
 def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``.
 
-    Its distinct keys are settled first. Spark then knows their true size, and if they are few it
-    only scans the rows instead of shuffling them.
+    Its distinct keys are materialized first. Spark then knows their true size, and if they are few
+    it only scans the rows instead of shuffling them.
     """
-    found = spread_join(rows, settle(wanted.selectExpr(*keys).distinct()), keys, "left_semi")
+    found = spread_join(rows, materialize(wanted.selectExpr(*keys).distinct()), keys, "left_semi")
     return found.selectExpr(*map(quoted, rows.columns))
 
 
@@ -55,7 +55,7 @@ def not_among(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFra
 
     A plain anti-join would shuffle all of that table. This first picks out the keys they share.
     """
-    shared = settle(among(known.selectExpr(*keys), rows, keys))
+    shared = materialize(among(known.selectExpr(*keys), rows, keys))
     return rows.join(shared, list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
 
 
@@ -69,7 +69,7 @@ def as_of_join(
     other, and facts equal in keys, time and tie-breaker must be copies.
 
     The sides are sorted together rather than paired, so the work is linear in their rows.
-    Large inputs are read more than once: ``settle`` those that are costly to compute.
+    They are read more than once: ``materialize`` those that are costly to compute.
     """
     packed = probes.selectExpr(
         *keys, "ts", "seq", "1 AS _is_probe", f"{struct_of(probes.columns)} AS _probe"
@@ -97,35 +97,46 @@ def band_join(
     return pairs.where(f"abs({left_time} - {right_time}) <= {reach}").drop("_cell")
 
 
-def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Pair rows with equal keys whose intervals ``[since, until)`` share time.
+class Intervals:
+    """Rows with a key and an interval ``[since, until)``, stored for overlap joins.
 
-    The bounds are whole numbers and a null ``until`` never ends. In the result they bound the
-    shared time. The sides' other columns must have different names, and the side with fewer
-    intervals should be the left one.
+    The bounds are whole numbers and a null ``until`` never ends.
 
-    Under a key with few left intervals, each right row is simply compared with them. Under a
-    crowded key that would be quadratic, so there each interval is filed in the grid whose cells
+    Under a key with few intervals, each row of the other side is simply compared with them. Under
+    a crowded key that would be quadratic, so there each interval is filed in the grid whose cells
     are just longer than it. Of two overlapping intervals one starts inside the other, so looking
     up every start in the other side's grids finds each pair exactly once.
     """
-    left, right = materialize(_bounded(left, "left")), _bounded(right, "right")
-    crowded = (
-        left.groupBy(key)
-        .agg(*exprs("count(*) AS _intervals", f"bit_or(shiftleft(1, {_grid('left')})) AS _grids"))
-        .where(f"_intervals > {CROWDED_KEY_INTERVALS}")
-        .drop("_intervals")
-    )
-    if crowded.isEmpty():
-        pairs = spread_join(left, right, [key])
-    else:
-        pairs = _grid_join(left, right, key, settle(crowded))
-    since, until = "greatest(_left_since, _right_since)", "least(_left_until, _right_until)"
-    return pairs.where(f"{since} < {until}").selectExpr(
-        "* EXCEPT (_left_since, _left_until, _right_since, _right_until)",
-        f"{since} AS since",
-        f"nullif({until}, {_FOREVER}) AS until",
-    )
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._key = key
+        self._rows = materialize(_bounded(rows, "left"))
+        grids = f"bit_or(shiftleft(1, {_grid('left')})) AS _grids"
+        counted = self._rows.groupBy(key).agg(*exprs("count(*) AS _intervals", grids))
+        crowded = counted.where(f"_intervals > {CROWDED_KEY_INTERVALS}").drop("_intervals")
+        self._crowded = None if crowded.isEmpty() else materialize(crowded)
+
+    def overlapping(self, others: DataFrame) -> DataFrame:
+        """Pair these rows with the others of their key that share time with them.
+
+        ``since`` and ``until`` bound the shared time. All other names must differ between sides.
+        """
+        others = _bounded(others, "right")
+        if self._crowded is None:
+            pairs = spread_join(self._rows, others, [self._key])
+        else:
+            pairs = _grid_join(self._rows, others, self._key, self._crowded)
+        since, until = "greatest(_left_since, _right_since)", "least(_left_until, _right_until)"
+        return pairs.where(f"{since} < {until}").selectExpr(
+            "* EXCEPT (_left_since, _left_until, _right_since, _right_until)",
+            f"{since} AS since",
+            f"nullif({until}, {_FOREVER}) AS until",
+        )
+
+
+def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Pair the ``Intervals`` of two sides that share time. The left should be the smaller one."""
+    return Intervals(left, key).overlapping(right)
 
 
 def _bounded(rows: DataFrame, side: str) -> DataFrame:

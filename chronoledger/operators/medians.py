@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from chronoledger.operators.running import running_sum, total
 from chronoledger.operators.slices import Slices
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 
 
 def with_median(
@@ -23,7 +23,7 @@ def with_median(
     The value is a non-null whole number. The median of an even count is the mean of the middle
     two, so twice the median is again whole and exact.
     """
-    rows = settle(rows.drop("group_size"))
+    rows = materialize(rows.drop("group_size"))
     slices = Slices.measure(rows, keys, [value, tie_breaker])
     ranked = slices.scan(rows, {"_place": running_sum("1"), "group_size": total("1")})
     lower = f"IF(_place = (group_size + 1) DIV 2, {value}, 0)"

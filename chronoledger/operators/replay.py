@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from chronoledger.changelog import EVENT_KEY, POSITION, ChangeLog
 from chronoledger.functions.expressions import exprs, quoted, struct_of
 from chronoledger.functions.times import OPEN_END, floored, instant, month_of
-from chronoledger.operators.joins import as_of_join
+from chronoledger.operators.joins import among, as_of_join
 from chronoledger.operators.running import earliest, following, latest, previous
+from chronoledger.sources.scratch import materialize
 
 # The aggregate for when a run of a record's replayed states ends: null if it has not yet.
 RUN_END = "IF(bool_and(next_ts IS NOT NULL), max(next_ts), NULL)"
@@ -173,9 +174,11 @@ def states_at(log: ChangeLog, probes: DataFrame, fields: Sequence[str]) -> DataF
     """Add to each probe the struct ``state``: that of record ``id`` after all events up to ``ts``.
 
     Probes also need a tie-breaker ``seq``. The state is null if the record has no event by then.
+    Only the events of probed records are sorted.
     """
     state = _StateScan(log, fields)
+    events = materialize(among(state.events(log), probes, ["id"]))
     found = struct_of({name: state.value(name) for name in fields})
-    return as_of_join(probes, state.events(log), ["id"], state.running).selectExpr(
+    return as_of_join(probes, events, ["id"], state.running).selectExpr(
         *probes.columns, f"IF(_first_data IS NULL, NULL, {found}) AS state"
     )

@@ -17,7 +17,7 @@ def label_sessions(
     """Add ``session_start``, the time at which each row's session began.
 
     Args:
-        rows: The rows. Large ones are read more than once.
+        rows: The rows, which are read more than once.
         key: The column whose rows form sessions together.
         order: The row's time, then its tie-breakers. Rows equal in all of them count once.
         gap: The longest silence that keeps a session going. A session has no length limit.

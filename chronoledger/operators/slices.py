@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoledger.functions.expressions import exprs, literal, only_if, struct_of
 from chronoledger.operators.running import Running
-from chronoledger.sources.scratch import is_small, settle
+from chronoledger.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.chronoledger.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -43,6 +43,7 @@ class Slices:
         keys: The columns that group the rows.
         order: The whole-number columns that order a group. Only copies may tie in all of them.
         cuts: For each cut, in ascending order, its key's hash and its values of ``order``.
+        prefilter: A condition that all rows of busy keys meet, plain enough to reach a file scan.
 
     Cuts affect balance only, never results. They can therefore be measured once on a log and used
     for anything derived from it.
@@ -51,34 +52,55 @@ class Slices:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[tuple[int | None, ...], ...] = ()
+    prefilter: str = "true"
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Find the cuts from a count and a bounded sample. Small inputs are not even read.
+        """Find the cuts from a count and a bounded sample of the rows."""
+        sampled = partial(rows.sample, seed=0)
+        return cls.estimate(rows.sparkSession, rows.count(), sampled, keys, order)
 
-        A key is busy if it has more rows than an average shuffle partition.
+    @classmethod
+    def estimate(
+        cls,
+        spark: SparkSession,
+        count: int,
+        sampled: Callable[[float], DataFrame],
+        keys: Sequence[str],
+        order: Sequence[str],
+    ) -> Slices:
+        """Find the cuts of about ``count`` rows, of which ``sampled`` gives any wanted fraction.
+
+        A key is busy if it has more rows than an average shuffle partition and than a slice.
         """
         uncut = cls(tuple(keys), tuple(order))
-        if is_small(rows):
-            return uncut
-        settings = rows.sparkSession.conf
-        fewest_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        count = rows.count()
+        fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         if count <= fewest_rows:
             return uncut
-        partition_rows = count // int(settings.get("spark.sql.shuffle.partitions"))
+        partition_rows = count // int(spark.conf.get("spark.sql.shuffle.partitions"))
         slice_rows = max(fewest_rows, partition_rows // SLICES_PER_PARTITION, count // MAX_CUTS)
         stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
         fraction = stride / slice_rows
-        points = rows.selectExpr(*(f"{value} AS {name}" for name, value in uncut._point.items()))
-        sample = points.sample(fraction, seed=0).selectExpr(
-            "*",
+        place = (f"{value} AS {name}" for name, value in uncut._point.items())
+        points = sampled(fraction).selectExpr(*keys, *place)
+        ranked = points.selectExpr(
+            *keys,
+            f"{struct_of(list(uncut._point))} AS point",
             f"row_number() OVER (PARTITION BY _key ORDER BY {', '.join(order)}) AS _rank",
             "count(*) OVER (PARTITION BY _key) AS _sampled",
         )
-        busy = sample.where(f"_sampled > {int(partition_rows * fraction)}")
-        cuts = busy.where(f"pmod(_rank, {stride}) = 0").selectExpr(*points.columns).collect()
-        return replace(uncut, cuts=tuple(sorted(map(tuple, cuts), key=_nulls_first)))
+        busy = ranked.where(f"_sampled > {int(partition_rows * fraction)}")
+        cuts = busy.where(f"pmod(_rank, {stride}) = 0")
+        # If the count was far too low, a random choice of the cuts gives fewer, longer slices.
+        found = cuts.orderBy(F.xxhash64("point")).limit(MAX_CUTS).collect()
+        if not found:
+            return uncut
+        texts = (name for name, kind in points.dtypes if kind == "string")
+        return replace(
+            uncut,
+            cuts=tuple(sorted((tuple(cut.point) for cut in found), key=_nulls_first)),
+            prefilter=" AND ".join(_one_of(n, {cut[n] for cut in found}) for n in texts) or "true",
+        )
 
     @property
     def has_heavy_copies(self) -> bool:
@@ -204,7 +226,8 @@ class Slices:
             f"{running.fold.summary.format(value=running.value, position=position)} AS {name}"
             for name, running in columns.items()
         )
-        summaries = rows.where(self._is_busy).groupBy(*self._groups).agg(*exprs(*aggregates))
+        busy = rows.where(self.prefilter).where(self._is_busy)
+        summaries = busy.groupBy(*self._groups).agg(*exprs(*aggregates))
         return summaries.selectExpr(
             *(f"{name} AS _of_{name}" for name in self._groups),
             *(
@@ -227,6 +250,13 @@ def _copy_with_right_values(values: Collection[Running]) -> Literal["first", "la
     return "last" if "after" in sides else "first"
 
 
+def _one_of(column: str, texts: set[str | None]) -> str:
+    tests = [f"{column} IS NULL"] if None in texts else []
+    if known := sorted(texts - {None}):
+        tests.append(f"{column} IN ({', '.join(map(literal, known))})")
+    return f"({' OR '.join(tests)})"
+
+
 def _nulls_first(cut: tuple[int | None, ...]) -> list[tuple[bool, int | None]]:
     return [(value is not None, value) for value in cut]
 
@@ -248,5 +278,5 @@ def scan(
     drop_copies: bool = False,
 ) -> DataFrame:
     """Add running values to derived rows whose busy keys are not known yet."""
-    rows = settle(rows)
+    rows = materialize(rows)
     return Slices.measure(rows, keys, order).scan(rows, columns, drop_copies)

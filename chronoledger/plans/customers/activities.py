@@ -13,7 +13,7 @@ from chronoledger.functions.times import MINUTE
 from chronoledger.operators.frames import stack
 from chronoledger.operators.sessions import label_sessions
 from chronoledger.plans.customers.links import owned_events, record_owners
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.tables import read_logs
 
 # Activities are reported strictly and with a one-minute allowance.
@@ -30,7 +30,7 @@ _TELLING_EVENTS = {
 def customer_events(logs: BankLogs) -> DataFrame:
     """The events of all logs as ``owner, ts, source, seq, telling``; ``source`` numbers the log."""
     events = owned_events(logs, record_owners(logs))
-    return settle(
+    return materialize(
         stack(
             events[domain.name].selectExpr(
                 "owner", "ts", f"{DOMAINS.index(domain)} AS source", "seq", f"{telling} AS telling"

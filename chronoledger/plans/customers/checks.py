@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import ChangeLog
+from chronoledger.concurrency import in_parallel
 from chronoledger.functions.expressions import exprs, names_that_apply
 from chronoledger.operators.frames import by_domain
 from chronoledger.operators.joins import as_of_join, spread_join
@@ -12,7 +13,7 @@ from chronoledger.operators.replay import replay
 from chronoledger.operators.running import following, latest, running_sum
 from chronoledger.operators.slices import scan
 from chronoledger.plans.customers.links import key_holders, key_linkers, link_spans, with_owner
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.tables import read_logs
 
 
@@ -42,7 +43,8 @@ def unlinking_delays(accounts: ChangeLog, products: ChangeLog) -> DataFrame:
     links = link_spans(accounts, products.domain).selectExpr(
         "link_key", "from_ts AS ts", "seq", "struct(id, to_ts) AS made"
     )
-    matched = as_of_join(settle(closings), settle(links), ["link_key"], {"link": latest("made")})
+    closings, links = in_parallel(links.sparkSession, materialize, [closings, links])
+    matched = as_of_join(closings, links, ["link_key"], {"link": latest("made")})
     return matched.selectExpr(
         "seq", "id", f"link_key AS {key}", "ts AS closed_ts",
         "link.id AS account_record_id", "link.to_ts AS unlinked_ts", "link.to_ts - ts AS delay_ms",

@@ -11,7 +11,7 @@ from chronoledger.domains import ACCOUNTS, PAYLOADS
 from chronoledger.functions.expressions import exprs
 from chronoledger.operators.components import connected_components
 from chronoledger.operators.joins import spread_join
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.tables import read_log
 
 # How each identifying field is normalised before it is compared.
@@ -44,7 +44,7 @@ def shared_mark_edges(accounts: ChangeLog) -> DataFrame:
 
 def households(accounts: ChangeLog) -> DataFrame:
     """Every account with the smallest id and the size of its household."""
-    members = settle(
+    members = materialize(
         connected_components(shared_mark_edges(accounts)).withColumnRenamed("node", "id")
     )
     groups = members.groupBy("component").agg(

@@ -8,7 +8,7 @@ from chronoledger.changelog import BankLogs
 from chronoledger.functions.expressions import quoted
 from chronoledger.operators.frames import by_domain
 from chronoledger.plans.customers.links import owned_events, record_owners
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_logs
 
@@ -28,7 +28,7 @@ def whole_customer_sample(
 ) -> DataFrame:
     """Publish the three logs of a tenth of the customers, and list the sampled events."""
     logs = read_logs(spark, data_dir)
-    samples = {name: settle(rows) for name, rows in sampled_events(logs, fraction).items()}
+    samples = {name: materialize(rows) for name, rows in sampled_events(logs, fraction).items()}
     TableStore(spark, output_dir).publish(
         {
             log.domain.name: samples[log.domain.name].selectExpr(*map(quoted, log.rows.columns))

@@ -8,42 +8,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.changelog import BankLogs, ChangeLog
 from chronoledger.concurrency import in_parallel
-from chronoledger.domains import Domain
+from chronoledger.domains import PRODUCTS, Domain
 from chronoledger.functions.expressions import quoted, struct_of
 from chronoledger.functions.times import SECOND, second_of
 from chronoledger.operators.frames import stack, with_text_bounds
-from chronoledger.operators.joins import overlap_join, spread_join
+from chronoledger.operators.joins import Intervals, spread_join
 from chronoledger.operators.replay import replay, states_at, validity
-from chronoledger.operators.running import following, latest
-from chronoledger.operators.slices import scan
+from chronoledger.operators.running import following, latest, previous, upcoming
+from chronoledger.operators.slices import Slices
 from chronoledger.plans.customers.current import product_column
-from chronoledger.plans.customers.links import key_holders, link_spans
-from chronoledger.sources.scratch import settle
+from chronoledger.plans.customers.links import key_holders
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.tables import read_logs, read_table
 
 
 def _own_changes(accounts: ChangeLog, fields: Sequence[str]) -> DataFrame:
-    """For each account, every second in which it has an event, with its state at the end of it."""
+    """For each account, every second in which it has an event, with its state at the end of it.
+
+    ``PREFIX_since`` is that second again if it changes the link to a product, and ``PREFIX_until``
+    the next second that does. All of this takes one replay and one shuffle.
+    """
     states = replay(accounts, fields).selectExpr("*", f"{second_of('ts')} AS from_second")
     last_in_second = states.where(f"{second_of('next_ts')} IS DISTINCT FROM from_second")
-    return last_in_second.selectExpr("id", "from_second", f"{struct_of(fields)} AS new_account")
-
-
-def _linked_changes(accounts: ChangeLog, log: ChangeLog, fields: Sequence[str]) -> DataFrame:
-    """For each account, every second in which it starts to see another state of its product."""
-    resolved = spread_join(link_spans(accounts, log.domain), key_holders(log), ["link_key"])
-    links = resolved.selectExpr(
-        "id", "record_id", f"{second_of('from_ts')} AS since", f"{second_of('to_ts')} AS until"
+    old_keys = {f"{product.prefix}_was": previous(product.key) for product in PRODUCTS}
+    starts = (
+        f"IF({product.key} <=> {product.prefix}_was, NULL, from_second) AS {product.prefix}_since"
+        for product in PRODUCTS
     )
-    state = f"new_{log.domain.prefix}"
-    versions = replay(log, fields).selectExpr(
-        "id AS record_id",
-        f"{struct_of(['id', *fields])} AS {state}",
-        f"{second_of('ts')} AS since",
-        f"{second_of('next_ts')} AS until",
+    ends = {f"{product.prefix}_until": upcoming(f"{product.prefix}_since") for product in PRODUCTS}
+    relinked = accounts.slices.scan(last_in_second, old_keys).selectExpr("*", *starts)
+    return accounts.slices.scan(relinked, ends).selectExpr(
+        "id", "from_second", f"{struct_of(fields)} AS new_account",
+        *(f"{product.prefix}_since" for product in PRODUCTS), *ends,
     )
-    seen = overlap_join(links, versions, "record_id")
-    return seen.selectExpr("id", "since AS from_second", state)
+
+
+class _Route:
+    """How one product's versions reach the accounts that link it at the time."""
+
+    def __init__(self, own_changes: DataFrame, log: ChangeLog):
+        self._log, prefix = log, log.domain.prefix
+        links = own_changes.where(f"{prefix}_since IS NOT NULL").selectExpr(
+            "id", f"new_account.{log.domain.key} AS link_key",
+            f"{prefix}_since AS since", f"{prefix}_until AS until",
+        )
+        resolved = spread_join(links.where("link_key <> ''"), key_holders(log), ["link_key"])
+        self._links = Intervals(resolved.select("id", "record_id", "since", "until"), "record_id")
+
+    def changes(self, fields: Sequence[str]) -> DataFrame:
+        """For each account, every second in which it starts to see another state of its product."""
+        state = f"new_{self._log.domain.prefix}"
+        versions = replay(self._log, fields).selectExpr(
+            "id AS record_id",
+            f"{struct_of(['id', *fields])} AS {state}",
+            f"{second_of('ts')} AS since",
+            f"{second_of('next_ts')} AS until",
+        )
+        return self._links.overlapping(versions).selectExpr("id", "since AS from_second", state)
+
+    def sample(self, fraction: float) -> DataFrame:
+        """Where about that fraction of the changes fall, found without a replay."""
+        second = second_of("ts")
+        moments = self._log.sample(fraction).selectExpr(
+            "id AS record_id", f"{second} AS since", f"{second} + 1 AS until"
+        )
+        return self._links.overlapping(moments).selectExpr("id", "since AS from_second")
+
+
+def _by_source(sources: Sequence[DataFrame]) -> DataFrame:
+    return stack(rows.selectExpr("*", f"{n} AS source") for n, rows in enumerate(sources))
 
 
 def _while_linked(product: Domain, fields: Sequence[str]) -> list[str]:
@@ -72,15 +105,22 @@ def timeline_spans(logs: BankLogs, fields: Collection[str] | None = None) -> Dat
         keys = [product.domain.key for product in logs.products]
         return [name for name in log.fields if fields is None or name in fields or name in keys]
 
-    def linked_changes(log: ChangeLog) -> DataFrame:
-        return _linked_changes(logs.accounts, log, carried(log))
+    def routed(log: ChangeLog) -> tuple[_Route, DataFrame]:
+        route = _Route(own, log)
+        return route, route.changes(carried(log))
+
+    def sampled(fraction: float) -> DataFrame:
+        own_sample = own.selectExpr("id", "from_second").sample(fraction, seed=0)
+        return _by_source([own_sample, *(route.sample(fraction) for route in routes)])
 
-    own = _own_changes(logs.accounts, carried(logs.accounts))
-    sources = [own, *in_parallel(own.sparkSession, linked_changes, logs.products)]
-    changes = stack(rows.selectExpr("*", f"{n} AS source") for n, rows in enumerate(sources))
+    own = materialize(_own_changes(logs.accounts, carried(logs.accounts)))
+    routes, linked = zip(*in_parallel(own.sparkSession, routed, logs.products))
+    changes = _by_source([own.selectExpr("id", "from_second", "new_account"), *linked])
+    count = sum(log.size for log in logs)
+    slices = Slices.estimate(own.sparkSession, count, sampled, ["id"], ["from_second", "source"])
     running = {log.domain.prefix: latest(f"new_{log.domain.prefix}") for log in logs}
     running["to_second"] = following("from_second")
-    scanned = scan(changes, ["id"], ["from_second", "source"], running)
+    scanned = slices.scan(changes, running)
     # Of the changes in one second, only the last has seen them all.
     return scanned.where("to_second IS DISTINCT FROM from_second").selectExpr(
         "id", "from_second", "to_second", "account.*",
@@ -104,7 +144,7 @@ def _look_up(requests: DataFrame, log: ChangeLog, key: str, fields: Sequence[str
     keyed = requests.selectExpr("*", f"{key} AS link_key")
     probes = spread_join(keyed, holders, ["link_key"], "left")
     found = struct_of({"id": "id", **{name: f"state.{name}" for name in fields}})
-    return states_at(log, settle(probes.drop("link_key")), fields).selectExpr(
+    return states_at(log, materialize(probes.drop("link_key")), fields).selectExpr(
         *requests.columns, f"IF(state IS NULL, NULL, {found}) AS {log.domain.prefix}"
     )
 

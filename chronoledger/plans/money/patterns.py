@@ -13,7 +13,7 @@ from chronoledger.operators.medians import with_median
 from chronoledger.operators.running import running_max, running_sum, upcoming
 from chronoledger.plans.customers.links import with_owner
 from chronoledger.plans.money.transactions import all_transactions, transactions
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.tables import read_logs
 
 QUANTILE_PERCENTS = (50, 90, 99)
@@ -80,7 +80,7 @@ def repayments(logs: BankLogs, reach_ms: int) -> DataFrame:
 
     def falls(log: ChangeLog) -> DataFrame:
         owned = with_owner(transactions(log).where("amount < 0"), logs.accounts, log.domain)
-        return settle(owned.selectExpr("owner", "amount", "ts", "seq"))
+        return materialize(owned.selectExpr("owner", "amount", "ts", "seq"))
 
     # The complement reverses the order, so that the greatest struct has the smallest seq.
     withdrawals = falls(logs.savings).selectExpr("*", "struct(ts, ~seq AS priority) AS withdrawal")

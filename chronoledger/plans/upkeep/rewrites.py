@@ -14,7 +14,7 @@ from chronoledger.functions.times import epoch_ms
 from chronoledger.operators.frames import by_domain, stack
 from chronoledger.operators.joins import spread_join
 from chronoledger.operators.replay import final_value
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_log, read_logs
 
@@ -80,7 +80,7 @@ def _numbered(sorted_files: DataFrame) -> DataFrame:
         *exprs("count(*) AS rows", "min(struct(id, ts, seq)) FILTER (WHERE place = 0) AS head")
     )
     offsets = files.selectExpr("file", "sum(rows) OVER (ORDER BY head) - rows AS rows_before")
-    return spread_join(placed, settle(offsets), ["file"]).selectExpr(
+    return spread_join(placed, materialize(offsets), ["file"]).selectExpr(
         "rows_before + place + 1 AS row_no", "seq", "id", "op", "ts"
     )
 

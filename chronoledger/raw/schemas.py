@@ -20,7 +20,7 @@ from chronoledger.domains import PAYLOADS, envelope_schema
 from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import floored
 from chronoledger.raw.parsing import parse_files, payload_fields
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def inferred_view(files: DataFrame) -> DataFrame:
     Types are merged over all files. Arrays and objects become arrays and structs, and a field
     whose types conflict becomes text.
     """
-    objects = settle(parse_files(files).where("is_object").drop("body"))
+    objects = materialize(parse_files(files).where("is_object").drop("body"))
     nested = "IF(field.type IN ('array', 'object'), try_parse_json(field.text), NULL)"
     fields = (
         payload_fields(objects)

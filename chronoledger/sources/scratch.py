@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.sources.files import TemporaryFolder
 
-SMALL_INPUT_SETTING = "spark.chronoledger.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 10 * 1024 * 1024
-
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -49,26 +46,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind the rows is so small that one task could take all of it.
-
-    This uses the file sizes that Spark has already listed, so it starts no job. A source of
-    unknown size is not small.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(
-        int(sources.apply(index).computeStats().sizeInBytes()) < limit
-        for index in range(sources.size())
-    )
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Prepare derived rows for being read several times.
-
-    Large ones are materialized. Small ones are left as a plan, since computing them again costs
-    less than writing them.
-    """
-    return rows if is_small(rows) else materialize(rows)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from chronoledger.concurrency import ActionPool
 from chronoledger.sources.files import Folder
-from chronoledger.sources.scratch import is_small, scratch_folder
+from chronoledger.sources.scratch import scratch_folder
 
 _COMMITS = "_commits"
 _VERSION_FOLDER = re.compile(r"\d{6,}-[0-9a-f]{12}")
@@ -40,16 +40,6 @@ def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"
 
 
-def _clustered(rows: DataFrame, labels: list[str]) -> DataFrame:
-    """Bring each partition's rows together, so that it gets few files.
-
-    A rebalance also splits huge partitions, but would leave all files of a small table to one task.
-    """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *labels)
-    return rows.hint("rebalance", *labels)
-
-
 def partitions_of(rows: DataFrame, layout: Layout) -> set[str]:
     """The partitions that rows fall in, for layouts whose values are dates or numbers."""
     labels = rows.selectExpr(*(f"CAST({value} AS STRING)" for value in layout.values()))
@@ -156,7 +146,8 @@ class TableStore:
         labelled = rows
         if layout:
             labels = (f"{value} AS {label}" for label, value in layout.items())
-            labelled = _clustered(rows.selectExpr("*", *labels), list(layout))
+            # A rebalance gives each partition few files, and splits the huge ones over tasks.
+            labelled = rows.selectExpr("*", *labels).hint("rebalance", *layout)
         labelled.write.partitionBy(*layout).parquet(f"{self.root}/{version}")
         folders = [version]
         for label in layout:

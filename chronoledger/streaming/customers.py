@@ -18,7 +18,7 @@ from chronoledger.operators.joins import band_join, spread_join
 from chronoledger.operators.sessions import label_sessions
 from chronoledger.plans.customers.current import join_current
 from chronoledger.plans.customers.links import owned_events, record_owners
-from chronoledger.sources.scratch import settle
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.streaming.deliveries import RECEIVED, first_deliveries
 
@@ -49,9 +49,9 @@ def merge_joined_view(update: Update, *batch: ChangeLog) -> None:
         upsert_current(update, log)
     accounts, cards, savings = (stored_current(update, log.domain.name) for log in new)
     if "joined" in merged_tables(store):
-        touched = {log.domain.key: settle(_touched_keys(store, log)) for log in new.products}
-        touched["id"] = settle(new.accounts.ids)
-        accounts = settle(_having_any(accounts, touched))
+        touched = {log.domain.key: materialize(_touched_keys(store, log)) for log in new.products}
+        touched["id"] = materialize(new.accounts.ids)
+        accounts = materialize(_having_any(accounts, touched))
         outdated = _having_any(read_merged(store, "joined"), touched)
     key = ["id", "card_record_id", "savings_record_id"]
     merge_rows(update, "joined", join_current(accounts, cards, savings), outdated, key)
@@ -79,7 +79,7 @@ def merge_activities(update: Update, *batch: ChangeLog, gap_ms: int = MINUTE) ->
         *exprs("count(*) AS records", "1 AS is_new")
     )
     outdated = Tail(update.store, events, "owner", gap_ms).of("activities", "end_ts")
-    pieces = stack([settle(moments), outdated]).fillna(0, ["is_new"])
+    pieces = stack([materialize(moments), outdated]).fillna(0, ["is_new"])
     merged = (
         label_sessions(pieces, "owner", ["start_ts", "is_new"], gap_ms, end="end_ts")
         .groupBy(*exprs("owner", "session_start AS start_ts"))

@@ -9,18 +9,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chronoledger.operators.slices import MIN_SLICE_ROWS_SETTING
-from chronoledger.sources.scratch import SMALL_INPUT_SETTING
 from tests.support.building import write_tables
 from tests.support.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone has daylight saving, which must never show in a result."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.shuffle.sort.bypassMergeThreshold", "1")
@@ -40,23 +40,28 @@ def spark() -> Iterator[SparkSession]:
 def spark_at_scale(spark: SparkSession) -> SparkSession:
     """A session that treats tiny inputs as huge: it slices keys and never picks a broadcast."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "0")
     session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
     session.conf.set("spark.sql.shuffle.partitions", "20")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Sample tables with enough rows to assess estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -84,7 +84,6 @@ def largest_task_share(rows):
 
 def test_a_key_with_all_rows_at_one_instant_is_spread_over_tasks(spark):
     session = spark.newSession()
-    session.conf.set("spark.chronoledger.smallInputBytes", "0")
     session.conf.set("spark.chronoledger.minSliceRows", "100")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -5,7 +5,11 @@ import re
 import pytest
 
 from chronoledger.catalog import QUERIES, publishes
+from chronoledger.domains import CARDS
+from chronoledger.operators.replay import states_at
+from chronoledger.sources.tables import read_log
 from tests.support.ahead import computed_ahead
+from tests.support.comparing import values
 
 # Their windows without a key see a row per day, or a number of rows fixed by a parameter.
 TINY_GLOBAL_WINDOWS = {"daily_book_totals", "discovery_preview", "approx_busiest_entities"}
@@ -40,6 +44,24 @@ def test_a_large_log_is_shuffled_by_record_and_slice(spark_at_scale, odd_dir):
     assert re.search(r"hashpartitioning\(id#\d+, _slice_", plan)
 
 
+def test_the_pass_over_busy_records_is_pushed_down_to_the_scan(spark_at_scale, odd_dir, capsys):
+    QUERIES["scd2_cards"](spark_at_scale, odd_dir).explain("formatted")
+    assert re.search(r"PushedFilters: .*\(id, ?\[?[^)]*busy", capsys.readouterr().out)
+
+
+def test_the_timeline_replays_accounts_once_and_stores_no_product_version(spark, odd_dir):
+    files = QUERIES["account_timeline"](spark, odd_dir).inputFiles()
+    logs = {file.rpartition("/")[2] for file in files if file.endswith("_log.parquet")}
+    assert logs == {"card_log.parquet", "savings_log.parquet"}
+
+
+def test_a_lookup_sorts_only_the_events_of_the_requested_records(spark, odd_dir):
+    log = read_log(spark, odd_dir, CARDS)
+    probes = spark.sql("SELECT 'card3' AS id, 0L AS ts, 1L AS seq")
+    sorted_events = spark.read.parquet(*states_at(log, probes, ["status"]).inputFiles())
+    assert set(values(sorted_events, "id")) == {"card3"}
+
+
 def test_scans_read_only_the_needed_fields(spark, odd_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")

@@ -5,14 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 from chronoledger.concurrency import in_parallel
-from chronoledger.sources.scratch import (
-    is_small,
-    materialize,
-    scratch_folder,
-    scratch_scope,
-    settle,
-    shared_root,
-)
+from chronoledger.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 
 
 def test_materialized_rows_are_read_from_the_checkpoint_folder(spark):
@@ -30,13 +23,6 @@ def test_a_scope_removes_just_the_folders_made_in_it_by_any_thread(spark):
     assert [exists(urlparse(folder).path) for folder in folders] == [True, False, False, True]
 
 
-def test_only_large_rows_are_written_to_be_read_again(spark):
-    small = spark.range(3)
-    assert settle(small) is small
-    assert not is_small(small.union(spark.range(10**9)))
-    assert not is_small(spark.createDataFrame([(1,)], "size_unknown int"))
-
-
 def test_the_warehouse_serves_only_where_no_checkpoint_folder_is_set():
     cluster = SimpleNamespace(
         conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"},
