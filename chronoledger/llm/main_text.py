@@ -36,10 +36,16 @@ ARTICLE_NAMES = frozenset("article entry post story".split())
 INNER_EDGE = 0.78
 OUTER_EDGE = 0.5
 
+# The weight of text outside any marked article, and again of text that is not under a title.
+UNMARKED = 0.5
+
+# Content reaches this share of the best score, as everything one inner edge from the best does.
+THRESHOLD = 0.55
+
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``, the article of each whole ``html``, and its length ``n_chars``.
 
     Blocks under the paths that reach ``threshold`` times the page's best score are joined by one
@@ -57,7 +63,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(html: str, threshold: float = 0.4) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The article of one page."""
     page = Page(html)
     scores = path_scores(page)
@@ -72,38 +78,45 @@ def path_scores(page: Page) -> np.ndarray:
         marks = len(_PUNCTUATION.findall(block.text))
         totals[block.path] += 1, len(block.text), len(block.text) - block.link_chars, marks
     nodes, chars, prose, marks = totals.T
-    nodes = np.maximum(nodes, 1)
+    unlinked = prose / np.maximum(chars, 1)
+    nodes, marks = np.maximum(nodes, 1), marks * unlinked
 
-    in_article = _inherited(page.paths, [_is_article(step) for step in page.paths])
-    eligible = ~_furniture(page.paths, in_article, prose)
-    trust = eligible * np.where(in_article | (prose @ (in_article & eligible) == 0), 1, OUTER_EDGE)
-    edges = [_edge(step, in_article[step.parent]) for step in page.paths]
+    paths = page.paths
+    in_article = _inherited(paths, [_is_article(step) for step in paths])
+    title_holders = {step.parent for step in paths if step.tag == "h1"}
+    under_title = _inherited(paths, [path in title_holders for path in range(len(paths))])
+    eligible = ~_furniture(paths, in_article, prose)
+    records = _inherited(paths, [max(1, page.records[path]) for path in range(len(paths))])
+    weight = eligible * UNMARKED**~in_article * UNMARKED**~under_title / np.sqrt(records)
 
-    # Each feature is the geometric mean of a path's total and of its ratio per node.
-    length = _smoothed(page.paths, edges, trust * prose / np.sqrt(nodes))
-    punctuation = _smoothed(page.paths, edges, trust * np.sqrt((1 + marks) * (1 + marks / nodes)))
-    return eligible * length * punctuation * np.minimum(1, 2 * prose / np.maximum(chars, 1))
+    # Each feature is the geometric mean of a path's total per record and of its ratio per node.
+    edges = [_edge(step, in_article[step.parent], page.records[n]) for n, step in enumerate(paths)]
+    length = _smoothed(paths, edges, weight * prose / np.sqrt(nodes))
+    punctuation = _smoothed(paths, edges, weight * np.sqrt((1 + marks) * (1 + marks / nodes)))
+    return eligible * length * punctuation * np.minimum(1, 2 * unlinked)
 
 
 def _is_article(step: Step) -> bool:
     return step.tag in ARTICLE_NAMES or not ARTICLE_NAMES.isdisjoint(step.names)
 
 
-def _edge(step: Step, inside_article: bool) -> float:
-    """The share of a feature that passes between a path and its parent."""
+def _edge(step: Step, inside_article: bool, records: int) -> tuple[float, float]:
+    """The shares of a feature that pass from a path up to its parent, and down from there."""
     if step.tag in PARAGRAPHS or inside_article:
-        return 1.0
-    return OUTER_EDGE if step.parent == 0 or _is_article(step) else INNER_EDGE
+        share = 1.0
+    else:
+        share = OUTER_EDGE if step.parent == 0 or _is_article(step) else INNER_EDGE
+    return share, OUTER_EDGE if step.tag == "div" and records > 1 else share
 
 
-def _smoothed(paths: list[Step], edges: list[float], feature: np.ndarray) -> np.ndarray:
+def _smoothed(paths: list[Step], edges: list[tuple], feature: np.ndarray) -> np.ndarray:
     """For each path, the strongest value that reaches it along the tree."""
-    values = feature.tolist()
+    values, (up, down) = feature.tolist(), zip(*edges)
     for path in range(len(paths) - 1, 0, -1):
         parent = paths[path].parent
-        values[parent] = max(values[parent], edges[path] * values[path])
+        values[parent] = max(values[parent], up[path] * values[path])
     for path in range(1, len(paths)):
-        values[path] = max(values[path], edges[path] * values[paths[path].parent])
+        values[path] = max(values[path], down[path] * values[paths[path].parent])
     return np.array(values)
 
 
@@ -115,7 +128,7 @@ def _furniture(paths: list[Step], in_article: np.ndarray, prose: np.ndarray) ->
     """
     in_article_tag = _inherited(paths, [step.tag == "article" for step in paths])
     certain, named = np.zeros((2, len(paths)), bool)
-    for path, (parent, tag, names) in enumerate(paths):
+    for path, (parent, tag, _, names) in enumerate(paths):
         is_reply = tag == "article" and in_article_tag[parent]
         page_header = not in_article[path] and (tag == "header" or "header" in names)
         certain[path] = tag in FURNITURE_TAGS or is_reply or page_header and tag == "header"
@@ -128,12 +141,12 @@ def _furniture(paths: list[Step], in_article: np.ndarray, prose: np.ndarray) ->
     return _inherited(paths, certain | named & ~(titled & (held > outside)))
 
 
-def _inherited(paths: list[Step], flags: np.ndarray | list[bool]) -> np.ndarray:
-    """Whether each path or one above it has a flag."""
-    flags = list(flags)
+def _inherited(paths: list[Step], values: np.ndarray | list) -> np.ndarray:
+    """The greatest value, or any flag, of each path and those above it."""
+    values = list(values)
     for path, step in enumerate(paths):
-        flags[path] = flags[path] or flags[step.parent]
-    return np.array(flags)
+        values[path] = max(values[path], values[step.parent])
+    return np.array(values)
 
 
 def _gathered(paths: list[Step], amounts: np.ndarray | list[bool]) -> np.ndarray:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
 # Kinds of HTML elements. Those that are neither paragraphs nor containers are inline.
@@ -40,16 +41,17 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Step(NamedTuple):
-    """The end of a path: the path before it, a tag, and the words of its class, id and role."""
+    """The end of a path: the one before it, a tag, its class, and the words that name it."""
 
     parent: int
     tag: str
-    names: frozenset[str]
+    classes: str = ""
+    names: frozenset[str] = frozenset()
 
 
 class Block(NamedTuple):
@@ -73,13 +75,14 @@ class _Open(NamedTuple):
 class Page:
     """A page's visible ``blocks`` in order, and its ``paths``: the root, then parents first.
 
-    Only block elements extend a path. End tags may be missing or stray.
+    Only block elements extend a path, and end tags may be missing or stray. ``records`` counts for
+    each path its elements that hold several blocks, as the entries of a list of comments do.
     """
 
     def __init__(self, html: str):
-        self.paths = [Step(0, "body", frozenset())]
+        self.paths = [Step(0, "body")]
         self.blocks: list[Block] = []
-        self._numbers: dict[Step, int] = {}
+        self.records: Counter[int] = Counter()
         self._stack = [_Open("body", 0, 0, hidden=False, linked=False)]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, bool]] = []
@@ -88,6 +91,7 @@ class Page:
             if tag and tag not in PAGE_FRAME:
                 self._end(tag) if attributes is None else self._start(tag, attributes)
         self._end_block()
+        self._merge_equal_paths()
 
     def _text(self, text: str) -> None:
         if text and not self._stack[-1].hidden:
@@ -106,7 +110,8 @@ class Page:
                 self._end(block_tag)
         _, path, block, hidden, linked = self._stack[-1]
         if is_block:
-            path, block = self._path(Step(path, tag, _names(attributes))), len(self._stack)
+            self.paths.append(Step(path, tag, attributes.get("class", ""), _names(attributes)))
+            path, block = len(self.paths) - 1, len(self._stack)
         hidden = hidden or tag in NOT_TEXT or _is_hidden(attributes)
         linked = linked or tag == "a" and "href" in attributes
         self._stack.append(_Open(tag, path, block, hidden, linked))
@@ -129,11 +134,23 @@ class Page:
             self.blocks.append(Block(self._stack[-1].path, " ".join(words), links))
         self._runs.clear()
 
-    def _path(self, step: Step) -> int:
-        if step not in self._numbers:
-            self._numbers[step] = len(self.paths)
-            self.paths.append(step)
-        return self._numbers[step]
+    def _merge_equal_paths(self) -> None:
+        """So far each element has a path of its own. Join those with the same tags and classes.
+
+        Bare layout elements that hold several blocks stay apart, as nothing else would tell the
+        regions of a page without classes from each other.
+        """
+        held = Counter(block.path for block in self.blocks)
+        for element in range(len(self.paths) - 1, 0, -1):
+            held[self.paths[element].parent] += held[element]
+        numbers, merged = {(self.paths[0], 0): 0}, [0]
+        for element, step in enumerate(self.paths[1:], 1):
+            is_region = step.tag in ("div", "td") and not step.classes and held[element] > 1
+            key = step._replace(parent=merged[step.parent]), element if is_region else None
+            merged.append(numbers.setdefault(key, len(numbers)))
+            self.records[merged[element]] += held[element] > 1
+        self.paths = [step for step, _ in numbers]
+        self.blocks = [block._replace(path=merged[block.path]) for block in self.blocks]
 
 
 def _scan(html: str) -> Iterator[tuple[str, str, dict[str, str] | None]]:
@@ -157,7 +174,7 @@ def _scan(html: str) -> Iterator[tuple[str, str, dict[str, str] | None]]:
 
 def _names(attributes: dict[str, str]) -> frozenset[str]:
     given = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return frozenset(map(str.lower, _NAME_PART.findall(given)))
+    return frozenset(part.lower().rstrip(digits) for part in _NAME_PART.findall(given))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
