@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
-from chronoledger.llm.columns import spare_name
+from chronoledger.domains import struct_type
 from chronoledger.llm.tokenizing import TOKEN
 from chronoledger.llm.workers import ship_library
 from chronoledger.sources.scratch import materialize
@@ -25,6 +25,8 @@ PIECES_PER_GROUP = 16_384
 # A sequence's id is its group's number followed by this many bits for its number in the group.
 _SEQUENCE_BITS = 32
 
+_DECREASING = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+
 
 class OpenWindows:
     """Windows that have room left, in a segment tree indexed by how much.
@@ -88,32 +90,30 @@ def pack(pieces: DataFrame, window: int, pieces_per_group: int = PIECES_PER_GROU
     ship_library(pieces.sparkSession)
     pieces = materialize(pieces.drop("sequence_id", "offset").where("length > 0"))
     groups = max(1, math.ceil(pieces.count() / pieces_per_group))
-    group = spare_name(pieces, "group")
 
-    def place(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        rows = rows.drop_columns(group).sort_by(order)
+    def place(group: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(_DECREASING, null_placement="at_start")
         numbers, offsets = np.array(best_fit(rows["length"].to_pylist(), window)).T
-        sequence_ids = (key[0].as_py() << _SEQUENCE_BITS) + numbers
-        return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-
-    added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    dealt = _dealt(pieces, group, groups, max_copies=max(1, pieces_per_group // 16))
-    return dealt.groupBy(group).applyInArrow(place, StructType([*pieces.schema, *added]))
-
-
-def _dealt(pieces: DataFrame, name: str, groups: int, max_copies: int) -> DataFrame:
-    """Add a group number: by a piece's identity, and also by row if it has too many copies."""
-    identity = F.xxhash64("doc_id", "start", "length")
-    copies = pieces.groupBy(identity.alias(name)).count()
-    crowded = materialize(copies.where(F.col("count") > max_copies).select(name))
-    row = spare_name(pieces, "row")
-    salt = F.when(F.col(name).isNotNull(), F.col(row))
+        sequence_ids = (group[0].as_py() << _SEQUENCE_BITS) + numbers
+        return pa.table({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
+
+    row = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("row")
+    keyed = pieces.select("doc_id", "start", "length", row, F.struct("*").alias("piece"))
+    dealt = _dealt(keyed, groups, max_copies=max(1, pieces_per_group // 16))
+    schema = struct_type(piece=pieces.schema, sequence_id=LongType(), offset=LongType())
+    placed = dealt.groupBy("group").applyInArrow(place, schema)
+    return placed.select("piece.*", "sequence_id", "offset")
+
+
+def _dealt(pieces: DataFrame, groups: int, max_copies: int) -> DataFrame:
+    """Add a ``group``: by a piece's identity, and also by its row if it has too many copies."""
+    pieces = pieces.withColumn("identity", F.xxhash64("doc_id", "start", "length"))
+    crowded = materialize(pieces.groupBy("identity").count().where(F.col("count") > max_copies))
+    salt = F.when(F.col("count").isNotNull(), F.col("row"))
     return (
-        pieces.withColumn(row, F.monotonically_increasing_id())
-        .join(crowded, identity == F.col(name), "left")
-        .withColumn(name, F.pmod(F.xxhash64(identity, salt), F.lit(groups)))
-        .drop(row)
+        pieces.join(crowded, "identity", "left")
+        .withColumn("group", F.pmod(F.xxhash64("identity", salt), F.lit(groups)))
+        .drop("identity", "count", "row")
     )
 
 
