@@ -2,9 +2,26 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The names that Spark reads: it takes those that start with a dot or an underscore for its own.
+VISIBLE = "[!._]*"
+
+
+def unglobbed(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, even if it gives no row."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark).toDF("uri")
 
 
 class Folder:
@@ -33,6 +50,14 @@ class Folder:
         entries = self._fs.listStatus(self._child(below))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count(self, pattern: str) -> int:
+        """How many entries below this folder match a glob pattern."""
+        return len(self._fs.globStatus(self._child(pattern)) or ())
+
+    def modified_ms(self, name: str) -> int:
+        """When a file was last changed."""
+        return self._fs.getFileStatus(self._child(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))

@@ -1,111 +1,106 @@
-"""Change logs as JSON files: ``ROOT/DOMAIN/*.json``, each one event or an array of events."""
+"""Change logs as JSON files in ``ROOT/DOMAIN``.
+
+A file holds one event, an array of events, or several events back to back or one to a line.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import fnmatch
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from chronoledger.changelog import RESERVED_NAMES, BankLogs, ChangeLog
+from pyspark.sql.types import ArrayType, BooleanType, StructType
+
+from chronoledger.changelog import BankLogs, ChangeLog
 from chronoledger.concurrency import in_parallel
-from chronoledger.domains import DOMAINS, PAYLOADS, Domain, envelope_schema
+from chronoledger.domains import DOMAINS, Domain, envelope_schema, struct_type
+from chronoledger.functions.expressions import literal
+from chronoledger.sources.files import VISIBLE, Folder, listed_files, unglobbed
+from chronoledger.sources.payloads import payload_types, wider_type, without_reserved_names
 from chronoledger.sources.scratch import materialize
 
-# Without a collector's number, creates go first on a tie and the rest in a fixed, arbitrary order.
-_CONTENT_HASH = "shiftrightunsigned(xxhash64(_metadata.file_name, to_json(struct(*))), 1)"
-_DERIVED_SEQ = f"IF(op = 'c', ~{_CONTENT_HASH}, {_CONTENT_HASH})"
+# From the last match up to a closing brace, outside any string, that an opening one follows.
+_UP_TO_NEXT_OBJECT = r"""\G(?:[^"}]++|"(?:[^"\\]++|\\.)*+"|\}(?!\s*+\{))*+\}"""
+_ARRAY_START = r"^\s*\["
 
-_MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Without a collector's number, creates go first on a tie, the events of a document keep their
+# order, and documents take a fixed, arbitrary one.
+_DERIVED_SEQ = "(_document_no + _place) | IF(op = 'c', shiftleft(1L, 63), 0)"
 
+_MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-def wider_type(left: DataType, right: DataType) -> DataType:
-    """A type that the JSON values of two types can both be read as."""
-    if left == right:
-        return left
-    if isinstance(left, StructType) and isinstance(right, StructType):
-        merged = {field.name: field.dataType for field in left}
-        for field in right:
-            merged[field.name] = wider_type(merged.get(field.name, field.dataType), field.dataType)
-        return StructType([StructField(name, merged[name]) for name in sorted(merged)])
-    if isinstance(left, ArrayType) and isinstance(right, ArrayType):
-        return ArrayType(wider_type(left.elementType, right.elementType))
-    if isinstance(left, NumericType) and isinstance(right, NumericType):
-        return DoubleType()
-    return StringType()
-
-
-def _inferred_payloads(reader: DataFrameReader, folder: str, domain: Domain) -> list[StructType]:
-    """The declared payloads widened by what the files hold, a field having one type in both."""
-    found = {field.name: field.dataType for field in reader.json(folder).schema}
-    payloads = []
-    for name in PAYLOADS:
-        declared, inferred = domain.log_schema[name].dataType, found.get(name)
-        payloads.append(
-            wider_type(declared, inferred) if isinstance(inferred, StructType) else declared
-        )
-    shared = reduce(wider_type, payloads)
-    return [StructType([shared[name] for name in payload.fieldNames()]) for payload in payloads]
 
+def _documents(spark: SparkSession, folder: str, json_lines: bool) -> DataFrame:
+    """Each file, or each line, as one JSON ``document`` with an array of its ``events``.
 
-def _without_reserved_names(payload: StructType) -> StructType:
-    return StructType(
-        [
-            StructField(f"payload_{field.name}", field.dataType)
-            if field.name.lower() in RESERVED_NAMES
-            else field
-            for field in payload
-        ]
+    Spark's parser ignores whatever follows the first value of a text. Here that cannot go unseen,
+    because the document only says that it is ``complete`` at its very end.
+    """
+    text = "trim(LEADING '\\uFEFF' FROM value)"
+    separated = f"regexp_replace({text}, {literal(_UP_TO_NEXT_OBJECT)}, {literal('$0,')})"
+    events = f"IF({text} RLIKE {literal(_ARRAY_START)}, {text}, '[' || {separated} || ']')"
+    return spark.read.text(folder, wholetext=not json_lines).selectExpr(
+        f"""'{{"events":' || {events} || ',"complete":true}}' AS document""",
+        "shiftrightunsigned(xxhash64(_metadata.file_name, value), 2) AS _document_no",
+        "_metadata.file_modification_time AS _modified",
     )
 
 
+def _inferred_schema(documents: DataFrame, domain: Domain) -> StructType:
+    """The declared schema widened by what the events hold, with one type for each field."""
+    spark = documents.sparkSession
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    # Only the JVM's reader can infer from a column without sending it through Python.
+    reader = spark._jsparkSession.read().option("dropFieldIfAllNull", "true")
+    parsed = DataFrame(reader.json(getattr(documents.select("document")._jdf, "as")(text)), spark)
+    found = parsed.schema["events"].dataType if "events" in parsed.columns else None
+    declared = payload_types(domain.log_schema)
+    payloads = list(map(wider_type, declared, payload_types(getattr(found, "elementType", None))))
+    shared = reduce(wider_type, payloads)
+    return envelope_schema(*(StructType([shared[n] for n in kind.names]) for kind in payloads))
+
+
 def read_json_log(
     spark: SparkSession,
     root: str,
     domain: Domain,
-    infer_schema: bool = False,
+    infer_schema: bool = True,
     json_lines: bool = False,
 ) -> ChangeLog:
-    """Read one domain's folder. A file that cannot be parsed fails the job.
+    """Read every event and field in a domain's folder. A file that is not all JSON fails the job.
 
-    Events need no ``seq`` or ``landed_at``: those are then derived from the event and its file.
+    Events need no ``seq`` or ``landed_at``: those are then derived from the event's file. A field
+    named like a column of the results, such as ``id``, gets the prefix ``payload_``.
 
     Args:
         spark: The session.
         root: The folder that holds a folder per domain.
         domain: The domain to read.
-        infer_schema: Spend a pass over the files to also pick up fields that are not declared.
-            One named like a column of the results, such as ``id``, gets the prefix ``payload_``.
-        json_lines: Whether files have an event per line instead of being one JSON document.
+        infer_schema: Turn this off to save a pass over the files and read only declared fields.
+        json_lines: Promise that no event spans lines, so that large files can be read in parts.
     """
-    folder = f"{root}/{domain.name}"
-    reader = spark.read.options(multiLine=not json_lines, mode="FAILFAST")
-    schema = domain.log_schema
-    if infer_schema:
-        schema = envelope_schema(*_inferred_payloads(reader, folder, domain))
-    payloads = {
-        name: F.col(name).cast(_without_reserved_names(schema[name].dataType)) for name in PAYLOADS
-    }
-    defaults = {
-        "seq": F.expr(f"coalesce(seq, {_DERIVED_SEQ})"),
-        "landed_at": F.expr("coalesce(landed_at, _metadata.file_modification_time)"),
-    }
-    return ChangeLog(domain, reader.schema(schema).json(folder).withColumns(defaults | payloads))
+    documents = _documents(spark, f"{root}/{domain.name}", json_lines)
+    schema = _inferred_schema(documents, domain) if infer_schema else domain.log_schema
+    wrapper = struct_type(events=ArrayType(schema), complete=BooleanType())
+    parsed = documents.withColumn("parsed", F.from_json("document", wrapper, {"mode": "FAILFAST"}))
+    error = f"raise_error({literal(f'Text follows the events of a file in {domain.name}')})"
+    events = parsed.selectExpr(
+        "_document_no", "_modified",
+        f"posexplode(IF(parsed.complete, parsed.events, {error})) AS (_place, event)",
+    ).selectExpr("_document_no", "_modified", "_place", "event.*")
+    rows = events.selectExpr(
+        f"coalesce(seq, {_DERIVED_SEQ}) AS seq", "id", "op", "ts", "data", "`set`",
+        "coalesce(landed_at, _modified) AS landed_at",
+    )
+    return ChangeLog(domain, without_reserved_names(rows))
 
 
 def load_json_logs(
-    spark: SparkSession, root: str, infer_schema: bool = False, json_lines: bool = False
+    spark: SparkSession, root: str, infer_schema: bool = True, json_lines: bool = False
 ) -> BankLogs:
     """Parse the three domains' folders once, into scratch tables that are cheap to read again."""
 
@@ -116,21 +111,46 @@ def load_json_logs(
     return BankLogs(*in_parallel(spark, load, DOMAINS))
 
 
-def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files of every folder under a root, unparsed and numbered by a hash of their names.
+def read_raw_files(
+    spark: SparkSession, root: str, folders: Sequence[str] | None = None, numbered: bool = False
+) -> DataFrame:
+    """The files of the named folders under a root, or of all its folders, unparsed.
 
-    Spark passes over files of no bytes, and those whose names start with a dot or an underscore.
+    ``seq`` is a hash of a file's name or, if files are ``numbered``, the number that the name
+    starts with. Names that start with a dot or an underscore are Spark's own and passed over.
     """
-    files = spark.read.format("binaryFile").load(f"{root}/*")
-    return files.selectExpr(
-        "xxhash64(substring_index(path, '/', -2)) AS seq",
-        "split_part(path, '/', -2) AS folder",
-        "split_part(path, '/', -1) AS file_name",
-        "modificationTime AS landed_at",
+    if not Folder(spark, root).has():
+        raise FileNotFoundError(root)
+    if folders is None:
+        folders = fnmatch.filter(Folder(spark, root).names(), VISIBLE)
+    scan = spark.read.format("binaryFile").load([f"{root}/{unglobbed(name)}" for name in folders])
+    files = scan.selectExpr(
+        "substring_index(path, '/', -2) AS name",
+        "unix_millis(modificationTime) AS modified",
         "make_valid_utf8(CAST(content AS STRING)) AS body",
+    ).unionByName(_empty_files(scan, Folder(spark, root)))
+    number = "bigint(regexp_extract(name, '/(-?[0-9]+)'))" if numbered else "xxhash64(name)"
+    return files.selectExpr(
+        f"{number} AS seq",
+        "split_part(name, '/', 1) AS folder",
+        "split_part(name, '/', 2) AS file_name",
+        "timestamp_millis(modified) AS landed_at",
+        "body",
     )
 
 
+def _empty_files(scan: DataFrame, root: Folder) -> DataFrame:
+    """The files of no bytes, which Spark lists but does not read."""
+    listed = listed_files(scan).selectExpr("substring_index(uri, '/', -2) AS name")
+    read = scan.selectExpr("substring_index(_metadata.file_path, '/', -2) AS name")
+    names = [unquote(file.name) for file in listed.join(read, "name", "left_anti").collect()]
+    columns = {
+        "name": pa.array(names, pa.string()),
+        "modified": pa.array(map(root.modified_ms, names), pa.int64()),
+    }
+    return scan.sparkSession.createDataFrame(pa.table(columns)).withColumn("body", F.lit(""))
+
+
 def write_json_log(log: ChangeLog, root: str) -> None:
     """Write a log into a new folder ``ROOT/DOMAIN`` as multi-line JSON files.
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, TimestampType
 
 from chronoledger.changelog import BankLogs, ChangeLog
-from chronoledger.domains import DOMAINS, TEXT, Domain, struct_type
+from chronoledger.concurrency import in_parallel
+from chronoledger.domains import DOMAINS, TEXT, Domain, envelope_schema, struct_type
+from chronoledger.sources.payloads import payload_types, without_reserved_names
 
 SCHEMAS = {
     **{domain.table: domain.log_schema for domain in DOMAINS},
@@ -32,11 +38,27 @@ def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
     rows.write.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_log_files(spark: SparkSession, domain: Domain, paths: Sequence[str]) -> ChangeLog:
+    """Parquet files of one domain's log, with every payload field that any of them has."""
+    try:
+        found = spark.read.parquet(*paths, mergeSchema=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = domain.log_schema
+    payloads = (
+        struct_type(**{field.name: field.dataType for field in (*declared, *stored)})
+        for declared, stored in zip(payload_types(domain.log_schema), payload_types(found))
+    )
+    rows = spark.read.schema(envelope_schema(*payloads)).parquet(*paths)
+    return ChangeLog(domain, without_reserved_names(rows))
+
+
 def read_log(spark: SparkSession, data_dir: str, domain: Domain) -> ChangeLog:
     """The typed change log of one domain."""
-    return ChangeLog(domain, read_table(spark, data_dir, domain.table))
+    return read_log_files(spark, domain, [f"{data_dir}/{domain.table}.parquet"])
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> BankLogs:
     """The typed change logs of accounts, cards and savings accounts."""
-    return BankLogs(*(read_log(spark, data_dir, domain) for domain in DOMAINS))
+    return BankLogs(*in_parallel(spark, partial(read_log, spark, data_dir), DOMAINS))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from chronoledger.changelog import ChangeLog
+from chronoledger.concurrency import in_parallel
 from chronoledger.domains import Domain
-from chronoledger.operators.frames import stack
+from chronoledger.operators.frames import by_domain
+from chronoledger.sources.files import unglobbed
 from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore, Update
-from chronoledger.sources.tables import SCHEMAS
+from chronoledger.sources.tables import SCHEMAS, read_log_files
 
 
 def read_table_stream(
@@ -39,12 +42,8 @@ def follow(
             raise RuntimeError(f"The stream's saved progress is behind the tables in {store.root}")
         if store.has_applied(number):
             return
-        batch.persist()
-        try:
-            with scratch_scope(), store.update(number) as update:
-                merge(update, batch)
-        finally:
-            batch.unpersist()
+        with scratch_scope(), store.update(number) as update:
+            merge(update, batch)
 
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_progress")
     return writer.foreachBatch(apply)
@@ -53,14 +52,22 @@ def follow(
 def follow_logs(
     streams: Mapping[Domain, DataFrame], store: TableStore, merge: Callable[..., None]
 ) -> DataStreamWriter:
-    """Like ``follow`` for change streams: ``merge`` gets the update and a ``ChangeLog`` of each."""
-    packed = stack(streams[domain].selectExpr(f"struct(*) AS {domain.name}") for domain in streams)
+    """Like ``follow`` for file streams of logs: ``merge`` gets the update and each ``ChangeLog``.
 
-    def unpacked(batch: DataFrame, domain: Domain) -> ChangeLog:
-        rows = batch.where(f"{domain.name} IS NOT NULL").selectExpr(f"{domain.name}.*")
-        return ChangeLog(domain, rows)
+    A stream's schema is fixed when it starts. So the streams only say which files are new, and a
+    batch reads those with whatever fields they turn out to have.
+    """
+    arrivals = by_domain(
+        {domain.name: streams[domain].selectExpr("_metadata.file_path") for domain in streams}
+    )
 
     def merge_logs(update: Update, batch: DataFrame) -> None:
-        merge(update, *(unpacked(batch, domain) for domain in streams))
+        files = batch.distinct().collect()
+
+        def new_events(domain: Domain) -> ChangeLog:
+            paths = [unglobbed(unquote(uri)) for name, uri in files if name == domain.name]
+            return read_log_files(store.spark, domain, paths)
+
+        merge(update, *in_parallel(store.spark, new_events, streams))
 
-    return follow(packed, store, merge_logs)
+    return follow(arrivals, store, merge_logs)

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from chronoledger.domains import ACCOUNTS, SAVINGS
 from chronoledger.operators.replay import current_state, history
 from chronoledger.plans.history.dimensions import with_json_state
-from chronoledger.sources.json_logs import read_json_log, write_json_log
+from chronoledger.raw.parsing import parse_files, rejected_envelopes
+from chronoledger.sources.json_logs import read_json_log, read_raw_files, write_json_log
 from chronoledger.sources.tables import read_log
 from tests.support.comparing import assert_same_rows, values
 
@@ -59,13 +60,39 @@ def test_without_numbers_a_create_goes_first_and_equal_files_stay_apart(spark, t
     assert values(versions, "balance", "status") == [(1, "x"), (2, "x"), (2, "x")]
 
 
-def test_json_lines_are_all_read(spark, tmp_path):
-    root = savings_folder(tmp_path, "\n".join(json.dumps(event("u", ts, {})) for ts in range(3)))
-    assert read_json_log(spark, root, SAVINGS, json_lines=True).rows.count() == 3
-
-
-def test_a_cut_off_file_fails_the_read(spark, tmp_path):
-    # The file is corrupted on purpose.
-    root = savings_folder(tmp_path, '{"id": "s", "op": "u", "ts": 1, "set": {"bal')
-    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
-        read_json_log(spark, root, SAVINGS).rows.collect()
+# Five events of one instant, with text that looks like the gap between two of them.
+TIED = [event("u", 0, {"balance": n, "status": '\\"} {"'}) for n in range(5)]
+LAYOUTS = {
+    "lines": "\r\n".join(map(json.dumps, TIED)) + "\n\n",
+    "array": "\ufeff " + json.dumps(TIED, indent=1),
+    "back to back": "".join(json.dumps(one, indent=1) for one in TIED),
+}
+
+
+@pytest.mark.parametrize(
+    ("layout", "json_lines"), [*((layout, False) for layout in LAYOUTS), ("lines", True)]
+)
+def test_all_events_of_a_file_are_read_in_order(spark, tmp_path, layout, json_lines):
+    root = savings_folder(tmp_path, LAYOUTS[layout])
+    rows = read_json_log(spark, root, SAVINGS, json_lines=json_lines).rows
+    found = values(rows, "seq", "`set`.balance", "`set`.status")
+    assert [row[1:] for row in found] == [tuple(one["set"].values()) for one in TIED]
+
+
+@pytest.mark.parametrize("text", ['{"id": "s", "set": {"bal', "{} x", "[{}] [{}]", "{}]}", "x"])
+def test_a_file_that_is_not_all_events_fails_the_read(spark, tmp_path, text):
+    # The files are corrupted on purpose.
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD|Text follows"):
+        read_json_log(spark, savings_folder(tmp_path, text), SAVINGS).rows.collect()
+
+
+def test_an_empty_raw_file_reaches_the_quarantine(spark, tmp_path):
+    root = savings_folder(tmp_path, event("u", 0, {}), "")
+    (tmp_path / "odd [1] 100%").mkdir()
+    (tmp_path / "odd [1] 100%" / "7 +é.json").touch()
+    files = read_raw_files(spark, root, numbered=True)
+    assert files.count() == 3
+    assert values(rejected_envelopes(parse_files(files)), "seq", "folder", "file_name", "body") == [
+        (1, SAVINGS.name, "1.json", ""),
+        (7, "odd [1] 100%", "7 +é.json", ""),
+    ]
