@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from chronoledger.domains import PAYLOADS, Domain
+from chronoledger.domains import PAYLOADS, RATE, Domain
 from chronoledger.functions.expressions import quoted
 from chronoledger.operators.frames import stack
 from chronoledger.operators.joins import among
@@ -21,9 +21,10 @@ REPLAYABLE = "id IS NOT NULL AND ts IS NOT NULL"
 POSITION = "struct(ts, seq)"
 EVENT_KEY = ["id", "ts", "seq"]
 
-# Columns that replay puts next to a record's fields, so no field can have one of these names.
+# Columns that replay and merges put next to a record's fields, so no field can have their names.
 RESERVED_NAMES = frozenset(
     {"id", "seq", "ts", "next_ts", "data", "set", "old", "eff_from", "eff_to", "is_current"}
+    | {"first_at", "set_at", "last_arrival", "added_in"}
 )
 
 
@@ -50,6 +51,12 @@ class ChangeLog:
         declared = [name for name in self.domain.fields if name in found]
         return [*declared, *sorted(found - set(declared))]
 
+    @cached_property
+    def doubles(self) -> set[str]:
+        """The fields that hold floating-point numbers."""
+        fields = (field for name in PAYLOADS for field in self.rows.schema[name].dataType)
+        return {field.name for field in fields if field.dataType == RATE}
+
     def given(self, payload: str, field: str) -> str:
         """The expression for a field of a payload; null if that payload never carries it."""
         return f"`{payload}`.{quoted(field)}" if field in self.payloads[payload] else "NULL"
@@ -81,7 +88,8 @@ class ChangeLog:
     @cached_property
     def slices(self) -> Slices:
         """How the log's busy records are split for ordered work. Measured on first use."""
-        return Slices.estimate(self.rows.sparkSession, self.size, self.sample, ["id"], ["ts", "seq"])
+        spark = self.rows.sparkSession
+        return Slices.estimate(spark, self.size, self.sample, ["id"], ["ts", "seq"])
 
     def where(self, condition: str) -> ChangeLog:
         """The part of the log that meets a condition."""

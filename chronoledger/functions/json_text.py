@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from chronoledger.functions.expressions import struct_of
+from chronoledger.functions.expressions import literal, struct_of
 
+# Enough optional decimals for the shortest digits of any double.
+_PLAIN_DECIMAL = "'0.0' || repeat('#', 340)"
 
-def compact_json(fields: Mapping[str, str]) -> str:
-    """A JSON object of the given expressions, without the null ones."""
-    return f"to_json({struct_of(dict(sorted(fields.items())))}, map('ignoreNullFields', 'true'))"
+
+def compact_json(fields: Mapping[str, str], doubles: Iterable[str] = ()) -> str:
+    """A JSON object of the given expressions, without the null ones.
+
+    The fields named in ``doubles`` are written without an exponent: 0.0005 rather than 5.0E-4.
+    """
+    text = f"to_json({struct_of(dict(sorted(fields.items())))}, map('ignoreNullFields', 'true'))"
+    for name in sorted(fields.keys() & doubles):
+        key, value = f"{_json_string(literal(name))} || ':'", fields[name]
+        has_exponent = f"{value} <> 0 AND (abs({value}) < 1e-3 OR abs({value}) >= 1e7)"
+        written, wanted = (
+            f"IF({has_exponent}, {key} || {number}, '')"
+            for number in (f"string({value})", f"format_number({value}, {_PLAIN_DECIMAL})")
+        )
+        text = f"replace({text}, {written}, {wanted})"
+    return text
 
 
 def json_member(name: str, field: str) -> str:

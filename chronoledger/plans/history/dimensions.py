@@ -25,7 +25,7 @@ def with_json_state(states: DataFrame, log: ChangeLog) -> DataFrame:
     )
     return states.selectExpr(
         f"* EXCEPT ({', '.join(map(quoted, log.fields))})",
-        f"{compact_json({name: quoted(name) for name in log.fields})} AS data",
+        f"{compact_json({name: quoted(name) for name in log.fields}, log.doubles)} AS data",
         *links,
     )
 

@@ -24,7 +24,7 @@ def with_json_payloads(log: ChangeLog) -> DataFrame:
     payloads = (
         only_if(
             f"`{payload}` IS NOT NULL",
-            compact_json({name: log.given(payload, name) for name in log.payloads[payload]}),
+            compact_json({n: log.given(payload, n) for n in log.payloads[payload]}, log.doubles),
         )
         + f" AS {payload}_json"
         for payload in PAYLOADS
