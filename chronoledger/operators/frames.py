@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chronoledger.functions.expressions import literal, quoted
 from chronoledger.functions.times import utc_text
@@ -17,6 +18,11 @@ def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), present)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimizer removes from any union."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def by_domain(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack one frame for each domain, with the domain's name as the first column."""
     return stack(

@@ -1,4 +1,4 @@
-"""Read the text of one event file exactly. This is the library's only per-row Python.
+"""Read the text of one event file exactly. Change logs need no other per-row Python.
 
 Spark's own parsers blur what schemaless work depends on: ``from_json`` reads ``"7"`` and ``7``
 alike, variants respell numbers and reorder keys, and both ignore text after the first value.
@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,11 +19,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIELDS = pa.map_(pa.string(), pa.struct({"type": pa.string(), "text": pa.string()}))
 ENVELOPE = pa.struct(
-    {"id": pa.string(), "op": pa.string(), "ts": pa.int64(), "data": _FIELDS, "set": _FIELDS}
+    {
+        "id": pa.string(),
+        "op": pa.string(),
+        "ts": pa.int64(),
+        "data": _FIELDS,
+        "set": _FIELDS,
+        "too_deep": pa.bool_(),
+    }
 )
 
+# The envelope of a body nested deeper than the parser can follow, which is thousands of levels.
+_TOO_DEEP = (None, None, None, None, None, True)
 
-class _Number(str):
+
+class _Verbatim(str):
+    """Text that goes into JSON without quotes."""
+
+
+class _Number(_Verbatim):
     """A JSON number as it was written."""
 
 
@@ -42,6 +57,7 @@ _TYPE_NAMES = {
 
 # Half a surrogate pair is legal in JSON but has no UTF-8 form. The first group is what is fine.
 _ESCAPE = re.compile(r"(\\ud[89ab]..\\ud[c-f]..|\\\\)|\\ud[89a-f][0-9a-f]{2}", re.IGNORECASE)
+_SPACE = re.compile(r"[ \t\r\n]*")
 
 
 def _whole_number(text: str) -> _Number:
@@ -53,46 +69,90 @@ def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _compact(value: object) -> str:
-    """A parsed value as JSON without white space, its numbers and key order as written."""
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
-
-def _field(value: object) -> tuple[str, str | None]:
-    text = value if value is None or isinstance(value, str) else _compact(value)
+def _compact(value: object, tidy: bool) -> str:
+    """A parsed value as JSON without white space, its numbers as written.
+
+    Keys are as written too, unless it is ``tidy``: then they are sorted, and null ones left out.
+    """
+    comma, colon, parts, pending = _Verbatim(","), _Verbatim(":"), [], [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, _Verbatim):
+            parts.append(value)
+        elif isinstance(value, dict):
+            keys = sorted(key for key in value if value[key] is not None) if tidy else value
+            inner = [part for key in keys for part in (comma, key, colon, value[key])]
+            pending += reversed([_Verbatim("{"), *inner[1:], _Verbatim("}")])
+        elif isinstance(value, list):
+            inner = [part for item in value for part in (comma, item)]
+            pending += reversed([_Verbatim("["), *inner[1:], _Verbatim("]")])
+        else:
+            parts.append(json.dumps(value, ensure_ascii=False))
+    return "".join(parts)
+
+
+def _field(value: object, tidy: bool) -> tuple[str, str | None]:
+    text = value if value is None or isinstance(value, str) else _compact(value, tidy)
     return _TYPE_NAMES[type(value)], text
 
 
-def _fields(payload: object) -> list[tuple] | None:
+def _fields(payload: object, tidy: bool) -> list[tuple] | None:
     if not isinstance(payload, dict):
         return None
-    return [(name, _field(value)) for name, value in payload.items()]
-
-
-def _envelope(decoder: json.JSONDecoder, body: str) -> tuple | None:
-    if "\\u" in body:
-        body = _ESCAPE.sub(lambda escape: escape[1] or "�", body)
-    try:
-        event = decoder.decode(body)
-        if not isinstance(event, dict):
-            return None
-        record, op, ts = event.get("id"), event.get("op"), event.get("ts")
-        return (
-            record if type(record) is str else None,
-            op if type(op) is str else None,
-            int(ts) if type(ts) is _Integer else None,
-            _fields(event.get("data")),
-            _fields(event.get("set")),
-        )
-    except (ValueError, RecursionError):
-        return None
+    return [(name, _field(value, tidy)) for name, value in payload.items()]
 
 
-def read_bodies(bodies: pa.Array) -> pa.Array:
-    """The ``ENVELOPE`` of each body, or null where it is not exactly one JSON object."""
+def _envelope(event: dict, tidy: bool) -> tuple:
+    record, op, ts = event.get("id"), event.get("op"), event.get("ts")
+    return (
+        record if type(record) is str else None,
+        op if type(op) is str else None,
+        int(ts) if type(ts) is _Integer else None,
+        _fields(event.get("data"), tidy),
+        _fields(event.get("set"), tidy),
+        None,
+    )
+
+
+def _top_level_values(bodies: pa.Array) -> Iterator[list | None]:
+    """The values that each body holds back to back: none if it is not JSON, null if too deep."""
     decoder = json.JSONDecoder(parse_int=_whole_number, parse_float=_Number, parse_constant=_reject)
-    return pa.array([_envelope(decoder, body or "") for body in bodies.to_pylist()], ENVELOPE)
+    for body in bodies.fill_null("").to_pylist():
+        if "\\u" in body:
+            body = _ESCAPE.sub(lambda escape: escape[1] or "�", body)
+        values, end = [], 0
+        try:
+            while (start := _SPACE.match(body, end).end()) < len(body):
+                value, end = decoder.raw_decode(body, start)
+                values.append(value)
+        except ValueError:
+            values = []
+        except RecursionError:
+            values = None
+        yield values
+
+
+def read_bodies(bodies: pa.Array, tidy: bool = False) -> pa.Array:
+    """The ``ENVELOPE`` of each body, or null where it is not exactly one JSON object."""
+
+    def read(values: list | None) -> tuple | None:
+        match values:
+            case None:
+                return _TOO_DEEP
+            case [dict() as event]:
+                return _envelope(event, tidy)
+        return None
+
+    return pa.array(map(read, _top_level_values(bodies)), ENVELOPE, size=len(bodies))
+
+
+def read_event_lists(bodies: pa.Array) -> pa.Array:
+    """The envelopes in each body that is wholly objects, or one array of objects; else none."""
+
+    def read(values: list | None) -> list[tuple]:
+        match values:
+            case [list() as events] | (list() as events) if all(type(e) is dict for e in events):
+                return [_envelope(event, tidy=False) for event in events]
+        return []
+
+    return pa.array(map(read, _top_level_values(bodies)), pa.list_(ENVELOPE), size=len(bodies))

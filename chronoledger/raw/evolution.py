@@ -1,126 +1,107 @@
 """Log tables that gain columns and widen types as the payloads of raw events evolve.
 
-Each folder has one table, with a column per payload field. A row also keeps its payloads as
-written, so a column that has to widen is derived from those again and no value is lost.
+Each folder has one table, with a ``TypedField`` per payload field. Loads only ever append: a row
+also keeps its payloads as written, from which ``with_present_types`` derives a widened column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import groupby
-from operator import attrgetter
+import hashlib
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from chronoledger.changelog import REPLAYABLE
 from chronoledger.functions.expressions import exprs, literal
 from chronoledger.functions.times import month_of
-from chronoledger.operators.frames import stack
+from chronoledger.operators.frames import no_rows, stack
+from chronoledger.operators.joins import not_among
 from chronoledger.raw.parsing import parse_files, payload_fields
-from chronoledger.raw.schemas import COLUMN_TYPES, column_name, listed
-from chronoledger.sources.json_logs import wider_type
+from chronoledger.raw.schemas import COLUMN_TYPES, folders_of, listed
+from chronoledger.raw.typed import TypedField, evolved, with_present_types
 from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_table
 
-_EVENT_COLUMNS = ("seq", "id", "op", "ts", "landed_at", "data", "`set`")
-_STAGING_LAYOUT = {"month": month_of("unix_millis(landed_at)"), "source": "xxhash64(folder)"}
+_EVENT_COLUMNS = ("seq", "id", "op", "ts", "landed_at", "data", "set")
+_LANDING_MONTH = f"string({month_of('unix_millis(landed_at)')})"
+_STAGING_LAYOUT = {"month": _LANDING_MONTH, "source": "md5(folder)"}
 _CATALOGUE_SCHEMA = (
     "folder string, payload string, field_name string, column_type string,"
     " added_month date, filled_rows bigint"
 )
 
 
-def _field_columns(store: TableStore, folder: str) -> dict[str, StructField]:
-    """A table's payload columns. Their metadata says which field each holds, and since when."""
-    schema = store.schema(folder) if folder in store.tables else []
-    return {column.name: column for column in schema if "field_name" in column.metadata}
-
-
-def _evolved(columns: dict[str, StructField], seen: Iterable[Row]) -> dict[str, StructField]:
-    """The columns, added to and widened so that they hold the field types seen."""
-    columns = dict(columns)
-    for field in seen:
-        if field.type in (None, "null"):
-            continue
-        needed = COLUMN_TYPES.get(field.type, StringType())
-        origin = {"payload": field.payload, "field_name": field.field_name, "added": field.month}
-        column = columns.get(field.name, StructField(field.name, needed, metadata=origin))
-        columns[field.name] = StructField(
-            field.name, wider_type(column.dataType, needed), metadata=column.metadata
-        )
-    return columns
-
-
-def _append(update: Update, folder: str, events: DataFrame, seen: Iterable[Row]) -> None:
-    """Add events to a folder's table. Older rows are rewritten only if a column widens."""
-    before = _field_columns(update.store, folder)
-    after = _evolved(before, seen)
-    typed = [
-        F.expr(
-            f"CAST(`{column.metadata['payload']}`[{literal(column.metadata['field_name'])}].text"
-            f" AS {column.dataType.simpleString()})"
-        ).alias(name, metadata=column.metadata)
-        for name, column in after.items()
-    ]
-    events = events.selectExpr(*_EVENT_COLUMNS)
-    if all(after[name] == column for name, column in before.items()):
-        update.append(folder, events.select("*", *typed))
-    else:
-        older = update.store.read(folder).selectExpr(*_EVENT_COLUMNS)
-        update.replace(folder, stack([older, events]).select("*", *typed))
-
-
-def _fields_by_month(events: DataFrame) -> list[Row]:
-    """The JSON types of the fields, ordered by month and folder, and when each last landed."""
-    fields = payload_fields(events).selectExpr(
-        *(f"string({value}) AS {label}" for label, value in _STAGING_LAYOUT.items()),
-        "folder", "payload", "field_name", "field.type",
-        f"{column_name('payload', 'field_name')} AS name",
-        "unix_micros(landed_at) AS landed",
+def _stored_fields(store: TableStore, folder: str) -> dict[str, TypedField]:
+    return TypedField.all_in(store.schema(folder) if folder in store.tables else [])
+
+
+def _append(update: Update, folder: str, events: DataFrame, seen: list[TypedField]) -> None:
+    fields = evolved(_stored_fields(update.store, folder), seen).values()
+    typed = (field.stored(field.value()) for field in fields)
+    update.append(folder, events.select(*_EVENT_COLUMNS, *typed))
+
+
+def _first_seen(events: DataFrame) -> dict[tuple[str, str], list[TypedField]]:
+    """For each month and folder, the fields that have a JSON type there for the first time."""
+    field = ("folder", "payload", "field_name")
+    firsts = (
+        payload_fields(events)
+        .where("field.type <> 'null'")
+        .groupBy(*field, "field.type")
+        .agg(*exprs(f"min({_LANDING_MONTH}) AS month"))
+        .groupBy(*field)
+        .agg(*exprs("collect_list(struct(month, type)) AS types"))
     )
-    summary = fields.groupBy(fields.columns[:-1]).agg(*exprs("max(landed) AS landed"))
-    return sorted(listed(summary), key=attrgetter("month", "folder", "name"))
+    seen = defaultdict(list)
+    for folder, payload, key, types in sorted(listed(firsts)):
+        for month, json_type in types:
+            shape = COLUMN_TYPES.get(json_type, StringType())
+            seen[month, folder].append(TypedField(key, shape, payload, added=month))
+    return seen
 
 
 @scratch_scope()
 def load_by_month(files: DataFrame, store: TableStore) -> None:
     """Append the events among the files to their folders' tables, one commit per landing month.
 
-    A commit notes its last landing time, and a later call loads only what landed after that.
+    A file whose ``seq`` is already stored is skipped, whenever it landed.
     """
-    if store.last_batch is not None:
-        files = files.where(f"landed_at > timestamp_micros({store.last_batch})")
+    if store.tables:
+        loaded = stack(store.read(folder).select("seq") for folder in store.tables)
+        files = not_among(files, loaded, ["seq"])
     staging = TableStore(store.spark)
     with staging.update() as update:
-        events = parse_files(files).where(REPLAYABLE).selectExpr("folder", *_EVENT_COLUMNS)
+        events = parse_files(files).where(REPLAYABLE).select("folder", *_EVENT_COLUMNS)
         update.replace("events", events, _STAGING_LAYOUT)
-    for month, grouped in groupby(_fields_by_month(staging.read("events")), attrgetter("month")):
-        in_month = list(grouped)
-        with store.update(max(field.landed for field in in_month)) as update:
-            for (folder, source), in_folder in groupby(in_month, attrgetter("folder", "source")):
-                events = staging.read("events", [f"month={month}/source={source}"])
-                _append(update, folder, events.where(f"folder = {literal(folder)}"), in_folder)
+    events = staging.read("events")
+    seen = _first_seen(events)
+    sources = {hashlib.md5(folder.encode()).hexdigest(): folder for folder in folders_of(events)}
+    months = defaultdict(dict)
+    for partition in staging.folders("events"):
+        month, source = (label.partition("=")[2] for label in partition.split("/"))
+        months[month][sources[source]] = partition
+    for month in sorted(months):
+        with store.update() as update:
+            for folder, partition in months[month].items():
+                _append(update, folder, staging.read("events", [partition]), seen[month, folder])
 
 
 def column_catalogue(store: TableStore) -> DataFrame:
     """Every payload column of the stored tables, with its type, first month and filled rows."""
-    catalogues = [store.spark.createDataFrame([], _CATALOGUE_SCHEMA).limit(0)]
+    catalogues = [no_rows(store.spark, _CATALOGUE_SCHEMA)]
     for folder in store.tables:
         entries = [
-            f"""struct({literal(folder)} AS folder,
-                {literal(column.metadata["payload"])} AS payload,
-                {literal(column.metadata["field_name"])} AS field_name,
-                {literal(column.dataType.simpleString())} AS column_type,
-                DATE {literal(column.metadata["added"])} AS added_month,
-                count({name}) AS filled_rows)"""
-            for name, column in _field_columns(store, folder).items()
+            f"""struct({literal(folder)} AS folder, {literal(field.payload)} AS payload,
+                {literal(field.key)} AS field_name, {literal(field.column_type)} AS column_type,
+                DATE {literal(field.added)} AS added_month, count({name}) AS filled_rows)"""
+            for name, field in _stored_fields(store, folder).items()
         ]
         if entries:
-            counted = store.read(folder).agg(*exprs(f"array({', '.join(entries)}) AS entries"))
-            catalogues.append(counted.selectExpr("inline(entries)"))
+            counted = f"array({', '.join(entries)}) AS entries"
+            columns = with_present_types(store.read(folder)).agg(*exprs(counted))
+            catalogues.append(columns.selectExpr("inline(entries)"))
     return stack(catalogues)
 
 

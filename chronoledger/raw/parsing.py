@@ -2,31 +2,56 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from chronoledger.changelog import REPLAYABLE
 from chronoledger.raw.bodies import ENVELOPE, read_bodies
+from chronoledger.sources.scratch import materialize
 
 FILE_COLUMNS = ("seq", "folder", "file_name", "landed_at", "body")
+QUARANTINE = "quarantine"
+
+# The parsed fields that a record has now: its first data, overwritten by its last changes.
+DOCUMENT_STATE = "map_zip_with(_data, _changes, (_, old, new) -> coalesce(new.field, old))"
 
 # Why a parsed file is no event at all; null if it is one.
-ENVELOPE_FAULT = """CASE WHEN NOT is_object THEN 'malformed'
+ENVELOPE_FAULT = """CASE WHEN too_deep THEN 'too_deep'
+                         WHEN NOT is_object THEN 'malformed'
                          WHEN id IS NULL THEN 'bad_id'
                          WHEN ts IS NULL THEN 'bad_ts' END"""
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, tidy: bool = False) -> DataFrame:
     """Add to each file what its body says. Whatever is missing or of another JSON type is null.
 
     ``is_object`` tells whether the body is exactly one JSON object. ``id`` and ``op`` are strings
     and ``ts`` an integer. ``data`` and ``set`` map each top-level key to ``struct<type, text>``:
     its JSON type, with integers told from other numbers, and a string's content or else its JSON.
+    With ``tidy``, that JSON has its keys sorted and its null-valued keys left out.
     """
-    envelope = F.arrow_udf(read_bodies, from_arrow_type(ENVELOPE))("body")
+
+    def read(bodies: pa.Array) -> pa.Array:
+        return read_bodies(bodies, tidy)
+
+    envelope = F.arrow_udf(read, from_arrow_type(ENVELOPE))("body")
     # Behind a generator, later filters cannot be pushed down with a parse of their own.
     parsed = files.select("*", F.explode(F.array(envelope)).alias("_envelope"))
-    return parsed.selectExpr(*FILE_COLUMNS, "_envelope IS NOT NULL AS is_object", "_envelope.*")
+    is_object = "_envelope IS NOT NULL AND _envelope.too_deep IS NULL AS is_object"
+    return parsed.selectExpr(*FILE_COLUMNS, is_object, "_envelope.*")
+
+
+def parse_once(files: DataFrame, tidy: bool = False) -> DataFrame:
+    """``parse_files`` into a scratch table that keeps only the bodies that are no events."""
+    body = f"IF({REPLAYABLE}, NULL, body) AS body"
+    return materialize(parse_files(files, tidy).selectExpr("* EXCEPT (body)", body))
+
+
+def folder_table(folder: str) -> str:
+    """The name of a folder's table: its own, with one more underscore if that is the rejects'."""
+    return f"{folder}_" if folder.rstrip("_") == QUARANTINE else folder
 
 
 def rejected_envelopes(parsed: DataFrame) -> DataFrame:

@@ -14,12 +14,19 @@ from chronoledger.changelog import POSITION, REPLAYABLE
 from chronoledger.domains import PRODUCTS
 from chronoledger.functions.expressions import exprs, literal, only_if
 from chronoledger.functions.json_text import json_member
-from chronoledger.operators.frames import with_text_bounds
+from chronoledger.operators.frames import no_rows, stack, with_text_bounds
 from chronoledger.operators.replay import validity
 from chronoledger.operators.running import following, running_sum, total
 from chronoledger.operators.slices import Slices
-from chronoledger.raw.parsing import parse_files, rejected_envelopes
-from chronoledger.sources.scratch import materialize, scratch_scope
+from chronoledger.raw.parsing import (
+    DOCUMENT_STATE,
+    QUARANTINE,
+    folder_table,
+    parse_once,
+    rejected_envelopes,
+)
+from chronoledger.raw.schemas import folders_of
+from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_table
 
@@ -54,28 +61,39 @@ def _link_columns(fields: str) -> list[str]:
     return [f"get(filter({fields}, f -> f.name = '{key}'), 0).link AS {key}" for key in _LINKS]
 
 
-def current_documents(events: DataFrame) -> DataFrame:
-    """The last state of each folder's records, from two aggregations that combine map-side."""
+def as_partial_documents(events: DataFrame) -> DataFrame:
+    """Each event as what is known of its record from it alone.
+
+    That is the ``_data`` of the first event, where that one stands (``_first_at``), and for each
+    field the last of its ``_changes`` with where that was made. Such rows merge in any order.
+    """
+    changes = f"transform_values({_given('`set`')}, (_, field) -> struct({POSITION} AS at, field))"
+    return events.selectExpr(
+        *_RECORD, "ts", f"{POSITION} AS _first_at",
+        f"{_given('data')} AS _data", f"{changes} AS _changes",
+    )
+
+
+def merged_documents(partial: DataFrame) -> DataFrame:
+    """One partial document for all of each record, from two aggregations that combine map-side."""
+    start = ("max(ts) AS ts", "min(_first_at) AS _first_at", "min_by(_data, _first_at) AS _data")
     fields = (
-        events.selectExpr("*", f"explode_outer({_given('`set`')}) AS (name, field)")
-        .groupBy(*_RECORD, "name")
-        .agg(
-            *exprs(
-                f"max_by(field, {POSITION}) AS field",
-                f"min_by(data, {POSITION}) AS data",
-                f"min({POSITION}) AS first_at",
-                "max(ts) AS ts",
-            )
-        )
+        partial.selectExpr("*", "explode_outer(_changes) AS (_name, _change)")
+        .groupBy(*_RECORD, "_name")
+        .agg(*exprs(*start, "max_by(_change, _change.at) AS _change"))
     )
-    changes = "map_from_entries(collect_list(struct(name, field)) FILTER (WHERE name IS NOT NULL))"
-    records = fields.groupBy(*_RECORD).agg(
-        *exprs("max(ts) AS ts", "min_by(data, first_at) AS data", f"{changes} AS changes")
+    changes = "collect_list(struct(_name, _change)) FILTER (WHERE _name IS NOT NULL)"
+    return fields.groupBy(*_RECORD).agg(*exprs(*start, f"map_from_entries({changes}) AS _changes"))
+
+
+def current_documents(events: DataFrame) -> DataFrame:
+    """The last state of each folder's records."""
+    fields = f"transform(map_entries({DOCUMENT_STATE}), e -> {_rendered('e.key', 'e.value')})"
+    return (
+        merged_documents(as_partial_documents(events))
+        .selectExpr(*_RECORD, "ts", f"{fields} AS fields")
+        .selectExpr(*_RECORD, "ts", _state_text("fields"), *_link_columns("fields"))
     )
-    state = f"map_entries({_overwritten(_given('data'), 'changes')})"
-    return records.selectExpr(
-        *_RECORD, "ts", f"transform({state}, e -> {_rendered('e.key', 'e.value')}) AS fields"
-    ).selectExpr(*_RECORD, "ts", _state_text("fields"), *_link_columns("fields"))
 
 
 def _value_ranges(events: DataFrame) -> DataFrame:
@@ -130,30 +148,29 @@ def document_history(events: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def _rebuild(
-    files: DataFrame, store: TableStore, table: str, build: Callable[[DataFrame], DataFrame]
+    files: DataFrame, store: TableStore, build: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Parse once, then publish a table with a partition per folder, and the ``quarantine``."""
-    parsed = materialize(
-        parse_files(files).selectExpr("* EXCEPT (body)", f"IF({REPLAYABLE}, NULL, body) AS body")
-    )
-    with store.update() as update:
-        update.replace("quarantine", rejected_envelopes(parsed))
-        update.replace(table, build(parsed.where(REPLAYABLE)), {"domain": "folder"})
-    return store.read(table)
+    """Publish each folder's table from a single write, and the quarantine; return all of them."""
+    parsed = parse_once(files)
+    rows = build(parsed.where(REPLAYABLE))
+    tables = {folder: folder_table(folder) for folder in folders_of(parsed)}
+    with store.update(keep_others=False) as update:
+        update.replace(QUARANTINE, rejected_envelopes(parsed))
+        update.replace_each(rows, "folder", tables)
+    return stack([no_rows(store.spark, rows.schema), *map(store.read, tables.values())])
 
 
 def scd1_schemaless_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the current state of every record in every folder of raw files, as JSON text."""
+    """Publish for each folder of raw files the current state of every record, as JSON text."""
     files = read_table(spark, data_dir, "log_files")
-    return _rebuild(files, TableStore(spark, output_dir), "current", current_documents)
+    return _rebuild(files, TableStore(spark, output_dir), current_documents)
 
 
 def scd2_schemaless_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish every version of every record in every folder of raw files, as JSON text."""
+    """Publish for each folder of raw files every version of every record, as JSON text."""
     files = read_table(spark, data_dir, "log_files")
-    store = TableStore(spark, output_dir)
-    return with_text_bounds(_rebuild(files, store, "history", document_history))
+    return with_text_bounds(_rebuild(files, TableStore(spark, output_dir), document_history))

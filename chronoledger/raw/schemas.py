@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from collections import defaultdict
+from operator import attrgetter
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -11,6 +14,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     LongType,
+    NullType,
     StringType,
     StructField,
     StructType,
@@ -20,6 +24,7 @@ from chronoledger.domains import PAYLOADS, envelope_schema
 from chronoledger.functions.expressions import exprs
 from chronoledger.functions.times import floored
 from chronoledger.raw.parsing import parse_files, payload_fields
+from chronoledger.raw.typed import TypedField
 from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_table
@@ -44,15 +49,9 @@ def listed(fields: DataFrame) -> list[Row]:
     return rows
 
 
-def column_name(payload: str, field_name: str) -> str:
-    """The expression for a field's column name, such as ``set_balance``.
-
-    JSON keys are case-sensitive and may hold anything, while column names are not and should not.
-    A key such as ``Terminal.code`` is therefore simplified, and kept unique by a checksum.
-    """
-    plain = f"regexp_replace(lower({field_name}), '[^a-z0-9_]', '_')"
-    checksum = f"IF({field_name} = {plain}, NULL, lower(hex(crc32({field_name}))))"
-    return f"concat_ws('_', {payload}, {plain}, {checksum})"
+def folders_of(files: DataFrame) -> list[str]:
+    """The folders that some files lie in, each of which is to become a table."""
+    return sorted(row.folder for row in listed(files.select("folder").distinct()))
 
 
 def _type_list(json_type: str) -> str:
@@ -101,23 +100,36 @@ def saved_schema(store: TableStore, folder: str) -> StructType:
     )
 
 
-def _readable(kind: DataType) -> DataType:
-    """A merged variant type as one that ``from_json`` reads. What has no one type becomes text."""
-    if isinstance(kind, StructType) and kind.fields:
-        return StructType([StructField(field.name, _readable(field.dataType)) for field in kind])
+def _shape(kind: DataType) -> DataType:
+    """A merged variant type as the shape of a ``TypedField``. What has no one type is text."""
+    if isinstance(kind, StructType):
+        names = sorted(kind.names)
+        return StructType([StructField(name, _shape(kind[name].dataType)) for name in names])
     if isinstance(kind, ArrayType):
-        return ArrayType(_readable(kind.elementType))
+        return ArrayType(_shape(kind.elementType))
     if isinstance(kind, DecimalType):
         return DoubleType()
-    return kind if kind in COLUMN_TYPES.values() else StringType()
+    return kind if kind in (*COLUMN_TYPES.values(), NullType()) else StringType()
 
 
-def _typed_column(field: Row) -> Column:
-    text = F.col(field.payload)[field.field_name]["text"]
-    if field.merged_type in ("array", "object") and field.shape != "VOID":
-        kind = _readable(DataType.fromDDL(field.shape.replace("OBJECT<", "STRUCT<")))
-        return text if kind == StringType() else F.from_json(text, kind)
-    return text.cast(COLUMN_TYPES.get(field.merged_type, StringType()))
+def field_shapes(parsed: DataFrame, group: str) -> dict[str, dict[str, DataType]]:
+    """For each folder or each payload: its keys, in order, with the shape that fits each one."""
+    nested = "IF(field.type IN ('array', 'object'), try_parse_json(field.text), NULL)"
+    fields = (
+        payload_fields(parsed)
+        .where("field_name IS NOT NULL")
+        .groupBy(group, "field_name")
+        .agg(*exprs(_type_list("field.type"), f"schema_of_variant_agg({nested}) AS nested"))
+        .selectExpr("*", _MERGED_TYPE)
+    )
+    shapes = defaultdict(dict)
+    for field in sorted(listed(fields)):
+        otherwise = StringType() if field.json_types else NullType()
+        shape = COLUMN_TYPES.get(field.merged_type, otherwise)
+        if field.merged_type in ("array", "object") and field.nested != "VOID":
+            shape = _shape(DataType.fromDDL(field.nested.replace("OBJECT<", "STRUCT<")))
+        shapes[field[group]][field.field_name] = shape
+    return shapes
 
 
 def inferred_view(files: DataFrame) -> DataFrame:
@@ -127,17 +139,14 @@ def inferred_view(files: DataFrame) -> DataFrame:
     whose types conflict becomes text.
     """
     objects = materialize(parse_files(files).where("is_object").drop("body"))
-    nested = "IF(field.type IN ('array', 'object'), try_parse_json(field.text), NULL)"
     fields = (
-        payload_fields(objects)
-        .where("field_name IS NOT NULL")
-        .groupBy("payload", "field_name")
-        .agg(*exprs(_type_list("field.type"), f"schema_of_variant_agg({nested}) AS shape"))
-        .selectExpr(f"{column_name('payload', 'field_name')} AS name", "*", _MERGED_TYPE)
+        TypedField(key, shape, payload)
+        for payload, shapes in field_shapes(objects, "payload").items()
+        for key, shape in shapes.items()
     )
     return objects.select(
         *exprs("folder", "seq", "id", "op", "ts", f"{floored('ts')} AS dt"),
-        *(_typed_column(field).alias(field.name) for field in sorted(listed(fields))),
+        *(field.value().alias(field.name) for field in sorted(fields, key=attrgetter("name"))),
     )
 
 

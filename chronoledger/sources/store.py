@@ -7,6 +7,7 @@ earlier leaves the previous commit in force, and nothing is ever overwritten or
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -16,7 +17,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from chronoledger.concurrency import ActionPool
 from chronoledger.sources.files import Folder
@@ -40,6 +41,16 @@ def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"
 
 
+def _can_read(wanted: DataType, stored: DataType) -> bool:
+    """Whether files of one type can be read as another, which may have other struct fields."""
+    if isinstance(wanted, StructType) and isinstance(stored, StructType):
+        shared = (name for name in wanted.names if name in stored.names)
+        return all(_can_read(wanted[name].dataType, stored[name].dataType) for name in shared)
+    if isinstance(wanted, ArrayType) and isinstance(stored, ArrayType):
+        return _can_read(wanted.elementType, stored.elementType)
+    return wanted.simpleString() == stored.simpleString()
+
+
 def partitions_of(rows: DataFrame, layout: Layout) -> set[str]:
     """The partitions that rows fall in, for layouts whose values are dates or numbers."""
     labels = rows.selectExpr(*(f"CAST({value} AS STRING)" for value in layout.values()))
@@ -69,6 +80,7 @@ class TableStore:
         state = json.loads(self._folder.read_text(_commit_file(version))) if version else {}
         self.version = version
         self.last_batch: int | None = state.get("batch")
+        self.rows_loaded: int | None = state.get("rows_loaded")
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
 
     @property
@@ -113,16 +125,30 @@ class TableStore:
         return self.last_batch is not None and batch <= self.last_batch
 
     @contextmanager
-    def update(self, batch: int | None = None) -> Iterator[Update]:
-        """Change several tables at once. They are published if the block ends without error."""
+    def update(
+        self, batch: int | None = None, rows_loaded: int | None = None, keep_others: bool = True
+    ) -> Iterator[Update]:
+        """Change several tables at once. They are published if the block ends without error.
+
+        Args:
+            batch: The number of the batch that this update applies.
+            rows_loaded: How many input rows the tables then stand for.
+            keep_others: Whether the tables that the update does not write stay published.
+        """
         with ActionPool(self.spark) as pool:
             update = Update(self, pool)
             yield update
-            tables = {**self._tables, **update.finish()}
-        batch = self.last_batch if batch is None else batch
-        state = {"batch": batch, "tables": {name: asdict(table) for name, table in tables.items()}}
+            tables = {**(self._tables if keep_others else {}), **update.finish()}
+        if batch is None:
+            batch, rows_loaded = self.last_batch, self.rows_loaded
+        state = {
+            "batch": batch,
+            "rows_loaded": rows_loaded,
+            "tables": {name: asdict(table) for name, table in tables.items()},
+        }
         self._folder.create(_commit_file(self.version + 1), json.dumps(state).encode())
-        self.version, self.last_batch, self._tables = self.version + 1, batch, tables
+        self.version, self._tables = self.version + 1, tables
+        self.last_batch, self.rows_loaded = batch, rows_loaded
 
     def publish(self, tables: Mapping[str, DataFrame]) -> TableStore:
         """Replace whole tables in one commit."""
@@ -187,10 +213,14 @@ class Update:
 
         Rows that fall in other partitions are added to those.
         """
-        if name in self._writes:
-            raise ValueError(f"Table {name!r} is written twice in one update")
-        self._replaced[name] = self.store.folders(name) if partitions is None else partitions
-        self._writes[name] = self._pool.submit(self.store._write, name, rows, layout or {})
+        self._start(name, partitions, self.store._write, name, rows, layout or {})
+
+    def replace_each(self, rows: DataFrame, column: str, tables: Mapping[str, str]) -> None:
+        """Replace several tables in one write: ``tables`` names that of each value of a column."""
+        written = self.store._write(column, rows, {"part": f"md5({column})"})
+        for value, name in tables.items():
+            folders = written.folders.get(f"part={hashlib.md5(value.encode()).hexdigest()}", [])
+            self._start(name, None, _Table, written.schema, {"": folders})
 
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows to a table. New columns are null in the older rows."""
@@ -210,6 +240,12 @@ class Update:
         """Wait for all writes, and fail if one did."""
         return {name: self._outcome(name) for name in self._writes}
 
+    def _start(self, name: str, partitions: Collection[str] | None, *write) -> None:
+        if name in self._writes:
+            raise ValueError(f"Table {name!r} is written twice in one update")
+        self._replaced[name] = self.store.folders(name) if partitions is None else partitions
+        self._writes[name] = self._pool.submit(*write)
+
     def _outcome(self, name: str) -> _Table:
         written = self._writes[name].result()
         folders = {
@@ -217,6 +253,8 @@ class Update:
             for partition, kept in self.store.folders(name).items()
             if partition not in self._replaced[name]
         }
+        if folders and not _can_read(StructType.fromJson(written.schema), self.store.schema(name)):
+            raise TypeError(f"New rows change the type of a column that {name!r} already stores")
         for partition, added in written.folders.items():
             folders[partition] = folders.get(partition, []) + added
         return _Table(written.schema, folders)

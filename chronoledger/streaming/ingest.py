@@ -8,14 +8,13 @@ from chronoledger.changelog import REPLAYABLE
 from chronoledger.domains import PAYLOADS
 from chronoledger.functions.expressions import quoted
 from chronoledger.functions.json_text import json_object
-from chronoledger.raw.parsing import parse_files, rejected_envelopes
-from chronoledger.sources.scratch import materialize
+from chronoledger.raw.parsing import parse_once, rejected_envelopes
 from chronoledger.sources.store import Update
 
 
 def route_files(update: Update, files: DataFrame) -> None:
     """Append each file to ``events``, payloads as JSON text, or untouched to ``dead_letter``."""
-    parsed = materialize(parse_files(files))
+    parsed = parse_once(files)
     events = parsed.where(REPLAYABLE).selectExpr(
         "seq", "folder", "file_name", "landed_at", "id", "op", "ts",
         *(f"{json_object(quoted(name))} AS {name}_json" for name in PAYLOADS),

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chronoledger.raw.bodies import read_bodies
+from chronoledger.raw.bodies import read_bodies, read_event_lists
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e300, 1e300) | st.text(),
@@ -52,8 +52,19 @@ def test_anything_but_one_object_is_no_envelope(body):
     assert read(body) is None
 
 
-def test_endless_nesting_is_no_envelope():
-    assert read('{"set": {"x": ' + "[" * 100_000 + "]" * 100_000 + "}}") is None
+def test_deep_nesting_is_read_and_endless_nesting_has_a_fault_of_its_own():
+    deep, endless = ("[" * depth + "]" * depth for depth in (900, 1_000_000))
+    assert field(deep) == ("array", deep)
+    assert read(f'{{"set": {{"x": {endless}}}}}')["too_deep"]
+
+
+@pytest.mark.parametrize(
+    ("body", "events"),
+    [("{}", 1), (' {}{"id": "}{"}\r\n{}\n', 3), ("[{}, {}]", 2)]
+    + [(body, 0) for body in (None, " ", "[]", "[{}] [{}]", "{} 1", "[{}, 1]", "{}, {}", "{} {")],
+)
+def test_a_file_gives_all_its_events_or_none(body, events):
+    assert len(read_event_lists(pa.array([body], pa.string()))[0]) == events
 
 
 def test_envelope_parts_of_another_type_are_null():

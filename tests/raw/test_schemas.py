@@ -8,6 +8,7 @@ from pyspark.sql import Row
 from chronoledger.raw import schemaless, schemas
 from chronoledger.raw.evolution import load_by_month
 from chronoledger.raw.parsing import parse_files
+from chronoledger.raw.typed import with_present_types
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_table
 from tests.support.building import frame, ms, raw_file, write_tables
@@ -62,7 +63,7 @@ def test_too_many_fields_are_an_error_rather_than_cut_off(spark, monkeypatch):
         schemas.listed(spark.range(4))
 
 
-def test_columns_are_added_without_a_rewrite_and_widen_without_loss(spark):
+def test_columns_are_added_and_widened_without_a_rewrite_or_a_loss(spark):
     too_precise = 2**53 + 1
     files = [
         change(1, "2024-01-31", n=too_precise),
@@ -73,9 +74,33 @@ def test_columns_are_added_without_a_rewrite_and_widen_without_loss(spark):
     store = TableStore(spark)
     load_by_month(frame(spark, "log_files", files[:2]), store)
     assert values(store.read("cards"), "set_n", DOTTED) == [(None, True), (too_precise, None)]
-    assert len(store.folders("cards")[""]) == 2
+    first_loads = store.folders("cards")[""]
+    assert len(first_loads) == 2
     load_by_month(frame(spark, "log_files", files), store)
-    assert values(store.read("cards"), "set_n") == [None, "0.5", str(too_precise), "many"]
+    cards = with_present_types(store.read("cards"))
+    assert values(cards, "set_n") == [None, "0.5", str(too_precise), "many"]
+    assert store.folders("cards")[""][:2] == first_loads
+
+
+def test_files_that_landed_no_later_than_the_last_load_are_still_loaded(spark):
+    files = [change(1, "2024-03-01", n=1), change(2, "2024-03-01", n=2), change(3, "2024-02-01")]
+    store = TableStore(spark)
+    for offered in (files[:1], files, files):
+        load_by_month(frame(spark, "log_files", offered), store)
+    assert values(store.read("cards"), "ts") == [1, 2, 3]
+
+
+@pytest.mark.parametrize("job", [schemaless.scd1_schemaless_job, schemaless.scd2_schemaless_job])
+def test_each_folder_is_a_table_of_its_own_from_one_write(spark, tmp_path, job):
+    folders = {"cards": "cards", "stray/ü": "stray/ü", "quarantine": "quarantine_"}
+    files = [raw_file({"id": name, "ts": 1}, name) for name in folders] + [raw_file("no event")]
+    job(spark, write_tables(tmp_path, {"log_files": files}), str(tmp_path / "out"))
+    store = TableStore(spark, str(tmp_path / "out"))
+    assert {name: values(store.read(table), "id") for name, table in folders.items()} == {
+        name: [name] for name in folders
+    }
+    assert values(store.read("quarantine"), "body") == ["no event"]
+    assert len({store.folders(table)[""][0].rpartition("/")[0] for table in folders.values()}) == 1
 
 
 def test_schemaless_values_carry_across_blocks_as_written(spark_at_scale, monkeypatch):

@@ -62,3 +62,10 @@ def test_a_table_name_cannot_lead_outside_the_root(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "root")).publish({"../up": spark.range(1)})
     assert store.read("../up").count() == 1
     assert [entry.name for entry in tmp_path.iterdir()] == ["root"]
+
+
+def test_rows_that_would_make_the_stored_ones_unreadable_are_refused(spark):
+    store = TableStore(spark).publish({"t": spark.range(1)})
+    with pytest.raises(TypeError, match="change the type"), store.update() as update:
+        update.append("t", spark.range(1).selectExpr("double(id) AS id"))
+    assert values(store.read("t"), "id") == [0]
