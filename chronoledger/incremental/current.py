@@ -3,6 +3,8 @@
 Besides its fields, a stored row remembers where its record's first event stands (``first_at``) and
 where each field was last set (``set_at``). A single event has that shape too, and rows of that
 shape merge into one exactly as their events would replay. So no old event is ever read again.
+
+The table is split into buckets by id, and a batch reads only the buckets that its ids fall in.
 """
 
 from __future__ import annotations
@@ -16,13 +18,32 @@ from chronoledger.changelog import POSITION, ChangeLog
 from chronoledger.domains import CARDS
 from chronoledger.functions.expressions import exprs, quoted, struct_of
 from chronoledger.incremental.landing import LandingWindow, catch_up, with_change_type
-from chronoledger.incremental.merging import merge_rows, merged_tables, read_merged
+from chronoledger.incremental.merging import (
+    merge_rows,
+    merged_partitions,
+    merged_tables,
+    read_merged,
+)
 from chronoledger.operators.frames import stack
-from chronoledger.operators.joins import among
 from chronoledger.sources.scratch import materialize
-from chronoledger.sources.store import TableStore, Update
+from chronoledger.sources.store import Layout, TableStore, Update, partitions_of
 from chronoledger.sources.tables import read_log
 
+ID_BUCKETS_SETTING = "spark.chronoledger.idBuckets"
+DEFAULT_ID_BUCKETS = 16
+
+# ``last_arrival`` is the ``(landed_at, seq)`` of the record's event that landed last.
+_BOOKKEEPING = ("first_at", "set_at", "last_arrival")
+
+
+def by_id(store: TableStore, name: str) -> Layout:
+    """A table's buckets. Their number is fixed by its first rows, and shows in the folder names."""
+    if partitions := merged_partitions(store, name):
+        label = partitions[0].partition("=")[0]
+    else:
+        label = f"bucket_of_{store.spark.conf.get(ID_BUCKETS_SETTING, str(DEFAULT_ID_BUCKETS))}"
+    return {label: f"pmod(xxhash64(id), {label.removeprefix('bucket_of_')})"} if label else {}
+
 
 def as_partial_states(log: ChangeLog, keep: Sequence[str] = ()) -> DataFrame:
     """Each event as the stored row that it would give if it were its record's only one."""
@@ -37,38 +58,48 @@ def as_partial_states(log: ChangeLog, keep: Sequence[str] = ()) -> DataFrame:
         ),
         f"{POSITION} AS first_at",
         f"{struct_of(set_at)} AS set_at",
+        "struct(landed_at, seq) AS last_arrival",
         *keep,
     )
 
 
-def _combined(states: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _combined(states: DataFrame) -> DataFrame:
+    fields = [name for name in states.columns if name not in ("id", "ts", *_BOOKKEEPING)]
     values = (
         f"coalesce(max_by({name}, set_at.{name}), min_by({name}, first_at)) AS {name}"
         for name in map(quoted, fields)
     )
     set_at = struct_of({name: f"max(set_at.{quoted(name)})" for name in fields})
     return states.groupBy("id").agg(
-        *exprs("max(ts) AS ts", *values, "min(first_at) AS first_at", f"{set_at} AS set_at")
+        *exprs("max(ts) AS ts", *values, "min(first_at) AS first_at", f"{set_at} AS set_at"),
+        *exprs("max(last_arrival) AS last_arrival"),
     )
 
 
-def stored_states(store: TableStore, new: ChangeLog) -> DataFrame | None:
-    """The stored rows of the records that have new events; none before the first load."""
-    if new.domain.name not in merged_tables(store):
+def stored_rows(store: TableStore, name: str, ids: DataFrame) -> DataFrame | None:
+    """The rows that a table laid out ``by_id`` has for distinct ids; none before its first load."""
+    if name not in merged_tables(store):
         return None
-    return materialize(among(read_merged(store, new.domain.name), new.events, ["id"]))
+    ids = materialize(ids)
+    buckets = read_merged(store, name, partitions_of(ids, by_id(store, name)))
+    return materialize(buckets.join(ids, "id", "left_semi"))
+
 
+def upsert_current(update: Update, new: ChangeLog) -> DataFrame | None:
+    """Merge new events into the domain's current table, and return the rows that they replace.
 
-def upsert_current(update: Update, new: ChangeLog) -> None:
-    """Merge new events into the domain's current table. Merging an event again changes nothing."""
-    outdated = stored_states(update.store, new)
-    fresh = _combined(stack([as_partial_states(new), outdated]), new.fields)
-    merge_rows(update, new.domain.name, fresh, outdated, ["id"])
+    Merging an event again changes nothing, and a new field becomes a new column.
+    """
+    name = new.domain.name
+    outdated = stored_rows(update.store, name, new.ids)
+    fresh = _combined(stack([as_partial_states(new), outdated]))
+    merge_rows(update, name, fresh, outdated, ["id"], by_id(update.store, name))
+    return outdated
 
 
 def stored_current(tables: TableStore | Update, name: str) -> DataFrame:
     """A maintained current table without its bookkeeping, as ``current_state`` would give it."""
-    return read_merged(tables, name).drop("first_at", "set_at")
+    return read_merged(tables, name).drop(*_BOOKKEEPING)
 
 
 def scd1_incremental_upsert(

@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoledger.changelog import EVENT_KEY, ChangeLog
+from chronoledger.changelog import EVENT_KEY, RESERVED_NAMES, ChangeLog
 from chronoledger.domains import SAVINGS
 from chronoledger.functions.expressions import quoted, struct_of
 from chronoledger.incremental.landing import LandingWindow, catch_up, with_change_type
@@ -31,7 +31,8 @@ def _splice(update: Update, tail: Tail, new: ChangeLog) -> ChangeLog:
     name, log = new.domain.name, new
     outdated = tail.of(name, "next_ts")
     if outdated is not None:
-        stored = outdated.selectExpr(*EVENT_KEY, f"{struct_of(new.fields)} AS data", "`set`")
+        fields = [field for field in outdated.columns if field not in RESERVED_NAMES]
+        stored = outdated.selectExpr(*EVENT_KEY, f"{struct_of(fields)} AS data", "`set`")
         events = new.events.selectExpr(*EVENT_KEY, "data", "`set`")
         log = ChangeLog(new.domain, stack([stored, events]))
     versions = replay(log, keep=["set"]).selectExpr(

@@ -15,6 +15,12 @@ from chronoledger.operators.frames import stack
 from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore, Update
 
+_LAST_MICROSECOND = epoch_ms(date.max) * 1000
+
+
+class BackdatedRowsError(RuntimeError):
+    """The logs have changed within a landing window that was already applied."""
+
 
 @dataclass(frozen=True)
 class LandingWindow:
@@ -47,17 +53,27 @@ def catch_up(
 ) -> None:
     """Merge what landed after the store's last batch and before a time; by default, all of it.
 
-    The window's end is committed with the tables as their batch number. Repeating a call therefore
-    does nothing, and a call after a failure picks up where the last complete one ended. Rows must
-    not appear later with a landing time inside a window that was already applied.
+    The window ends just after its last row, and that end is committed with the tables as their
+    batch number. Repeating a call therefore does nothing, and a call after a failure picks up where
+    the last complete one ended. The number of rows so far is committed too: if a row has since
+    appeared in, or gone from, a window already applied, this raises ``BackdatedRowsError``.
     """
-    if landed_before is None:
-        landings = stack(log.rows.selectExpr("landed_at") for log in logs)
-        (end,) = landings.selectExpr("coalesce(unix_micros(max(landed_at)) + 1, 0)").first()
-    else:
-        end = epoch_ms(landed_before) * 1000
+    cutoff = _LAST_MICROSECOND if landed_before is None else epoch_ms(landed_before) * 1000
+    window = LandingWindow(store.last_batch, cutoff)
+    landings = stack(log.rows.selectExpr("landed_at") for log in logs)
+    earlier, so_far, last = landings.selectExpr(
+        f"count_if({window.earlier})",
+        f"count_if({window.so_far})",
+        f"max(unix_micros(landed_at)) FILTER (WHERE {window.so_far})",
+    ).first()
+    end = min(cutoff, 0) if last is None else last + 1
+    if store.rows_loaded not in (None, earlier):
+        raise BackdatedRowsError(
+            f"{store.root} was built from {store.rows_loaded} rows, but the logs now have {earlier}"
+            " that landed by then; load them into a new output"
+        )
     if not store.has_applied(end):
-        with scratch_scope(), store.update(end) as update:
+        with scratch_scope(), store.update(end, so_far) as update:
             merge(update, LandingWindow(store.last_batch, end))
 
 

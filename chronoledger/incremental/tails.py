@@ -41,9 +41,12 @@ class Tail:
         if table not in merged_tables(self._store):
             return None
         recent = list(filter(self._is_recent, merged_partitions(self._store, table)))
-        rows = read_merged(self._store, table, recent)
+        return materialize(self.within(read_merged(self._store, table, recent), end_ms))
+
+    def within(self, rows: DataFrame, end_ms: str) -> DataFrame:
+        """Those of some rows that belong to the tail."""
         tail = spread_join(rows, self._starts, [self._key])
-        return materialize(tail.where(f"{end_ms} IS NULL OR {end_ms} >= _from_ts").drop("_from_ts"))
+        return tail.where(f"{end_ms} IS NULL OR {end_ms} >= _from_ts").drop("_from_ts")
 
     @cached_property
     def _starts(self) -> DataFrame:

@@ -8,22 +8,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoledger.changelog import BankLogs, ChangeLog
+from chronoledger.changelog import EVENT_KEY, POSITION, BankLogs, ChangeLog
+from chronoledger.concurrency import in_parallel
 from chronoledger.domains import PRODUCTS, Domain
-from chronoledger.functions.expressions import struct_of
-from chronoledger.functions.times import SECOND
+from chronoledger.functions.expressions import exprs, only_if, struct_of
+from chronoledger.functions.times import SECOND, second_of
 from chronoledger.incremental.landing import LandingWindow, catch_up
 from chronoledger.incremental.merging import merge_rows, merged_tables, read_merged
-from chronoledger.incremental.tails import by_end_month
+from chronoledger.incremental.tails import Tail, by_end_month
 from chronoledger.operators.frames import stack
-from chronoledger.operators.joins import among
+from chronoledger.operators.joins import spread_join
+from chronoledger.operators.replay import last_change
 from chronoledger.plans.customers.timeline import timeline_spans
 from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.sources.tables import read_logs
 
 _KEY = ["id", "from_second"]
-_LAYOUT = by_end_month(f"to_second * {SECOND}")
+_RECORD = ["domain", "id"]
+_END_MS = f"to_second * {SECOND}"
+_LAYOUT = by_end_month(_END_MS)
 _MONEY_FIELDS = [product.measure for product in PRODUCTS]
 
 
@@ -33,33 +37,68 @@ def money_spans(logs: BankLogs) -> DataFrame:
 
 
 def _key_mentions(logs: BankLogs, is_new: str) -> DataFrame:
-    """Which record ever named which product key, and which records have a new event.
+    """Each record with every product ``key`` it ever named, and its first and first new event.
 
     A key that a product only claims in a later create counts too, because a late event may just
-    have made that create its first or stopped it being so.
+    have made that create its first or stopped it being so. Events that name none have a null key.
     """
 
     def mentions(log: ChangeLog, payload: str, product: Domain) -> DataFrame:
         key = f"'{product.name}:' || nullif({log.given(payload, product.key)}, '')"
         return log.events.selectExpr(
-            f"'{log.domain.name}' AS domain", "id", f"{key} AS key", f"{is_new} AS is_new"
+            f"'{log.domain.name}' AS domain", "id", f"{key} AS key",
+            "ts AS first_ts", f"{only_if(is_new, 'ts')} AS new_ts",
         )
 
     links = [mentions(logs.accounts, "set", product) for product in PRODUCTS]
     holdings = [mentions(log, "data", log.domain) for log in logs.products]
-    return stack(links + holdings).where("key IS NOT NULL OR is_new").distinct()
+    firsts = exprs("min(first_ts) AS first_ts", "min(new_ts) AS new_ts")
+    named = materialize(stack(links + holdings).groupBy(*_RECORD, "key").agg(*firsts))
+    records = named.groupBy(*_RECORD).agg(*firsts)
+    return materialize(spread_join(named.selectExpr(*_RECORD, "key"), records, _RECORD))
 
 
-def _reached_by(logs: BankLogs, is_new: str) -> BankLogs:
-    """The logs of the accounts whose spans new events can alter, and of all that those link."""
-    mentions = materialize(_key_mentions(logs, is_new))
+def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*exprs("min(ts) AS ts"))
+
+
+def _reached_records(logs: BankLogs, is_new: str) -> DataFrame:
+    """``domain, id, ts``: from when new events can alter an account, and what it links is needed.
+
+    A product's new first event may change which record a key means, and with it all that the key
+    ever showed. Any other event alters nothing before its own second.
+    """
+    mentions = _key_mentions(logs, is_new)
     is_account = f"domain = '{logs.accounts.domain.name}'"
     links, holdings = mentions.where(is_account), mentions.where(f"NOT {is_account}")
-    changed_keys = among(holdings, holdings.where("is_new"), ["domain", "id"])
-    accounts = stack([links.where("is_new"), among(links, changed_keys, ["key"])])
-    products = among(holdings, among(links, accounts, ["id"]), ["key"])
-    records = materialize(stack([accounts, products]).selectExpr("domain", "id"))
-    return BankLogs(*(log.only(records.where(f"domain = '{log.domain.name}'")) for log in logs))
+    changed_from = "IF(bool_or(new_ts = first_ts), min(first_ts), min(new_ts)) AS ts"
+    changed_keys = holdings.groupBy("key").agg(*exprs(changed_from))
+    through_links = spread_join(links, changed_keys, ["key"])
+    causes = stack([links.selectExpr("*", "new_ts AS ts"), through_links])
+    accounts = materialize(
+        _earliest(causes.where("ts IS NOT NULL"), *_RECORD).selectExpr(
+            *_RECORD, f"{second_of('ts')} * {SECOND} AS ts"
+        )
+    )
+    needed_keys = _earliest(spread_join(links, accounts, _RECORD), "key")
+    products = _earliest(spread_join(holdings, needed_keys, ["key"]), *_RECORD)
+    return materialize(stack([accounts, products]))
+
+
+def _tail_of(log: ChangeLog, starts: DataFrame) -> ChangeLog:
+    """The events of some records from a ``ts`` on, after one that stands for all earlier ones."""
+    events = spread_join(log.events, starts.selectExpr("id", "ts AS _start"), ["id"])
+    last_set = {name: last_change(log, name) for name in log.payloads["set"]}
+    summaries = (
+        events.where("ts < _start")
+        .groupBy("id")
+        .agg(
+            *exprs("max(ts) AS ts", f"max({POSITION}).seq AS seq"),
+            *exprs(f"min_by(data, {POSITION}) AS data", f"{struct_of(last_set)} AS `set`"),
+        )
+    )
+    recent = events.where("ts >= _start").selectExpr(*EVENT_KEY, "data", "`set`")
+    return ChangeLog(log.domain, materialize(stack([recent, summaries])))
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -79,7 +118,8 @@ def refresh_timeline(
 ) -> None:
     """Bring the merged table ``timeline`` up to a batch, and list what differs in ``changes``.
 
-    ``build`` makes the spans, by default with all fields.
+    ``build`` makes the spans, by default with all fields. An account is rebuilt only from the span
+    in which its oldest new event falls, so older events are summed up but never sorted.
     """
     logs, store = logs.where(window.so_far), update.store
     if "timeline" not in merged_tables(store):
@@ -87,9 +127,12 @@ def refresh_timeline(
         nothing = read_merged(update, "timeline", partitions=())
         update.replace("changes", _changes(nothing, nothing))
         return
-    reached = _reached_by(logs, window.new)
-    stored = among(read_merged(store, "timeline"), reached.accounts.events, ["id"])
-    update.replace("changes", _changes(stored, build(reached)))
+    reached = _reached_records(logs, window.new)
+    starts = {log: reached.where(f"domain = '{log.domain.name}'") for log in logs}
+    tails = in_parallel(store.spark, lambda log: _tail_of(log, starts[log]), logs)
+    tail = Tail(store, starts[logs.accounts], "id")
+    rebuilt = tail.within(build(BankLogs(*tails)), _END_MS)
+    update.replace("changes", _changes(tail.of("timeline", _END_MS), rebuilt))
     fresh, outdated = (
         update.read("changes").where(f"{side} IS NOT NULL").selectExpr(*_KEY, f"{side}.*")
         for side in ("new", "old")

@@ -25,18 +25,22 @@ from chronoledger.sources.scratch import materialize
 RUN_END = "IF(bool_and(next_ts IS NOT NULL), max(next_ts), NULL)"
 
 
-def final_value(log: ChangeLog, field: str, among: str = "true") -> str:
-    """The aggregate that replays one field over those of a record's events that meet ``among``.
+def last_change(log: ChangeLog, field: str, condition: str = "true") -> str:
+    """The aggregate for the value that a record's events which meet ``condition`` last set."""
+    change = log.given("set", field)
+    return f"max_by({change}, {POSITION}) FILTER (WHERE {condition} AND {change} IS NOT NULL)"
+
+
+def final_value(log: ChangeLog, field: str, condition: str = "true") -> str:
+    """The aggregate that replays one field over those of a record's events that meet ``condition``.
 
     It merges in any order and ignores copies, so Spark computes most of it before the shuffle.
     """
-    change, initial = log.given("set", field), log.given("data", field)
     values = []
     if field in log.payloads["set"]:
-        is_set = f"{among} AND {change} IS NOT NULL"
-        values.append(f"max_by({change}, {POSITION}) FILTER (WHERE {is_set})")
+        values.append(last_change(log, field, condition))
     if field in log.payloads["data"]:
-        values.append(f"min_by({initial}, {POSITION}) FILTER (WHERE {among})")
+        values.append(f"min_by({log.given('data', field)}, {POSITION}) FILTER (WHERE {condition})")
     return f"coalesce({', '.join(values)})"
 
 

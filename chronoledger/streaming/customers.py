@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from chronoledger.changelog import EVENT_KEY, BankLogs, ChangeLog
-from chronoledger.domains import PRODUCTS
+from chronoledger.concurrency import in_parallel
+from chronoledger.domains import CARDS, PRODUCTS, SAVINGS
 from chronoledger.functions.expressions import exprs, quoted
 from chronoledger.functions.times import MINUTE
-from chronoledger.incremental.current import stored_current, stored_states, upsert_current
+from chronoledger.incremental.current import as_partial_states, stored_current, upsert_current
 from chronoledger.incremental.merging import merge_rows, merged_tables, read_merged
 from chronoledger.incremental.tails import Tail, by_end_month
 from chronoledger.operators.frames import by_domain, stack
-from chronoledger.operators.joins import band_join, spread_join
+from chronoledger.operators.joins import among, band_join, spread_join
 from chronoledger.operators.sessions import label_sessions
 from chronoledger.plans.customers.current import join_current
 from chronoledger.plans.customers.links import owned_events, record_owners
@@ -25,11 +27,10 @@ from chronoledger.streaming.deliveries import RECEIVED, first_deliveries
 _OWNER_TABLES = {product: f"{product.prefix}_owners" for product in PRODUCTS}
 
 
-def _touched_keys(store: TableStore, new: ChangeLog) -> DataFrame:
+def _touched_keys(replaced: DataFrame, new: ChangeLog) -> DataFrame:
     """The business keys that the records with new events held before them or may hold now."""
     key = new.domain.key
-    before, now = stored_states(store, new).selectExpr(key), new.events.selectExpr(f"data.{key}")
-    return stack([before, now]).distinct()
+    return stack([replaced.selectExpr(key), as_partial_states(new).selectExpr(key)]).distinct()
 
 
 def _having_any(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,13 +46,14 @@ def _having_any(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
 def merge_joined_view(update: Update, *batch: ChangeLog) -> None:
     """Upsert the three current tables, and redo the affected rows of their join, ``joined``."""
     new, store, outdated = BankLogs(*batch), update.store, None
-    for log in new:
-        upsert_current(update, log)
+    _, *replaced = in_parallel(store.spark, partial(upsert_current, update), new)
     accounts, cards, savings = (stored_current(update, log.domain.name) for log in new)
     if "joined" in merged_tables(store):
-        touched = {log.domain.key: materialize(_touched_keys(store, log)) for log in new.products}
-        touched["id"] = materialize(new.accounts.ids)
+        keys = [new.accounts.ids, *map(_touched_keys, replaced, new.products)]
+        touched = {rows.columns[0]: rows for rows in in_parallel(store.spark, materialize, keys)}
         accounts = materialize(_having_any(accounts, touched))
+        cards = among(cards, accounts, [CARDS.key])
+        savings = among(savings, accounts, [SAVINGS.key])
         outdated = _having_any(read_merged(store, "joined"), touched)
     key = ["id", "card_record_id", "savings_record_id"]
     merge_rows(update, "joined", join_current(accounts, cards, savings), outdated, key)

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from chronoledger.changelog import ChangeLog
 from chronoledger.functions.expressions import exprs, only_if, struct_of
 from chronoledger.functions.times import DAY, HOUR, floored
-from chronoledger.incremental.current import as_partial_states, stored_states, upsert_current
+from chronoledger.incremental.current import as_partial_states, upsert_current
+from chronoledger.incremental.merging import read_merged
 from chronoledger.operators.frames import by_domain, stack
+from chronoledger.operators.joins import among, not_among, spread_join
 from chronoledger.operators.running import max_before, min_before, running_max, running_min
 from chronoledger.operators.slices import scan
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import Update
-from chronoledger.streaming.deliveries import first_deliveries
+from chronoledger.streaming.deliveries import RECEIVED, first_deliveries
 
 _COUNTED = {
     "creates": "late_event IS NULL AND op = 'c'",
@@ -23,6 +26,9 @@ _COUNTED = {
     "too_late": "late_event IS NOT NULL",
 }
 
+_WATCHED = ("credit_used", "monthly_limit")
+_WATCHED_SETTINGS = {name: f"set_at.{name}" for name in _WATCHED}
+
 
 def merge_hourly_counts(update: Update, *batch: ChangeLog, allowed_lag_ms: int = DAY) -> None:
     """Add new events to ``hourly_counts``, by domain and hour of event time.
@@ -67,22 +73,42 @@ def _known_values(arrivals: DataFrame, fields: Sequence[str]) -> DataFrame:
         values = {f: f"coalesce({moment}_{f}.{f}, {moment}_first.{f})" for f in fields}
         return f"{struct_of(values)} AS {moment}"
 
-    scanned = scan(arrivals, ["id"], ["landed", "seq"], running, drop_copies=True)
+    scanned = scan(arrivals, ["id"], ["landed", "seq"], running)
     return scanned.selectExpr("seq", "id", "landed_at", known("was"), known("now"))
 
 
+def _alerts(arrivals: DataFrame) -> DataFrame:
+    """The arrivals after which a card is over its limit when just before it was not."""
+    return (
+        _known_values(arrivals.selectExpr("*", "unix_micros(landed_at) AS landed"), _WATCHED)
+        .where("landed_at IS NOT NULL AND now.credit_used > now.monthly_limit")
+        .where("(was.credit_used > was.monthly_limit) IS NOT TRUE")
+        .selectExpr("seq", "id", "landed_at", "now.*")
+    )
+
+
 def raise_limit_alerts(update: Update, cards: ChangeLog) -> None:
     """Append to ``alerts`` each arrival that, by what is known so far, puts a card over its limit.
 
-    Batches must come in landing order. A card's stored state has no landing time, so it sorts
-    before the batch's arrivals and stands for all earlier ones.
+    A card's stored state has no landing time, so it sorts before the batch's arrivals and stands
+    for all earlier ones. If a batch brings an event that landed before the last of those, the
+    card's arrivals are gone through again, and the alerts that were missed are added. None is ever
+    withdrawn.
     """
-    arrivals = as_partial_states(cards, ["seq", "landed_at", "unix_micros(landed_at) AS landed"])
-    arrivals = stack([arrivals, stored_states(update.store, cards)])
-    alerts = (
-        _known_values(arrivals, ["credit_used", "monthly_limit"])
-        .where("landed_at IS NOT NULL AND now.credit_used > now.monthly_limit")
-        .where("(was.credit_used > was.monthly_limit) IS NOT TRUE")
-    )
-    update.append("alerts", alerts.selectExpr("seq", "id", "landed_at", "now.*"))
-    upsert_current(update, cards)
+    store, name = update.store, cards.domain.name
+    state = ["id", "ts", *_WATCHED, "first_at", f"{struct_of(_WATCHED_SETTINGS)} AS set_at"]
+    events = as_partial_states(cards, ["seq", "landed_at"]).selectExpr(*state, "seq", "landed_at")
+    arrivals = first_deliveries(update, by_domain({name: events}))
+    stored = upsert_current(update, cards)
+    if stored is None:
+        update.append("alerts", _alerts(arrivals))
+        return
+    compared = spread_join(arrivals, stored.selectExpr("id", "last_arrival"), ["id"])
+    overtaken = compared.where("struct(landed_at, seq) < last_arrival").selectExpr("id")
+    if overtaken.isEmpty():
+        update.append("alerts", _alerts(stack([arrivals, stored.selectExpr(*state)])))
+        return
+    in_order = stored.join(overtaken.distinct(), "id", "left_anti").selectExpr(*state)
+    earlier = among(read_merged(store, RECEIVED), overtaken, ["id"])
+    alerts = materialize(_alerts(stack([arrivals, in_order, earlier])))
+    update.append("alerts", not_among(alerts, store.read("alerts"), ["seq"]))

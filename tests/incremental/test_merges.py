@@ -3,14 +3,15 @@
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from chronoledger.domains import CARDS, SAVINGS
 from chronoledger.incremental import merging
-from chronoledger.incremental.current import stored_current, upsert_current
+from chronoledger.incremental.current import scd1_incremental_upsert, stored_current, upsert_current
 from chronoledger.incremental.daily_totals import backfill_totals
 from chronoledger.incremental.history import merge_history, merge_ledger, stored_history
-from chronoledger.incremental.landing import catch_up
+from chronoledger.incremental.landing import BackdatedRowsError, catch_up
 from chronoledger.incremental.merging import read_merged
 from chronoledger.incremental.repair import interval_faults, repair_history
 from chronoledger.incremental.timeline import refresh_timeline, timeline_incremental_refresh
@@ -104,6 +105,54 @@ def test_each_landing_window_is_applied_once_despite_repeats_and_failures(spark,
     assert run(append) == run(append) == [JAN, FEB, MAR]
 
 
+def test_a_cutoff_beyond_the_data_does_not_close_the_time_between(spark, tmp_path):
+    events = [create("c", MAR, credit_used=1), update("c", APR, credit_used=2)]
+    for known in (1, 2):
+        tables = write_tables(tmp_path / str(known), {"card_log": events[:known]})
+        current = scd1_incremental_upsert(spark, tables, str(tmp_path / "out"))
+        assert values(current, "credit_used") == [known]
+
+
+def test_a_row_that_appears_inside_an_applied_window_is_an_error(spark):
+    log, store = log_of(spark, CARDS, update("c", MAR), update("c", FEB)), TableStore(spark)
+    catch_up(store, [log.where("seq = 1")], lambda *_: None)
+    with pytest.raises(BackdatedRowsError):
+        catch_up(TableStore(spark, store.root), [log], lambda *_: None)
+
+
+def test_an_upsert_reads_no_file_of_an_untouched_bucket(spark, tmp_path):
+    events = [*(create(f"c{n}", 0) for n in range(50)), update("c0", 1, status="x")]
+    log, store = log_of(spark, CARDS, *events), TableStore(spark, str(tmp_path))
+    merge(store, upsert_current, log.where("ts = 0"))
+    for file in tmp_path.rglob("*.parquet"):
+        if "c0" not in pq.read_table(file)["id"].to_pylist():
+            file.write_text("corrupted on purpose")
+    with store.update() as change:
+        upsert_current(change, log.where("ts = 1"))
+        assert values(merging.just_merged(change, "cards"), "id", "status") == [("c0", "x")]
+
+
+def test_a_new_event_of_a_busy_customer_replays_only_the_tail(spark):
+    moves = [update("s", JAN + 1000 * n, balance=n) for n in range(1, 200)]
+    logs = bank(
+        spark,
+        accounts=[update("a", JAN, savings_account_id="k"), update("quiet", JAN)],
+        savings=[create("s", JAN, savings_account_id="k"), *moves, update("s", DEC, balance=-1)],
+    )
+    store, replayed = TableStore(spark), []
+
+    def build(tails):
+        replayed.append([log.size for log in tails])
+        return timeline_spans(tails)
+
+    for cutoff in (date(2024, 12, 1), None):
+        catch_up(store, logs, partial(refresh_timeline, logs, build=build), cutoff)
+    assert replayed == [[2, 0, 200], [1, 0, 2]]
+    assert values(store.read("changes"), "new.to_second", "new.balance") == [
+        (None, -1), (DEC // 1000, 199),
+    ]
+
+
 def test_a_backfill_rewrites_only_the_days_that_change(spark):
     savings = [
         create("s", 0, balance=0),

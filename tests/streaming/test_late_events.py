@@ -64,3 +64,16 @@ def test_alerts_follow_what_was_known_at_each_arrival(spark):
     merge(store, raise_limit_alerts, log.where("seq >= 2"))
     alerts = store.read("alerts")
     assert values(alerts, "seq", "credit_used", "monthly_limit") == [(2, 50, 10), (6, 5, 4)]
+
+
+def test_batches_out_of_landing_order_neither_lose_nor_repeat_an_alert(spark):
+    cards = [
+        create("c", 1, credit_used=20, monthly_limit=10),
+        update("c", 2, credit_used=0),
+        update("c", 4, credit_used=5),
+        update("c", 3, credit_used=50),
+    ]
+    log, store = bank(spark, cards=cards).cards, TableStore(spark)
+    merge(store, raise_limit_alerts, log.where("seq <= 3"))
+    merge(store, raise_limit_alerts, log.where("seq = 4"))
+    assert values(store.read("alerts"), "seq", "credit_used") == [(1, 20), (4, 50)]
