@@ -23,12 +23,13 @@ from chronoledger.plans.customers import (
     timeline,
     versions,
 )
-from chronoledger.plans.history import changes, dimensions, snapshots
-from chronoledger.plans.money import patterns, statements, transactions
+from chronoledger.plans.history import bitemporal, changes, dimensions, snapshots
+from chronoledger.plans.money import patterns, star_schema, statements, transactions
 from chronoledger.plans.upkeep import audits, discovery, estimates, rewrites
 from chronoledger.raw import archive, evolution, ingest, schemaless, schemas, validation
 
 _QUERIES = (
+    bitemporal.bitemporal_history_job,
     changes.field_change_audit,
     changes.compacted_account_history,
     dimensions.scd1_accounts,
@@ -64,6 +65,7 @@ _QUERIES = (
     patterns.transaction_outliers,
     patterns.card_repayments_from_savings,
     patterns.approx_transaction_quantiles,
+    star_schema.star_schema_job,
     statements.monthly_statements,
     statements.daily_book_totals,
     statements.savings_interest_accrual,

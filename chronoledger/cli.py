@@ -11,7 +11,10 @@ from chronoledger.catalog import QUERIES, publishes
 from chronoledger.domains import DOMAINS
 from chronoledger.incremental.merging import merged_tables, plain_tables, read_merged
 from chronoledger.incremental.repair import repair_history
+from chronoledger.jobs.any_domain import run_any_domain
 from chronoledger.jobs.runner import JOBS, WAREHOUSE_MODES, run_job, run_warehouse
+from chronoledger.raw.event_files import load_event_files
+from chronoledger.raw.typed import with_present_types
 from chronoledger.sources.json_logs import read_json_log, read_raw_files
 from chronoledger.sources.scratch import scratch_scope
 from chronoledger.sources.store import TableStore
@@ -28,16 +31,24 @@ def _preview(store: TableStore, tables: Sequence[str], rows: int = 20) -> None:
     for name in tables:
         print(name)
         table = read_merged(store, name) if name in merged_tables(store) else store.read(name)
-        table.show(rows, truncate=False)
+        with_present_types(table).show(rows, truncate=False)
 
 
 def _run_job(args: argparse.Namespace) -> None:
-    options = {"infer_schema": args.infer_schema, "json_lines": args.json_lines}
+    options = {"infer_schema": not args.declared_only, "json_lines": args.json_lines}
     store = args.runner(_session(), args.name, args.root, args.output, **options)
     if args.show:
         _preview(store, store.tables)
 
 
+def _run_folders(args: argparse.Namespace) -> None:
+    run_any_domain(_session(), args.root, args.folders, args.output, args.numbered)
+
+
+def _load_files(args: argparse.Namespace) -> None:
+    load_event_files(_session(), args.root, args.output, args.numbered)
+
+
 def _convert(args: argparse.Namespace) -> None:
     spark = _session()
     if args.raw:
@@ -95,15 +106,24 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("name", choices=choices)
         job.add_argument("root", help="the folder with a folder of JSON events for each domain")
         job.add_argument("output", help="where to publish the tables")
-        job.add_argument("--infer-schema", action="store_true", help="keep undeclared fields too")
-        job.add_argument("--json-lines", action="store_true", help="files hold one event per line")
+        job.add_argument("--declared-only", action="store_true", help="ignore undeclared fields")
+        job.add_argument("--json-lines", action="store_true", help="split large files by line")
         job.add_argument("--show", action="store_true", help="print the start of each table")
         job.set_defaults(action=_run_job, runner=runner)
 
+    folders = commands.add_parser("folders", help="rebuild any folders, with nothing declared")
+    load = commands.add_parser("load", help="split files of many events into a table of events")
+    for command, action in ((folders, _run_folders), (load, _load_files)):
+        command.add_argument("root", help="the folder that holds the folders of JSON files")
+        command.add_argument("output", help="where to publish the tables")
+        command.add_argument("--numbered", action="store_true", help="file names start with a seq")
+        command.set_defaults(action=action)
+    folders.add_argument("folders", nargs="+", metavar="FOLDER")
+
     convert = commands.add_parser("convert", help="turn JSON logs into tables for the queries")
     convert.add_argument("root", help="the folder with a folder of JSON events for each domain")
     convert.add_argument("data_dir", help="the folder in which to make the tables")
-    convert.add_argument("--json-lines", action="store_true", help="files hold one event per line")
+    convert.add_argument("--json-lines", action="store_true", help="split large files by line")
     convert.add_argument("--raw", action="store_true", help="keep the files unparsed, as log_files")
     convert.set_defaults(action=_convert)
 

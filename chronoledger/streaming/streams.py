@@ -9,11 +9,13 @@ from chronoledger.incremental.current import upsert_current
 from chronoledger.incremental.history import merge_history, merge_ledger
 from chronoledger.sources.store import TableStore
 from chronoledger.streaming.customers import merge_activities, merge_joined_view, merge_link_matches
+from chronoledger.streaming.evolving import merge_evolving
 from chronoledger.streaming.ingest import route_files
 from chronoledger.streaming.monitors import merge_hourly_counts, raise_limit_alerts
 from chronoledger.streaming.runner import follow, follow_logs, read_table_stream
 
-RAW_STREAM = "raw_files"
+# The function that merges a batch of each stream of raw files.
+RAW_STREAMS = {"raw_files": route_files, "evolving_tables": merge_evolving}
 
 # The logs that each stream reads, and the function that merges a batch of them.
 LOG_STREAMS = {
@@ -27,12 +29,12 @@ LOG_STREAMS = {
     "limit_alerts": ((CARDS,), raise_limit_alerts),
 }
 
-STREAMS = (RAW_STREAM, *LOG_STREAMS)
+STREAMS = (*RAW_STREAMS, *LOG_STREAMS)
 
 
 def input_tables(name: str) -> list[str]:
     """The tables that a stream watches for new files."""
-    if name == RAW_STREAM:
+    if name in RAW_STREAMS:
         return ["log_files"]
     return [domain.table for domain in LOG_STREAMS[name][0]]
 
@@ -45,7 +47,7 @@ def open_stream(
         read_table_stream(store.spark, data_dir, table, files_per_batch)
         for table in input_tables(name)
     ]
-    if name == RAW_STREAM:
-        return follow(streams[0], store, route_files)
+    if name in RAW_STREAMS:
+        return follow(streams[0], store, RAW_STREAMS[name])
     domains, merge = LOG_STREAMS[name]
     return follow_logs(dict(zip(domains, streams)), store, merge)

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,9 +12,12 @@ from chronoledger.operators.frames import with_text_bounds
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_logs
 from chronoledger.streaming.customers import publish_owners
+from chronoledger.streaming.evolving import current_fields
+from chronoledger.streaming.monitors import raise_limit_alerts
 from chronoledger.streaming.streams import input_tables, open_stream
 from tests.support.ahead import computed_ahead
-from tests.support.comparing import assert_same_rows, run_sql
+from tests.support.comparing import assert_same_rows, run_sql, values
+from tests.support.plain_replay import typed_versions
 
 BATCHES = 3
 
@@ -31,6 +35,12 @@ EXPECTED = {
         "too_late",
         "SELECT domain, seq FROM log_events WHERE epoch_us(landed_at) // 1000 - ts > 86400000",
     ),
+    "link_matches": (
+        "matches",
+        """SELECT c.seq AS card_seq, a.seq AS account_seq FROM log_events c LEFT JOIN log_events a
+           ON a.set_card_id = c.data_card_id AND abs(a.ts - c.ts) <= 60000
+           WHERE c.op = 'c' AND c.data_card_id <> ''""",
+    ),
     "raw_files": (
         "dead_letter",
         "SELECT seq, body FROM parsed_files WHERE id IS NULL OR ts IS NULL",
@@ -71,3 +81,20 @@ def test_stream_matches_the_batch_result(request, stores, odd_dir, stream):
     assert store.last_batch == BATCHES - 1
     rows = read_merged(store, table) if table in merged_tables(store) else store.read(table)
     assert_same_rows(with_text_bounds(rows).select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("stream", ["limit_alerts"])
+def test_scattered_batches_raise_each_alert_of_one_batch_once(request, stores, odd_dir, stream):
+    store = stores[request.node.nodeid].result()
+    with (at_once := TableStore(store.spark)).update() as update:
+        raise_limit_alerts(update, read_logs(store.spark, odd_dir).cards)
+    raised, expected = (values(tables.read("alerts"), "seq") for tables in (store, at_once))
+    assert expected and set(expected) <= set(raised)
+    assert len(raised) == len(set(raised))
+
+
+@pytest.mark.parametrize("stream", ["evolving_tables"])
+def test_evolving_tables_hold_each_records_last_state(request, stores, odd_dir, stream):
+    fields = current_fields(stores[request.node.nodeid].result())
+    expected = typed_versions(odd_dir).filter(pc.field("is_current") == 1)
+    assert_same_rows(fields, expected.select(fields.columns))
