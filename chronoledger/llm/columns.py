@@ -14,6 +14,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def decodable(name: str) -> Column:
+    """A text column for Python to read: null as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """How often a pattern occurs in a text."""
     return F.regexp_count(text, F.lit(pattern)).cast("long")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoledger.llm.columns import or_empty, with_fields
+from chronoledger.llm.columns import decodable, with_fields
 from chronoledger.llm.workers import BLOCK_BYTES, each_text, ship_library
 from chronoledger.sources.scratch import materialize
 
@@ -65,22 +65,20 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, texts_per_language: int = 1000, centroids_per_language: int = 4
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``texts_per_language`` distinct whole texts.
+    """Learn from rows of ``text`` and ``lang``, always from whole texts.
 
-    Those of least hash are taken, so the model depends on neither order nor repeats. Rows without
-    a label or a letter teach nothing, and if there are no others the model knows no language.
+    Document frequencies come from all labelled rows. Centroids come from at most
+    ``texts_per_language`` distinct texts, those of least hash, so neither order nor repeats sway
+    the choice. Rows without a label or a letter add no n-gram, and if there are no others the model
+    knows no language.
     """
     ship_library(labelled.sparkSession)
+    labelled = labelled.where("lang IS NOT NULL").select("lang", decodable("text").alias("text"))
     sample = _sample(labelled, texts_per_language, MAX_CENTROIDS // centroids_per_language)
     count_ngrams = F.arrow_udf(_ngram_lists, "features array<int>, counts array<long>")
     counted = with_fields(sample, count_ngrams("text"))
     vectors = materialize(counted.drop("text").where("size(features) > 0"))
-
-    seen = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    frequency = np.zeros(FEATURES)
-    for feature, texts in seen.collect():
-        frequency[feature] = texts
-    idf = (1 + np.log((1 + vectors.count()) / (1 + frequency))).astype(np.float32)
+    idf = _inverse_frequencies(labelled.select("text"))
 
     def cluster(texts: pa.Table) -> pa.Table:
         return _clusters(texts.sort_by("draw"), idf, centroids_per_language)
@@ -110,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
         verdicts = [shared.value.judge(text, tolerance) for text in each_text(texts)]
         return pa.array(verdicts, _VERDICT)
 
-    return with_fields(docs, judge(or_empty("text")))
+    return with_fields(docs, judge(decodable("text")))
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +144,23 @@ def _ngram_lists(texts: pa.Array) -> pa.Array:
     return pa.array([ngram_counts(text) for text in each_text(texts)], _COUNTS)
 
 
+def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The smoothed inverse document frequency of every feature. Each task sends only its totals."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen_in = np.zeros(FEATURES, np.int64)
+        for batch in batches:
+            for text in each_text(batch["text"]):
+                seen_in[ngram_counts(text)[0]] += 1
+        yield pa.record_batch({"feature": np.flatnonzero(seen_in), "texts": seen_in[seen_in > 0]})
+
+    totals = texts.mapInArrow(count, "feature long, texts long").groupBy("feature").sum("texts")
+    frequency = np.zeros(FEATURES)
+    for feature, total in totals.collect():
+        frequency[feature] = total
+    return (1 + np.log((1 + texts.count()) / (1 + frequency))).astype(np.float32)
+
+
 def _unit_tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     return weights / np.linalg.norm(weights)
@@ -153,7 +168,6 @@ def _unit_tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> n
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
     """``lang, text, draw``: each language's distinct texts of least hash."""
-    labelled = labelled.where("lang IS NOT NULL").select("lang", or_empty("text").alias("text"))
     sizes = materialize(labelled.groupBy("lang").count())
     if sizes.count() > max_languages:
         raise ValueError(f"The model has room for {max_languages} languages, and there are more")
