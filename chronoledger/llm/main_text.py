@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoledger.llm.columns import or_empty, with_fields
+from chronoledger.llm.columns import decodable, with_fields
 from chronoledger.llm.tag_paths import HEADINGS, PARAGRAPHS, Page, Step
 from chronoledger.llm.workers import each_text, ship_library
 
@@ -59,7 +59,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html, threshold) for html in each_text(htmls)], pa.string())
 
-    pages = with_fields(pages, F.struct(extract(or_empty("html")).alias("text")))
+    pages = with_fields(pages, F.struct(extract(decodable("html")).alias("text")))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoledger.llm.columns import or_empty, spare_name
+from chronoledger.llm.columns import decodable, spare_name
 from chronoledger.llm.probminhash import band_buckets
 from chronoledger.llm.shingles import Shingles, probability_jaccard, similarity_ceilings
 from chronoledger.llm.workers import blocks, ship_library
@@ -81,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(or_empty("text"), 256))
+    return F.unhex(F.sha2(decodable("text"), 256))
 
 
 def _matched(docs: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
@@ -95,7 +95,7 @@ def _matched(docs: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
 def _classify(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]:
     """Each row's ``doc_id, digest``, and for each digest the ``keeper`` of its class."""
     ship_library(docs.sparkSession)
-    docs = docs.select("doc_id", or_empty("text").alias("text"))
+    docs = docs.select("doc_id", decodable("text").alias("text"))
     rows = materialize(docs.select("doc_id", _digest().alias("digest"), _buckets(rule)))
     nodes = materialize(
         rows.groupBy("digest")

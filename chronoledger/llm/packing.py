@@ -97,7 +97,8 @@ def pack(pieces: DataFrame, window: int, pieces_per_group: int = PIECES_PER_GROU
         sequence_ids = (group[0].as_py() << _SEQUENCE_BITS) + numbers
         return pa.table({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
-    row = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("row")
+    stored_at = pieces.metadataColumn("_metadata")
+    row = F.xxhash64(stored_at["file_name"], stored_at["row_index"]).alias("row")
     keyed = pieces.select("doc_id", "start", "length", row, F.struct("*").alias("piece"))
     dealt = _dealt(keyed, groups, max_copies=max(1, pieces_per_group // 16))
     schema = struct_type(piece=pieces.schema, sequence_id=LongType(), offset=LongType())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from chronoledger.llm.columns import or_empty
+from chronoledger.llm.columns import decodable
 from chronoledger.llm.workers import blocks, ship_library
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int)
                 sizes = np.diff(ends, prepend=0) + 1
                 yield _pieces(batch["doc_id"][block], np.insert(ids, ends, end_id), sizes, window)
 
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    texts = docs.select("doc_id", decodable("text").alias("text"))
     id_type = texts.schema[0].dataType.simpleString()
     return texts.mapInArrow(
         cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary"

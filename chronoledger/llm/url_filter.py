@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoledger.llm.columns import or_empty, with_fields
+from chronoledger.llm.columns import decodable, with_fields
 from chronoledger.llm.workers import each_text, ship_library
 
 # Terms that by themselves mark adult, gambling, pill or piracy sites.
@@ -89,7 +89,7 @@ def judge_urls(
         for urls in batches:
             yield pa.array([_hits(automaton, url) for url in each_text(urls)], _HITS)
 
-    url = or_empty("url")
+    url = decodable("url")
     host = F.regexp_extract(url, _URL_PARTS, 1)
     parts = {
         "host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase),

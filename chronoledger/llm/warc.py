@@ -126,7 +126,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = or_empty("html").cast("binary")
     records = pages.select(
         F.col("page_id").cast("long"),
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         payload.alias("payload"),
         F.length(payload).alias("payload_bytes"),
         F.unhex(F.sha1(payload)).alias("digest"),

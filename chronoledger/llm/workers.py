@@ -10,6 +10,7 @@ import zipfile
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ def ship_library(spark: SparkSession) -> None:
         folder = TemporaryFolder(spark, shared_root(spark))
         name = f"{package.name}-{uuid.uuid4().hex}.zip"
         folder.create(name, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        spark.sparkContext.addPyFile(quote(f"{folder.uri()}/{name}", safe=":/@"))
         _shipped.add(spark.sparkContext)
 
 

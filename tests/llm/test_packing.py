@@ -82,7 +82,7 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
 
 def test_ties_go_by_id_and_other_columns_travel_along(spark):
     rows = [(2, 0, 5), (1, 0, 5), (None, 0, 5), (3, 0, 3), (4, 0, None), (5, 0, 0)]
-    pieces = with_clashes(table(spark, PIECES, rows), "group", "row", "count", "OFFSET")
+    pieces = with_clashes(table(spark, PIECES, rows), "group", "row", "_metadata", "OFFSET")
     assert values(pack(pieces, 8), "doc_id", "sequence_id", "offset", "`group`") == [
         (None, 0, 0, "mine"), (1, 1, 0, "mine"), (2, 2, 0, "mine"), (3, 2, 5, "mine"),
     ]

@@ -11,6 +11,7 @@ import pytest
 from chronoledger.concurrency import in_parallel
 from chronoledger.definitions import definition
 from chronoledger.llm import queries
+from tests.llm.support import with_clashes
 from tests.support.comparing import assert_same_rows, run_sql
 
 QUERIES = (
@@ -101,3 +102,19 @@ def test_the_text_is_that_of_the_article_element(beside):
     for page in beside("page_articles", "pages").itertuples():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         assert page.text == " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def test_no_query_minds_null_fields_bad_bytes_or_extra_columns(spark, tmp_path):
+    # The first text is corrupted on purpose: it is not UTF-8.
+    rows = spark.sql("VALUES (0L, string(X'61FF20E282')), (20L, NULL), (NULL, 'b') AS t(id, raw)")
+    extras = "size count rank score kept host path depth shard_id held_out vector digest".split()
+    tables = {
+        "documents": ["id AS doc_id", "raw AS text", "left(raw, 1) AS lang", "raw AS source"],
+        "pages": ["id AS page_id", "raw AS url", "raw AS html", "1 AS text"],
+        "embeddings": ["id AS vec_id", "array(float(1)) AS embedding"],
+    }
+    for name, columns in tables.items():
+        written = with_clashes(rows.selectExpr(*columns), *extras)
+        written.write.parquet(str(tmp_path / f"{name}.parquet"))
+    sizes = in_parallel(spark, lambda query: len(query(spark, str(tmp_path)).collect()), QUERIES)
+    assert sizes == [3] * 9 + [2]
