@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes what the one before it kept. All but the last return the columns of ``documents``,
+and leave out any others. Every stage reads whole texts, takes nulls in any column, and gives no
+rows for no rows. Repeated rows stay until ``near_dedup``, where ties go to the least id.
 """
 
 from __future__ import annotations
