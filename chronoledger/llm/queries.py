@@ -118,3 +118,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vector = quantized(F.col("embedding"), VECTOR_SCALE)
     vectors = embeddings.select("vec_id", vector.alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, NEIGHBOURS)
+
+
+QUERIES = (
+    source_mix,
+    url_verdicts,
+    packed_pieces,
+    quality_verdicts,
+    duplicate_classes,
+    language_predictions,
+    document_shards,
+    archived_pages,
+    page_articles,
+    nearest_vectors,
+)

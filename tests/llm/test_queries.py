@@ -10,23 +10,11 @@ import pytest
 
 from chronoledger.concurrency import in_parallel
 from chronoledger.definitions import definition
-from chronoledger.llm import queries
+from chronoledger.llm.__main__ import main
+from chronoledger.llm.queries import QUERIES, WINDOW
 from tests.llm.support import with_clashes
 from tests.support.comparing import assert_same_rows, run_sql
 
-QUERIES = (
-    queries.source_mix,
-    queries.url_verdicts,
-    queries.packed_pieces,
-    queries.quality_verdicts,
-    queries.duplicate_classes,
-    queries.language_predictions,
-    queries.document_shards,
-    queries.archived_pages,
-    queries.page_articles,
-    queries.nearest_vectors,
-)
-
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
@@ -72,7 +60,7 @@ def test_each_source_gives_its_target(beside):
 
 def test_sequences_have_little_padding(beside):
     filled = beside("packed_pieces", "documents").groupby("sequence_id").length.sum()
-    assert 0.97 * queries.WINDOW < filled.mean() <= filled.max() == queries.WINDOW
+    assert 0.97 * WINDOW < filled.mean() <= filled.max() == WINDOW
 
 
 def test_line_rules_agree_with_the_quality_labels(beside):
@@ -104,6 +92,11 @@ def test_the_text_is_that_of_the_article_element(beside):
         assert page.text == " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
 
 
+def test_the_command_line_writes_a_result(spark, results, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, str(tmp_path / "out")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), results["url_verdicts"])
+
+
 def test_no_query_minds_null_fields_bad_bytes_or_extra_columns(spark, tmp_path):
     # The first text is corrupted on purpose: it is not UTF-8.
     rows = spark.sql("VALUES (0L, string(X'61FF20E282')), (20L, NULL), (NULL, 'b') AS t(id, raw)")
