@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoledger.llm.columns import decodable, with_fields
-from chronoledger.llm.workers import BLOCK_BYTES, each_text, ship_library
+from chronoledger.llm.workers import BLOCK_BYTES, each_text, prepare_workers
 from chronoledger.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -72,7 +72,7 @@ def fit_languages(
     the choice. Rows without a label or a letter add no n-gram, and if there are no others the model
     knows no language.
     """
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL").select("lang", decodable("text").alias("text"))
     sample = _sample(labelled, texts_per_language, MAX_CENTROIDS // centroids_per_language)
     count_ngrams = F.arrow_udf(_ngram_lists, "features array<int>, counts array<long>")
@@ -100,7 +100,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     ``und`` with score 0 and rejected, as is every text under a model that knows no language.
     Repeated rows stay, and no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chronoledger.llm.columns import decodable, with_fields
 from chronoledger.llm.tag_paths import HEADINGS, PARAGRAPHS, Page, Step
-from chronoledger.llm.workers import each_text, ship_library
+from chronoledger.llm.workers import each_text, prepare_workers
 
 # Tags, and words of classes, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     text is empty where the html is null or has no content, and broken markup is read as far as it
     goes. Every row is read alone, so repeated rows stay and no rows give no rows.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from chronoledger.llm.columns import decodable, spare_name
 from chronoledger.llm.probminhash import band_buckets
 from chronoledger.llm.shingles import Shingles, probability_jaccard, similarity_ceilings
-from chronoledger.llm.workers import blocks, ship_library
+from chronoledger.llm.workers import blocks, prepare_workers
 from chronoledger.operators.components import connected_components
 from chronoledger.operators.joins import spread_join
 from chronoledger.sources.scratch import materialize
@@ -94,7 +94,7 @@ def _matched(docs: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
 
 def _classify(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]:
     """Each row's ``doc_id, digest``, and for each digest the ``keeper`` of its class."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select("doc_id", decodable("text").alias("text"))
     rows = materialize(docs.select("doc_id", _digest().alias("digest"), _buckets(rule)))
     nodes = materialize(

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType
 
 from chronoledger.domains import struct_type
 from chronoledger.llm.tokenizing import TOKEN
-from chronoledger.llm.workers import ship_library
+from chronoledger.llm.workers import prepare_workers
 from chronoledger.sources.scratch import materialize
 
 PIECES_PER_GROUP = 16_384
@@ -87,7 +87,7 @@ def pack(pieces: DataFrame, window: int, pieces_per_group: int = PIECES_PER_GROU
     length are placed in order of id and start, null first. Repeated rows are all placed, and many
     copies of a piece are spread over the groups. No rows give no rows.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = materialize(pieces.drop("sequence_id", "offset").where("length > 0"))
     groups = max(1, math.ceil(pieces.count() / pieces_per_group))
 

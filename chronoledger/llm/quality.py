@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoledger.llm.columns import WORD, matches, or_empty, spare_name, with_fields, word_count
-from chronoledger.llm.workers import each_text, ship_library
+from chronoledger.llm.workers import each_text, prepare_workers
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 5
@@ -113,7 +113,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     characters of ``SYMBOL``. ``n_dup_lines`` counts lines with a word that equal an earlier line.
     ``n_repeat_words`` counts the words in any five-word window that occurs more than once.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = or_empty("text")
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     dup_lines = F.size(worded_lines) - F.size(F.array_distinct(worded_lines))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from chronoledger.llm.columns import decodable
-from chronoledger.llm.workers import blocks, ship_library
+from chronoledger.llm.workers import blocks, prepare_workers
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 TOKEN = np.dtype("<u4")
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int)
     that id alone. ``ids`` holds ``TOKEN`` numbers as bytes. Only the submitting machine needs the
     ``tokenizers`` file. Every row is cut alone, whatever its id, and other columns are left out.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoledger.llm.workers import ship_library
+from chronoledger.llm.workers import prepare_workers
 from chronoledger.sources.scratch import materialize
 
 QUERIES_PER_BLOCK = 2048
@@ -66,7 +66,7 @@ def top_k(
     vector counts. Shorter vectors read as padded with zeros, other columns are ignored, and an
     empty input gives no rows.
     """
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     queries, query_blocks = _in_blocks(queries, "query_block", queries_per_block)
     candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", candidates_per_block)
     tile = ["query_block", "candidate_block"]

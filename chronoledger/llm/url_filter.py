@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoledger.llm.columns import decodable, with_fields
-from chronoledger.llm.workers import each_text, ship_library
+from chronoledger.llm.workers import each_text, prepare_workers
 
 # Terms that by themselves mark adult, gambling, pill or piracy sites.
 STRICT_TERMS = (
@@ -81,7 +81,7 @@ def judge_urls(
     Every row is judged alone, so repeated rows stay and no rows give no rows.
     """
     vocabulary = vocabulary or Vocabulary()
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("strict_hits int, soft_hits int, soft_weight double")
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chronoledger.llm.columns import or_empty
 from chronoledger.llm.seekable import SeekableReader, SeekableWriter
 from chronoledger.llm.warc_records import info_record, page_record, parse_page_record
-from chronoledger.llm.workers import blocks, ship_library
+from chronoledger.llm.workers import blocks, prepare_workers
 from chronoledger.operators.joins import among, spread_join
 from chronoledger.sources.files import Folder
 from chronoledger.sources.scratch import materialize
@@ -78,7 +78,7 @@ def write_archive(
     characters in a URL are percent-encoded. Wholly repeated rows give equal records, other columns
     are ignored, and no rows give an empty archive.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     folder = Folder(pages.sparkSession, f"{path}/bundles").uri()
     records = _with_originals(pages, min_revisit_bytes)
 
@@ -101,7 +101,7 @@ def read_archive(spark: SparkSession, path: str, wanted: DataFrame | None = None
     Only the frames that hold them are read. A revisit has no ``payload``, but the size and base32
     SHA-1 of the full one, and ``refers_to`` is the page id of its response.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Folder(spark, f"{path}/bundles").uri()
     index = read_index(spark, path)
     if wanted is not None:

@@ -25,11 +25,22 @@ from chronoledger.sources.scratch import shared_root
 BLOCK_BYTES = 1 << 20
 ROW_BYTES = 512
 
+# A batch is held several times over, outside the heap and in Python, so Spark's default is too big.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * BLOCK_BYTES
+
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep the session's Arrow batches small unless it has its own limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it already came to them as an archive."""
     package = Path(__file__).parents[1]
     with _shipping:
