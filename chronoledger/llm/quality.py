@@ -117,14 +117,15 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = or_empty("text")
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     dup_lines = F.size(worded_lines) - F.size(F.array_distinct(worded_lines))
-    counts = F.struct(
-        word_count("text").alias("n_words"),
-        F.length(F.regexp_replace(text, r"\s+", "")).cast("long").alias("word_chars"),
-        matches(text, SYMBOL).alias("n_symbols"),
-        dup_lines.cast("long").alias("n_dup_lines"),
-        F.arrow_udf(_repeat_word_counts, "long")(text.cast("binary")).alias("n_repeat_words"),
-    )
-    return with_fields(docs, counts)
+    repeats = F.arrow_udf(_repeat_word_counts, "long")(text.cast("binary"))
+    tested = F.struct(word_count("text").alias("n_words"), repeats.alias("n_repeat_words"))
+    # No verdict uses these, so as plain columns they cost nothing unless they are selected.
+    reported = {
+        "word_chars": F.length(F.regexp_replace(text, r"\s+", "")).cast("long"),
+        "n_symbols": matches(text, SYMBOL),
+        "n_dup_lines": dup_lines.cast("long"),
+    }
+    return with_fields(docs, tested).withColumns(reported)
 
 
 def judge_quality(
