@@ -10,7 +10,8 @@ No bucket is expanded into its pairs, yet no link within one is lost:
 4. Members of open stars that share too little with nodes of other labels cannot match them. This
    sets aside the many texts that merely have a passage in common.
 5. What is left of each star is compared exactly, in tiles of bounded size that return a spanning
-   forest. Only this step is quadratic, and only in the members that lack the star's main label.
+   forest. Only this step is quadratic, and it skips the two kinds of pair that floods consist of:
+   those within the star's main label, and those of two texts that each have too much of their own.
 6. The classes are the connected components of the labels.
 """
 
@@ -35,6 +36,9 @@ from chronoledger.sources.scratch import materialize
 # Similarities are sums of many fractions; one that is this close to the threshold reaches it.
 _ROUNDING_SLACK = 1e-9
 
+# The members of a star are told apart by two bits.
+_KINDS = 4
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -114,7 +118,7 @@ def _classify(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]
     members = _labelled(members, labels)
     by_pivots = members.where("linked").selectExpr("pivot AS node", "label AS a").distinct()
     by_pivots = _labelled(by_pivots, labels).selectExpr("a", "label AS b").where("a <> b")
-    by_tiles = _tile_links(_undecided(members, texts, rule), texts, rule)
+    by_tiles = _tile_links(_tiles(_undecided(members, texts, rule), rule), texts, rule)
     merged = connected_components(by_pivots.unionByName(by_tiles))
 
     classed = spread_join(
@@ -191,10 +195,10 @@ def _in_open_stars(members: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The members that may still match a node with another label.
+    """The members that may still match a node with another label, with their ``shared`` weight.
 
-    A similarity never exceeds the weight of the shared shingles in either text, so such a member
-    needs the threshold's worth of shingles that occur under several labels.
+    That is the weight of their shingles that occur under several labels. A similarity never exceeds
+    it, so it has to reach the threshold.
     """
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,56 +218,59 @@ def _undecided(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataF
     able = (
         shingles.join(materialize(crossing), "shingle", "left_semi")
         .groupBy("node")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= rule.bar)
+        .agg(F.sum("weight").alias("shared"))
+        .where(F.col("shared") >= rule.bar)
     )
-    return _in_open_stars(members.join(materialize(able), "node", "left_semi"))
+    return _in_open_stars(members.join(materialize(able), "node"))
 
 
-def _tile_links(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """Links ``a, b`` between labels that connect whatever matches within the stars.
+def _tiles(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """``pivot, low, high, node, label``: each member once for every pair of blocks that it is in.
 
-    Members with their star's main label need not meet each other. They fill the last blocks of the
-    star and all others the first ones, and a tile is any two blocks of which one is a first one.
+    A member's kind has a bit for carrying its star's main label, and one for sharing so little that
+    two such texts stay below the threshold (see ``similarity_ceilings``). Each kind is dealt into
+    blocks of its own, and two blocks need to meet only if their kinds have no bit in common.
     """
     load = F.greatest(F.col("bytes") / rule.bytes_per_block, F.lit(1 / rule.texts_per_block))
-    layouts = (
+    mains = (
         members.groupBy("pivot", "label")
         .agg(F.sum(load).alias("load"))
         .groupBy("pivot")
-        .agg(
-            F.max_by("label", F.struct("load", "label")).alias("main"),
-            F.ceil(F.max("load")).alias("main_blocks"),
-            F.ceil(F.sum("load") - F.max("load")).alias("other_blocks"),
-        )
+        .agg(F.max_by("label", F.struct("load", "label")).alias("main"))
     )
-    block = (
-        "IF(label = main, other_blocks + pmod(xxhash64(node), main_blocks),"
-        " pmod(xxhash64(node), other_blocks))"
+    is_main = F.col("label") == F.col("main")
+    shares_little = 1 / (2 / F.col("shared") - 1) < rule.bar
+    kind = 2 * is_main.cast("int") + shares_little.cast("int")
+    members = materialize(spread_join(members, mains, ["pivot"]).withColumn("kind", kind))
+
+    loads = (F.sum(F.when(F.col("kind") == kind, load).otherwise(0)) for kind in range(_KINDS))
+    layouts = members.groupBy("pivot").agg(F.array(*map(F.ceil, loads)).alias("blocks"))
+    return (
+        spread_join(members, materialize(layouts), ["pivot"])
+        .selectExpr("*", "posexplode(blocks) AS (their_kind, theirs)")
+        .where("theirs > 0 AND kind & their_kind = 0")
+        .selectExpr(
+            "*",
+            f"pmod(xxhash64(node), blocks[kind]) * {_KINDS} + kind AS own",
+            f"explode(sequence(their_kind, theirs * {_KINDS} - 1, {_KINDS}L)) AS other",
+        )
+        .where("own <> other")
+        .selectExpr(
+            "`pivot`", "least(own, other) AS low", "greatest(own, other) AS high", "node", "label"
+        )
     )
-    partners = "sequence(0, other_blocks + IF(label = main, 0, main_blocks) - 1)"
+
+
+def _tile_links(tiles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Links ``a, b`` between labels that connect whatever matches within each tile."""
 
     def link(tile: pa.Table) -> pa.Table:
         shingles = Shingles.of(tile["text"].combine_chunks(), rule.shingle_words)
         links = np.array(_spanning_links(shingles, tile["label"].to_numpy(), rule.bar), np.int64)
         return pa.table(list(links.reshape(-1, 2).T), names=["a", "b"])
 
-    return (
-        spread_join(members, materialize(layouts), ["pivot"])
-        .join(texts, "node")
-        .withColumn("block", F.expr(block))
-        .withColumn("partner", F.explode(F.expr(partners)))
-        .where("partner <> block")
-        .select(
-            "pivot",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            "label",
-            "text",
-        )
-        .groupBy("pivot", "low", "high")
-        .applyInArrow(link, "a long, b long")
-    )
+    filled = spread_join(tiles, texts, ["node"])
+    return filled.groupBy("pivot", "low", "high").applyInArrow(link, "a long, b long")
 
 
 def _spanning_links(shingles: Shingles, labels: np.ndarray, bar: float) -> list[tuple[int, int]]:

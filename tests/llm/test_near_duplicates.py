@@ -100,19 +100,21 @@ def test_classes_are_those_of_all_pairs_even_where_stars_need_many_tiles(spark_a
     assert values(found, "doc_id", "class_id") == list(enumerate(classes_of_all_pairs(texts)))
 
 
-def test_floods_of_copies_and_of_a_passage_never_reach_the_tiles(spark, monkeypatch):
-    random, original, passage = Random(1), words("hot", 100), words("passage", 75)
+def test_floods_of_copies_passages_and_templates_never_reach_the_tiles(spark, monkeypatch):
+    random, original = Random(1), words("hot", 100)
     texts = [" ".join(edited(original, random, 2)) for _ in range(500)] + [" ".join(original)] * 500
-    texts += [" ".join(passage + words(n, 25)) for n in range(500)]
+    for common in (75, 87):
+        passage = words(f"passage {common}", common)
+        texts += [" ".join(passage + [f"own{common}.{n}"] * (100 - common)) for n in range(300)]
     tile_links, reached = near_duplicates._tile_links, []
 
-    def watched(members, *others):
-        reached.append(members.count())
-        return tile_links(members, *others)
+    def watched(tiles, *others):
+        reached.append(tiles.count())
+        return tile_links(tiles, *others)
 
     monkeypatch.setattr(near_duplicates, "_tile_links", watched)
     classes = values(near_duplicate_classes(documents(spark, texts)), "class_id")
-    assert classes == [0] * 1000 + list(range(1000, 1500))
+    assert classes == [0] * 1000 + list(range(1000, 1600))
     assert reached == [0]
 
 
