@@ -123,16 +123,16 @@ def _smoothed(paths: list[Step], edges: list[tuple], feature: np.ndarray) -> np.
 def _furniture(paths: list[Step], in_article: np.ndarray, prose: np.ndarray) -> np.ndarray:
     """Which paths pass through a menu, header, footer, sidebar, notice, advert, form or comment.
 
-    Tags are trusted. A form or a telling name is not if it holds the page's title and more prose
-    than lies outside all furniture, since many sites wrap the whole page in one.
+    Tags are trusted. A form, a nested article or a telling name is not if it holds the page's title
+    and more prose than lies outside all furniture, since many sites wrap the whole page in one.
     """
     in_article_tag = _inherited(paths, [step.tag == "article" for step in paths])
     certain, named = np.zeros((2, len(paths)), bool)
     for path, (parent, tag, _, names) in enumerate(paths):
         is_reply = tag == "article" and in_article_tag[parent]
         page_header = not in_article[path] and (tag == "header" or "header" in names)
-        certain[path] = tag in FURNITURE_TAGS or is_reply or page_header and tag == "header"
-        named[path] = tag == "form" or page_header or not FURNITURE_NAMES.isdisjoint(names)
+        certain[path] = tag in FURNITURE_TAGS or page_header and tag == "header"
+        named[path] = tag == "form" or is_reply or page_header or bool(names & FURNITURE_NAMES)
 
     titled = _gathered(paths, [step.tag in ("h1", "main") for step in paths]) > 0
     body = prose * [step.tag not in HEADINGS for step in paths]

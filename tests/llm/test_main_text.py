@@ -45,6 +45,7 @@ LAYOUTS = {
         <section><h2>one two</h2><p>{THIRD}<p>Short.</section></div><div>Made by nobody.</div>""",
     "table": f"""<table><tr><td class=l><ul>{LINKS}</ul><td class=m><h1>Title</h1>{BODY}
         <tr><td class=z>Since 1999.</table>""",
+    "article in an article": f"<article><article><h1>Title</h1>{BODY}</article></article>",
     "wrapped in a form": f"""<form><div class=with-sidebar><div class=menu>{LINKS}</div>
         <div class=post><h1>Title</h1>{BODY}</div><div class=sidebar>{OTHER}</div></div></form>""",
 }
