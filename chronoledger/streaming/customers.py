@@ -12,8 +12,14 @@ from chronoledger.concurrency import in_parallel
 from chronoledger.domains import CARDS, PRODUCTS, SAVINGS
 from chronoledger.functions.expressions import exprs, quoted
 from chronoledger.functions.times import MINUTE
-from chronoledger.incremental.current import as_partial_states, stored_current, upsert_current
-from chronoledger.incremental.merging import merge_rows, merged_tables, read_merged
+from chronoledger.incremental.current import (
+    as_partial_states,
+    by_id,
+    stored_current,
+    stored_rows,
+    upsert_current,
+)
+from chronoledger.incremental.merging import merge_rows, merged_tables
 from chronoledger.incremental.tails import Tail, by_end_month
 from chronoledger.operators.frames import by_domain, stack
 from chronoledger.operators.joins import among, band_join, spread_join
@@ -54,9 +60,10 @@ def merge_joined_view(update: Update, *batch: ChangeLog) -> None:
         accounts = materialize(_having_any(accounts, touched))
         cards = among(cards, accounts, [CARDS.key])
         savings = among(savings, accounts, [SAVINGS.key])
-        outdated = _having_any(read_merged(store, "joined"), touched)
+        outdated = stored_rows(store, "joined", accounts.select("id"))
     key = ["id", "card_record_id", "savings_record_id"]
-    merge_rows(update, "joined", join_current(accounts, cards, savings), outdated, key)
+    fresh = join_current(accounts, cards, savings)
+    merge_rows(update, "joined", fresh, outdated, key, by_id(store, "joined"))
 
 
 def publish_owners(store: TableStore, logs: BankLogs) -> None:
