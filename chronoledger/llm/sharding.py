@@ -59,7 +59,10 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int) -> DataFrame:
     The path must not exist yet. Rows and columns are those of ``assign_shards``.
     """
     sharded = assign_shards(docs, max_bytes)
-    sharded.repartition("shard_id").write.parquet(path, partitionBy="shard_id", compression="zstd")
+    # The ids of a depth are consecutive, so dealing them in turn is more even than hashing them.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sharded.repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
+    dealt.write.parquet(path, partitionBy="shard_id", compression="zstd")
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
