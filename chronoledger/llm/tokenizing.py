@@ -7,7 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +22,8 @@ from chronoledger.llm.workers import blocks, prepare_workers
 # Ids are stored as little-endian unsigned 32-bit numbers.
 TOKEN = np.dtype("<u4")
 
-# A worker remembers the ids of at most so many words of at most so many bytes.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_WORD_BYTES = 24
+# A worker remembers this much of words and their ids.
+REMEMBERED_BYTES = 8 << 20
 
 _WORDS_PER_CALL = 32
 _BYTE_LEVEL = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
@@ -114,7 +113,7 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -140,24 +139,21 @@ class _WordEncoder(_TextEncoder):
         is_bound = _word_starts(content)
         is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
-        words = _sliced(content, word_bounds).dictionary_encode()
-        ids, id_bounds = _joined(self._recalled(words.dictionary).take(words.indices))
+        ids, id_bounds = _joined(self._recalled(_sliced(content, word_bounds)))
         ends = id_bounds[np.searchsorted(word_bounds, text_bounds[1:])]
         return ids.view(TOKEN), ends // TOKEN.itemsize
 
-    def _recalled(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word, from memory where possible."""
-        if len(self._remembered) > REMEMBERED_WORDS:
-            # Frequent words turn up first, so the oldest are the ones worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS * 3 // 4))
-        words = distinct.to_pylist()
-        ids = list(map(self._remembered.get, words))
-        if new := [index for index, known in enumerate(ids) if known is None]:
-            for index, found in zip(new, self._encoded(distinct.take(new)).to_pylist()):
-                ids[index] = found
-                if len(words[index]) <= REMEMBERED_WORD_BYTES:
-                    self._remembered[words[index]] = found
-        return pa.array(ids, pa.large_binary())
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Only the distinct words that are not remembered are encoded."""
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids = self._ids
+        if len(coded.dictionary) > known:
+            ids = pa.concat_arrays([ids, self._encoded(coded.dictionary[known:])])
+        # Frequent words turn up early, so memory simply stops growing once it is full.
+        if coded.dictionary.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[known:])
 
     def _encoded(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words that cannot merge share a call, which costs less."""
@@ -190,8 +186,8 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
 def _encoder(definition: str) -> _TextEncoder:
     """A worker's encoder, which it keeps from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    kind = _WordEncoder if _WordEncoder.suits(json.loads(definition)) else _TextEncoder
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    kind = _WordEncoder if _WordEncoder.suits(json.loads(definition)) else _TextEncoder
     return kind(tokenizer)

@@ -42,6 +42,12 @@ def test_remembering_words_changes_no_id(name, texts):
     assert [own.tolist() for own in np.split(ids, ends[:-1])] == [plain_ids(t, name) for t in texts]
 
 
+def test_a_full_memory_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 0)
+    for text in (prose("full", 500), prose("full", 500), ""):
+        assert encoders(BYTE_LEVEL)[1].encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 16)), st.sampled_from([16, 21]))
 def test_the_tree_always_finds_the_tightest_window(lengths, window):
