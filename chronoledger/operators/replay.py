@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from chronoledger.changelog import EVENT_KEY, POSITION, ChangeLog
 from chronoledger.functions.expressions import exprs, quoted, struct_of
 from chronoledger.functions.times import OPEN_END, floored, instant, month_of
-from chronoledger.operators.joins import among, as_of_join
+from chronoledger.operators.joins import as_of_join, spread_join
 from chronoledger.operators.running import earliest, following, latest, previous
 from chronoledger.sources.scratch import materialize
 
@@ -181,7 +181,8 @@ def states_at(log: ChangeLog, probes: DataFrame, fields: Sequence[str]) -> DataF
     Only the events of probed records are sorted.
     """
     state = _StateScan(log, fields)
-    events = materialize(among(state.events(log), probes, ["id"]))
+    probed = probes.select("id").distinct()
+    events = materialize(spread_join(state.events(log), probed, ["id"], "left_semi"))
     found = struct_of({name: state.value(name) for name in fields})
     return as_of_join(probes, events, ["id"], state.running).selectExpr(
         *probes.columns, f"IF(_first_data IS NULL, NULL, {found}) AS state"
