@@ -167,16 +167,17 @@ def _unit_tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> n
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """``lang, text, draw``: each language's distinct texts of least hash."""
-    sizes = materialize(labelled.groupBy("lang").count())
+    """``lang, text, draw``: each language's distinct texts of least hash that have a letter."""
+    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
+    # Copies share one draw, so a count of rows would starve a language that has many of them.
+    sizes = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("count")))
     if sizes.count() > max_languages:
         raise ValueError(f"The model has room for {max_languages} languages, and there are more")
     # Only about twice the sample passes this filter, so few texts are shuffled.
     likely = F.col("draw") / 2.0**64 + 0.5 <= 2 * size / F.col("count")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return (
-        labelled.withColumn("draw", F.xxhash64("text"))
-        .join(F.broadcast(sizes), "lang")
+        drawn.join(F.broadcast(sizes), "lang")
         .where(likely)
         .distinct()
         .withColumn("rank", rank)

@@ -59,6 +59,15 @@ def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark):
     assert len(set(samples[0])) == 50
 
 
+def test_a_language_is_learned_though_nearly_all_its_rows_are_copies_or_have_no_letter(spark):
+    copies = [(prose(n, 30, "south"), "copied") for n in range(5)] * 4000
+    buried = [(prose(n, 30, "west") if n < 5 else str(n), "buried") for n in range(20_000)]
+    model = fit_languages(table(spark, LABELLED, copies + buried), texts_per_language=30)
+    for style, label in {"south": "copied", "west": "buried"}.items():
+        name, _, rejected = model.judge(prose("new", 30, style), 0.5)
+        assert (name, rejected) == (label, False)
+
+
 def test_counts_cover_the_whole_text_however_it_is_cut_into_blocks(monkeypatch):
     whole = ngram_counts(prose(0))
     monkeypatch.setattr(language, "BLOCK_BYTES", 7)
