@@ -16,17 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoledger.llm.columns import decodable, with_fields
-from chronoledger.llm.tag_paths import HEADINGS, PARAGRAPHS, Page, Step
+from chronoledger.llm.tag_paths import ADVERT_NAMES, HEADINGS, PARAGRAPHS, Page, Step
 from chronoledger.llm.workers import each_text, prepare_workers
 
 # Tags, and words of classes, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer discussion foot footer gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply respond share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer discussion foot footer gdpr login masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply respond "
+    "share sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
 
 # Tags and words that mark the article itself.
@@ -73,16 +72,18 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 def path_scores(page: Page) -> np.ndarray:
     """The fused score of each path. It is 0 for furniture and for paths with nothing but links."""
-    totals = np.zeros((len(page.paths), 4))
-    for block in page.blocks:
-        marks = len(_PUNCTUATION.findall(block.text))
-        totals[block.path] += 1, len(block.text), len(block.text) - block.link_chars, marks
+    paths = page.paths
+    in_article = _inherited(paths, [_is_article(step) for step in paths])
+    totals = np.zeros((len(paths), 4))
+    for path, text, link_chars in page.blocks:
+        # An article's title often links to the article itself.
+        if in_article[path] and paths[path].tag == "h1":
+            link_chars = 0
+        totals[path] += 1, len(text), len(text) - link_chars, len(_PUNCTUATION.findall(text))
     nodes, chars, prose, marks = totals.T
     unlinked = prose / np.maximum(chars, 1)
     nodes, marks = np.maximum(nodes, 1), marks * unlinked
 
-    paths = page.paths
-    in_article = _inherited(paths, [_is_article(step) for step in paths])
     title_holders = {step.parent for step in paths if step.tag == "h1"}
     under_title = _inherited(paths, [path in title_holders for path in range(len(paths))])
     eligible = ~_furniture(paths, in_article, prose)
@@ -124,7 +125,8 @@ def _furniture(paths: list[Step], in_article: np.ndarray, prose: np.ndarray) ->
     """Which paths pass through a menu, header, footer, sidebar, notice, advert, form or comment.
 
     Tags are trusted. A form, a nested article or a telling name is not if it holds the page's title
-    and more prose than lies outside all furniture, since many sites wrap the whole page in one.
+    and more prose than lies outside all furniture, since many sites wrap the whole page in one. In
+    a form, a menu or an article is as good a sign of that as a title.
     """
     in_article_tag = _inherited(paths, [step.tag == "article" for step in paths])
     certain, named = np.zeros((2, len(paths)), bool)
@@ -135,6 +137,8 @@ def _furniture(paths: list[Step], in_article: np.ndarray, prose: np.ndarray) ->
         named[path] = tag == "form" or is_reply or page_header or bool(names & FURNITURE_NAMES)
 
     titled = _gathered(paths, [step.tag in ("h1", "main") for step in paths]) > 0
+    has_regions = _gathered(paths, [step.tag in ("article", "nav") for step in paths]) > 0
+    titled |= has_regions & [step.tag == "form" for step in paths]
     body = prose * [step.tag not in HEADINGS for step in paths]
     held = _gathered(paths, body * ~_inherited(paths, certain | named & ~titled))
     outside = body @ ~_inherited(paths, certain | named)

@@ -23,6 +23,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 NOT_TEXT = frozenset("audio button canvas datalist label object select svg template video".split())
 PAGE_FRAME = frozenset("body head html".split())
+LAYOUT = frozenset("div form td".split())
+
+# Words of classes and ids that mark an advert, even on an inline element.
+ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split()
+)
 
 # The open blocks that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -44,6 +50,11 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# Classes such as ``has-sidebar`` or ``tag-cookies`` say what an element has, not what it is.
+_DESCRIPTIVE = re.compile(
+    r"^(?:category|has|no|tag|with|without)[-_A-Z]|[-_](?:closed|disabled|enabled|open)$"
+)
+
 
 class Step(NamedTuple):
     """The end of a path: the one before it, a tag, its class, and the words that name it."""
@@ -75,8 +86,10 @@ class _Open(NamedTuple):
 class Page:
     """A page's visible ``blocks`` in order, and its ``paths``: the root, then parents first.
 
-    Only block elements extend a path, and end tags may be missing or stray. ``records`` counts for
-    each path its elements that hold several blocks, as the entries of a list of comments do.
+    Only block elements extend a path, and a custom element is one unless it is inside a paragraph.
+    Inline adverts have no path to be judged by, so they are left out here. End tags may be missing
+    or stray. ``records`` counts for each path its elements that hold several blocks, as the entries
+    of a list of comments do.
     """
 
     def __init__(self, html: str):
@@ -93,6 +106,10 @@ class Page:
         self._end_block()
         self._merge_equal_paths()
 
+    @property
+    def _block_tag(self) -> str:
+        return self._stack[self._stack[-1].block].tag
+
     def _text(self, text: str) -> None:
         if text and not self._stack[-1].hidden:
             decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
@@ -102,17 +119,22 @@ class Page:
         if tag in VOID:
             self._text(" " if tag in ("br", "hr") else "")
             return
-        is_block = tag in PARAGRAPHS or tag in CONTAINERS
+        is_custom_region = "-" in tag and self._block_tag not in PARAGRAPHS
+        is_block = tag in PARAGRAPHS or tag in CONTAINERS or is_custom_region
         if is_block:
             self._end_block()
             ended = {"p", *_IMPLIED_ENDS.get(tag, ())}
-            while (block_tag := self._stack[self._stack[-1].block].tag) in ended:
-                self._end(block_tag)
+            while self._block_tag in ended:
+                self._end(self._block_tag)
+        elif tag == "a" == self._stack[-1].tag:
+            self._end(tag)
         _, path, block, hidden, linked = self._stack[-1]
+        names = _names(tag, attributes)
         if is_block:
-            self.paths.append(Step(path, tag, attributes.get("class", ""), _names(attributes)))
+            self.paths.append(Step(path, tag, attributes.get("class", ""), names))
             path, block = len(self.paths) - 1, len(self._stack)
-        hidden = hidden or tag in NOT_TEXT or _is_hidden(attributes)
+        is_inline_advert = not is_block and not ADVERT_NAMES.isdisjoint(names)
+        hidden = hidden or tag in NOT_TEXT or is_inline_advert or _is_hidden(attributes)
         linked = linked or tag == "a" and "href" in attributes
         self._stack.append(_Open(tag, path, block, hidden, linked))
         self._open_tags[tag] += 1
@@ -145,7 +167,7 @@ class Page:
             held[self.paths[element].parent] += held[element]
         numbers, merged = {(self.paths[0], 0): 0}, [0]
         for element, step in enumerate(self.paths[1:], 1):
-            is_region = step.tag in ("div", "td") and not step.classes and held[element] > 1
+            is_region = step.tag in LAYOUT and not step.classes and held[element] > 1
             key = step._replace(parent=merged[step.parent]), element if is_region else None
             merged.append(numbers.setdefault(key, len(numbers)))
             self.records[merged[element]] += held[element] > 1
@@ -172,9 +194,12 @@ def _scan(html: str) -> Iterator[tuple[str, str, dict[str, str] | None]]:
     yield html[at:], "", None
 
 
-def _names(attributes: dict[str, str]) -> frozenset[str]:
-    given = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return frozenset(part.lower().rstrip(digits) for part in _NAME_PART.findall(given))
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words that say what an element is, those of a custom element's own tag included."""
+    given = [tag] if "-" in tag else []
+    for attribute in attributes.keys() & {"class", "id", "role", "itemprop"}:
+        given += (name for name in attributes[attribute].split() if not _DESCRIPTIVE.search(name))
+    return frozenset(part.lower().rstrip(digits) for part in _NAME_PART.findall(" ".join(given)))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -48,6 +48,18 @@ LAYOUTS = {
     "article in an article": f"<article><article><h1>Title</h1>{BODY}</article></article>",
     "wrapped in a form": f"""<form><div class=with-sidebar><div class=menu>{LINKS}</div>
         <div class=post><h1>Title</h1>{BODY}</div><div class=sidebar>{OTHER}</div></div></form>""",
+    "a form without a main heading": f"""<form><nav>{LINKS}</nav>
+        <div><h2>Title</h2>{BODY}</div></form><form><p>{OTHER}</form>""",
+    "classes that only describe": f"""<div class="page hasSidebar"><h2>Title</h2>
+        <div class="category-social comments-open with-ads">{BODY}</div>
+        <div class="menu menu-open">{OTHER}</div></div>""",
+    "custom elements": f"""<app-root><cookie-banner><p>{OTHER}</p></cookie-banner>
+        <site-page><h1>Ti<tool-tip>tle</tool-tip></h1>{BODY}</site-page>
+        <site-sidebar><p>{OTHER}</p></site-sidebar></app-root>""",
+    "inline adverts": f"""<article><h1>Title</h1><ins class=adsbygoogle>Buy this, now.</ins>
+        {BODY}<span class=ad>Cheap!</span></article>""",
+    "a linked title": f"""<div><h1><a href=/>Site</a></h1></div>
+        <article><h1><a href=/title>Title</a></h1>{BODY}</article>""",
 }
 
 
@@ -66,6 +78,8 @@ def test_the_article_is_kept_whole_and_all_around_it_goes(layout):
         ("<p>a<span hidden>b</span><svg><text>c</text></svg><i style='display: none'>d", "a"),
         ("<P>a</b></div>b<![odd]><SCRIPT>never closed", "ab"),
         ("<p>cut <a href='x", "cut"),
+        ("<p><a href=x>a <a href=y>b</a> and plain text", "a b and plain text"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
         (f"<article><p>Hi.</article><footer>{OTHER}</footer>", "Hi."),
         ("<div class=a><p>Tied.</div><div class=b><p>Tied.</div>", "Tied. Tied."),
