@@ -41,9 +41,10 @@ def projection(moves: DataFrame, months: int) -> DataFrame:
     Every status has a row in which it follows itself, even if no card did. That keeps it in the
     result at zero, and lets a status that was never left stay as it is.
     """
-    shares = moves.where("next_status IS NOT NULL").selectExpr(
-        "status", "next_status",
-        "coalesce(try_divide(cards, sum(cards) OVER (PARTITION BY status)), 1) AS share",
+    share = "coalesce(try_divide(cards, sum(cards) OVER (PARTITION BY status)), 1) AS share"
+    # Stored, so that the months do not each plan the window again.
+    shares = materialize(
+        moves.where("next_status IS NOT NULL").selectExpr("status", "next_status", share)
     )
     today = moves.selectExpr(
         "0 AS months_ahead", "status", "double(IF(next_status IS NULL, cards, 0)) AS expected_cards"
