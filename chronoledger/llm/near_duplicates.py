@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoledger.llm.columns import decodable, spare_name
+from chronoledger.llm.columns import decodable
 from chronoledger.llm.probminhash import band_buckets
 from chronoledger.llm.shingles import Shingles, probability_jaccard, similarity_ceilings
 from chronoledger.llm.workers import blocks, prepare_workers
@@ -79,37 +79,44 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Keep one whole row of each class of ``near_duplicate_classes``: that of the least id."""
     _, keepers = _classify(docs, rule)
-    kept = keepers.where("digest = keeper.digest").select("keeper.doc_id", "digest")
-    name = spare_name(docs, "kept")
-    return _matched(docs, kept, name).dropDuplicates([name]).drop(name)
+    kept = keepers.where("digest = keeper.digest").select("keeper.doc_id", "digest", "copied")
+    return _fetched(docs, F.struct("*").alias("doc"), kept).select("doc.*")
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2(decodable("text"), 256))
 
 
-def _matched(docs: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
-    """Join documents to a table of ``doc_id, digest``, which become one column of that name."""
-    key = F.struct("doc_id", "digest")
-    wanted = wanted.withColumn(name, key).drop("doc_id", "digest")
-    keyed = docs.withColumn(name, F.struct("doc_id", _digest().alias("digest")))
-    return keyed.join(wanted.hint("shuffle_hash"), name)
+def _fetched(docs: DataFrame, value: Column, wanted: DataFrame) -> DataFrame:
+    """Give each wanted row of ``doc_id, digest, copied`` a value of its document.
+
+    Only a copied text can lie in repeated rows, so no other is grouped. That happens after the
+    join, which Spark may therefore split if one row floods it. Both joins read the same shuffle.
+    """
+    keyed = docs.select(F.struct("doc_id", _digest().alias("digest")).alias("key"), value)
+    wanted = wanted.withColumn("key", F.struct("doc_id", "digest"))
+    single, copied = (
+        spread_join(keyed, wanted.where(case).hint("shuffle_hash"), ["key"])
+        for case in ("NOT copied", "copied")
+    )
+    return single.unionByName(copied.dropDuplicates(["key"]))
 
 
 def _classify(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc_id, digest``, and for each digest the ``keeper`` of its class."""
+    """Each row's ``doc_id, digest``; each digest's class ``keeper``, and if it is ``copied``."""
     prepare_workers(docs.sparkSession)
     docs = docs.select("doc_id", decodable("text").alias("text"))
     rows = materialize(docs.select("doc_id", _digest().alias("digest"), _buckets(rule)))
+    copied = (F.count("*") > 1).alias("copied")
     nodes = materialize(
         rows.groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets"))
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets"), copied)
         .withColumn("node", F.monotonically_increasing_id())
     )
     stars = materialize(_stars(nodes))
     in_stars = stars.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     candidates = nodes.drop("buckets").join(in_stars, "node", "left_semi")
-    texts = _matched(docs, materialize(candidates), "key").dropDuplicates(["key"])
+    texts = _fetched(docs, F.col("text"), materialize(candidates))
     texts = materialize(texts.select("node", "text"))
 
     members = materialize(_verified(stars, texts, rule))
@@ -126,8 +133,8 @@ def _classify(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]
     ).withColumn("class", F.coalesce("class", "label"))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
     keepers = classed.groupBy("class").agg(F.min(rank).alias("keeper"))
-    keepers = materialize(spread_join(classed, keepers, ["class"]).select("digest", "keeper"))
-    return rows.drop("buckets"), keepers
+    keepers = spread_join(classed, keepers, ["class"]).select("digest", "copied", "keeper")
+    return rows.drop("buckets"), materialize(keepers)
 
 
 def _buckets(rule: Resemblance) -> Column:

@@ -128,5 +128,18 @@ def test_one_whole_row_of_each_class_stays_despite_odd_ids_and_columns(spark):
     assert Counter(values(kept, "doc_id", "text")) == Counter(rows[n] for n in (1, 2, 4, 6, 7))
 
 
+def test_a_flood_of_one_row_is_split_and_the_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    docs = session.range(30_000, numPartitions=4).selectExpr(
+        "IF(id < 50, id, NULL) AS doc_id", "concat('text ', least(id, 50)) AS text", "id AS _spread"
+    )
+    kept = drop_near_duplicates(docs)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(50), None])
+    plan = kept._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("skew=true") == 2 and "ReusedExchange" in plan
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
