@@ -1,14 +1,15 @@
 WITH vectors AS (
-    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    SELECT row_number() OVER () AS place, vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
 ), scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    SELECT q.place, q.vec_id AS query_id, c.vec_id,
+           list_inner_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id
     WHERE q.vec_id % 20 = 0
 )
 SELECT query_id,
-       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       (row_number() OVER (PARTITION BY place ORDER BY score DESC, vec_id))::INTEGER AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= 20

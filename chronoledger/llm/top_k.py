@@ -38,7 +38,7 @@ _MAX_SQUARED_NORM = 2.0**62
 _ROUNDING_SLACK = 1e-9
 
 _NO_SCORE = np.iinfo(np.int64).min
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_HITS = pa.schema(dict.fromkeys(("query_row", "query_id", "vec_id", "score"), pa.int64()))
 
 
 def quantized(vector: Column, scale: float) -> Column:
@@ -62,9 +62,9 @@ def top_k(
 
     Both inputs have ``vec_id`` and a ``vector`` of whole numbers. A query never finds its own id,
     and ties go to the smaller id. A row takes no part if its id, its vector or a component is null,
-    or if its norm reaches 2 ** 31, where scores would overflow. Of rows that share an id the least
-    vector counts. Shorter vectors read as padded with zeros, other columns are ignored, and an
-    empty input gives no rows.
+    or if its norm reaches 2 ** 31, where scores would overflow. Rows that share an id all count:
+    each is a candidate, and as a query each has a ranking of its own. Shorter vectors read as
+    padded with zeros, other columns are ignored, and an empty input gives no rows.
     """
     prepare_workers(queries.sparkSession)
     queries, query_blocks = _in_blocks(queries, "query_block", queries_per_block)
@@ -83,22 +83,22 @@ def top_k(
     hits = (
         to_every(queries, "candidate_block", candidate_blocks)
         .cogroup(to_every(candidates, "query_block", query_blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, "query_row long, query_id long, vec_id long, score long")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _in_blocks(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """The rows that take part, each with a block number, and the number of blocks."""
+    """The rows that take part, with a ``row`` and a block number, and the number of blocks."""
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = materialize(
         rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("vector").alias("vector"))
+        .select(F.col("vec_id").cast("long"), "vector")
+        .withColumn("row", F.monotonically_increasing_id())
     )
     count = max(1, math.ceil(usable.count() / size))
-    return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count))), count
+    return usable.withColumn(name, F.pmod(F.xxhash64("row"), F.lit(count))), count
 
 
 def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
@@ -144,7 +144,9 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         to_beat[best[0, place == k - 1]] = best[2, place == k - 1]
         best, start = best[:, place < k], run.stop
-    return pa.table([query_ids[best[0]], ids[best[1]], best[2]], schema=_HITS)
+    query, other, scores = best
+    hits = [queries["row"].take(query), query_ids[query], ids[other], scores]
+    return pa.table(hits, schema=_HITS)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

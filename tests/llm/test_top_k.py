@@ -39,7 +39,7 @@ def test_bounds_never_fall_below_the_product(width):
 def test_most_pairs_of_smooth_vectors_are_never_scored(monkeypatch):
     walks = np.random.default_rng(0).integers(-9, 10, (3000, 64)).cumsum(axis=1)
     rows = list(enumerate(walks.tolist()))
-    candidates = pa.table({"vec_id": range(3000), "vector": walks.tolist()})
+    candidates = pa.table({"row": range(3000), "vec_id": range(3000), "vector": walks.tolist()})
     pair_products, scored = search._pair_products, []
 
     def watched(left, right, i, j):
@@ -63,11 +63,18 @@ def test_blocks_ties_and_a_flood_of_one_vector_change_nothing(spark):
 def test_odd_rows_take_no_part_and_the_others_are_all_ranked(spark):
     big = 2**30 + 1
     usable = [(1, [big, 1]), (2, [big, 0]), (3, [big, 1, 5]), (4, []), (5, [-1, 0])]
-    odd = [(None, [1, 1]), (6, None), (7, [1, None]), (8, [2**31, 0]), (5, [-1, 0]), (5, [9, 9])]
-    vectors = with_clashes(table(spark, VECTORS, usable + odd), "score", "rank", "query_block")
+    odd = [(None, [1, 1]), (6, None), (7, [1, None]), (8, [2**31, 0])]
+    vectors = table(spark, VECTORS, usable + odd)
+    vectors = with_clashes(vectors, "score", "rank", "query_block", "row")
     assert values(top_k(vectors, vectors, 20), *HIT) == by_brute_force(usable, usable, 20)
 
 
+def test_rows_that_share_an_id_all_count(spark):
+    rows = [(1, [3, 1]), (2, [0, 2]), (2, [0, 2]), (3, [1, 1]), *((5, [n, -n]) for n in range(12))]
+    vectors = table(spark, VECTORS, rows)
+    assert values(top_k(vectors, vectors, 4, 5, 5), *HIT) == sorted(by_brute_force(rows, rows, 4))
+
+
 def test_components_round_down_and_those_not_finite_become_null(spark):
     floats = table(spark, "v array<float>", [([0.5, -0.01, math.nan, -math.inf, 1e38, None],)])
     assert floats.select(quantized(F.col("v"), 64)).first()[0] == [32, -1, *[None] * 4]
