@@ -121,6 +121,11 @@ def min_before(value: str) -> Running:
     return Running(value, _MIN, _BEFORE)
 
 
+def min_after(value: str) -> Running:
+    """The least value after this row. It costs a second sort."""
+    return Running(value, _MIN, _AFTER)
+
+
 def total(value: str) -> Running:
     """The sum over all rows of the key."""
     return Running(value, _TOTAL, _WHOLE_KEY)

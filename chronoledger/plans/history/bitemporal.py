@@ -1,8 +1,8 @@
 """Histories with two time axes: when a version was valid, and when the warehouse knew it.
 
-An event's version first appears when it lands. A later arrival can alter it only by becoming its
-known successor, or by landing before it with a field that nothing known in between overwrites. So
-each arrival is asked once which versions it reaches, and only those are looked up again.
+An event is *late* if one that follows it in its record landed before it. All others are *punctual*:
+they are known whenever anything after them is, so a plain window finds what they give to a version.
+Only the late events have to be searched, and only the versions that they touch are revised.
 """
 
 from __future__ import annotations
@@ -17,138 +17,251 @@ from chronoledger.domains import ALL_FIELDS
 from chronoledger.functions.expressions import exprs, only_if, quoted, struct_of
 from chronoledger.functions.times import OPEN_END, floored, instant
 from chronoledger.operators.frames import by_domain, stack, with_text_bounds
-from chronoledger.operators.joins import among, overlap_join
+from chronoledger.operators.joins import overlap_join
 from chronoledger.operators.running import (
+    earliest,
     following,
     latest,
+    min_after,
+    min_before,
     previous,
     running_max,
     running_min,
     running_sum,
     total,
+    upcoming,
 )
-from chronoledger.operators.slices import Slices, scan
+from chronoledger.operators.slices import Slices
 from chronoledger.sources.scratch import materialize, scratch_scope
 from chronoledger.sources.store import TableStore
 from chronoledger.sources.tables import read_logs
 
-# An event's number among those of its record, how many those are, and a landing time.
-_QUESTION = ("id", "place", "size", "landed")
+_FOLDS = {"min": running_min, "max": running_max}
 
 
 class _Search(NamedTuple):
-    """The least or greatest ``value`` among some events at or before a place, or after it."""
+    """The least or greatest non-null ``value`` of the events before a place, or after it."""
 
     side: Literal["before", "after"]
     choice: Literal["min", "max"]
     value: str
-    among: str = "true"
 
 
-def _searched(events: DataFrame, questions: DataFrame, searches: dict[str, _Search]) -> DataFrame:
-    """Answer each question from the events of its record that had landed by its time.
+_FIRST = _Search("before", "min", "struct(place, data)")
+_NEXT = _Search("after", "min", "struct(place, ts)")
 
-    That is a search in two orders at once, by place and by landing. A record's places are halved
-    again and again, so all that lies before or after a place is a few whole halves. Each pair of
-    halves is scanned in landing order, and the findings of all levels are combined.
+
+def _settings(log: ChangeLog) -> dict[str, str]:
+    """An event's change of each field, under the name of the search for that field's last one."""
+    return {f"_set_{n}": log.given("set", name) for n, name in enumerate(log.payloads["set"])}
+
+
+def _sources(log: ChangeLog) -> dict[str, _Search]:
+    """What a state is made of: the first event's data, and the last change of each field."""
+    sources = {"_first": _FIRST}
+    for name, change in _settings(log).items():
+        value = only_if(f"{change} IS NOT NULL", f"struct(place, {change} AS value)")
+        sources[name] = _Search("before", "max", value)
+    return sources
+
+
+def _resets(log: ChangeLog) -> dict[str, _Search]:
+    """Where each field is set next."""
+    return {
+        f"{name}_again": _Search("after", "min", only_if(f"{change} IS NOT NULL", "place"))
+        for name, change in _settings(log).items()
+    }
+
+
+def _state(log: ChangeLog) -> str:
+    """The state that the columns of ``_sources`` give."""
+    state = {name: f"_first.data.{quoted(name)}" for name in log.payloads["data"]}
+    for source, name in zip(_settings(log), log.payloads["set"]):
+        state[name] = f"coalesce({source}.value, {state.get(name, 'NULL')})"
+    return struct_of({name: state[name] for name in log.fields})
+
+
+def _placed(log: ChangeLog) -> DataFrame:
+    """Each event once, with its ``place`` in its record and all that windows can tell of it.
+
+    It is ``unsure`` if a source of its final state landed after it. Each column of ``_sources``
+    holds the final source if that had landed, and else the punctual one or its own. ``_next``,
+    ``_before`` and ``_resets`` see only punctual events; the next one lands at ``next_landed``.
+    """
+    events = log.events.selectExpr(*EVENT_KEY, "data", "`set`", "unix_micros(landed_at) AS landed")
+    order = {"place": running_sum("1"), "next_landed": min_after("landed")}
+    events = log.slices.scan(events, order, drop_copies=True).selectExpr(
+        "*", "(landed > next_landed) IS TRUE AS late"
+    )
+    sources, resets = _sources(log), _resets(log)
+    # Those that look ahead go first, while the rows are still sorted backwards.
+    running = {
+        name: upcoming(only_if("NOT late", search.value))
+        for name, search in {"_next": _NEXT, **resets}.items()
+    }
+    running |= {
+        "_before": previous(only_if("NOT late", "place")),
+        "_precedes_late": following("late"),
+        "late_so_far": running_sum("int(late)"),
+        "late_in_all": total("int(late)"),
+    }
+    for name, (_, choice, value) in sources.items():
+        pick = earliest if choice == "min" else latest
+        running[f"{name}_final"] = pick(value)
+        running[f"{name}_landed"] = pick(only_if(f"{value} IS NOT NULL", "landed"))
+        running[f"{name}_punctual"] = pick(only_if("NOT late", value))
+    unsure = f"({' OR '.join(f'{name}_landed > landed' for name in sources)}) IS TRUE"
+    known = (
+        f"IF({name}_landed > landed, coalesce({name}_punctual, {own}), {name}_final) AS {name}"
+        for name, (_, _, own) in sources.items()
+    )
+    searching = ("data", "late_so_far", "late_in_all")
+    return log.slices.scan(events, running).selectExpr(
+        *EVENT_KEY, "place", "landed", "next_landed", "_next", "late", f"{unsure} AS unsure",
+        f"late OR {unsure} OR _precedes_late IS TRUE AS touched",
+        *known,
+        *(f"{only_if(f'late OR {unsure}', name)} AS {name}" for name in searching),
+        *(f"{only_if('late', name)} AS {name}" for name in ("`set`", "_before", *resets)),
+    )
+
+
+def _searched(events: DataFrame, searches: dict[str, _Search]) -> DataFrame:
+    """For each late or unsure event, search the other late ones that had landed by its time.
+
+    That is a search in two orders at once, by place and by landing. A record's late events are
+    halved again and again, so all that lie before or after a place are a few whole halves. Each
+    pair of halves is scanned in landing order, and the findings of all levels are combined.
     """
-    told = events.selectExpr(*_QUESTION, "2 * place AS slot", "ts", "data", "`set`")
-    asked = questions.selectExpr(*_QUESTION, "2 * place + 1 AS slot")
-    levels = "explode(sequence(0, length(bin(size)))) AS level"
+    shared = ("id", "place", "landed", "late_in_all", "2 * late_so_far - int(late) AS slot")
+    values = (f"{search.value} AS {name}_own" for name, search in searches.items())
+    told = events.where("late").selectExpr(*shared, "0 AS asks", *values)
+    asked = events.where("late OR unsure").selectExpr(*shared, "1 AS asks")
+    levels = "explode(sequence(0, length(bin(late_in_all)))) AS level"
     halved = stack([told, asked]).selectExpr("*", levels).selectExpr(
-        "*",
-        "slot & 1 AS asks",
-        "shiftright(slot, level + 1) AS pair",
-        "IF(getbit(slot, level) = 0, 'before', 'after') AS side",
+        "*", "shiftright(slot, level + 1) AS pair", "getbit(slot, level) AS half"
     )
-    folds = {"min": running_min, "max": running_max}
+    halves = {"before": 0, "after": 1}
     running = {
-        name: folds[choice](only_if(f"asks = 0 AND side = '{side}' AND {condition}", value))
-        for name, (side, choice, value, condition) in searches.items()
+        name: _FOLDS[choice](only_if(f"half = {halves[side]}", f"{name}_own"))
+        for name, (side, choice, _) in searches.items()
     }
     findings = (
-        f"{search.choice}({name}) FILTER (WHERE side <> '{search.side}') AS {name}"
+        f"{only_if(f'half <> {halves[search.side]}', name)} AS {name}"
         for name, search in searches.items()
     )
-    scanned = scan(halved, ["id", "level", "pair"], ["landed", "asks", "slot"], running)
-    return scanned.where("asks = 1").groupBy(*_QUESTION).agg(*exprs(*findings))
+    slices = Slices.measure(halved, ["id", "level", "pair"], ["landed", "asks", "place"])
+    return (
+        slices.scan(halved, running)
+        .where("asks = 1")
+        .selectExpr("id", "place", "landed", *findings)
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in searches))
+        .groupBy("id", "place", "landed")
+        .agg(*exprs(*(f"{search.choice}({name}) AS {name}" for name, search in searches.items())))
+    )
 
 
-def _as_known(log: ChangeLog, events: DataFrame, questions: DataFrame) -> DataFrame:
-    """For each question, the version at its place as it was known at its time.
+def _late_arrivals(log: ChangeLog, events: DataFrame, found: DataFrame) -> DataFrame:
+    """Each late event with what it gives to other versions, and to which ones when it lands.
 
-    It comes as ``state`` and ``next_ts``, with ``before``, the known place before it, and
-    ``reach``, the known place from which its event no longer shows in the state.
+    It ends the version at place ``before``, and shows in the states from its own up to ``reach``.
     """
-    searches = {
-        "_first": _Search("before", "min", "struct(place, data)"),
-        "_before": _Search("before", "max", "place", among="level > 0"),
-        "_next": _Search("after", "min", "struct(place, ts)"),
-        "_last": _Search("after", "max", "place"),
-    }
-    state = {name: f"_first.data.{quoted(name)}" for name in log.payloads["data"]}
-    end = "coalesce(_last, place) + 1"
-    reaches = ["place + 1", only_if("_before IS NULL", end)]
-    for n, name in enumerate(log.payloads["set"]):
-        change = log.given("set", name)
-        sets = f"{change} IS NOT NULL"
-        searches[f"_set_{n}"] = _Search("before", "max", f"struct(place, {change} AS value)", sets)
-        searches[f"_reset_{n}"] = _Search("after", "min", "place", sets)
-        state[name] = f"coalesce(_set_{n}.value, {state.get(name, 'NULL')})"
-        reaches.append(only_if(f"_set_{n}.place = place", f"coalesce(_reset_{n}, {end})"))
-    return _searched(events, questions, searches).selectExpr(
-        *_QUESTION,
-        f"{struct_of({name: state[name] for name in log.fields})} AS state",
-        "_next.ts AS next_ts",
-        "_before AS before",
+    asked = events.where("late OR unsure")
+    known = {"_last": running_max("place"), "_was_first": min_before(_FIRST.value)}
+    late = Slices.measure(asked, ["id"], ["landed", "place"]).scan(asked, known).where("late")
+    neighbours = (f"{name} AS {name}_late" for name in ("_before", *_resets(log)))
+    before = "greatest(_before, _before_late)"
+    new_data = f"{before} IS NULL AND NOT data <=> _was_first.data"
+    reaches = ["place + 1", only_if(new_data, "_last + 1")]
+    for name, change in _settings(log).items():
+        again = f"least({name}_again, {name}_again_late, _last + 1)"
+        reaches.append(only_if(f"{change} IS NOT NULL", again))
+    given = {name: search.value for name, search in _sources(log).items()}
+    given |= {"_first": only_if(new_data, _FIRST.value), "_next": _NEXT.value}
+    late = late.join(found.selectExpr("id", "place", *neighbours), ["id", "place"], "left")
+    return late.selectExpr(
+        "id", "place AS cause", "landed", f"{before} AS before",
         f"greatest({', '.join(reaches)}) AS reach",
+        *(f"{value} AS {name}" for name, value in given.items()),
     )
 
 
-def bitemporal_history(log: ChangeLog) -> DataFrame:
-    """One row per event and period ``[known_from, known_to)`` in which its version was the same.
+def _revisions(log: ChangeLog, events: DataFrame) -> DataFrame:
+    """What the version of each touched event learns, and when: its sources and its ``_next``.
 
-    The rows known at an instant are the history of the events that had landed by then.
+    ``cause`` tells the rows of one moment apart. For a late arrival it is that event's place.
     """
-    numbers = {"place": running_sum("1"), "size": total("1")}
-    events = log.events.selectExpr(*EVENT_KEY, "data", "`set`", "unix_micros(landed_at) AS landed")
-    events = materialize(log.slices.scan(events, numbers, drop_copies=True))
-    named = events.select(*_QUESTION, "ts", "seq")
-    arrivals = materialize(_as_known(log, events, events).join(named, list(_QUESTION)))
-
-    reaches = arrivals.selectExpr("id", "landed", "place + 1 AS since", "reach AS until")
-    places = events.selectExpr(
-        "id", "place", "size", "landed AS own_landing", "place AS since", "place + 1 AS until"
-    )
-    reached = overlap_join(reaches, places, "id").where("own_landing < landed")
-    questions = materialize(reached.select(*_QUESTION).distinct())
-    restated = _as_known(log, among(events, questions, ["id"]), questions)
-    # A new successor changes only where a version ends, which needs no lookup.
-    ended = arrivals.where("before IS NOT NULL").selectExpr(
-        "id", "before AS place", "landed", "ts AS next_ts"
-    )
-    columns = ("ts", "seq", "state", "next_ts")
-    revisions = (
-        stack([arrivals, restated, ended])
-        .groupBy("id", "place", "landed")
-        .agg(*exprs(*(f"any_value({name}, true) AS {name}" for name in columns)))
+    sources = _sources(log)
+    searches = {"_next": _NEXT, "_before": _Search("before", "max", "place"), **_resets(log)}
+    found = materialize(_searched(events, sources | searches))
+    arrivals = materialize(_late_arrivals(log, events, found))
+    reaches = arrivals.selectExpr(
+        "id", "landed", "cause", *sources, "cause + 1 AS since", "reach AS until"
+    )
+    places = events.where("unsure").selectExpr(
+        "id", "place", "landed AS own_landing", "place AS since", "place + 1 AS until"
+    )
+    restated = overlap_join(reaches, places, "id").where("own_landing < landed")
+    ended = arrivals.where("before IS NOT NULL").withColumnRenamed("before", "place")
+    touched = events.where("touched")
+    followed = touched.where("_next IS NOT NULL").selectExpr(
+        "id", "place", "greatest(landed, next_landed) AS landed", "_next"
+    )
+    moment = ("id", "place", "landed")
+    return stack(
+        [
+            touched.selectExpr(*moment, "-2L AS cause", "ts", "seq", *sources),
+            found.selectExpr(*moment, "-1L AS cause", "_next", *sources),
+            followed.selectExpr(*moment, "0L AS cause", "_next"),
+            restated.selectExpr(*moment, "cause", *sources),
+            ended.selectExpr(*moment, "cause", "_next"),
+        ]
     )
-    return _periods(materialize(revisions))
 
 
-def _periods(revisions: DataFrame) -> DataFrame:
+def _revised_periods(log: ChangeLog, revisions: DataFrame) -> DataFrame:
     """Complete each event's revisions from the earlier ones, and keep those that change it."""
-    slices = Slices.measure(revisions, ["id", "place"], ["landed"])
-    carried = {f"_{name}": latest(name) for name in ("ts", "seq", "state")}
-    eff_to = f"coalesce({floored('next_ts')}, {instant(OPEN_END)})"
-    versions = slices.scan(revisions, carried).selectExpr(
-        "*", f"struct({eff_to} AS eff_to, _state AS state) AS version"
+    slices = Slices.measure(revisions, ["id", "place"], ["landed", "cause"])
+    searches = {**_sources(log), "_next": _NEXT}
+    folds = {name: _FOLDS[search.choice] for name, search in searches.items()}
+    folds |= {"ts": latest, "seq": latest}
+    revisions = revisions.withColumnsRenamed({name: f"{name}_new" for name in folds})
+    running = {name: fold(f"{name}_new") for name, fold in folds.items()}
+    eff_to = f"coalesce({floored('_next.ts')}, {instant(OPEN_END)})"
+    versions = (
+        slices.scan(revisions, running | {"_then": following("landed")})
+        .where("NOT _then <=> landed")
+        .selectExpr("*", f"struct({eff_to} AS eff_to, {_state(log)} AS state) AS version")
     )
     changed = slices.scan(versions, {"was": previous("version")}).where("NOT version <=> was")
     return slices.scan(changed, {"until": following("landed")}).selectExpr(
-        "id", "_seq AS seq", f"{floored('_ts')} AS eff_from", "version.eff_to",
-        "timestamp_micros(landed) AS known_from", "timestamp_micros(until) AS known_to",
-        "version.state.*",
+        *EVENT_KEY, "landed AS since", "until", "version.*"
+    )
+
+
+def _plain_periods(log: ChangeLog, events: DataFrame) -> DataFrame:
+    """A version that no late event touches is open until its successor lands, and then closed."""
+    eff_to, open_end = floored("_next.ts"), instant(OPEN_END)
+    closed_at = only_if(f"{eff_to} <> {open_end}", "next_landed")
+    periods = (
+        struct_of({"since": "landed", "until": closed_at, "eff_to": open_end}),
+        struct_of({"since": closed_at, "until": "bigint(NULL)", "eff_to": eff_to}),
+    )
+    return events.selectExpr(
+        *EVENT_KEY, f"{_state(log)} AS state", f"inline(array({', '.join(periods)}))"
+    ).where("NOT since <=> until")
+
+
+def bitemporal_history(log: ChangeLog) -> DataFrame:
+    """One row per event and period ``[known_from, known_to)`` in which its version was the same.
+
+    The rows known at an instant are the history of the events that had landed by then.
+    """
+    events = materialize(_placed(log))
+    plain = _plain_periods(log, events.where("NOT touched"))
+    revised = _revised_periods(log, materialize(_revisions(log, events)))
+    return stack([plain, revised]).selectExpr(
+        "id", "seq", f"{floored('ts')} AS eff_from", "eff_to",
+        "timestamp_micros(since) AS known_from", "timestamp_micros(until) AS known_to", "state.*",
     )
 
 
