@@ -10,8 +10,7 @@ from pyspark.sql.types import ArrayType
 from chronoledger.operators.frames import stack
 from chronoledger.raw.bodies import ENVELOPE, read_event_lists
 from chronoledger.raw.parsing import QUARANTINE
-from chronoledger.sources.files import VISIBLE, Folder
-from chronoledger.sources.json_logs import read_raw_files
+from chronoledger.sources.json_logs import count_raw_files, read_raw_files
 from chronoledger.sources.scratch import materialize, scratch_scope
 from chronoledger.sources.store import TableStore
 
@@ -49,7 +48,7 @@ def load_event_files(
         update.replace(QUARANTINE, rows.where("position = 0").select(*_FILE, "body"))
         loaded = update.written("events").where("position = 1").count()
         handled = loaded + update.written(QUARANTINE).count()
-        present = Folder(spark, root).count(f"{VISIBLE}/{VISIBLE}")
+        present = count_raw_files(spark, root)
         if handled != present:
             raise RuntimeError(f"Found {present} files but loaded or quarantined {handled}")
     return store

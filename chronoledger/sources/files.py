@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,10 @@ class Folder:
         """The folder's absolute address, with its scheme."""
         return self._fs.makeQualified(self._child("")).toString()
 
+    def escaped_uri(self) -> str:
+        """That address with its special characters percent-encoded."""
+        return self._fs.makeQualified(self._child("")).toUri().toASCIIString()
+
     def has(self, name: str = "") -> bool:
         """Whether a file or folder exists below this one."""
         return self._fs.exists(self._child(name))
@@ -88,5 +94,17 @@ class TemporaryFolder(Folder):
 
     def remove(self) -> None:
         """Remove the folder early."""
+
+        def unlink_files(folder: str) -> None:
+            with suppress(OSError), os.scandir(folder) as entries:
+                for entry in entries:
+                    if entry.is_dir(follow_symlinks=False):
+                        unlink_files(entry.path)
+                    else:
+                        os.unlink(entry.path)
+
+        # Hadoop would hold all names of a mounted folder in memory, so that is emptied first.
+        if (uri := self.uri()).startswith("file:"):
+            unlink_files(uri.removeprefix("file:"))
         self._fs.delete(self._child(""), True)
         self._fs.cancelDeleteOnExit(self._child(""))

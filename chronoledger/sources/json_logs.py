@@ -20,6 +20,7 @@ from chronoledger.concurrency import in_parallel
 from chronoledger.domains import DOMAINS, Domain, envelope_schema, struct_type
 from chronoledger.functions.expressions import literal
 from chronoledger.sources.files import VISIBLE, Folder, listed_files, unglobbed
+from chronoledger.sources.many_files import ManyFiles
 from chronoledger.sources.payloads import payload_types, wider_type, without_reserved_names
 from chronoledger.sources.scratch import materialize
 
@@ -33,6 +34,11 @@ _DERIVED_SEQ = "(_document_no + _place) | IF(op = 'c', shiftleft(1L, 63), 0)"
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+_NAME_AND_BODY = (
+    "substring_index(path, '/', -2) AS name",
+    "make_valid_utf8(CAST(content AS STRING)) AS body",
+)
+
 
 def _documents(spark: SparkSession, folder: str, json_lines: bool) -> DataFrame:
     """Each file, or each line, as one JSON ``document`` with an array of its ``events``.
@@ -123,12 +129,10 @@ def read_raw_files(
         raise FileNotFoundError(root)
     if folders is None:
         folders = fnmatch.filter(Folder(spark, root).names(), VISIBLE)
-    scan = spark.read.format("binaryFile").load([f"{root}/{unglobbed(name)}" for name in folders])
-    files = scan.selectExpr(
-        "substring_index(path, '/', -2) AS name",
-        "unix_millis(modificationTime) AS modified",
-        "make_valid_utf8(CAST(content AS STRING)) AS body",
-    ).unionByName(_empty_files(scan, Folder(spark, root)))
+    if many := ManyFiles.under(spark, root):
+        files = many.read(folders).selectExpr(*_NAME_AND_BODY, "modified")
+    else:
+        files = _scanned_files(spark, root, folders)
     number = "bigint(regexp_extract(name, '/(-?[0-9]+)'))" if numbered else "xxhash64(name)"
     return files.selectExpr(
         f"{number} AS seq",
@@ -139,6 +143,23 @@ def read_raw_files(
     )
 
 
+def count_raw_files(spark: SparkSession, root: str) -> int:
+    """How many visible entries the file system lists in the folders under a root."""
+    many = ManyFiles.under(spark, root)
+    if not many:
+        return Folder(spark, root).count(f"{VISIBLE}/{VISIBLE}")
+    paths = many.paths(fnmatch.filter(Folder(spark, root).names(), VISIBLE))
+    below_root = F.substr("path", F.lit(len(many.root) + 2))
+    return paths.where(below_root.rlike("/[^._]")).count()
+
+
+def _scanned_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The files of a store that only Spark's readers reach. The driver holds their listing."""
+    scan = spark.read.format("binaryFile").load([f"{root}/{unglobbed(name)}" for name in folders])
+    files = scan.selectExpr(*_NAME_AND_BODY, "unix_millis(modificationTime) AS modified")
+    return files.unionByName(_empty_files(scan, Folder(spark, root)))
+
+
 def _empty_files(scan: DataFrame, root: Folder) -> DataFrame:
     """The files of no bytes, which Spark lists but does not read."""
     listed = listed_files(scan).selectExpr("substring_index(uri, '/', -2) AS name")
