@@ -8,6 +8,7 @@ from __future__ import annotations
 from chronoledger.changelog import BankLogs
 from chronoledger.domains import CARDS, SAVINGS
 from chronoledger.operators.frames import by_domain
+from chronoledger.operators.joins import possibly_among
 from chronoledger.operators.replay import current_state, history
 from chronoledger.plans.customers.activities import (
     ALLOWANCES_MS,
@@ -55,7 +56,10 @@ def write_type2(update: Update, logs: BankLogs) -> None:
         update.replace(log.domain.name, history(log))
     accounts = update.read(logs.accounts.domain.name)
     for product, table in PAIR_TABLES.items():
-        update.replace(table, same_instant_join(accounts, update.read(product.name), product))
+        keys = [product.key, "eff_from"]
+        products = possibly_among(update.read(product.name), accounts, keys)
+        linkers = possibly_among(accounts, products, keys)
+        update.replace(table, same_instant_join(linkers, products, product))
 
 
 def write_timeline(update: Update, logs: BankLogs) -> None:

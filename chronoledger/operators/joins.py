@@ -22,6 +22,9 @@ _FOREVER = 2**62
 # Where all intervals of an uncrowded key meet. No grid has a cell of this number.
 _ONLY_CELL = 15
 
+# A Bloom filter has at most two to this power of 64-bit words, however many keys it holds.
+_BLOOM_WORDS_POWER = 19
+
 
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -50,6 +53,20 @@ def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return found.selectExpr(*map(quoted, rows.columns))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and a few others, without shuffling the rows.
+
+    This thins out the large side of a join that few of its rows survive. The keys, which need the
+    same types on both sides, are broadcast as a Bloom filter. A fuller one only lets more through.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = f"shiftrightunsigned({hashed}, {64 - _BLOOM_WORDS_POWER}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6))
+    words = wanted.groupBy(*exprs(word)).agg(*exprs(f"bit_or({bits}) AS _bits"))
+    found = rows.selectExpr("*", word).join(words.hint("broadcast"), "_word")
+    return found.where(f"(~_bits & ({bits})) = 0").selectExpr(*map(quoted, rows.columns))
+
+
 def not_among(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose unique keys do not occur in a much larger table.
 

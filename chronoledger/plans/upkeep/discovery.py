@@ -35,8 +35,9 @@ def flat_view(log: ChangeLog) -> DataFrame:
         for payload in PAYLOADS
         for name in log.payloads[payload]
     )
-    flat = log.rows.selectExpr("seq", "id", "op", "ts", f"{floored('ts')} AS dt", *fields)
-    return flat.orderBy(*EVENT_KEY)
+    envelope = ("seq", "id", "op", "ts")
+    flat = log.rows.selectExpr(*envelope, *fields).orderBy(*EVENT_KEY)
+    return flat.selectExpr(*envelope, f"{floored('ts')} AS dt", f"* EXCEPT ({', '.join(envelope)})")
 
 
 def shared_view(views: Mapping[str, DataFrame], *leading: str) -> DataFrame:

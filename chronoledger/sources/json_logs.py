@@ -22,7 +22,7 @@ from chronoledger.functions.expressions import literal
 from chronoledger.sources.files import VISIBLE, Folder, listed_files, unglobbed
 from chronoledger.sources.many_files import ManyFiles
 from chronoledger.sources.payloads import payload_types, wider_type, without_reserved_names
-from chronoledger.sources.scratch import materialize
+from chronoledger.sources.scratch import DENSE_CODEC, materialize
 
 # From the last match up to a closing brace, outside any string, that an opening one follows.
 _UP_TO_NEXT_OBJECT = r"""\G(?:[^"}]++|"(?:[^"\\]++|\\.)*+"|\}(?!\s*+\{))*+\}"""
@@ -112,7 +112,7 @@ def load_json_logs(
 
     def load(domain: Domain) -> ChangeLog:
         log = read_json_log(spark, root, domain, infer_schema, json_lines)
-        return ChangeLog(domain, materialize(log.rows))
+        return ChangeLog(domain, materialize(log.rows, DENSE_CODEC))
 
     return BankLogs(*in_parallel(spark, load, DOMAINS))
 
@@ -172,10 +172,11 @@ def _empty_files(scan: DataFrame, root: Folder) -> DataFrame:
     return scan.sparkSession.createDataFrame(pa.table(columns)).withColumn("body", F.lit(""))
 
 
-def write_json_log(log: ChangeLog, root: str) -> None:
+def write_json_log(log: ChangeLog, root: str, compression: str | None = None) -> None:
     """Write a log into a new folder ``ROOT/DOMAIN`` as multi-line JSON files.
 
     A reader has to hold such a file whole, so each gets just one Arrow batch of events.
+    ``compression`` names a codec such as ``gzip``, which ``read_json_log`` undoes by itself.
     """
 
     def as_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,4 +186,4 @@ def write_json_log(log: ChangeLog, root: str) -> None:
 
     events = log.rows.select(F.to_json(F.struct("*"), {"timestampFormat": _MICROSECOND_FORMAT}))
     documents = events.toDF("event").mapInArrow(as_documents, "document string")
-    documents.write.option("maxRecordsPerFile", 1).text(f"{root}/{log.domain.name}")
+    documents.write.option("maxRecordsPerFile", 1).text(f"{root}/{log.domain.name}", compression)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoledger.sources.files import TemporaryFolder
 
+# The Parquet codec for tables that are kept, or are as large as a whole log.
+DENSE_CODEC = "zstd"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -41,8 +44,8 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table and return that table, with no lineage behind it."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from chronoledger.concurrency import ActionPool
 from chronoledger.sources.files import Folder
-from chronoledger.sources.scratch import scratch_folder
+from chronoledger.sources.scratch import DENSE_CODEC, scratch_folder
 
 _COMMITS = "_commits"
 _VERSION_FOLDER = re.compile(r"\d{6,}-[0-9a-f]{12}")
@@ -174,7 +174,8 @@ class TableStore:
             labels = (f"{value} AS {label}" for label, value in layout.items())
             # A rebalance gives each partition few files, and splits the huge ones over tasks.
             labelled = rows.selectExpr("*", *labels).hint("rebalance", *layout)
-        labelled.write.partitionBy(*layout).parquet(f"{self.root}/{version}")
+        writer = labelled.write.partitionBy(*layout)
+        writer.parquet(f"{self.root}/{version}", compression=DENSE_CODEC)
         folders = [version]
         for label in layout:
             folders = [

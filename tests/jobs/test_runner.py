@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from chronoledger.jobs import runner
+from chronoledger.jobs import runner, steps
 from chronoledger.jobs.runner import run_job, run_warehouse
 from chronoledger.sources.store import TableStore
+from tests.support import building
 from tests.support.comparing import values
 from tests.support.example import at, write_example
 
@@ -48,3 +49,20 @@ def test_a_charge_after_unlinking_goes_to_the_side_table(spark, tmp_path):
     store = run_job(spark, "transactions", root, str(tmp_path / "out"))
     assert values(store.read("unlinked_transactions"), "id", "amount") == [("C1", 5)]
     assert store.read("transactions").count() == 8
+
+
+def test_versions_without_a_partner_do_not_reach_the_pairing_join(spark, monkeypatch):
+    accounts = [building.update("a", ts, card_id="k") for ts in (0, 500_000)]
+    charges = [building.update("c", 1000 * n, credit_used=n) for n in range(1, 100)]
+    logs = building.bank(spark, accounts, [building.create("c", 0, card_id="k"), *charges])
+    sizes, join = [], steps.same_instant_join
+
+    def counting_join(accounts, products, product):
+        sizes.append((accounts.count(), products.count()))
+        return join(accounts, products, product)
+
+    monkeypatch.setattr(steps, "same_instant_join", counting_join)
+    with TableStore(spark).update() as update:
+        steps.write_type2(update, logs)
+    assert values(update.store.read("account_cards"), "seq", "child_seq") == [(1, 1)]
+    assert sizes == [(1, 1), (0, 0)]

@@ -5,6 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from chronoledger.operators import joins
 from chronoledger.operators.joins import as_of_join, band_join, overlap_join, spread_join
 from chronoledger.operators.running import latest
 from tests.support.comparing import values
@@ -88,3 +89,11 @@ def test_spark_can_split_a_spread_join_with_an_aggregated_side(spark):
 
     assert is_split(spread_join(rows, sizes, ["key"]))
     assert not is_split(rows.join(sizes, "key"))
+
+
+@pytest.mark.parametrize(("words_power", "most"), [(19, 110), (1, 10_000)])
+def test_thinning_loses_no_match_even_with_a_full_filter(spark, monkeypatch, words_power, most):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS_POWER", words_power)
+    kept = joins.possibly_among(spark.range(10_000), spark.range(0, 10_000, 100), ["id"])
+    assert values(kept.where("id % 100 = 0"), "id") == list(range(0, 10_000, 100))
+    assert kept.count() <= most

@@ -34,6 +34,13 @@ def test_a_log_survives_the_files_unchanged(spark, odd_dir, tmp_path, infer_sche
     assert_same_rows(read_json_log(spark, str(tmp_path), ACCOUNTS, infer_schema).rows, log.rows)
 
 
+def test_a_log_survives_compressed_files_unchanged(spark, odd_dir, tmp_path):
+    log = read_log(spark, odd_dir, ACCOUNTS)
+    write_json_log(log, str(tmp_path), "gzip")
+    assert {file.suffix for file in tmp_path.rglob("part-*")} == {".gz"}
+    assert_same_rows(read_json_log(spark, str(tmp_path), ACCOUNTS).rows, log.rows)
+
+
 def test_inference_replays_undeclared_fields_with_one_type_each(spark, tmp_path):
     root = savings_folder(
         tmp_path,
