@@ -52,7 +52,13 @@ def read_merged(
     tables: TableStore | Update, name: str, partitions: Collection[str] | None = None
 ) -> DataFrame:
     """The present rows of a merged table, or of some of its partitions."""
-    return _live_rows(tables, name, partitions).drop("added_in")
+    if isinstance(tables, Update):
+        return _live_rows(tables, name, partitions).drop("added_in")
+    # Partitions that never lost a row stay out of the anti-join and its shuffle.
+    wanted = set(merged_partitions(tables, name) if partitions is None else partitions)
+    altered = wanted & set(tables.folders(name + _REMOVED))
+    live = _live_rows(tables, name, altered) if altered else None
+    return stack([tables.read(name + _ADDED, wanted - altered), live]).drop("added_in")
 
 
 def merge_rows(
@@ -62,10 +68,12 @@ def merge_rows(
     outdated: DataFrame | None = None,
     key: Sequence[str] = (),
     layout: Layout | None = None,
+    rebalance: bool = True,
 ) -> None:
     """Take the ``outdated`` rows out of a merged table and put the ``fresh`` ones in.
 
-    ``key`` identifies a row, and includes any column that the layout depends on.
+    ``key`` identifies a row, and includes any column that the layout depends on. ``rebalance`` is
+    that of ``Update.replace``, for the fresh rows.
     """
     store, commit = update.store, update.version
     folders = Counter()
@@ -75,7 +83,7 @@ def merge_rows(
     # Rewritten rows keep their old commit number, so that this batch's removals still reach them.
     rewritten = _live_rows(store, name, crowded) if crowded else None
     added = stack([fresh.selectExpr("*", f"{commit}L AS added_in"), rewritten])
-    update.replace(name + _ADDED, added, layout, crowded)
+    update.replace(name + _ADDED, added, layout, crowded, rebalance or bool(crowded))
     if outdated is not None:
         removed = outdated.selectExpr(*key, f"{commit}L AS removed_in")
         update.replace(name + _REMOVED, removed, layout, crowded)

@@ -6,13 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chronoledger.functions.expressions import only_if
-from chronoledger.operators.running import latest, max_before
+from chronoledger.functions.expressions import only_if, struct_of
+from chronoledger.operators.running import following, latest, max_before, running_sum
 from chronoledger.operators.slices import Slices
 
 
 def label_sessions(
-    rows: DataFrame, key: str, order: Sequence[str], gap: int, end: str | None = None
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    gap: int,
+    end: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``session_start``, the time at which each row's session began.
 
@@ -22,9 +27,21 @@ def label_sessions(
         order: The row's time, then its tie-breakers. Rows equal in all of them count once.
         gap: The longest silence that keeps a session going. A session has no length limit.
         end: The row's last moment if rows last a while, as sessions that are being merged do.
+        weight: A column to add up. Each session's last row then has ``session``, its ``end`` and
+            ``weight``, which saves the shuffle of grouping the rows. Other rows have null there.
     """
     start = order[0]
     slices = Slices.measure(rows, [key], order)
-    reached = slices.scan(rows, {"_reached": max_before(end or start)}, drop_copies=True)
-    opening = only_if(f"_reached IS NULL OR {start} - _reached > {gap}", start)
-    return slices.scan(reached, {"session_start": latest(opening)})
+    opens = f"_reached IS NULL OR {start} - _reached > {gap}"
+    so_far = {"_reached": max_before(end or start)}
+    at_opening = {"session_start": latest(only_if(opens, start))}
+    if weight:
+        so_far |= {"_weight": running_sum(weight), "_next_start": following(start)}
+        at_opening["_weight_before"] = latest(only_if(opens, f"_weight - {weight}"))
+    labelled = slices.scan(slices.scan(rows, so_far, drop_copies=True), at_opening)
+    if not weight:
+        return labelled
+    last = f"greatest(_reached, {end or start})"
+    session = struct_of({"end": last, "weight": "_weight - _weight_before"})
+    closes = f"_next_start IS NULL OR _next_start - {last} > {gap}"
+    return labelled.selectExpr("*", f"{only_if(closes, session)} AS session")

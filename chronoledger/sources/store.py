@@ -166,14 +166,16 @@ class TableStore:
         ]
         return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> _Table:
+    def _write(self, name: str, rows: DataFrame, layout: Layout, rebalance: bool = True) -> _Table:
         table_folder = re.sub(r"[^A-Za-z0-9_]", "_", name)
         version = f"{table_folder}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         labelled = rows
         if layout:
             labels = (f"{value} AS {label}" for label, value in layout.items())
+            labelled = rows.selectExpr("*", *labels)
+        if layout and rebalance:
             # A rebalance gives each partition few files, and splits the huge ones over tasks.
-            labelled = rows.selectExpr("*", *labels).hint("rebalance", *layout)
+            labelled = labelled.hint("rebalance", *layout)
         writer = labelled.write.partitionBy(*layout)
         writer.parquet(f"{self.root}/{version}", compression=DENSE_CODEC)
         folders = [version]
@@ -209,12 +211,14 @@ class Update:
         rows: DataFrame,
         layout: Layout | None = None,
         partitions: Collection[str] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Put rows in place of a table, or of the listed partitions only.
 
-        Rows that fall in other partitions are added to those.
+        Rows that fall in other partitions are added to those. Rows that come evenly out of a
+        shuffle need no ``rebalance``: each task then writes a file to every partition it meets.
         """
-        self._start(name, partitions, self.store._write, name, rows, layout or {})
+        self._start(name, partitions, self.store._write, name, rows, layout or {}, rebalance)
 
     def replace_each(self, rows: DataFrame, column: str, tables: Mapping[str, str]) -> None:
         """Replace several tables in one write: ``tables`` names that of each value of a column."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from chronoledger.changelog import EVENT_KEY, BankLogs, ChangeLog
 from chronoledger.concurrency import in_parallel
 from chronoledger.domains import CARDS, PRODUCTS, SAVINGS
-from chronoledger.functions.expressions import exprs, quoted
+from chronoledger.functions.expressions import literal, quoted
 from chronoledger.functions.times import MINUTE
 from chronoledger.incremental.current import (
     as_partial_states,
@@ -26,7 +26,7 @@ from chronoledger.operators.joins import among, band_join, spread_join
 from chronoledger.operators.sessions import label_sessions
 from chronoledger.plans.customers.current import join_current
 from chronoledger.plans.customers.links import owned_events, record_owners
-from chronoledger.sources.scratch import materialize
+from chronoledger.sources.scratch import DENSE_CODEC, materialize
 from chronoledger.sources.store import TableStore, Update
 from chronoledger.streaming.deliveries import RECEIVED, first_deliveries
 
@@ -79,22 +79,30 @@ def merge_activities(update: Update, *batch: ChangeLog, gap_ms: int = MINUTE) ->
     rule as events do. The events inside those are never read again.
     """
     owners = {product: update.store.read(name) for product, name in _OWNER_TABLES.items()}
-    owned = {
-        name: rows.selectExpr("seq", "ts", "owner")
-        for name, rows in owned_events(BankLogs(*batch), owners).items()
-    }
-    events = first_deliveries(update, by_domain(owned))
-    moments = events.groupBy(*exprs("owner", "ts AS start_ts", "ts AS end_ts")).agg(
-        *exprs("count(*) AS records", "1 AS is_new")
+    delivered = {log.domain.name: log.events.selectExpr(*EVENT_KEY) for log in batch}
+    fresh = first_deliveries(update, by_domain(delivered))
+    logs = (
+        ChangeLog(log.domain, fresh.where(f"domain = {literal(log.domain.name)}")) for log in batch
+    )
+    owned = (
+        rows.selectExpr("owner", "ts", f"{source} AS source", "seq")
+        for source, rows in enumerate(owned_events(BankLogs(*logs), owners).values(), 1)
     )
+    events = materialize(stack(owned), DENSE_CODEC)
     outdated = Tail(update.store, events, "owner", gap_ms).of("activities", "end_ts")
-    pieces = stack([materialize(moments), outdated]).fillna(0, ["is_new"])
+    moments = events.selectExpr("* EXCEPT (ts)", "ts AS start_ts", "1L AS records")
+    pieces = stack([moments, outdated]).fillna(0, ["source", "seq"])
+    end = None if outdated is None else "coalesce(end_ts, start_ts)"
     merged = (
-        label_sessions(pieces, "owner", ["start_ts", "is_new"], gap_ms, end="end_ts")
-        .groupBy(*exprs("owner", "session_start AS start_ts"))
-        .agg(*exprs("max(end_ts) AS end_ts", "sum(records) AS records"))
+        label_sessions(pieces, "owner", ["start_ts", "source", "seq"], gap_ms, end, "records")
+        .where("session IS NOT NULL")
+        .selectExpr(
+            "owner", "session_start AS start_ts", "session.end AS end_ts",
+            "session.weight AS records",
+        )
     )
-    merge_rows(update, "activities", merged, outdated, ["owner", "end_ts"], by_end_month("end_ts"))
+    key, layout = ["owner", "end_ts"], by_end_month("end_ts")
+    merge_rows(update, "activities", merged, outdated, key, layout, rebalance=False)
 
 
 def merge_link_matches(

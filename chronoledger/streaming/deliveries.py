@@ -4,24 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from chronoledger.functions.expressions import exprs
+from chronoledger.functions.times import month_number
 from chronoledger.incremental.merging import just_merged, merge_rows, merged_tables, read_merged
 from chronoledger.incremental.tails import by_end_month
-from chronoledger.operators.joins import not_among
+from chronoledger.operators.frames import stack
+from chronoledger.operators.joins import not_among, possibly_among
+from chronoledger.sources.scratch import materialize
 from chronoledger.sources.store import Update, partitions_of
 
 RECEIVED = "received"
 
 
+def _not_received(events: DataFrame, received: DataFrame) -> DataFrame:
+    month, keys = f"{month_number('ts')} AS _month", ["domain", "seq", "ts"]
+    newest = received.groupBy(*exprs("domain", month)).agg(*exprs("max(ts) AS _newest"))
+    marked = events.selectExpr("*", month).join(
+        materialize(newest).hint("broadcast"), ["domain", "_month"], "left"
+    )
+    newer = marked.where("(ts <= _newest) IS NOT TRUE").select(*events.columns)
+    doubtful = materialize(marked.where("ts <= _newest").select(*events.columns))
+    return stack([newer, not_among(doubtful, possibly_among(received, doubtful, keys), keys)])
+
+
 def first_deliveries(update: Update, events: DataFrame) -> DataFrame:
     """Add the events not seen before to the merged table ``received``, and return just those.
 
     They need ``domain, seq, ts``. A repeat has the time of its original, so only the months that
-    the batch touches are searched.
+    the batch touches are searched, and only for events up to the newest that their month holds.
     """
     layout = by_end_month("ts")
-    fresh = events.distinct()
     if RECEIVED in merged_tables(update.store):
         received = read_merged(update.store, RECEIVED, partitions_of(events, layout))
-        fresh = not_among(fresh, received, ["domain", "seq", "ts"])
-    merge_rows(update, RECEIVED, fresh, layout=layout)
+        events = _not_received(events, received)
+    merge_rows(update, RECEIVED, events.distinct(), layout=layout, rebalance=False)
     return just_merged(update, RECEIVED)

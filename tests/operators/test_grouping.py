@@ -40,3 +40,13 @@ def test_components_follow_a_long_chain_and_a_large_star(spark):
     labels = connected_components(spark.createDataFrame(pa.table({"a": a, "b": b})))
     found = labels.groupBy("component").agg({"node": "min", "*": "count"})
     assert values(found, "`min(node)`", "`count(1)`") == [(0, 151), (1000, 200), (5000, 2)]
+
+
+def test_the_last_row_of_a_session_has_its_totals_across_slices(spark_at_scale):
+    times = [*range(0, 1000, 10), 1001, 1011, 1011, 1022, 1041]
+    ends = [1030 if ts == 1001 else ts for ts in times]
+    frame = spark_at_scale.createDataFrame(pa.table({"ts": times, "until": ends}))
+    rows = frame.selectExpr("*", "'k' AS key", "2L AS size")
+    last = label_sessions(rows, "key", ["ts"], 10, "until", "size").where("session IS NOT NULL")
+    totals = values(last, "session_start", "session.end", "session.weight")
+    assert totals == [(0, 990, 200), (1001, 1030, 6), (1041, 1041, 2)]

@@ -3,6 +3,7 @@
 from chronoledger.functions.times import DAY, MINUTE
 from chronoledger.incremental.merging import read_merged
 from chronoledger.sources.store import TableStore
+from chronoledger.streaming import deliveries
 from chronoledger.streaming.customers import merge_activities, merge_link_matches, publish_owners
 from chronoledger.streaming.monitors import merge_hourly_counts, raise_limit_alerts
 from tests.support.building import bank, create, ms, update
@@ -41,6 +42,23 @@ def test_a_late_record_bridges_two_activities(spark):
     assert read_merged(store, "activities").collect() == [("a", times[0], times[1], 3)]
 
 
+def test_only_events_that_can_be_repeats_are_looked_up(spark, monkeypatch):
+    times = [10, 20, 15, *range(21, 40)]
+    logs, store = bank(spark, accounts=[update("a", ts) for ts in times]), TableStore(spark)
+    looked_up, not_among = [], deliveries.not_among
+
+    def noting(rows, known, keys):
+        looked_up.extend(values(rows, "ts"))
+        return not_among(rows, known, keys)
+
+    monkeypatch.setattr(deliveries, "not_among", noting)
+    publish_owners(store, logs)
+    merge(store, merge_activities, *logs.where("seq <= 2"))
+    merge(store, merge_activities, *logs.where("seq >= 2"))
+    assert looked_up == [15, 20]
+    assert read_merged(store, "activities").collect() == [("a", 10, 39, len(times))]
+
+
 def test_hourly_counts_ignore_repeats_from_earlier_batches(spark):
     cards = [create("c", 0), update("c", 1, landed=1 + DAY), update("c", 2, landed=3 + DAY)]
     logs, store = bank(spark, cards=[*cards, {**update("c", 3), "op": None}]), TableStore(spark)
